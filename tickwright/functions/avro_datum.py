@@ -1,0 +1,157 @@
+"""Reads and writes one bare Avro datum, for sessions without Spark's Avro package.
+
+Only the types that an envelope can hold are covered: long, double, string, array, record and the
+union of null with one of them.
+"""
+
+import math
+import struct
+from collections.abc import Callable
+from typing import Any
+
+Reader = Callable[[bytes, int], tuple[Any, int]]
+Writer = Callable[[Any, bytearray], None]
+
+# What a reader raises on bytes that are not a datum of its schema.
+MALFORMED = (IndexError, ValueError, struct.error)
+
+
+def _read_long(data: bytes, at: int) -> tuple[int, int]:
+    byte = data[at]
+    value, bits = byte & 0x7F, 0
+    while byte > 0x7F:
+        at += 1
+        bits += 7
+        byte = data[at]
+        if bits == 63 and byte > 1:
+            raise ValueError("number longer than 64 bits")
+        value |= (byte & 0x7F) << bits
+    return (value >> 1) ^ -(value & 1), at + 1
+
+
+def _read_double(data: bytes, at: int) -> tuple[float, int]:
+    return struct.unpack_from("<d", data, at)[0], at + 8
+
+
+def _read_string(data: bytes, at: int) -> tuple[str, int]:
+    length, at = _read_long(data, at)
+    end = at + length
+    if not at <= end <= len(data):
+        raise ValueError("string runs past the payload")
+    return data[at:end].decode(), end
+
+
+def _optional_reader(read_value: Reader) -> Reader:
+    def read(data: bytes, at: int) -> tuple[Any, int]:
+        # Branch 1 in its shortest form, which is nearly every value.
+        if data[at] == 2:
+            return read_value(data, at + 1)
+        branch, at = _read_long(data, at)
+        if branch not in (0, 1):
+            raise ValueError("unknown union branch")
+        return read_value(data, at) if branch else (None, at)
+
+    return read
+
+
+def _array_reader(read_item: Reader) -> Reader:
+    def read(data: bytes, at: int) -> tuple[list, int]:
+        items = []
+        count, at = _read_long(data, at)
+        while count:
+            if count < 0:
+                _block_bytes, at = _read_long(data, at)
+            for _ in range(abs(count)):
+                item, at = read_item(data, at)
+                items.append(item)
+            count, at = _read_long(data, at)
+        return items, at
+
+    return read
+
+
+def _record_reader(field_readers: list[Reader]) -> Reader:
+    def read(data: bytes, at: int) -> tuple[tuple, int]:
+        values = []
+        for read_field in field_readers:
+            value, at = read_field(data, at)
+            values.append(value)
+        return tuple(values), at
+
+    return read
+
+
+def reader(schema: Any) -> Reader:
+    """A function from bytes and a position to the value there and the position after it.
+
+    Records are read as tuples.
+    """
+    match schema:
+        case ["null", inner]:
+            return _optional_reader(reader(inner))
+        case {"type": "array", "items": items}:
+            return _array_reader(reader(items))
+        case {"type": "record", "fields": fields}:
+            return _record_reader([reader(field["type"]) for field in fields])
+    return {"long": _read_long, "double": _read_double, "string": _read_string}[schema]
+
+
+def _write_long(value: int, out: bytearray) -> None:
+    rest = (value << 1) ^ (value >> 63)
+    while rest > 0x7F:
+        out.append(rest & 0x7F | 0x80)
+        rest >>= 7
+    out.append(rest)
+
+
+def _write_double(value: float, out: bytearray) -> None:
+    # Every NaN gets the same bits, so that equal messages have equal bytes.
+    out += struct.pack("<d", math.nan if math.isnan(value) else value)
+
+
+def _write_string(value: str, out: bytearray) -> None:
+    encoded = value.encode()
+    _write_long(len(encoded), out)
+    out += encoded
+
+
+def _optional_writer(write_value: Writer) -> Writer:
+    def write(value: Any, out: bytearray) -> None:
+        if value is None:
+            out.append(0)
+        else:
+            out.append(2)
+            write_value(value, out)
+
+    return write
+
+
+def _array_writer(write_item: Writer) -> Writer:
+    def write(items: list, out: bytearray) -> None:
+        if items:
+            _write_long(len(items), out)
+            for item in items:
+                write_item(item, out)
+        out.append(0)
+
+    return write
+
+
+def _record_writer(field_writers: dict[str, Writer]) -> Writer:
+    def write(record: dict, out: bytearray) -> None:
+        for name, write_field in field_writers.items():
+            write_field(record[name], out)
+
+    return write
+
+
+def writer(schema: Any) -> Writer:
+    """A function that appends a value's shortest encoding to a buffer. Records are dicts."""
+    match schema:
+        case ["null", inner]:
+            return _optional_writer(writer(inner))
+        case {"type": "array", "items": items}:
+            return _array_writer(writer(items))
+        case {"type": "record", "fields": fields}:
+            return _record_writer({field["name"]: writer(field["type"]) for field in fields})
+    return {"long": _write_long, "double": _write_double, "string": _write_string}[schema]
