@@ -59,7 +59,7 @@ class Warehouse:
                 if replace:
                     self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(name)}")
                 self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {_quoted(name)} ({schema.toDDL()})"
+                    f"CREATE TABLE IF NOT EXISTS {self._full_name(name)} ({schema.toDDL()})"
                     " USING parquet OPTIONS (recursiveFileLookup 'true')"
                 )
                 check_schema(self.read(name).schema, schema)

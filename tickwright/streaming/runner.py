@@ -1,5 +1,6 @@
 """Starting streams, labelling their batches and waiting for them."""
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import Any
@@ -18,6 +19,8 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 POLL_SECONDS = 0.05
 
+_starting = threading.Lock()
+
 
 def every(interval: timedelta) -> Trigger:
     """Run until stopped, starting a batch at that interval."""
@@ -47,8 +50,8 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(lambda batch, number: write_batch(batch, f"{stream_id}-{number:010d}"))
     )
-    # A stream copies the session's settings when it starts.
-    with settings(rows.sparkSession, _stream_settings(rows.sparkSession, mode)):
+    # A stream copies the session's settings when it starts, so only one may start at a time.
+    with _starting, settings(rows.sparkSession, _stream_settings(rows.sparkSession, mode)):
         return writer.start()
 
 
