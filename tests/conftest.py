@@ -6,11 +6,13 @@ from pyspark.sql import SparkSession
 
 from tests.support.datasets import Dataset, write_empty
 from tests.support.hostile import write_hostile
+from tickwright.operators.cuts import MIN_SLICE_ROWS
 from tickwright.session import settings
 from tickwright.storage.location import Location
 
 # Makes small data take the paths of large data: many slices and batches, and no broadcasts.
 AS_IF_LARGE = {
+    MIN_SLICE_ROWS: "1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "37",

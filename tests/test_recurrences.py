@@ -10,8 +10,8 @@ import pytest
 from tests.support import plain
 from tests.support.compare import MINUTE, assert_same_rows
 from tests.support.datasets import Arrivals, write_dataset
-from tickwright.operators import volume_bars
-from tickwright.operators.price_jumps import ARRIVAL_ORDER
+from tickwright.functions.trade import ARRIVAL_ORDER
+from tickwright.operators import resets
 from tickwright.plans import live, market
 from tickwright.streaming.watchers import price_jump_alerts
 
@@ -94,7 +94,7 @@ def one_instant(prices, volumes):
 def test_volume_bars_that_span_whole_slices(
     spark, as_if_large, typical, tmp_path, monkeypatch, previewed
 ):
-    monkeypatch.setattr(volume_bars, "MAX_PREVIEWED_ENDINGS", previewed)
+    monkeypatch.setattr(resets, "MAX_PREVIEWED_ENDINGS", previewed)
     volumes = [0.1] * 507 + [1e-6] * 800 + [0.1] * 693
     trades = one_instant(map(float, range(1, 2001)), volumes)
     made = write_dataset(tmp_path, {"trades": trades}, like=typical)

@@ -1,22 +1,29 @@
-"""The application: one topic in, the detail and summary tables out."""
+"""The two long-running applications: frames to the topic, and the topic to both tables."""
 
+import logging
 from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
-from tickwright.config import AppConfig, OutputConfig, SourceConfig
+from tickwright.config import AppConfig, ConfigError, OutputConfig, SourceConfig
 from tickwright.functions.clock import SECOND
-from tickwright.operators.messages import decode_records, explode_trades, stamp
+from tickwright.operators.messages import decode_records, stamp
 from tickwright.operators.summary import summarize
 from tickwright.schemas import DETAIL, SUMMARY, VARIANT_DETAIL, Envelope, check_schema
+from tickwright.sources.frame_files import read_frames
 from tickwright.sources.topic import FolderTopic, KafkaTopic, Topic
 from tickwright.storage.batch_table import BatchTable, ConnectorTable, ConsolePreview, Sink
 from tickwright.storage.location import Location, unique_name
 from tickwright.storage.warehouse import Warehouse
-from tickwright.streaming.detail import DEAD_LETTER, start_detail_stream
+from tickwright.streaming.detail import DEAD_LETTER, REJECTED_LINE, start_detail_stream
+from tickwright.streaming.producer import start_producer
 from tickwright.streaming.runner import BACK_TO_BACK, UNTIL_DRAINED, await_streams, every
 from tickwright.streaming.summary import start_summary_stream
 
+SESSION_CHECKPOINTS = "spark.sql.streaming.checkpointLocation"
+
+log = logging.getLogger(__name__)
+
 
 def open_topic(spark: SparkSession, source: SourceConfig) -> Topic:
     """The configured topic."""
@@ -41,6 +48,29 @@ def open_tables(spark: SparkSession, output: OutputConfig) -> list[Sink]:
     ]
 
 
+def checkpoint_root(spark: SparkSession, config: AppConfig) -> Location:
+    """The folder under which each stream keeps its progress."""
+    path = config.checkpoint_root or spark.conf.get(SESSION_CHECKPOINTS, None)
+    if not path:
+        raise ConfigError(f"set checkpoint_root, or {SESSION_CHECKPOINTS} in the session")
+    return Location(spark, path)
+
+
+def run_producer(spark: SparkSession, config: AppConfig) -> None:
+    """Send landed frames to the topic until stopped; with ``drain``, until all are sent."""
+    if config.feed is None:
+        raise ConfigError("the producer needs a [feed] section")
+    producer = start_producer(
+        read_frames(Location(spark, config.feed.path), streaming=True),
+        open_topic(spark, config.source),
+        BatchTable(Location(spark, config.feed.rejected_path), REJECTED_LINE),
+        checkpoint_root(spark, config) / "producer",
+        envelope=Envelope.load(config.source.schema_file),
+        trigger=UNTIL_DRAINED if config.drain else BACK_TO_BACK,
+    )
+    await_streams([producer])
+
+
 def run_app(spark: SparkSession, config: AppConfig) -> None:
     """Fill both tables until a stream ends or fails; with ``drain``, until both have caught up.
 
@@ -48,7 +78,7 @@ def run_app(spark: SparkSession, config: AppConfig) -> None:
     Without a dead-letter path, an undecodable record is a failure.
     """
     output = config.output
-    root = Location(spark, config.checkpoint_root)
+    root = checkpoint_root(spark, config)
     if output.format == "console":
         # A preview must not record as done what the tables have not received.
         root = root / f"preview-{unique_name()}"
@@ -59,9 +89,12 @@ def run_app(spark: SparkSession, config: AppConfig) -> None:
         dead_letters = BatchTable(Location(spark, output.dead_letter_path), DEAD_LETTER)
 
     records = open_topic(spark, config.source).stream(root)
-    trades = explode_trades(decode_records(records, envelope, strict=dead_letters is None))
-    check_schema(stamp(trades).schema, detail.schema)
-    check_schema(stamp(summarize(trades)).schema, summary.schema)
+    trades = config.filter.trades(decode_records(records, envelope, strict=dead_letters is None))
+    if not config.summarize_untimed:
+        trades = trades.dropna(subset=["trade_timestamp"])
+    for rows, table in ((trades, detail), (summarize(trades), summary)):
+        check_schema(stamp(rows).schema, table.schema)
+        log.info("writing %s", table.schema.simpleString())
 
     summary_trigger = every(config.summary_interval_seconds * SECOND)
     with ExitStack() as started:
@@ -71,6 +104,7 @@ def run_app(spark: SparkSession, config: AppConfig) -> None:
             dead_letters,
             root / "detail",
             envelope=envelope,
+            kept=config.filter,
             trigger=UNTIL_DRAINED if config.drain else BACK_TO_BACK,
         )
         started.callback(detail_stream.stop)

@@ -8,10 +8,15 @@ from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
 
+from tickwright.operators.messages import ALL_TRADES, TradeFilter
 from tickwright.sources.offsets import LATEST, Start
 from tickwright.streaming.summary import LATENESS, SUMMARY_INTERVAL
 
 
+class ConfigError(ValueError):
+    """The settings are incomplete or contradict each other."""
+
+
 @dataclass(frozen=True)
 class SourceConfig:
     """The topic: Kafka ``servers`` and a ``topic`` name, or the ``path`` of a stand-in folder."""
@@ -25,7 +30,7 @@ class SourceConfig:
 
     def __post_init__(self) -> None:
         if bool(self.path) == bool(self.servers) or bool(self.servers) != bool(self.topic):
-            raise ValueError("a source needs either a path, or servers and a topic")
+            raise ConfigError("a source needs either a path, or servers and a topic")
 
 
 @dataclass(frozen=True)
@@ -48,29 +53,56 @@ class OutputConfig:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
+@dataclass(frozen=True)
+class FeedConfig:
+    """The producer's input, a folder of text files with one JSON frame per line, and its refuse."""
+
+    path: str
+    rejected_path: str
+
+
 @dataclass(frozen=True)
 class AppConfig:
-    """Everything the application needs. With ``drain`` it ends once the topic is read."""
+    """Everything the application needs. With ``drain`` it ends once its input is read.
+
+    ``checkpoint_root`` defaults to the session's ``spark.sql.streaming.checkpointLocation``.
+    Summary groups without a time never close; turn ``summarize_untimed`` off to hold no state for
+    them.
+    """
 
     source: SourceConfig
-    output: OutputConfig
-    checkpoint_root: str
+    output: OutputConfig = OutputConfig()
+    checkpoint_root: str | None = None
+    feed: FeedConfig | None = None
+    filter: TradeFilter = ALL_TRADES
     lateness_seconds: float = LATENESS.total_seconds()
     summary_interval_seconds: float = SUMMARY_INTERVAL.total_seconds()
+    summarize_untimed: bool = True
     drain: bool = False
 
     @classmethod
     def load(cls, path: str) -> "AppConfig":
         """Read a TOML file. ``${NAME}`` in a text stands for that environment variable."""
         values = _expand(tomllib.loads(Path(path).read_text(encoding="utf-8")))
-        source = SourceConfig(**values.pop("source", {}))
-        output = OutputConfig(**values.pop("output", {}))
-        return cls(source, output, **values)
+        try:
+            present = _SECTIONS.keys() & values.keys()
+            return cls(**values | {name: _SECTIONS[name](**values[name]) for name in present})
+        except TypeError as error:
+            raise ConfigError(f"{path} lacks a setting or has an unknown one: {error}") from error
+
+
+_SECTIONS = dict(source=SourceConfig, output=OutputConfig, feed=FeedConfig, filter=TradeFilter)
 
 
 def _expand(value: Any) -> Any:
     if isinstance(value, dict):
         return {key: _expand(item) for key, item in value.items()}
     if isinstance(value, str):
-        return re.sub(r"\$\{(\w+)\}", lambda variable: os.environ[variable[1]], value)
+        return re.sub(r"\$\{(\w+)\}", lambda variable: _environment(variable[1]), value)
     return value
+
+
+def _environment(name: str) -> str:
+    if name not in os.environ:
+        raise ConfigError(f"the environment variable {name} is not set")
+    return os.environ[name]

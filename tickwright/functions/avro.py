@@ -11,9 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro, to_avro
-from pyspark.sql.pandas.types import to_arrow_type
 
-from tickwright.functions import avro_datum
+from tickwright.functions import avro_reader, avro_writer
 from tickwright.schemas import BINARY, Envelope
 
 
@@ -38,39 +37,27 @@ class NativeCodec:
 
 @dataclass(frozen=True)
 class ArrowCodec:
-    """Encodes and decodes Arrow batches in Python."""
+    """Encodes and decodes whole Arrow batches with array operations."""
 
     envelope: Envelope
 
     def encode(self, message: Column) -> Column:
         """The bytes of an envelope struct."""
-        write = avro_datum.writer(self.envelope.avro)
-
-        def to_bytes(record: dict) -> bytearray:
-            out = bytearray()
-            write(record, out)
-            return out
+        schema = self.envelope.avro
 
         @F.arrow_udf(BINARY)
         def encode_envelopes(messages: pa.Array) -> pa.Array:
-            return pa.array([to_bytes(record) for record in messages.to_pylist()], pa.binary())
+            return avro_writer.encode(messages, schema)
 
         return encode_envelopes(message)
 
     def decode(self, payload: Column) -> Column:
         """The envelope that a payload starts with, null if it starts with none."""
-        read = avro_datum.reader(self.envelope.avro)
-        arrow_type = to_arrow_type(self.envelope.struct)
-
-        def from_bytes(data: bytes | None) -> tuple | None:
-            try:
-                return read(data or b"", 0)[0]
-            except avro_datum.MALFORMED:
-                return None
+        schema = self.envelope.avro
 
         @F.arrow_udf(self.envelope.struct)
         def decode_envelopes(payloads: pa.Array) -> pa.Array:
-            return pa.array([from_bytes(data) for data in payloads.to_pylist()], arrow_type)
+            return avro_reader.decode(payloads, schema)
 
         # Otherwise the optimizer decodes a second time for each filter on the result.
         return decode_envelopes.asNondeterministic()(payload)

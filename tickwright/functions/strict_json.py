@@ -4,6 +4,7 @@
 tell an absent key from a null one. Variant values keep those differences.
 """
 
+import re
 from functools import reduce
 from operator import and_
 
@@ -11,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwright.functions.evaluation import evaluated_once
 
-def evaluated_once(value: Column) -> Column:
-    """A costly value as the output of a generator, which later filters cannot be pushed into."""
-    return F.explode(F.array(value))
+# Scalars in their everyday spelling: no escapes, and few enough digits to be in range.
+_PLAIN_INTEGER = r"-?(?:0|[1-9]\d{0,17}+)"
+_PLAIN_NUMBER = rf"{_PLAIN_INTEGER}(?:\.\d{{1,30}}+)?+(?:[eE][+-]?\d{{1,2}}+)?+"
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 
 
 def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -79,3 +82,30 @@ def fits(value: Column, data_type: T.DataType) -> Column:
         case _:
             typed = json_kind(value) == declared_kind(data_type)
     return value.isNull() | F.is_variant_null(value) | typed.eqNullSafe(True)
+
+
+def plainly_fits(text: Column, schema: T.StructType) -> Column:
+    """Whether a text is an object with exactly the declared keys, in order, and fitting values.
+
+    Nearly all of a feed is written that way, and one pattern match is many times cheaper than
+    ``fits``. A text that does not match may still fit.
+    """
+    return text.rlike(rf"\A{_plain_pattern(schema)}\z")
+
+
+def _plain_pattern(data_type: T.DataType) -> str:
+    def nullable(inner: T.DataType) -> str:
+        return f"(?>null|{_plain_pattern(inner)})"
+
+    match data_type:
+        case T.StructType():
+            fields = (f'"{re.escape(f.name)}": ?{nullable(f.dataType)}' for f in data_type)
+            return rf"\{{{', ?'.join(fields)}\}}"
+        case T.ArrayType():
+            item = nullable(data_type.elementType)
+            return rf"\[(?:{item}(?:, ?{item})*+)?+\]"
+        case T.LongType():
+            return _PLAIN_INTEGER
+        case T.DoubleType():
+            return _PLAIN_NUMBER
+    return _PLAIN_STRING

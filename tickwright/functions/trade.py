@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import utc_date
 
+TRADE_ORDER = ("trade_timestamp", "uuid")
+ARRIVAL_ORDER = ("ingest_timestamp", *TRADE_ORDER)
+
 
 def is_finite(name: str) -> Column:
     """Whether a number is neither infinite nor NaN, which Spark sorts above infinity."""
@@ -30,7 +33,7 @@ def trade_date() -> Column:
 
 def trade_order() -> Column:
     """The total order of a symbol's trades: by time, with ties broken by uuid."""
-    return F.struct("trade_timestamp", "uuid")
+    return F.struct(*TRADE_ORDER)
 
 
 def last_price(where: Column | None = None) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import MINUTE, floor_time, utc_date
 from tickwright.functions.trade import trade_order
-from tickwright.operators.candles import PRICES, candle, merged_candle
+from tickwright.operators.candles import PRICES, merged_candle
 from tickwright.operators.selection import sized
 from tickwright.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, layout
 from tickwright.storage.location import Location
@@ -38,17 +38,17 @@ class MinuteCandles:
 
     def merge(self, trades: DataFrame, day: date) -> None:
         """Add one day's load to the candles it touches, unless that day is already applied."""
-        candles = (
-            sized(trades)
-            .groupBy("symbol", floor_time("trade_timestamp", MINUTE).alias("minute_start"))
-            .agg(
-                *candle(trade_order()),
-                F.lit(day).alias("last_load"),
-                F.min(trade_order()).alias("opened_by"),
-                F.max(trade_order()).alias("closed_by"),
-            )
+        one_trade_candles = sized(trades).select(
+            "symbol",
+            floor_time("trade_timestamp", MINUTE).alias("minute_start"),
+            *(F.col("price").alias(name) for name in PRICES),
+            "volume",
+            F.lit(1).alias("trade_count"),
+            F.lit(day).alias("last_load"),
+            trade_order().alias("opened_by"),
+            trade_order().alias("closed_by"),
         )
-        self.table.merge(candles, _combine, day.isoformat())
+        self.table.merge(one_trade_candles, _combine, day.isoformat())
 
     def read(self) -> DataFrame:
         return self.table.read().drop("opened_by", "closed_by")
@@ -57,7 +57,7 @@ class MinuteCandles:
 def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
     return (
         stored.unionByName(new)
-        .groupBy("symbol", "minute_start")
+        .groupBy("minute_start", "symbol")
         .agg(
             *merged_candle("opened_by", "closed_by"),
             F.max("last_load").alias("last_load"),

@@ -48,13 +48,13 @@ class DatedDetail:
         They may be the table's own rows. Readers keep the old version unless every uuid is found
         in the new files.
         """
-
-        def verify(written: DataFrame) -> None:
-            lost = trades.select("uuid").distinct().join(written, "uuid", "anti").count()
-            if lost:
-                raise RowsLost(f"{lost} uuids are missing from the compacted table")
-
-        self.table.replace(_with_trade_ref(trades).dropDuplicates(["uuid"]), verify=verify)
+        distinct = _with_trade_ref(trades).dropDuplicates(["uuid"])
+        folders = self.table.stage(self.table.clustered(distinct))
+        uuids = trades.select("uuid").distinct()
+        lost = uuids.join(self.table.read(folders), "uuid", "anti").count()
+        if lost:
+            raise RowsLost(f"{lost} uuids are missing from the compacted table")
+        self.table.commit(added=folders, dropped=self.table.version().folders)
 
     def compaction_report(self, before: DataFrame) -> DataFrame:
         """Per trade date, the rows before a compaction and what the table holds now."""
@@ -100,7 +100,7 @@ class DatedDetail:
         untotalled = sorted(expired.difference(self.history.version().loads))
         if untotalled:
             self.history.append(hourly_totals(self.table.read(untotalled)), loads=untotalled)
-        self.table.drop(expired)
+        self.table.commit(dropped=expired)
 
     def totals_by_tier(self) -> DataFrame:
         """Hourly totals of the 'history' and the 'detail' tier, which together cover every row."""

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import HOUR
+from tickwright.operators.cuts import Cuts
 from tickwright.operators.joins import time_range
 from tickwright.operators.ordered import SlicedSeries, running_last, running_sum
 from tickwright.schemas import INT, STRING, TIMESTAMP, layout
-from tickwright.storage.location import Location, materialize
+from tickwright.storage.location import Location
 from tickwright.storage.versioned_table import VersionedTable
 
 SYMBOL_VERSION = layout(
@@ -43,28 +43,32 @@ class SymbolHistory:
 
 
 def _sightings(lookups: DataFrame) -> DataFrame:
-    """One description per symbol and instant: that of the highest lookup, last in its list."""
+    """Every described symbol in the replies, with its time and its ``precedence`` at that time."""
     return (
-        lookups.select("lookup_id", "looked_up_at", F.posexplode("results").alias("place", "result"))
-        .select("lookup_id", "place", F.col("looked_up_at").alias("valid_from"), "result.*")
+        lookups.select("*", F.posexplode("results").alias("place", "result"))
+        .select(
+            "result.symbol",
+            "result.description",
+            F.col("looked_up_at").alias("valid_from"),
+            F.struct("lookup_id", "place").alias("precedence"),
+        )
         .dropna(subset=["symbol", "description"])
-        .groupBy("symbol", "valid_from")
-        .agg(F.max_by("description", F.struct("lookup_id", "place")).alias("description"))
     )
 
 
 def _continue_versions(current: DataFrame, sightings: DataFrame) -> DataFrame:
     """The current versions, closed where replaced, and the versions that follow them."""
-
-    def in_order(rows: DataFrame) -> SlicedSeries:
-        return SlicedSeries.by_time(materialize(rows), ["symbol"], ["valid_from"], HOUR)
-
     description = F.col("description")
-    timeline = in_order(current.unionByName(sightings, allowMissingColumns=True))
+    one_per_instant = sightings.groupBy("valid_from", "symbol").agg(
+        F.max_by(description, "precedence").alias("description")
+    )
+    timeline = SlicedSeries.at(
+        Cuts.sampled(sightings, ["symbol"], ["valid_from"]),
+        current.unionByName(one_per_instant, allowMissingColumns=True),
+    )
     linked = timeline.preceding(previous=running_last(description)).rows
-    openings = linked.where(~description.eqNullSafe(F.col("previous")))
     return (
-        in_order(openings)
+        timeline.with_rows(linked.where(~description.eqNullSafe(F.col("previous"))))
         .running(version_no=running_sum(F.coalesce("version_no", F.lit(1))))
         .nearby(1, lambda window: {"valid_to": F.lead("valid_from").over(window)})
         .withColumn("version_no", F.col("version_no").cast("int"))

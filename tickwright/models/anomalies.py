@@ -5,17 +5,20 @@ is minus the binary logarithm of that frequency, so one more bit means half as c
 with little history leans on the frequencies of its asset class.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import micros_between
+from tickwright.functions.trade import ARRIVAL_ORDER
 from tickwright.operators.joins import lookup
-from tickwright.operators.ordered import SlicedSeries, running_last
-from tickwright.operators.price_jumps import ARRIVAL_ORDER
-from tickwright.operators.selection import once_per_uuid, priced
-from tickwright.schemas import DOUBLE, STRING, TIMESTAMP, layout
+from tickwright.operators.ordered import running_last
+from tickwright.operators.selection import identified, in_arrival_order, priced
+from tickwright.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, layout
 
 TRAITS = ("size", "price_step", "pace", "conditions")
+HABIT = layout(symbol=STRING, trait=STRING, bin=INT, seen=LONG)
 LAST_TRADE = layout(symbol=STRING, last_trade=layout(trade_timestamp=TIMESTAMP, price=DOUBLE))
 SCORE = layout(
     uuid=STRING,
@@ -29,6 +32,11 @@ SCORE = layout(
 # The asset class counts for as much as this many of the symbol's own trades.
 CLASS_WEIGHT = 50
 
+# Sets of condition codes are hashed to this many bins, so every trait has a bounded number.
+CONDITION_BINS = 4096
+# Bins for values without a magnitude, below the exponent of any double.
+MISSING, ZERO, IMPOSSIBLE = -2001, -2002, -2003
+
 
 def last_trades(trades: DataFrame) -> DataFrame:
     """Each symbol's last priced trade to arrive, which its next trade is compared with."""
@@ -39,69 +47,78 @@ def last_trades(trades: DataFrame) -> DataFrame:
 def _magnitude(value: Column, base: float) -> Column:
     """A bin per power of the base, and one each for missing, zero and impossible values."""
     return (
-        F.when(value.isNull(), "missing")
-        .when(value == 0, "zero")
-        .when((value < 0) | (value >= float("inf")), "impossible")
-        .otherwise(F.floor(F.log(base, value)).cast("string"))
+        F.when(value.isNull(), MISSING)
+        .when(value == 0, ZERO)
+        .when((value < 0) | (value >= math.inf), IMPOSSIBLE)
+        .otherwise(F.floor(F.log(base, value)).cast("int"))
     )
 
 
-def observe(trades: DataFrame, instruments: DataFrame, before: DataFrame | None = None) -> DataFrame:
-    """One row per priced trade and ``trait``, with its ``bin``.
+def observe(trades: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """One row per priced trade, with the bin of each trait.
 
     ``before`` holds the ``last_trades`` of earlier batches.
     """
-    distinct = once_per_uuid(priced(trades), "price", "volume", "trade_conditions", "ingest_timestamp")
-    series = SlicedSeries.by_size(distinct, ["symbol"], ARRIVAL_ORDER)
+    codes = F.sort_array(F.array_distinct(F.coalesce("trade_conditions", F.array())))
+    own_bins = (
+        _magnitude(F.col("volume"), 2.0).alias("size"),
+        F.pmod(F.hash(codes), F.lit(CONDITION_BINS)).alias("conditions"),
+    )
+    series = in_arrival_order(identified(priced(trades), "price", "ingest_timestamp", *own_bins))
     rows = series.preceding(previous=running_last(F.struct("trade_timestamp", "price"))).rows
     if before is not None:
         rows = lookup(rows, before, ["symbol"], "left")
         rows = rows.withColumn("previous", F.coalesce("previous", "last_trade"))
-
-    codes = F.sort_array(F.array_distinct(F.coalesce("trade_conditions", F.array())))
-    bins = {
-        "size": _magnitude(F.col("volume"), 2.0),
+    relative_bins = {
         "price_step": _magnitude(F.abs(F.log("price") - F.log("previous.price")), 2.0),
         "pace": _magnitude(micros_between("previous.trade_timestamp", "trade_timestamp"), 4.0),
-        "conditions": F.to_json(codes),
     }
-    return (
-        lookup(rows, instruments.select("symbol", "asset_class"), ["symbol"], "left")
-        .withColumns(bins)
-        .unpivot(["uuid", "symbol", "trade_timestamp", "asset_class"], list(TRAITS), "trait", "bin")
-    )
+    return identified(rows.withColumns(relative_bins), *TRAITS)
 
 
 def fit_habits(observations: DataFrame) -> DataFrame:
     """The model: how many times each symbol has shown each bin of each trait."""
-    return observations.groupBy("asset_class", "symbol", "trait", "bin").agg(
-        F.count("*").alias("seen")
-    )
+    sightings = observations.unpivot("symbol", list(TRAITS), "trait", "bin")
+    return sightings.groupBy("symbol", "trait", "bin").agg(F.count("*").alias("seen"))
 
 
-def score(observations: DataFrame, habits: DataFrame) -> DataFrame:
-    """One row per observed trade: each trait's surprise, their sum, and the most surprising."""
-    tallies = {
-        "symbol_seen": ["symbol", "trait", "bin"],
-        "symbol_total": ["symbol", "trait"],
-        "class_seen": ["asset_class", "trait", "bin"],
-        "class_total": ["asset_class", "trait"],
-    }
-    for name, keys in tallies.items():
-        tally = habits.groupBy(*keys).agg(F.sum("seen").alias(name))
-        observations = lookup(observations, tally, keys, "left").fillna({name: 0})
+def _tallies(habits: DataFrame, key: str, name: str) -> DataFrame:
+    """Per key, a struct of its ``total`` trades and, for each trait, a map from bin to trades."""
+
+    def bins_of(trait: str) -> Column:
+        entry = F.when(F.col("trait") == trait, F.struct("bin", "seen"))
+        return F.map_from_entries(F.collect_list(entry)).alias(trait)
+
+    total = (F.sum("seen") / len(TRAITS)).alias("total")
+    return habits.groupBy(key).agg(F.struct(total, *map(bins_of, TRAITS)).alias(name))
 
-    in_class = (F.col("class_seen") + 0.5) / (F.col("class_total") + 1)
-    frequency = (F.col("symbol_seen") + CLASS_WEIGHT * in_class) / (
-        F.col("symbol_total") + CLASS_WEIGHT
+
+def score(observations: DataFrame, habits: DataFrame, instruments: DataFrame) -> DataFrame:
+    """One row per observed trade: each trait's surprise, their sum, and the most surprising."""
+    classes = instruments.select("symbol", "asset_class")
+    class_habits = (
+        lookup(habits, classes, ["symbol"], "left")
+        .groupBy("asset_class", "trait", "bin")
+        .agg(F.sum("seen").alias("seen"))
     )
-    surprise, trait = F.col("surprise"), F.col("trait")
-    return (
-        observations.withColumn("surprise", -F.log2(frequency))
-        .groupBy("uuid", "symbol", "trade_timestamp")
-        .agg(
-            *(F.max(F.when(trait == name, surprise)).alias(f"{name}_surprise") for name in TRAITS),
-            F.sum(surprise).alias("anomaly_score"),
-            F.max_by(trait, F.struct(surprise, trait)).alias("main_reason"),
-        )
+    rows = lookup(observations, classes, ["symbol"], "left")
+    rows = lookup(rows, _tallies(habits, "symbol", "own"), ["symbol"], "left")
+    rows = lookup(rows, _tallies(class_habits, "asset_class", "peers"), ["asset_class"], "left")
+
+    def surprise(trait: str) -> Column:
+        own, peers = (F.zeroifnull(F.col(who)[trait][F.col(trait)]) for who in ("own", "peers"))
+        in_class = (peers + 0.5) / (F.zeroifnull("peers.total") + 1)
+        return F.log2((F.zeroifnull("own.total") + CLASS_WEIGHT) / (own + CLASS_WEIGHT * in_class))
+
+    names = {trait: f"{trait}_surprise" for trait in TRAITS}
+    reasons = (
+        F.struct(F.col(name).alias("bits"), F.lit(trait).alias("trait"))
+        for trait, name in names.items()
+    )
+    surprises = identified(rows, *(surprise(trait).alias(name) for trait, name in names.items()))
+    return surprises.withColumns(
+        {
+            "anomaly_score": sum(map(F.col, names.values())),
+            "main_reason": F.greatest(*reasons)["trait"],
+        }
     )

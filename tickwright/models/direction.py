@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import DAY, shift
 from tickwright.operators.joins import greatest_of, lookup
-from tickwright.operators.prices import in_trade_order
-from tickwright.operators.selection import once_per_uuid, priced
+from tickwright.operators.selection import identified, in_trade_order, priced
 from tickwright.storage.location import materialize
 
 # The last price is compared with this many before it, and the last change is sought among more.
@@ -57,7 +56,7 @@ def _moves(trades: DataFrame) -> DataFrame:
         return {"last_price": last, "pattern": pattern}
 
     return (
-        in_trade_order(once_per_uuid(priced(trades), "price"))
+        in_trade_order(identified(priced(trades), "price"))
         .nearby(LOOKBACK, history)
         .where(F.col("price") != F.col("last_price"))
         .withColumn("went_up", F.col("price") > F.col("last_price"))

@@ -5,22 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import HOUR
 from tickwright.operators.ordered import SlicedSeries, running_last
 
 
 def value_as_of(
-    probes: DataFrame, points: DataFrame, keys: Sequence[str], time: str, value: str
+    probes: DataFrame, points: DataFrame, keys: Sequence[str], time: str, row_id: str, value: str
 ) -> DataFrame:
-    """Give each probe the ``value`` of its key's last point at or before its ``time``, or null.
+    """Give each distinct probe the ``value`` of its key's last point up to its ``time``, or null.
 
-    Probes and points go on one timeline along which the value is carried forward, so no pairs are
-    formed however old the last point is. Reduce both to distinct instants first: that bounds the
-    rows in an hour of the timeline.
+    Of points at one time, that with the highest ``row_id`` counts. Probes and points go on one
+    timeline along which the value is carried forward, so no pairs are formed however old the last
+    point is.
     """
     timeline = points.withColumn("is_probe", F.lit(False)).unionByName(
         probes.withColumn("is_probe", F.lit(True)), allowMissingColumns=True
     )
-    series = SlicedSeries.by_time(timeline, keys, [time, "is_probe"], HOUR)
-    carried = series.running(**{value: running_last(F.col(value))})
+    series = SlicedSeries.by_size(timeline, keys, [time, "is_probe", row_id]).distinct()
+    carried = series.preceding(**{value: running_last(F.col(value))})
     return carried.rows.where("is_probe").select(*probes.columns, value)

@@ -3,15 +3,15 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import DAY, MINUTE, floor_time, shift
-from tickwright.functions.trade import last_price, notional, trade_date
+from tickwright.functions.trade import TRADE_ORDER, last_price, notional, trade_date
 from tickwright.operators.asof import value_as_of
 from tickwright.operators.candles import closes
 from tickwright.operators.joins import lookup
-from tickwright.operators.selection import once_per_uuid, priced, sized
+from tickwright.operators.selection import identified, priced, sized
 from tickwright.storage.location import materialize
 
 REPORTING_CURRENCY = "DLR"
@@ -79,36 +79,39 @@ def convert_notionals(
 ) -> DataFrame:
     """Value each trade in one currency, at the last direct rate traded in the 24 hours up to it."""
     base, quote = F.col("base_asset"), F.col("quote_asset")
-    moment = ("quote_asset", "trade_timestamp")
-    direct_pairs = _true_pairs(instruments).where((base == currency) | (quote == currency))
-    asset = F.when(quote == currency, base).otherwise(quote)
-    rate = F.when(quote == currency, F.col("price")).otherwise(1 / F.col("price"))
-    rates = (
-        lookup(priced(trades), direct_pairs, ["symbol"])
-        .groupBy(asset.alias("quote_asset"), "trade_timestamp")
-        .agg(F.max_by(rate, "uuid").alias("rate"))
-        .select(*moment, F.struct("rate", shift("trade_timestamp", DAY).alias("expiry")).alias("fix"))
-    )
-
     quoted = instruments.select("symbol", quote).dropna()
-    foreign = lookup(sized(trades), quoted.where(quote != currency), ["symbol"])
-    probes = materialize(foreign.select(*moment).distinct())
-    fresh_rates = (
-        value_as_of(probes, materialize(rates), ["quote_asset"], "trade_timestamp", "fix")
-        .where(F.col("trade_timestamp") <= F.col("fix.expiry"))
-        .select(*moment, "fix.rate")
+    direct_pairs = (
+        _true_pairs(instruments)
+        .where((base == currency) | (quote == currency))
+        .select("symbol", F.coalesce(F.nullif(quote, F.lit(currency)), base), quote == currency)
+        .toDF("symbol", "quote_asset", "is_direct")
+    )
+    # Few assets are ever quoted in, so most trades against the currency give no rate of use.
+    sources = direct_pairs.join(quoted.select(quote).distinct(), "quote_asset", "semi")
+    rate = F.when(F.col("is_direct"), F.col("price")).otherwise(1 / F.col("price"))
+    fix = F.struct(rate.alias("rate"), shift("trade_timestamp", DAY).alias("expiry"))
+    fixes = lookup(priced(trades), sources, ["symbol"]).select(
+        quote, *TRADE_ORDER, fix.alias("fix")
     )
 
-    valued = lookup(once_per_uuid(sized(trades), "price", "volume"), quoted, ["symbol"])
-    applied = F.when(quote == currency, 1.0).otherwise(F.col("rate"))
-    return lookup(valued, fresh_rates, moment, "left").select(
-        "uuid",
-        "symbol",
-        quote,
-        applied.alias(f"{currency.lower()}_rate"),
-        (notional() * applied).alias(f"{currency.lower()}_notional"),
+    valued = lookup(identified(sized(trades), notional().alias("notional")), quoted, ["symbol"])
+    domestic = valued.where(quote == currency).drop("trade_timestamp").distinct()
+    foreign = value_as_of(
+        valued.where(quote != currency), fixes, ["quote_asset"], *TRADE_ORDER, value="fix"
     )
 
+    def converted(rows: DataFrame, applied: Column) -> DataFrame:
+        return rows.select(
+            "uuid",
+            "symbol",
+            quote,
+            applied.alias(f"{currency.lower()}_rate"),
+            (F.col("notional") * applied).alias(f"{currency.lower()}_notional"),
+        )
+
+    fresh_rate = F.when(F.col("trade_timestamp") <= F.col("fix.expiry"), F.col("fix.rate"))
+    return converted(domestic, F.lit(1.0)).unionByName(converted(foreign, fresh_rate))
+
 
 def conversion_routes(
     trades: DataFrame, instruments: DataFrame, currency: str = REPORTING_CURRENCY

@@ -9,6 +9,9 @@ from tickwright.functions.clock import interval_no, micros, micros_between
 from tickwright.functions.trade import fingerprint
 from tickwright.schemas import TRADE
 
+# A trade's columns with the time first, which is the quickest order to sort them in.
+_CONTENT = ("trade_timestamp", "symbol", "price", "volume", "trade_conditions")
+
 
 def one_per_content(trades: DataFrame) -> DataFrame:
     """Each distinct trade content with its fingerprint, its first row's stamp and its row count.
@@ -17,7 +20,7 @@ def one_per_content(trades: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("ingest_timestamp", "uuid"))
     return (
-        trades.groupBy(*TRADE.names)
+        trades.groupBy(*_CONTENT)
         .agg(first.alias("first"), F.count("*").alias("copies"))
         .select(
             fingerprint().alias("fingerprint"),
@@ -38,14 +41,14 @@ def sightings(trades: DataFrame, remembered: DataFrame, horizon: timedelta) -> D
     interval before the shuffle.
     """
     cells = (
-        trades.groupBy(*TRADE.names, interval_no("ingest_timestamp", horizon).alias("cell"))
+        trades.groupBy(*_CONTENT, interval_no("ingest_timestamp", horizon).alias("cell"))
         .agg(
             F.min(F.struct("ingest_timestamp", "uuid")).alias("first"),
             F.max("ingest_timestamp").alias("last_seen"),
         )
         .unionByName(remembered, allowMissingColumns=True)
     )
-    in_order = Window.partitionBy(*TRADE.names).orderBy(F.asc_nulls_first("cell"))
+    in_order = Window.partitionBy(*_CONTENT).orderBy(F.asc_nulls_first("cell"))
     silence = micros_between(F.lag("last_seen").over(in_order), "first.ingest_timestamp")
     is_fresh = F.isnotnull("first") & (silence.isNull() | (silence > micros(horizon)))
     return cells.select(*TRADE.names, "first.*", "last_seen", is_fresh.alias("is_fresh"))
@@ -54,7 +57,7 @@ def sightings(trades: DataFrame, remembered: DataFrame, horizon: timedelta) -> D
 def doubled_batches(trades: DataFrame) -> DataFrame:
     """The batches in which every content occurs under several uuids, as a retry leaves them."""
     return (
-        trades.groupBy("ingest_timestamp", *TRADE.names)
+        trades.groupBy("ingest_timestamp", *_CONTENT)
         .agg(F.count("*").alias("rows"), F.count_distinct("uuid").alias("uuids"))
         .groupBy("ingest_timestamp")
         .agg(

@@ -15,12 +15,13 @@ from tickwright.functions.strict_json import (
 from tickwright.operators.frames import ERROR, PING, parse_frames
 from tickwright.operators.ordered import SlicedSeries, running_last
 from tickwright.schemas import Envelope
+from tickwright.storage.location import materialize
 
 
 def connection_health(frames: DataFrame, ticker_lists: DataFrame) -> DataFrame:
     """Per connection: its frames by kind, its trades, immediate repeats and its longest silence.
 
-    Frames are reduced to a verdict and a hash before they are put in order.
+    Frames are parsed once, and reduced to a verdict and a hash before they are put in order.
     """
     accepted, rejection = F.isnull("rejection"), F.col("rejection")
     outlines = parse_frames(frames).select(
@@ -31,7 +32,8 @@ def connection_health(frames: DataFrame, ticker_lists: DataFrame) -> DataFrame:
         F.array_size("message.data").alias("trades"),
         F.when(accepted, F.unhex(F.sha2("payload", 256))).alias("digest"),
     )
-    series = SlicedSeries.by_size(outlines, ["connection_id"], ["received_at", "message_id"])
+    order = ["received_at", "message_id"]
+    series = SlicedSeries.by_size(materialize(outlines), ["connection_id"], order)
     linked = series.preceding(previous=running_last(F.struct("received_at", "digest"))).rows
     counts = {
         "frame_count": F.count("*"),

@@ -6,7 +6,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.strict_json import evaluated_once, fits, is_object, member, with_document
+from tickwright.functions.evaluation import evaluated_once
+from tickwright.functions.strict_json import fits, is_object, member, plainly_fits, with_document
 from tickwright.schemas import Envelope
 
 # Frame types that the feed sends without data: keep-alives and complaints.
@@ -26,6 +27,7 @@ def parse_frames(frames: DataFrame, envelope: Envelope | None = None) -> DataFra
     frame_type = F.try_variant_get(document, "$.type", "string")
     rejection = (
         F.when(F.isnull("payload"), "no_payload")
+        .when(F.isnull("_doubtful"), None)
         .when(document.isNull(), "not_json")
         .when(~is_object(document), "not_an_object")
         .when(~lacks_key & fits(document, schema), None)
@@ -33,9 +35,11 @@ def parse_frames(frames: DataFrame, envelope: Envelope | None = None) -> DataFra
         .when(lacks_key, "missing_key")
         .otherwise("wrong_type")
     )
+    doubtful = F.when(~plainly_fits(F.col("payload"), schema), F.col("payload"))
+    screened = frames.withColumn("_doubtful", evaluated_once(doubtful))
     return (
-        with_document(frames, "payload", "_document")
+        with_document(screened, "_doubtful", "_document")
         .withColumn("rejection", evaluated_once(rejection))
         .withColumn("message", F.when(F.isnull("rejection"), F.from_json("payload", schema)))
-        .drop("_document")
+        .drop("_doubtful", "_document")
     )

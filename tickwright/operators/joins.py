@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tickwright.functions.clock import MICROSECOND
 
 
-def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+) -> DataFrame:
     """Join many rows to a table with few rows per key. Null keys match each other.
 
     No side is forced into a broadcast: Spark picks one when ``other`` is below its size threshold.
@@ -18,7 +24,9 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     struct of the keys ensures that, even between aggregations by the same keys.
     """
     packed = other.withColumn("_lookup_key", F.struct(*keys)).drop(*keys)
-    return rows.join(packed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
+    same_key = F.struct(*keys) == F.col("_lookup_key")
+    condition = same_key if where is None else same_key & where
+    return rows.join(packed, condition, how).drop("_lookup_key")
 
 
 def greatest_of(rows: DataFrame, name: str) -> Column:

@@ -1,16 +1,39 @@
 """Between binary records, envelope structs and rows of trades. All but packing also stream."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.avro import codec_for
 from tickwright.functions.clock import floor_div, from_epoch_millis
+from tickwright.functions.trade import TRADE_ORDER
 from tickwright.operators.ordered import SlicedSeries, running_sum
 from tickwright.schemas import Envelope
 
 TRADES_PER_MESSAGE = 100
 
 
+@dataclass(frozen=True)
+class TradeFilter:
+    """Which trades of decoded messages to keep. By default all, whatever they hold."""
+
+    message_types: Sequence[str] | None = None
+    drop_null_trades: bool = False
+
+    def trades(self, messages: DataFrame) -> DataFrame:
+        """One row per kept element of each ``message``'s data."""
+        if self.message_types is not None:
+            messages = messages.where(F.col("message.type").isin(list(self.message_types)))
+        trades = explode_trades(messages)
+        return trades.dropna("all") if self.drop_null_trades else trades
+
+
+ALL_TRADES = TradeFilter()
+
+
 def decode_records(
     records: DataFrame, envelope: Envelope | None = None, strict: bool = False
 ) -> DataFrame:
@@ -30,10 +53,9 @@ def encode_messages(
 ) -> DataFrame:
     """Turn each ``message`` into the ``payload`` and text ``headers`` that a topic takes."""
     payload = codec_for(messages.sparkSession, envelope).encode(F.col("message"))
-    entries = (F.struct(F.lit(name), value.cast("string")) for name, value in headers.items())
-    return messages.select(
-        payload.alias("payload"), F.map_from_entries(F.array(*entries)).alias("headers")
-    )
+    entries = [(F.lit(name), value.cast("string")) for name, value in headers.items()]
+    header_map = F.create_map(*chain(*entries)).cast("map<string, string>")
+    return messages.select(payload.alias("payload"), header_map.alias("headers"))
 
 
 def explode_trades(messages: DataFrame, *keep: str) -> DataFrame:
@@ -82,10 +104,14 @@ def decode_status(decoded: DataFrame) -> DataFrame:
 
 def pack_trades(trades: DataFrame, per_message: int = TRADES_PER_MESSAGE) -> DataFrame:
     """Cut each stored batch, in trade order and once per uuid, into numbered trade messages."""
-    series = SlicedSeries.by_size(
-        trades.dropDuplicates(["uuid"]), ["ingest_timestamp"], ["trade_timestamp", "uuid"]
-    )
-    numbered = series.running(trade_no=running_sum(F.lit(1))).rows
+
+    def once_per_uuid(rows: DataFrame, *placement: str) -> DataFrame:
+        # Grouping by the numbers as well would turn -0.0 into 0.0.
+        return rows.dropDuplicates([*placement, "uuid"])
+
+    series = SlicedSeries.by_size(trades, ["ingest_timestamp"], TRADE_ORDER, fold=once_per_uuid)
+    distinct = series.with_rows(once_per_uuid(series.rows, *series.slice_key, "trade_timestamp"))
+    numbered = distinct.running(trade_no=running_sum(F.lit(1))).rows
     message_no = (floor_div(F.col("trade_no") - 1, per_message) + 1).cast("int")
     element = F.struct(
         F.col("trade_conditions").alias("c"),

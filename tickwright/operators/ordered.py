@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import interval_no
-from tickwright.storage.location import materialize
+from tickwright.functions.evaluation import evaluated_once
+from tickwright.operators.cuts import Cuts
+from tickwright.operators.joins import lookup
+from tickwright.session import shuffle_width
 
 SLICE = "slice_no"
 
@@ -59,12 +62,14 @@ def running_last(value: Column) -> Running:
 class SlicedSeries:
     """Rows with a slice number that never falls along the order within a key.
 
-    Keys must not be null, and rows of a key must differ in the order columns.
+    Keys must not be null. If no key needed cutting there is no slice number, and every method is
+    a plain window.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    cuts: Cuts | None = None
 
     @classmethod
     def by_time(
@@ -78,22 +83,75 @@ class SlicedSeries:
         return cls(rows.withColumn(SLICE, interval_no(order[0], width)), keys, order)
 
     @classmethod
-    def by_size(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SlicedSeries":
-        """Slice into ranges of about equal size, however the rows bunch up in keys or in time.
+    def by_size(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+    ) -> "SlicedSeries":
+        """Slice into ranges of bounded size, however the rows bunch up in keys or in time.
 
-        Spark picks the ranges from a sample, so they are stored: every later pass, and every
-        retry of a lost task, must see the same cuts.
+        This takes one narrow scan and one shuffle. Only if the copies of one row would fill a
+        slice does ``fold`` first merge them, in an aggregation that combines map-side.
         """
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
-        return cls(materialize(ranged), keys, order)
+        cuts = Cuts.sampled(rows, keys, order)
+        return cls.at(cuts, fold(rows) if cuts.crowded else rows)
+
+    @classmethod
+    def at(cls, cuts: Cuts, rows: DataFrame) -> "SlicedSeries":
+        """Shuffle rows into the slices between cuts, where all later steps find them in place.
+
+        Rows that come with a slice number keep it.
+        """
+        if cuts.positions and SLICE not in rows.columns:
+            rows = cuts.number(rows, SLICE)
+        series = cls(rows, cuts.keys, cuts.order, cuts)
+        width = shuffle_width(rows.sparkSession)
+        return series.with_rows(rows.repartition(width, *series.slice_key))
+
+    @property
+    def is_sliced(self) -> bool:
+        return SLICE in self.rows.columns
+
+    @property
+    def slice_key(self) -> list[str]:
+        return [*self.keys, SLICE] if self.is_sliced else list(self.keys)
+
+    def window(self) -> WindowSpec:
+        """The rows of one slice, in order."""
+        return Window.partitionBy(*self.slice_key).orderBy(*self.order)
+
+    def with_rows(self, rows: DataFrame) -> "SlicedSeries":
+        """The same slices, holding rows derived from the present ones."""
+        return replace(self, rows=rows)
+
+    def distinct(self) -> "SlicedSeries":
+        """Without repeated rows, which lie in one slice and so need no further shuffle."""
+        return self.with_rows(self.rows.distinct())
+
+    def divided_rows(self) -> DataFrame:
+        """The rows without those of keys that are known to lie in a single slice."""
+        if self.cuts is None:
+            return self.rows
+        # Pushed below the shuffle, this filter would keep the shuffle from being shared.
+        divided = evaluated_once(self.cuts.divide_key(self.rows, F.col(SLICE)))
+        return self.rows.withColumn("_divided", divided).where("_divided").drop("_divided")
 
     def running(self, **aggregates: Running) -> "SlicedSeries":
-        """Add aggregates over the rows of the key up to and including each row."""
-        return self._accumulate(aggregates, Window.currentRow)
+        """Add aggregates over the rows of the key up to each row, ties in the order included."""
+        frame = self.window().rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._accumulate(aggregates, frame)
 
     def preceding(self, **aggregates: Running) -> "SlicedSeries":
-        """Add aggregates over the rows of the key before each row."""
-        return self._accumulate(aggregates, -1)
+        """Add aggregates over the rows of the key before each row. The order must have no ties."""
+        frame = self.window().rowsBetween(Window.unboundedPreceding, -1)
+        return self._accumulate(aggregates, frame)
+
+    def below(self, **aggregates: Running) -> "SlicedSeries":
+        """Add aggregates over the rows of the key that are lower in the order, a single integer."""
+        frame = self.window().rangeBetween(Window.unboundedPreceding, -1)
+        return self._accumulate(aggregates, frame)
 
     def nearby(self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
         """Add window columns that look at most ``reach`` rows back or ahead.
@@ -101,7 +159,9 @@ class SlicedSeries:
         Rows deeper than that inside their slice are computed there. The others are computed in a
         window over the ends of all slices of the key, which holds the neighbours of each of them.
         """
-        within = self._within_slice()
+        within = self.window()
+        if not self.is_sliced:
+            return self.rows.withColumns(columns(within))
         whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         position = F.row_number().over(within)
         depth = F.col("_depth")
@@ -113,24 +173,27 @@ class SlicedSeries:
         ends = placed.where(depth <= 2 * reach).withColumns(columns(across)).where(depth <= reach)
         return middles.unionByName(ends).drop("_depth")
 
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-
-    def _accumulate(self, aggregates: dict[str, Running], frame_end: int) -> "SlicedSeries":
-        slice_key = [*self.keys, SLICE]
-        order = F.struct(*self.order)
-        earlier_slices = (
-            Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        frame = self._within_slice().rowsBetween(Window.unboundedPreceding, frame_end)
-
-        totals, carries, results = [], {}, {}
+    def inherit(self, inherited: DataFrame) -> DataFrame:
+        """Join a table with one row for each slice but the first of its key, moving no rows."""
+        if self.cuts is None:
+            return self.rows.join(inherited, self.slice_key, "left")
+        # One row per cut, and the number of cuts has a fixed bound.
+        return lookup(self.rows, F.broadcast(inherited), self.slice_key, "left")
+
+    def _accumulate(self, aggregates: dict[str, Running], frame: WindowSpec) -> "SlicedSeries":
+        results = {name: how.over_window(how.value).over(frame) for name, how in aggregates.items()}
+        if not self.is_sliced:
+            return self.with_rows(self.rows.withColumns(results))
+
+        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+        earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+        totals, carries = [], {"_continues": F.lag(SLICE).over(slices).isNotNull()}
         for name, (value, over_window, over_group, combine) in aggregates.items():
             carry = f"_carried_{name}"
-            totals.append(over_group(value, order).alias(carry))
+            totals.append(over_group(value, F.struct(*self.order)).alias(carry))
             carries[carry] = over_window(F.col(carry)).over(earlier_slices)
-            results[name] = combine(F.col(carry), over_window(value).over(frame))
+            results[name] = combine(F.col(carry), results[name])
 
-        carried = self.rows.groupBy(*slice_key).agg(*totals).withColumns(carries)
-        rows = self.rows.join(carried, slice_key, "left").withColumns(results).drop(*carries)
-        return replace(self, rows=rows)
+        carried = self.divided_rows().groupBy(*self.slice_key).agg(*totals).withColumns(carries)
+        rows = self.inherit(carried.where("_continues")).withColumns(results)
+        return self.with_rows(rows.drop(*carries))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tickwright.operators.joins import lookup
 from tickwright.operators.ordered import SlicedSeries, running_sum
+from tickwright.storage.location import materialize
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key and distinct value: its ``occurrences``, rows ``at_or_below`` it, and ``total``."""
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
+    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("occurrences")))
+    totals = counts.groupBy(*keys).agg(F.sum("occurrences").alias("total"))
     series = SlicedSeries.by_size(counts, keys, [value])
-    totals = series.rows.groupBy(*keys).agg(F.sum("occurrences").alias("total"))
     return lookup(series.running(at_or_below=running_sum(F.col("occurrences"))).rows, totals, keys)
 
 

@@ -1,29 +1,20 @@
-"""Alerts for prices that have moved too far from their anchor, the price of the last alert.
-
-Each alert depends on the one before, so a symbol's alerts are found in one walk. To keep that walk
-short for a busy symbol, slices of its trades first drop, in parallel, every trade that could not
-raise an alert whatever the anchor is.
-"""
+"""Alerts for prices that have moved too far from their anchor, the price of the last alert."""
 
 import math
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.operators.joins import lookup
-from tickwright.operators.ordered import SLICE, SlicedSeries, running_max
-from tickwright.operators.scan import Batches, numbers, scan_groups, with_columns
-from tickwright.operators.selection import once_per_uuid, priced
+from tickwright.operators.ordered import running_max
+from tickwright.operators.resets import Rule, walk_with_resets
+from tickwright.operators.selection import identified, in_arrival_order, priced
 from tickwright.schemas import DOUBLE, LONG, STRING, TIMESTAMP, layout
 
-ARRIVAL_ORDER = ("ingest_timestamp", "trade_timestamp", "uuid")
-
 ANCHOR = layout(symbol=STRING, anchor=DOUBLE, alert_count=LONG, newest_trade=TIMESTAMP)
 _TRADE = layout(uuid=STRING, symbol=STRING, trade_timestamp=TIMESTAMP, price=DOUBLE)
-_CANDIDATE = layout(_TRADE, ingest_timestamp=TIMESTAMP)
 JUMP = layout(_TRADE, anchor_price=DOUBLE, alert_no=LONG)
 
 
@@ -35,16 +26,22 @@ def anchor_changes(trades: DataFrame, anchors: DataFrame, threshold: float) -> D
     """
     time = F.col("trade_timestamp")
     not_outdated = time >= F.coalesce("newest_trade", time)
-    recent = lookup(priced(trades), anchors, ["symbol"], "left").where(not_outdated)
-    distinct = once_per_uuid(recent, "price", "ingest_timestamp")
-    series = SlicedSeries.by_size(distinct, ["symbol"], ARRIVAL_ORDER)
-    timely = series.running(newest_trade=running_max(time)).rows.where(not_outdated)
-
-    keep_extremes = partial(_keep_extremes, threshold=threshold)
-    candidates = scan_groups(timely, ["symbol", SLICE], ARRIVAL_ORDER, keep_extremes, _CANDIDATE)
-    anchored = lookup(candidates, anchors, ["symbol"], "left")
-    follow_anchor = partial(_follow_anchor, threshold=threshold)
-    return scan_groups(anchored, ["symbol"], ARRIVAL_ORDER, follow_anchor, JUMP)
+    arrivals = identified(priced(trades), "price", "ingest_timestamp")
+    recent = lookup(arrivals, anchors, ["symbol"], "left").where(not_outdated)
+    series = in_arrival_order(recent.drop("newest_trade")).running(newest_trade=running_max(time))
+    start = {
+        "limit": F.lit(float(threshold)),
+        "events": F.zeroifnull(F.col("alert_count") + 1),
+        "state": F.coalesce("anchor", F.lit(math.nan)),
+    }
+    walked = walk_with_resets(
+        series.with_rows(series.rows.where(not_outdated).withColumns(start)),
+        Rule("price", step=_follow_anchor, reset=lambda price: price, outline=_first_swing),
+        keep=_TRADE.names,
+    )
+    return walked.where("is_event").select(
+        *_TRADE.names, F.col("state").alias("anchor_price"), F.col("events").alias("alert_no")
+    )
 
 
 def advance_anchors(anchors: DataFrame, trades: DataFrame, changes: DataFrame) -> DataFrame:
@@ -65,38 +62,29 @@ def advance_anchors(anchors: DataFrame, trades: DataFrame, changes: DataFrame) -
     )
 
 
-def _keep_extremes(batches: Batches, threshold: float) -> Batches:
-    """Keep only the new highs and lows of each calm run, whose range is within the threshold.
+def _follow_anchor(anchor: float, price: float, threshold: float) -> tuple[bool, float]:
+    """A symbol without an anchor has NaN for it, which no price is close to."""
+    return (False, anchor) if abs(price / anchor - 1) <= threshold else (True, price)
+
+
+def _first_swing(prices: Sequence[float], threshold: float) -> tuple[Sequence[float], int]:
+    """By the time prices have ranged wider than the band around any anchor, one has left it."""
+    extremes = list(_extremes(prices, threshold))
+    ranges = np.maximum.accumulate(extremes) / np.minimum.accumulate(extremes)
+    fits_a_band = ranges * (1 - threshold) <= (1 + threshold) * (1 + 1e-9)
+    return extremes, min(len(extremes), np.count_nonzero(fits_a_band) + 1)
+
+
+def _extremes(prices: Iterable[float], threshold: float) -> Iterator[float]:
+    """The new highs and lows of each calm run, whose range is within the threshold.
 
     The first alert in such a run must be a new extreme, or an earlier trade would have raised it.
     It puts the anchor inside the run's range, so there can be no second.
     """
     low, high = math.inf, 0.0
-    for batch in batches:
-        kept = np.zeros(len(batch), dtype=bool)
-        for at, price in enumerate(numbers(batch, "price")):
-            if not low <= price <= high:
-                kept[at] = True
-                low, high = min(low, price), max(high, price)
-                if high / low - 1 > threshold:
-                    low = high = price
-        yield batch.select(_CANDIDATE.names).filter(kept)
-
-
-def _follow_anchor(batches: Batches, threshold: float) -> Batches:
-    anchor, alert_no = None, -1
-    for batch in batches:
-        if anchor is None and batch["anchor"][0].is_valid:
-            anchor, alert_no = batch["anchor"][0].as_py(), batch["alert_count"][0].as_py()
-        jumped, replaced = np.zeros(len(batch), dtype=bool), []
-        for at, price in enumerate(numbers(batch, "price")):
-            if anchor is None or abs(price / anchor - 1) > threshold:
-                jumped[at] = True
-                replaced.append(anchor)
-                anchor = price
-        yield with_columns(
-            batch.select(_TRADE.names).filter(jumped),
-            anchor_price=pa.array(replaced, pa.float64()),
-            alert_no=alert_no + 1 + np.arange(len(replaced)),
-        )
-        alert_no += len(replaced)
+    for price in prices:
+        if not low <= price <= high:
+            yield price
+            low, high = min(low, price), max(high, price)
+            if high / low - 1 > threshold:
+                low = high = price

@@ -1,8 +1,4 @@
-"""Computations along each symbol's trades: average prices, markouts, outliers and order flow.
-
-Where all trades of an instant share their result, the work is done once per instant and joined
-back. Where each trade matters, a symbol's trades are cut into slices of equal size.
-"""
+"""Computations along each symbol's trades: average prices, markouts, outliers and order flow."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -11,48 +7,40 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import (
+    DAY,
     HOUR,
-    MICROSECOND,
     MINUTE,
     SECOND,
     floor_time,
+    interval_no,
     micros,
     micros_between,
     shift,
 )
-from tickwright.functions.trade import notional, sum_where, trade_date
-from tickwright.operators.asof import value_as_of
-from tickwright.operators.joins import lookup
-from tickwright.operators.ordered import SlicedSeries, running_last, running_sum
-from tickwright.operators.selection import once_per_uuid, priced, sized
-from tickwright.storage.location import materialize
-
-INSTANT = ("symbol", "trade_timestamp")
-
-
-def in_trade_order(trades: DataFrame) -> SlicedSeries:
-    """Distinct trades as a series per symbol."""
-    return SlicedSeries.by_size(trades, ["symbol"], ["trade_timestamp", "uuid"])
-
-
-def _last_price_per_instant(trades: DataFrame) -> DataFrame:
-    return trades.groupBy(*INSTANT).agg(F.max_by("price", "uuid").alias("price"))
+from tickwright.functions.evaluation import evaluated_once
+from tickwright.functions.trade import TRADE_ORDER, notional, sum_where
+from tickwright.operators.instants import INSTANT, per_instant
+from tickwright.operators.ordered import SlicedSeries, running_max, running_sum
+from tickwright.operators.selection import identified, in_trade_order, priced, sized
 
 
 def day_vwap(trades: DataFrame) -> DataFrame:
     """Give each trade its symbol's volume and volume-weighted price of the UTC day so far."""
-    trades = once_per_uuid(sized(trades), "price", "volume")
-    instants = trades.groupBy(*INSTANT).agg(
-        F.sum("volume").alias("volume"), F.sum(notional()).alias("turnover"), trade_date()
-    )
-    series = SlicedSeries.by_time(instants, ["symbol", "trade_date"], ["trade_timestamp"], HOUR)
-    so_far = series.running(
-        day_volume=running_sum(F.col("volume")), day_turnover=running_sum(F.col("turnover"))
-    )
-    averages = so_far.rows.select(
-        *INSTANT, "day_volume", (F.col("day_turnover") / F.col("day_volume")).alias("vwap")
+
+    def totals_so_far(series: SlicedSeries) -> DataFrame:
+        return series.running(
+            day_volume=running_sum(F.col("volume")), day_turnover=running_sum(F.col("turnover"))
+        ).rows
+
+    day = interval_no("trade_timestamp", DAY).alias("day")
+    totals = per_instant(
+        identified(sized(trades), "price", "volume", notional().alias("turnover"), day),
+        totals_so_far,
+        merged={name: F.sum(name) for name in ("volume", "turnover")},
+        keys=["symbol", "day"],
     )
-    return lookup(trades.drop("volume"), averages, INSTANT)
+    vwap = F.col("day_turnover") / F.col("day_volume")
+    return identified(totals, "price", "day_volume", vwap.alias("vwap"))
 
 
 def time_weighted_prices(trades: DataFrame) -> DataFrame:
@@ -62,10 +50,12 @@ def time_weighted_prices(trades: DataFrame) -> DataFrame:
     added at the last price of the symbol's previous traded hour, if there is one.
     """
     time = F.col("trade_timestamp")
-    within_hour = Window.partitionBy("symbol", "hour_start").orderBy(time)
+    within_hour = Window.partitionBy("hour_start", "symbol").orderBy(time)
     in_force_until = F.coalesce(F.lead(time).over(within_hour), shift("hour_start", HOUR))
     hours = (
-        _last_price_per_instant(priced(trades))
+        priced(trades)
+        .groupBy(time, "symbol")
+        .agg(F.max_by("price", "uuid").alias("price"))
         .withColumn("hour_start", floor_time(time, HOUR))
         .withColumn("duration", micros_between(time, in_force_until))
         .groupBy("symbol", "hour_start")
@@ -88,20 +78,26 @@ def time_weighted_prices(trades: DataFrame) -> DataFrame:
 
 def markouts(trades: DataFrame, horizons_seconds: Sequence[int] = (1, 15, 60)) -> DataFrame:
     """Give each trade its symbol's last price before it, and those in force some seconds later."""
-    offsets = {"price_before": -MICROSECOND} | {f"price_{s}s": s * SECOND for s in horizons_seconds}
-    instants = materialize(_last_price_per_instant(priced(trades)))
-    offset = F.col("offset")
-    probes = instants.select(
-        *INSTANT, F.explode(F.lit([micros(span) for span in offsets.values()])).alias("offset")
-    ).withColumn("time", F.timestamp_micros(F.unix_micros("trade_timestamp") + offset))
-    points = instants.withColumnRenamed("trade_timestamp", "time")
-    side_by_side = [
-        F.max(F.when(offset == micros(span), F.col("price"))).alias(name)
-        for name, span in offsets.items()
-    ]
-    found = value_as_of(probes, points, ["symbol"], "time", "price")
-    prices = found.groupBy(*INSTANT).agg(*side_by_side)
-    return lookup(once_per_uuid(priced(trades), "price"), prices, INSTANT)
+    horizons = {f"price_{seconds}s": seconds * SECOND for seconds in horizons_seconds}
+    quote = F.struct("micros", "uuid", "price")
+
+    def latest_quotes(series: SlicedSeries) -> DataFrame:
+        # A frame that starts with its slice only ever grows, so each takes one pass.
+        frames = {
+            name: series.window().rangeBetween(Window.unboundedPreceding, micros(span))
+            for name, span in horizons.items()
+        }
+        before = series.below(price_before=running_max(F.when(F.col("is_own"), quote)))
+        return before.rows.withColumns({name: F.max(quote).over(frames[name]) for name in frames})
+
+    quoted = per_instant(
+        identified(priced(trades), "price"),
+        latest_quotes,
+        merged={"price": F.max_by("price", "uuid"), "uuid": F.max("uuid")},
+        reach=max(horizons.values()),
+    )
+    prices = (F.col(name)["price"].alias(name) for name in ("price_before", *horizons))
+    return identified(quoted, "price", *prices)
 
 
 def bad_ticks(
@@ -112,30 +108,36 @@ def bad_ticks(
     tolerance: float = 0.03,
 ) -> DataFrame:
     """The trades whose price is off the median of up to ``reach`` trades on either side."""
+    steps = [step for step in range(-reach, reach + 1) if step != 0]
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
-        time = F.col("trade_timestamp")
-        prices = [
-            F.when(
-                F.abs(micros_between(time, F.lead(time, step).over(window))) <= micros(max_distance),
-                F.lead("price", step).over(window),
-            )
-            for step in range(-reach, reach + 1)
-            if step != 0
-        ]
         return {
-            "neighbour_count": sum(price.isNotNull().cast("int") for price in prices),
-            "descending": F.sort_array(F.array(*prices), asc=False),
+            "times": F.array(*(F.lead("micros", step).over(window) for step in steps)),
+            "prices": F.array(*(F.lead("price", step).over(window) for step in steps)),
         }
 
+    places = range(len(steps))
+    distances = (F.abs(F.get("times", at) - F.col("micros")) for at in places)
+    close_prices = [
+        F.when(distance <= micros(max_distance), F.get("prices", at))
+        for at, distance in enumerate(distances)
+    ]
     count = F.col("neighbour_count")
     middles = [F.get("descending", F.shiftright(place, 1)) for place in (count - 1, count)]
+
+    def is_off(other: Column) -> Column:
+        return F.abs(F.col("price") / other - 1) > tolerance
+
+    series = in_trade_order(identified(priced(trades), "price"))
     return (
-        in_trade_order(once_per_uuid(priced(trades), "price"))
+        series.with_rows(series.rows.withColumn("micros", F.unix_micros("trade_timestamp")))
         .nearby(reach, neighbours)
+        # Any median lies between the extremes, so most trades are cleared without a sort.
+        .where(is_off(F.array_min("prices")) | is_off(F.array_max("prices")))
+        .withColumn("descending", evaluated_once(F.sort_array(F.array(*close_prices), asc=False)))
+        .withColumn("neighbour_count", F.array_size(F.array_compact("descending")))
         .withColumn("median_price", sum(middles) / 2)
-        .where(count >= min_neighbours)
-        .where(F.abs(F.col("price") / F.col("median_price") - 1) > tolerance)
+        .where((count >= min_neighbours) & is_off(F.col("median_price")))
         .select("uuid", *INSTANT, "price", "median_price", count)
     )
 
@@ -144,22 +146,58 @@ def order_flow(trades: DataFrame) -> DataFrame:
     """Buying and selling per symbol and hour, by the tick rule.
 
     A trade above the previous price is a buy and one below it a sell; at the same price it keeps
-    the previous side. Stored copies of a trade are adjacent, so they share its side.
+    the previous side. Each stretch of a slice within one hour is totalled by itself. Its opening
+    trades, up to the first price change, then get their side from the totals before it.
     """
-    copies = (
-        sized(trades).groupBy(*INSTANT, "uuid", "price", "volume").agg(F.count("*").alias("copies"))
+    counted = identified(sized(trades), "price", "volume", F.lit(1).alias("trades"))
+    series = SlicedSeries.by_size(counted, ["symbol"], TRADE_ORDER, fold=_merge_copies)
+    stretch = ["hour_start", *series.slice_key]
+    within = Window.partitionBy(*stretch).orderBy(*TRADE_ORDER)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    side, measures = F.col("side"), ("trades", "volume")
+    sides = {"buy": side > 0, "sell": side < 0, "opening": side.isNull()}
+    stretches = (
+        series.rows.withColumn("hour_start", floor_time("trade_timestamp", HOUR))
+        .withColumn("tick", _tick(F.lag("price").over(within), F.col("price")))
+        .withColumn("place", F.row_number().over(within))
+        .withColumn("side", F.last("tick", ignorenulls=True).over(so_far))
+        .groupBy(*stretch)
+        .agg(
+            F.min_by("price", "place").alias("first_price"),
+            F.max_by("price", "place").alias("last_price"),
+            F.max_by(side, "place").alias("last_side"),
+            *(
+                sum_where(on_side, F.col(measure)).alias(f"{name}_{measure}")
+                for name, on_side in sides.items()
+                for measure in measures
+            ),
+        )
     )
-    tick = F.nullif(F.signum(F.col("price") - F.col("previous_price")), F.lit(0.0))
-    sided = (
-        in_trade_order(copies)
-        .preceding(previous_price=running_last(F.col("price")))
-        .running(side=running_last(tick))
+
+    def total(name: str, measure: str) -> Column:
+        opening = sum_where(sides[name], F.col(f"opening_{measure}"))
+        return (F.sum(f"{name}_{measure}") + opening).alias(f"{name}_{measure}")
+
+    across = Window.partitionBy("symbol").orderBy(*stretch)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.last(F.coalesce("last_side", "tick"), ignorenulls=True).over(earlier)
+    return (
+        stretches.withColumn("tick", _tick(F.lag("last_price").over(across), F.col("first_price")))
+        .withColumn("side", F.coalesce("tick", carried))
+        .groupBy("symbol", "hour_start")
+        .agg(
+            *(total(name, measure) for measure in measures for name in ("buy", "sell")),
+            sum_where(side.isNull(), F.col("opening_volume")).alias("unsided_volume"),
+        )
     )
-    side, count, volume = F.col("side"), F.col("copies"), F.col("volume") * F.col("copies")
-    return sided.rows.groupBy("symbol", floor_time("trade_timestamp", HOUR).alias("hour_start")).agg(
-        sum_where(side > 0, count).alias("buy_trades"),
-        sum_where(side < 0, count).alias("sell_trades"),
-        sum_where(side > 0, volume).alias("buy_volume"),
-        sum_where(side < 0, volume).alias("sell_volume"),
-        sum_where(side.isNull(), volume).alias("unsided_volume"),
+
+
+def _tick(previous: Column, price: Column) -> Column:
+    """1 for a rise, -1 for a fall, and null otherwise."""
+    return F.nullifzero(F.signum(price - previous))
+
+
+def _merge_copies(counted: DataFrame) -> DataFrame:
+    return counted.groupBy("uuid", *INSTANT, "price").agg(
+        F.sum("volume").alias("volume"), F.sum("trades").alias("trades")
     )

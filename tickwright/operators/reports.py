@@ -12,6 +12,7 @@ from tickwright.functions.trade import last_price, notional, trade_date, trade_o
 from tickwright.operators.candles import candle_prices, with_local_time
 from tickwright.operators.joins import greatest_of, lookup
 from tickwright.operators.selection import once_per_uuid, placed, priced, sized
+from tickwright.storage.batch_table import measured
 
 SYMBOL_DAY = ("symbol", "trade_date")
 
@@ -139,7 +140,7 @@ def volume_by_price(trades: DataFrame, bins: int = 20) -> DataFrame:
     price_bin = F.least(F.floor(position * bins), F.lit(bins - 1)).cast("int")
     day_volume = F.sum("volume").over(Window.partitionBy(*SYMBOL_DAY))
     return (
-        lookup(trades, extremes, SYMBOL_DAY)
+        lookup(trades, measured(extremes), SYMBOL_DAY)
         .withColumn("price_bin", price_bin)
         .groupBy(*SYMBOL_DAY, "price_bin")
         .agg(

@@ -21,11 +21,13 @@ def scan_groups(
     order: Sequence[str],
     walk: Callable[[Batches], Batches],
     schema: StructType,
+    needed: Sequence[str] | None = None,
 ) -> DataFrame:
     """Call ``walk`` once per key with that key's rows, in order, as a series of Arrow batches.
 
     Spark does the sorting and may spill, so no group has to fit into memory. A key is still walked
-    by one task: pass bars, or include a slice number in the keys. Keys must not be null.
+    by one task: pass bars, or include a slice number in the keys. Keys must not be null. If
+    ``needed`` is given, only the keys and these columns leave the JVM.
     """
 
     def walk_partition(batches: Batches) -> Batches:
@@ -34,7 +36,9 @@ def scan_groups(
             yield from walk(batch for _, batch in group)
 
     placed = rows.repartition(shuffle_width(rows.sparkSession), *keys)
-    return placed.sortWithinPartitions(*keys, *order).mapInArrow(walk_partition, schema)
+    columns = dict.fromkeys([*keys, *(needed or rows.columns)])
+    in_order = placed.sortWithinPartitions(*keys, *order).select(*columns)
+    return in_order.mapInArrow(walk_partition, schema)
 
 
 def _split_by_key(

@@ -1,9 +1,10 @@
 """The subsets of the detail table that analyses start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.trade import is_positive
+from tickwright.functions.trade import ARRIVAL_ORDER, TRADE_ORDER, is_positive
+from tickwright.operators.ordered import SlicedSeries
 
 
 def placed(trades: DataFrame) -> DataFrame:
@@ -21,10 +22,25 @@ def sized(trades: DataFrame) -> DataFrame:
     return priced(trades).where(is_positive("volume"))
 
 
-def once_per_uuid(trades: DataFrame, *columns: str) -> DataFrame:
-    """``uuid``, ``symbol``, ``trade_timestamp`` and further columns, without stored copies.
+def identified(trades: DataFrame, *columns: str | Column) -> DataFrame:
+    """``uuid``, ``symbol``, ``trade_timestamp`` and further columns."""
+    return trades.select("uuid", "symbol", "trade_timestamp", *columns)
+
+
+def once_per_uuid(trades: DataFrame, *columns: str | Column) -> DataFrame:
+    """The ``identified`` columns without stored copies.
 
     Rows with one uuid are identical, so this is a hash aggregate that folds copies before the
     shuffle.
     """
-    return trades.select("uuid", "symbol", "trade_timestamp", *columns).distinct()
+    return identified(trades, *columns).distinct()
+
+
+def in_trade_order(trades: DataFrame) -> SlicedSeries:
+    """Each symbol's trades, once per uuid, in the order in which they were made."""
+    return SlicedSeries.by_size(trades, ["symbol"], TRADE_ORDER).distinct()
+
+
+def in_arrival_order(trades: DataFrame) -> SlicedSeries:
+    """Each symbol's trades, once per uuid, in the order in which they were stored."""
+    return SlicedSeries.by_size(trades, ["symbol"], ARRIVAL_ORDER).distinct()

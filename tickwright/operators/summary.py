@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import SECOND, interval_no, interval_text, micros
+from tickwright.functions.clock import SECOND, interval_text, micros
 from tickwright.functions.trade import is_finite, notional
-from tickwright.operators.joins import lookup
-from tickwright.operators.selection import once_per_uuid, placed
+from tickwright.operators.instants import per_instant
+from tickwright.operators.ordered import SlicedSeries
+from tickwright.operators.selection import identified, placed
 from tickwright.schemas import SUMMARY
 
 SUMMARY_KEY = ("symbol", "trade_timestamp")
@@ -76,36 +77,39 @@ def trailing_mean(trades: DataFrame, span: timedelta = RECENT_SPAN) -> DataFrame
     plus the end of the block before. Both are running sums within one block. That takes linear
     time, unlike a sliding frame, and subtracts nothing, so a wild value cannot blur later means.
     """
-    trades = _with_finite_notional(once_per_uuid(placed(trades), "price", "volume"))
-    instants = trades.groupBy(*SUMMARY_KEY).agg(
-        F.count("*").alias("trades"),
-        F.count("notional").alias("values"),
-        F.coalesce(F.sum("notional"), F.lit(0.0)).alias("total"),
-    )
-    own = F.col("in_own_block")
-    twice = instants.withColumn("in_own_block", F.explode(F.lit([True, False]))).withColumns(
-        {
-            "block": interval_no("trade_timestamp", span) + F.when(own, 0).otherwise(1),
-            "phase": F.pmod(F.unix_micros("trade_timestamp"), F.lit(micros(span))),
-        }
-    )
-    block = Window.partitionBy("symbol", "block")
-
-    def in_span(name: str) -> Column:
-        start_of_own = F.sum(F.when(own, F.col(name)).otherwise(0))
-        end_of_previous = F.sum(F.when(own, 0).otherwise(F.col(name)))
+    measures = {
+        "trades": F.lit(1),
+        "values": F.isnotnull("notional").cast("int"),
+        "total": F.zeroifnull("notional"),
+    }
+
+    def span_totals(series: SlicedSeries) -> DataFrame:
+        at_home = F.col("blocks_ahead") == 0
+        twice = series.rows.withColumn("blocks_ahead", F.explode(F.lit([0, 1]))).withColumns(
+            {
+                "block": F.col("block") + F.col("blocks_ahead"),
+                "phase": F.pmod("micros", F.lit(micros(span))),
+            }
+        )
+        block = Window.partitionBy("block", *series.slice_key)
         forwards, backwards = block.orderBy("phase"), block.orderBy(F.desc("phase"))
-        return start_of_own.over(forwards) + end_of_previous.over(backwards)
 
-    spans = twice.select(
-        *SUMMARY_KEY,
-        own,
-        in_span("trades").alias("trade_count"),
-        F.try_divide(in_span("total"), in_span("values")).alias("mean_notional"),
-    )
-    return lookup(trades, spans.where(own), SUMMARY_KEY).select(
-        "uuid", *SUMMARY_KEY, "trade_count", "mean_notional"
+        def in_span(name: str) -> Column:
+            start_of_own = F.sum(F.when(at_home, F.col(name)).otherwise(0))
+            end_of_previous = F.sum(F.when(at_home, 0).otherwise(F.col(name)))
+            return start_of_own.over(forwards) + end_of_previous.over(backwards)
+
+        totals = twice.withColumns({f"span_{name}": in_span(name) for name in measures})
+        return totals.where(at_home).drop("blocks_ahead", "phase")
+
+    spans = per_instant(
+        identified(_with_finite_notional(placed(trades)).withColumns(measures), *measures),
+        span_totals,
+        merged={name: F.sum(name) for name in measures},
+        reach=-span,
     )
+    mean = F.try_divide("span_total", "span_values")
+    return identified(spans, F.col("span_trades").alias("trade_count"), mean.alias("mean_notional"))
 
 
 def _revision_order() -> Column:
@@ -117,7 +121,7 @@ def newest_rows(summary_log: DataFrame, **measures: Column) -> DataFrame:
     values = [name for name in summary_log.columns if name not in (*SUMMARY_KEY, *measures)]
     newest = F.max_by(F.struct(*values), _revision_order())
     return (
-        summary_log.groupBy(*SUMMARY_KEY)
+        summary_log.groupBy("trade_timestamp", "symbol")
         .agg(newest.alias("newest"), *(value.alias(name) for name, value in measures.items()))
         .select(*SUMMARY_KEY, "newest.*", *measures)
     )

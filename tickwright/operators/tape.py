@@ -1,6 +1,6 @@
 """The tape: a second source's reports of the same trades, with corrections and cancellations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import (
@@ -9,12 +9,14 @@ from tickwright.functions.clock import (
     SECOND,
     floor_time,
     interval_no,
+    micros,
     micros_between,
     shift,
 )
 from tickwright.functions.trade import is_finite
 from tickwright.operators.joins import lookup
 from tickwright.operators.selection import once_per_uuid, placed
+from tickwright.storage.batch_table import measured
 
 # How far the two sources' clocks may differ on one trade.
 CLOCK_TOLERANCE = SECOND
@@ -47,22 +49,34 @@ def _tape_trades(reports: DataFrame) -> DataFrame:
     return trades.select("trade_ref", *TERMS, "trade_timestamp")
 
 
+def _in_hours_of(trades: DataFrame, others: DataFrame, time: Column) -> DataFrame:
+    """The trades in the UTC hours of some other rows' times, since the tape covers few hours."""
+    times = others.select(time.alias("trade_timestamp"))
+    hour = interval_no("trade_timestamp", HOUR).alias("hour_no")
+    hours = measured(times.select(hour).distinct())
+    return lookup(trades.select("*", hour), hours, ["hour_no"], "semi").drop("hour_no")
+
+
+def tolerated_times() -> Column:
+    """Generator: the earliest and the latest time that is within the tolerance of a trade's."""
+    ends = (shift("trade_timestamp", span) for span in (-CLOCK_TOLERANCE, CLOCK_TOLERANCE))
+    return F.explode(F.array(*ends))
+
+
 def reconcile(trades: DataFrame, reports: DataFrame) -> DataFrame:
     """Per symbol and hour that the tape covers: trades on both sides, and those on one only.
 
     Equal trades pair off one to one, so counting each side is enough and no pairs are formed.
     """
-    hour_start = floor_time("trade_timestamp", HOUR).alias("hour_start")
-    tape = _tape_trades(reports).select("*", hour_start)
-    covered_hours = tape.select("hour_start").distinct()
-    covered = lookup(_comparable(trades).select("*", hour_start), covered_hours, ["hour_start"], "semi")
-    detail = once_per_uuid(covered, "price", "volume", "hour_start")
+    tape = measured(_tape_trades(reports))
+    covered = _in_hours_of(_comparable(trades), tape, F.col("trade_timestamp"))
+    detail = once_per_uuid(covered, "price", "volume")
     matched = F.least("in_detail", "on_tape")
     return (
         detail.unionByName(tape, allowMissingColumns=True)
-        .groupBy(*TERMS, "hour_start", F.unix_millis("trade_timestamp"))
+        .groupBy(*TERMS, floor_time("trade_timestamp", MILLISECOND).alias("time"))
         .agg(F.count("uuid").alias("in_detail"), F.count("trade_ref").alias("on_tape"))
-        .groupBy("symbol", "hour_start")
+        .groupBy("symbol", floor_time("time", HOUR).alias("hour_start"))
         .agg(
             F.sum(matched).alias("matched"),
             F.sum(F.col("in_detail") - matched).alias("only_detail"),
@@ -75,47 +89,52 @@ def missing_from_detail(trades: DataFrame, reports: DataFrame) -> DataFrame:
     """The tape's trades for which the detail table has no equal trade within the tolerance.
 
     Equal trades are reduced to their first and last time in each interval of the tolerance. A
-    report then meets at most three rows, however many copies of its trade are stored.
+    report then meets at most four rows, however many copies of its trade are stored.
     """
     time = F.col("trade_timestamp")
-    cell = interval_no(time, CLOCK_TOLERANCE)
+    candidates = measured(_tape_trades(reports))
     spans = (
-        _comparable(trades)
-        .groupBy(*TERMS, cell.alias("cell"))
+        _in_hours_of(_comparable(trades), candidates, tolerated_times())
+        .groupBy(floor_time(time, CLOCK_TOLERANCE).alias("trade_timestamp"), *TERMS)
         .agg(F.min(time).alias("first"), F.max(time).alias("last"))
     )
     near = time.between(shift("first", -CLOCK_TOLERANCE), shift("last", CLOCK_TOLERANCE))
-    candidates = _tape_trades(reports)
-    probes = candidates.withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
-    return (
-        lookup(probes, spans, [*TERMS, "cell"], "left")
-        .groupBy(*candidates.columns)
-        .agg(F.count_if(near).alias("matches"))
-        .where(F.col("matches") == 0)
-        .select("trade_ref", *TERMS, floor_time(time, MILLISECOND).alias("trade_timestamp"))
-    )
+    missing = _join_equal_trades(candidates, spans, "anti", near)
+    return missing.withColumn("trade_timestamp", floor_time(time, MILLISECOND))
 
 
 def first_reports(reports: DataFrame) -> DataFrame:
-    """The reports that announce a trade, resent ones included."""
-    return reports.where(F.col("report_kind") == "new").select(
-        "report_id", "trade_ref", "executed_at", "symbol", "price", F.col("quantity").alias("volume")
-    )
+    """The reports that announce a trade, resent ones included, with the columns of a trade."""
+    announced = _as_trades(reports.where(F.col("report_kind") == "new"))
+    return announced.select("report_id", "trade_ref", "trade_timestamp", *TERMS)
 
 
 def match_reports(announced: DataFrame, trades: DataFrame) -> DataFrame:
-    """Pair first reports with the equal trades within the tolerance. Works on two streams.
+    """Pair first reports with each equal trade within the tolerance, or else with a null uuid."""
+    targets = once_per_uuid(trades, "price", "volume").dropna()
+    gap = micros_between("traded_at", "trade_timestamp")
+    pairs = _join_equal_trades(announced, targets, "left", F.abs(gap) <= micros(CLOCK_TOLERANCE))
+    return pairs.select(
+        "report_id",
+        "uuid",
+        "trade_ref",
+        "symbol",
+        gap.alias("clock_gap_us"),
+        F.col("trade_timestamp").alias("executed_at"),
+    )
+
 
-    The join key includes a time cell twice as wide as the tolerance, so a report looks into two
-    cells and a popular price and size never forms one large group.
+def _join_equal_trades(reports: DataFrame, trades: DataFrame, how: str, near: Column) -> DataFrame:
+    """Join on equal terms and a condition on the times, where the trade's is ``traded_at``.
+
+    The key includes a time cell, so a popular price and size never forms one large group. Cells
+    are twice as wide as the tolerance, and a trade goes to the two that it can reach.
     """
     width = 2 * CLOCK_TOLERANCE
-    time, reported = F.col("trade_timestamp"), F.col("executed_at")
-    first_cell = interval_no(shift(reported, -CLOCK_TOLERANCE), width)
-    probes = announced.dropna().withColumn("cell", F.explode(F.array(first_cell, first_cell + 1)))
-    targets = trades.select("uuid", time, *TERMS).dropna().withColumn("cell", interval_no(time, width))
-    return (
-        probes.join(targets, [*TERMS, "cell"])
-        .where(reported.between(time - CLOCK_TOLERANCE, time + CLOCK_TOLERANCE))
-        .select(*announced.columns, "uuid", micros_between(time, reported).alias("clock_gap_us"))
+    offered = (
+        trades.withColumn("cell", tolerated_times())
+        .withColumn("cell", interval_no("cell", width))
+        .withColumnRenamed("trade_timestamp", "traded_at")
     )
+    placed_reports = reports.withColumn("cell", interval_no("trade_timestamp", width))
+    return lookup(placed_reports, offered, ["cell", *TERMS], how, near).drop("cell")

@@ -21,6 +21,7 @@ from tickwright.functions.trade import sum_where
 from tickwright.operators.joins import lookup
 from tickwright.operators.ordered import SlicedSeries, running_max
 from tickwright.operators.percentiles import distribution, percentile
+from tickwright.storage.batch_table import measured
 from tickwright.storage.location import materialize
 
 
@@ -60,7 +61,7 @@ def lateness_losses(
         "symbol", "trade_timestamp", floor_time("ingest_timestamp", batch_interval).alias("batch")
     )
     batches = materialize(timed.groupBy("batch").agg(F.max("trade_timestamp").alias("newest")))
-    marks = (
+    marks = measured(
         SlicedSeries.by_time(batches, [], ["batch"], DAY)
         .preceding(before_this=running_max(F.col("newest")))
         .preceding(before_previous=running_max(F.col("before_this")))

@@ -1,50 +1,21 @@
 """Candles of about equal volume.
 
-Where a bar ends depends on every trade before it, yet a busy symbol cannot go through one task.
-Its trades are cut into slices and handled in three steps:
-
-1. Each slice, in parallel, works out how it would end for every trade at which the bar inherited
-   from the slice before could close. Those are only its first few trades.
-2. Per symbol, these small previews are chained to learn what each slice really inherits.
-3. Each slice, in parallel, numbers its bars from there.
-
-Volumes are added one by one in the same order as a single pass would, so results are exact.
+Volumes are added one by one in the same order as a single pass would, so results are exact however
+a symbol's trades are spread over tasks.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
 
 from tickwright.operators.candles import candle_prices
 from tickwright.operators.joins import lookup
-from tickwright.operators.ordered import SLICE
 from tickwright.operators.percentiles import distribution, percentile
-from tickwright.operators.prices import in_trade_order
-from tickwright.operators.scan import Batches, numbers, scan_groups, with_columns
-from tickwright.operators.selection import once_per_uuid, sized
-from tickwright.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, layout
-from tickwright.storage.location import materialize
-
-# A slice whose first bar is longer than this has too many possible endings to try. It passes all
-# its volumes on instead, and the chaining step adds them up itself.
-MAX_PREVIEWED_ENDINGS = 1024
-
-_PREVIEW = layout(
-    symbol=STRING,
-    next_slice=INT,
-    target=DOUBLE,
-    volumes=ArrayType(DOUBLE),
-    ending_bars=ArrayType(LONG),
-    ending_volumes=ArrayType(DOUBLE),
-)
-_INHERITANCE = layout(symbol=STRING, next_slice=INT, closed_bars=LONG, open_volume=DOUBLE)
-_TRADE = layout(symbol=STRING, trade_timestamp=TIMESTAMP, price=DOUBLE, target=DOUBLE, slice_no=INT)
-_NUMBERED = layout(_TRADE, position=LONG, bar_no=LONG, filled=DOUBLE)
+from tickwright.operators.resets import Rule, walk_with_resets
+from tickwright.operators.selection import identified, in_trade_order, sized
+from tickwright.storage.batch_table import measured
 
 
 def equal_volume_candles(trades: DataFrame, medians_per_bar: int = 20) -> DataFrame:
@@ -52,117 +23,35 @@ def equal_volume_candles(trades: DataFrame, medians_per_bar: int = 20) -> DataFr
 
     The trade that fills a bar belongs to it whole. Only a symbol's last bar can be incomplete.
     """
-    series = in_trade_order(once_per_uuid(sized(trades), "price", "volume"))
-    slice_key = ["symbol", SLICE]
+    trades = identified(sized(trades), "price", "volume")
     targets = (
-        distribution(series.rows, ["symbol"], "volume")
+        distribution(trades.select("uuid", "symbol", "volume").distinct(), ["symbol"], "volume")
         .groupBy("symbol")
-        .agg((percentile("volume", 50) * medians_per_bar).alias("target"))
+        .agg((percentile("volume", 50) * medians_per_bar).alias("limit"))
     )
-    next_slice = F.lead(SLICE).over(Window.partitionBy("symbol").orderBy(SLICE))
-    slices = series.rows.select(*slice_key).distinct().withColumn("next_slice", next_slice)
-    rows = series.rows.join(materialize(lookup(slices, targets, ["symbol"])), slice_key)
-
-    continued = rows.where(F.isnotnull("next_slice")).drop("price")
-    previews = scan_groups(continued, slice_key, series.order, _preview_slice, _PREVIEW)
-    inherited = scan_groups(previews, ["symbol"], ["next_slice"], _chain_previews, _INHERITANCE)
-    rows = rows.join(inherited.withColumnRenamed("next_slice", SLICE), slice_key, "left")
-    numbered = scan_groups(rows, slice_key, series.order, _number_bars, _NUMBERED)
-
-    order = F.shiftleft(F.col(SLICE).cast("long"), 32) + F.col("position")
-    return numbered.groupBy("symbol", "bar_no").agg(
+    series = in_trade_order(lookup(trades, measured(targets), ["symbol"]))
+    empty_bar = {"events": F.lit(0).cast("long"), "state": F.lit(0.0)}
+    walked = walk_with_resets(
+        series.with_rows(series.rows.withColumns(empty_bar)),
+        Rule("volume", step=_add_volume, reset=lambda volume: 0.0, outline=_first_bar),
+        keep=["symbol", "trade_timestamp", "price", "volume"],
+    )
+    return walked.groupBy("symbol", (F.col("events") + 1).alias("bar_no")).agg(
         F.min("trade_timestamp").alias("first_trade"),
         F.max("trade_timestamp").alias("last_trade"),
-        *candle_prices(order),
-        F.max("filled").alias("volume"),
+        *candle_prices(F.col("step_no")),
+        F.max(F.col("state") + F.col("volume")).alias("volume"),
         F.count("*").alias("trade_count"),
-        F.bool_or(F.col("filled") >= F.col("target")).alias("is_complete"),
+        F.bool_or("is_event").alias("is_complete"),
     )
 
 
-def _fill_bar(volumes: list[float], start: int, filled: float, target: float) -> tuple[int, float]:
-    """Add volumes from ``start`` until the bar is full or they run out; say where, and the sum."""
-    while filled < target and start < len(volumes):
-        filled += volumes[start]
-        start += 1
-    return start, filled
-
-
-def _endings(volumes: list[float], target: float, starts: Iterable[int]) -> list[tuple[int, float]]:
-    """For each start of a fresh bar: the bars closed from there on, and the volume left open.
-
-    Runs from different starts soon share a boundary, and from there the earlier result is reused.
-    """
-    known: dict[int, tuple[int, float]] = {}
-
-    def ending(start: int) -> tuple[int, float]:
-        passed, at = [], start
-        while at not in known:
-            end, filled = _fill_bar(volumes, at, 0.0, target)
-            if filled < target:
-                known[at] = (0, filled)
-            else:
-                passed.append(at)
-                at = end
-        bars, left_open = known[at]
-        for more_bars, boundary in enumerate(reversed(passed), start=1):
-            known[boundary] = (bars + more_bars, left_open)
-        return known[start]
-
-    return [ending(start) for start in starts]
-
-
-def _preview_slice(batches: Batches) -> Batches:
-    volumes = []
-    for batch in batches:
-        volumes += numbers(batch, "volume")
-    (preview,) = batch[:1].select(["symbol", "next_slice", "target"]).to_pylist()
-    # Inherited volume can only close the first bar sooner than it would close from empty.
-    latest_close, _ = _fill_bar(volumes, 0, 0.0, preview["target"])
-    endings = []
-    if latest_close <= MAX_PREVIEWED_ENDINGS:
-        endings = _endings(volumes, preview["target"], range(1, latest_close + 1))
-        volumes = volumes[:latest_close]
-    preview["volumes"] = volumes
-    preview["ending_bars"] = [bars for bars, _ in endings]
-    preview["ending_volumes"] = [left_open for _, left_open in endings]
-    yield pa.RecordBatch.from_pylist([preview], to_arrow_schema(_PREVIEW))
-
-
-def _chain_previews(batches: Batches) -> Batches:
-    closed, filled = 0, 0.0
-    for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-        (preview,) = row.to_pylist()
-        for at, volume in enumerate(preview["volumes"]):
-            filled += volume
-            if filled >= preview["target"]:
-                closed, filled = closed + 1, 0.0
-                if preview["ending_bars"]:
-                    closed += preview["ending_bars"][at]
-                    filled = preview["ending_volumes"][at]
-                    break
-        heir = row.select(["symbol", "next_slice"])
-        yield with_columns(heir, closed_bars=np.array([closed]), open_volume=np.array([filled]))
+def _add_volume(filled: float, volume: float, target: float) -> tuple[bool, float]:
+    filled += volume
+    return (True, 0.0) if filled >= target else (False, filled)
 
 
-def _number_bars(batches: Batches) -> Batches:
-    seen = 0
-    for batch in batches:
-        if seen == 0:
-            target = batch["target"][0].as_py()
-            bar_no = (batch["closed_bars"][0].as_py() or 0) + 1
-            filled = batch["open_volume"][0].as_py() or 0.0
-        bar_nos, fills = [], []
-        for volume in numbers(batch, "volume"):
-            filled += volume
-            bar_nos.append(bar_no)
-            fills.append(filled)
-            if filled >= target:
-                bar_no, filled = bar_no + 1, 0.0
-        yield with_columns(
-            batch.select(_TRADE.names),
-            position=np.arange(seen, seen + len(batch)),
-            bar_no=np.array(bar_nos),
-            filled=np.array(fills),
-        )
-        seen += len(batch)
+def _first_bar(volumes: Sequence[float], target: float) -> tuple[Sequence[float], int]:
+    """Inherited volume can only close a slice's first bar sooner than it would close from empty."""
+    full = (count for count, filled in enumerate(accumulate(volumes), start=1) if filled >= target)
+    return volumes, next(full, len(volumes))

@@ -14,7 +14,7 @@ from tickwright.operators.messages import (
 from tickwright.operators.topic_health import consumption_report
 from tickwright.plans.inputs import read_for_parsing, stream_for_parsing
 from tickwright.sources.offsets import TopicConsumer
-from tickwright.sources.tables import read_table
+from tickwright.sources.tables import read_table, spread_if_small, table_location
 from tickwright.sources.topic import FolderTopic
 from tickwright.storage.batch_table import BatchTable, store, store_split
 from tickwright.storage.location import new_workspace
@@ -69,6 +69,7 @@ def topic_start_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
     _, newest = time_range(records, "appended_at")
 
     def report(consumed: DataFrame, positions: DataFrame) -> DataFrame:
+        consumed = spread_if_small(consumed, table_location(spark, data_dir, "topic_records"))
         return store(consumption_report(records, consumed, positions), workspace / "report")
 
     return TopicConsumer(workspace / "offsets", start=newest - HOUR).consume(records, report)

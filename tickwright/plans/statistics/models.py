@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import DAY
-from tickwright.models import activity, anomalies, behaviour, direction, garch, regimes
+from tickwright.models import activity, behaviour, direction, garch, regimes
 from tickwright.operators.joins import time_range
 from tickwright.sources.tables import read_table, stream_table
 from tickwright.storage.batch_table import store
 from tickwright.storage.location import new_workspace
-from tickwright.streaming.scoring import anomaly_scores
+from tickwright.streaming.scoring import AnomalyScorer
 
 log = logging.getLogger(__name__)
 
@@ -48,15 +48,13 @@ def garch_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each symbol's habits from history, then score the last day's trades as a stream."""
-    workspace = new_workspace(spark, "anomalies")
-    trades = read_table(spark, data_dir, "trades")
     instruments = read_table(spark, data_dir, "instruments")
+    scorer = AnomalyScorer(new_workspace(spark, "anomalies"), instruments)
+    trades = read_table(spark, data_dir, "trades")
     _, newest = time_range(trades, "ingest_timestamp")
     is_history = F.col("ingest_timestamp") <= newest - DAY
-    history = anomalies.observe(trades.where(is_history), instruments)
-    habits = store(anomalies.fit_habits(history), workspace / "habits")
-    arriving = stream_table(spark, data_dir, "trades").where(~is_history)
-    return anomaly_scores(arriving, instruments, habits, workspace).catch_up()
+    scorer.fit(trades.where(is_history))
+    return scorer.scores(stream_table(spark, data_dir, "trades").where(~is_history)).catch_up()
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwright.maintenance.summaries import rebuild_summary
 from tickwright.operators.summary import revision_overview, summarize, trailing_mean
+from tickwright.plans.inputs import read_for_parsing
 from tickwright.sources.mapping import JsonNumber, TradeMapping, as_trades
 from tickwright.sources.tables import read_table
 from tickwright.storage.location import new_workspace
@@ -27,7 +28,7 @@ def summary_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapped_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the summary on the events table, whose columns are mapped to those of a trade."""
-    trades = as_trades(read_table(spark, data_dir, "events"), EVENTS_AS_TRADES)
+    trades = as_trades(read_for_parsing(spark, data_dir, "events"), EVENTS_AS_TRADES)
     return summarize(trades, trade_count=F.count("*"))
 
 

@@ -3,17 +3,30 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def build_session(name: str = "tickwright") -> SparkSession:
+# What the command line gives a session unless ``spark-submit`` says otherwise.
+SESSION_DEFAULTS = {
+    "spark.app.name": "tickwright",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python call site of every expression more than doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session() -> SparkSession:
     """A session for the command line. Master, sizes and packages are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    # The submitted settings can be read only once the connection to the JVM is open.
+    SparkContext._ensure_initialized()
+    conf = SparkConf()
+    for key, value in SESSION_DEFAULTS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
 @contextmanager
@@ -45,9 +58,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of shuffle partitions, for stages whose cost is computation rather than bytes.
+    """The number of partitions for stream state, and for stages that cost time rather than bytes.
 
-    Adaptive execution sizes partitions by bytes and would merge such stages into few tasks.
+    Adaptive execution resizes neither, so a local session that has not chosen a number gets one
+    per core instead of Spark's 200.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

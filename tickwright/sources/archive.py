@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import from_epoch_millis
+from tickwright.functions.evaluation import evaluated_once
 from tickwright.schemas import LONG, STRING, TRADE, conform, layout
 from tickwright.storage.batch_table import store_split
 from tickwright.storage.location import Location
@@ -48,7 +49,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
     split = (
         lines.where(~text.isin("", HEADER))
-        .withColumn("fields", F.when(text.rlike(_RECORD), fields))
+        .withColumn("fields", evaluated_once(F.when(text.rlike(_RECORD), fields)))
         .withColumns({name: _unquote(F.get("fields", at)) for at, name in enumerate(FIELDS)})
     )
     parsed = split.withColumns(

@@ -36,7 +36,7 @@ class TopicConsumer:
         self._offsets = VersionedTable(location, OFFSETS)
 
     def has_saved_offsets(self) -> bool:
-        return self._offsets.version().number > 0
+        return self._offsets.exists()
 
     def saved_offsets(self) -> DataFrame:
         return self._offsets.read()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 
+from tickwright.storage.batch_table import write_partitioned
 from tickwright.storage.location import Location
 
 
@@ -17,7 +18,7 @@ class Replay:
         self._waiting = location / "waiting"
         self.inbox.make_folder()
         numbered = rows.withColumn("instalment", instalment.cast("long"))
-        numbered.write.partitionBy("instalment").parquet(self._waiting.path)
+        write_partitioned(numbered, "instalment", self._waiting)
 
     def waiting(self) -> list[int]:
         """The numbers of the instalments that have rows and are not released yet, lowest first."""

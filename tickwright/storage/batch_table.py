@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwright.schemas import conform
-from tickwright.session import cached
-from tickwright.storage.location import Location, unique_name
+from tickwright.session import cached, settings
+from tickwright.storage.location import Location, new_workspace, unique_name
+
+MAX_ROWS_PER_FILE = 5_000_000
+OPEN_FILES_PER_TASK = 8
 
 
 class Sink(Protocol):
@@ -93,13 +96,30 @@ def store(rows: DataFrame, location: Location) -> DataFrame:
     return location.spark.read.schema(rows.schema).parquet(location.path)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows as a table in the shared folder, whose real size Spark knows when it plans a join.
+
+    It broadcasts the table if that is below its threshold, and shuffles both sides otherwise. For
+    an aggregate of unknown size it would start shuffling the other side before finding out.
+    """
+    return store(rows, new_workspace(rows.sparkSession, "measured"))
+
+
+def write_partitioned(rows: DataFrame, column: str, location: Location) -> None:
+    """Write a new table with a folder per value. A task sorts only if it meets many values."""
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK)}
+    with settings(rows.sparkSession, open_files):
+        writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(column)
+        writer.parquet(location.path)
+
+
 def store_split(rows: DataFrame, sound: Column, location: Location) -> tuple[DataFrame, DataFrame]:
     """Write the sound rows and the others as two new tables in one pass, and read both back.
 
     The tables are the folders ``table=clean`` and ``table=quarantine``.
     """
     table = F.when(sound, "clean").otherwise("quarantine")
-    rows.withColumn("table", table).write.partitionBy("table").parquet(location.path)
+    write_partitioned(rows.withColumn("table", table), "table", location)
     clean = BatchTable(location / "table=clean", rows.schema)
     quarantine = BatchTable(location / "table=quarantine", rows.schema)
     return clean.read(), quarantine.read()

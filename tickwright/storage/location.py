@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwright.session import is_local
+
 
 @dataclass(frozen=True)
 class Location:
@@ -88,7 +90,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tickwright-"))
     return Location(spark, context.getCheckpointDir())

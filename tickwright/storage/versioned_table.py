@@ -8,6 +8,7 @@ leaves the previous version readable. A table has one writer at a time.
 import json
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,19 +17,24 @@ from pyspark.sql.types import StructType
 
 from tickwright.schemas import conform
 from tickwright.session import cached
+from tickwright.storage.batch_table import write_partitioned
 from tickwright.storage.location import Location, unique_name
 
 NULL_PARTITION = "none"
-MAX_ROWS_PER_FILE = 5_000_000
 VERSIONS_KEPT = 10
 
 
 class Version(NamedTuple):
-    """A published state of a table: its folders, and the loads that are in them."""
+    """A published state of a table: its folders, the loads in them, and its last stream batch."""
 
     number: int
     folders: list[str]
     loads: list[str]
+    batch: str | None
+
+    @property
+    def file_name(self) -> str:
+        return f"{self.number:012d}.json"
 
 
 def partition_of(folder: str) -> str:
@@ -46,70 +52,97 @@ class VersionedTable:
     def __init__(self, location: Location, schema: StructType, partition: Column | None = None):
         self.location = location
         self.schema = schema
-        value = F.lit(None) if partition is None else partition
+        self._is_partitioned = partition is not None
+        value = partition if self._is_partitioned else F.lit(None)
         self._partition = F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
+        self._versions = location / "versions"
         self._written: set[str] = set()
         self._superseded: deque[set[str]] = deque()
 
     def version(self) -> Version:
         """The newest published version; number 0 if the table does not exist yet."""
-        names = (self.location / "versions").names()
+        names = self._versions.names()
         if not names:
-            return Version(0, [], [])
-        return Version(**json.loads((self.location / "versions" / names[-1]).read_text()))
+            return Version(0, [], [], None)
+        return Version(**json.loads((self._versions / names[-1]).read_text()))
+
+    def exists(self) -> bool:
+        return self.version().number > 0
 
-    def has_load(self, load: str) -> bool:
-        return load in self.version().loads
+    def has_batch(self, label: str) -> bool:
+        """Whether a stream's batch is applied. A stream only ever retries its latest one."""
+        return self.version().batch == label
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the newest version, or of some of its folders."""
+        """The rows of the newest version, or of some stored or staged folders."""
         folders = self.version().folders if folders is None else folders
         paths = [(self.location / folder).path for folder in folders]
         rows = self.location.spark.read.schema(self.schema).parquet(*paths)
         # Stating that there are no rows lets the optimizer drop the joins and unions with them.
         return rows if paths else rows.where(F.lit(False))
 
-    def append(self, rows: DataFrame, loads: Iterable[str] = ()) -> None:
-        """Add rows without touching the stored ones, and record the loads they came from."""
-        base = self.version()
-        self._publish(base, base.folders + self._write(rows), [*base.loads, *loads])
+    def folders_for(self, rows: DataFrame, staged: Sequence[str] = ()) -> list[str]:
+        """The stored and ``staged`` folders of the partitions that these rows fall into."""
+        folders = [*self.version().folders, *staged]
+        if not (folders and self._is_partitioned):
+            return folders
+        touched = {row[0] for row in rows.select(self._partition).distinct().collect()}
+        return [folder for folder in folders if partition_of(folder) in touched]
 
-    def replace(
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows shuffled so that they make few files. A large partition still gets many tasks."""
+        return rows.withColumn("part", self._partition).hint("rebalance", "part").drop("part")
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write rows into new folders, which readers do not see until they are committed."""
+        name = f"data/{unique_name()}"
+        placed = conform(rows, self.schema).withColumn("part", self._partition)
+        write_partitioned(placed, "part", self.location / name)
+        folders = [f"{name}/{partition}" for partition in (self.location / name).names()]
+        self._written.update(folders)
+        return folders
+
+    def commit(
         self,
-        rows: DataFrame,
+        added: Iterable[str] = (),
+        dropped: Iterable[str] = (),
         loads: Iterable[str] = (),
-        verify: Callable[[DataFrame], None] | None = None,
+        batch: str | None = None,
     ) -> None:
-        """Make these rows the whole table. ``verify`` sees them as written, before any reader."""
-        base = self.version()
-        folders = self._write(rows)
-        if verify:
-            verify(self.read(folders))
-        self._publish(base, folders, list(loads))
+        """Swap folders in and out in one step, and record the loads or batch that this applies."""
+        base, dropped = self.version(), set(dropped)
+        folders = [*(folder for folder in base.folders if folder not in dropped), *added]
+        version = Version(base.number + 1, folders, [*base.loads, *loads], batch or base.batch)
+        self._versions.create_file(version.file_name, json.dumps(version._asdict()))
+        self._written.add(f"versions/{version.file_name}")
+        self._retire({f"versions/{base.file_name}", *dropped})
+
+    def append(self, rows: DataFrame, loads: Iterable[str] = ()) -> None:
+        """Add rows without touching the stored ones, and record the loads they came from."""
+        self.commit(self.stage(rows), loads=loads)
+
+    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Make these rows the whole table."""
+        self.commit(self.stage(rows), self.version().folders, batch=batch)
 
     def merge(
         self,
         rows: DataFrame,
         resolve: Callable[[DataFrame, DataFrame], DataFrame],
         load: str | None = None,
+        batch: str | None = None,
+        stale: Sequence[str] | None = None,
     ) -> list[str]:
-        """Rewrite the partitions that rows fall into as ``resolve(stored rows, rows)``.
+        """Rewrite the ``stale`` folders as ``resolve(their rows, rows)``; return the new folders.
 
-        The table is created if absent. A named load is applied at most once. Returns the folders
-        that were written.
+        By default those are the partitions that the rows fall into, which takes a pass over the
+        rows to find. The table is created if absent. A named load is applied at most once.
         """
-        base = self.version()
-        if load in base.loads:
+        if load in self.version().loads:
             return []
-        if base.folders:
-            with cached(rows):
-                touched = {row[0] for row in rows.select(self._partition).distinct().collect()}
-                stale = [folder for folder in base.folders if partition_of(folder) in touched]
-                fresh = self._write(resolve(self.read(stale), rows)) if touched else []
-        else:
-            stale, fresh = [], self._write(resolve(self.read([]), rows))
-        kept = sorted(set(base.folders).difference(stale))
-        self._publish(base, kept + fresh, base.loads if load is None else [*base.loads, load])
+        stale = self.folders_for(rows) if stale is None else stale
+        fresh = self.stage(resolve(self.read(stale), rows))
+        self.commit(fresh, stale, [load] if load else [], batch)
         return fresh
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load: str | None = None) -> list[str]:
@@ -119,31 +152,8 @@ class VersionedTable:
             same_key = [stored[key].eqNullSafe(incoming[key]) for key in keys]
             return stored.join(incoming, same_key, "left_anti").unionByName(incoming)
 
-        return self.merge(rows, resolve, load)
-
-    def drop(self, folders: Iterable[str]) -> None:
-        """Take whole folders out of the table without rewriting anything."""
-        base = self.version()
-        self._publish(base, sorted(set(base.folders).difference(folders)), base.loads)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"data/{unique_name()}"
-        placed = conform(rows, self.schema).withColumn("part", self._partition)
-        # Only adaptive execution splits a large partition again, and stateful streams turn it off.
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            placed = placed.hint("rebalance", "part")
-        writer = placed.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy("part")
-        writer.parquet((self.location / name).path)
-        folders = [f"{name}/{partition}" for partition in (self.location / name).names()]
-        self._written.update(folders)
-        return folders
-
-    def _publish(self, base: Version, folders: list[str], loads: list[str]) -> None:
-        version = Version(base.number + 1, folders, loads)
-        listing = self.location / "versions"
-        listing.create_file(_file_name(version), json.dumps(version._asdict()))
-        self._written.add(f"versions/{_file_name(version)}")
-        self._retire({f"versions/{_file_name(base)}", *base.folders}.difference(folders))
+        with cached(rows) if self.version().folders else nullcontext():
+            return self.merge(rows, resolve, load)
 
     def _retire(self, names: set[str]) -> None:
         """Remove what this object itself wrote, once it has been out of use for some versions."""
@@ -152,7 +162,3 @@ class VersionedTable:
         if len(self._superseded) > VERSIONS_KEPT:
             for name in self._superseded.popleft():
                 (self.location / name).remove()
-
-
-def _file_name(version: Version) -> str:
-    return f"{version.number:012d}.json"

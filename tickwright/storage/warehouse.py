@@ -1,5 +1,6 @@
 """The database in Spark's catalog that holds the detail and summary tables."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -49,18 +50,25 @@ class Warehouse:
     def setup(
         self, names: Sequence[str], schemas: Sequence[StructType], replace: bool = False
     ) -> None:
-        """Create the database and tables where absent. Stored rows go only with ``replace``."""
+        """Create the database and tables where absent. Only ``replace`` starts a table afresh.
+
+        The tables are external, so their rows are found again by a session whose catalog has
+        forgotten them. A replaced table moves on to a new folder; its old files are left in place.
+        """
         if len(names) != len(schemas):
             raise ValueError(f"{len(names)} table names for {len(schemas)} definitions")
         place = f" LOCATION {_literal(self.path)}" if self.path else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)}{place}")
+        root = self._location(f"DATABASE {_quoted(self.database)}")
         with self.selected():
             for name, schema in zip(names, schemas):
                 if replace:
                     self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(name)}")
+                folder = _generation(root / name, advance=replace)
                 self.spark.sql(
                     f"CREATE TABLE IF NOT EXISTS {self._full_name(name)} ({schema.toDDL()})"
                     " USING parquet OPTIONS (recursiveFileLookup 'true')"
+                    f" LOCATION {_literal(folder.path)}"
                 )
                 check_schema(self.read(name).schema, schema)
 
@@ -93,12 +101,9 @@ class Warehouse:
 
     def table(self, name: str, options: Mapping[str, str] | None = None) -> CatalogTable:
         """A table as the destination of a stream, written with these Parquet options."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._full_name(name)}").collect()
-        path = {row.col_name: row.data_type for row in details}["Location"]
+        location = self._location(f"TABLE EXTENDED {self._full_name(name)}")
         schema = self.read(name).schema
-        return CatalogTable(
-            Location(self.spark, path), schema, options or {}, name=self._full_name(name)
-        )
+        return CatalogTable(location, schema, options or {}, name=self._full_name(name))
 
     def describe(self, name: str) -> DataFrame:
         """One row per column of a stored table, with its type and its row and null counts."""
@@ -118,3 +123,16 @@ class Warehouse:
 
     def _full_name(self, name: str) -> str:
         return f"{_quoted(self.database)}.{_quoted(name)}"
+
+    def _location(self, described: str) -> Location:
+        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {described}").collect()}
+        return Location(self.spark, details["Location"])
+
+
+def _generation(table: Location, advance: bool) -> Location:
+    """The table's newest folder, or the one after it."""
+    found = (re.fullmatch(r"generation-(\d+)", name) for name in table.names())
+    newest = max((int(match[1]) for match in found if match), default=0)
+    folder = table / f"generation-{max(1, newest + advance)}"
+    folder.make_folder()
+    return folder

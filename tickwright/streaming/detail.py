@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.operators.frames import parse_frames
-from tickwright.operators.messages import decode_records, explode_trades, stamp
+from tickwright.operators.messages import (
+    ALL_TRADES,
+    TradeFilter,
+    decode_records,
+    explode_trades,
+    stamp,
+)
 from tickwright.schemas import BINARY, LONG, STRING, Envelope, layout
 from tickwright.session import cached
 from tickwright.storage.batch_table import Sink
@@ -25,9 +31,10 @@ def start_detail_stream(
     checkpoint: Location,
     *,
     envelope: Envelope | None = None,
+    kept: TradeFilter = ALL_TRADES,
     trigger: Trigger = BACK_TO_BACK,
 ) -> StreamingQuery:
-    """Append every trade of every decodable record to ``detail``, filtering nothing.
+    """Append the trades of every decodable record to ``detail``; by default all of them.
 
     Undecodable records go to ``dead_letters``. Without that table the job is strict: such a record
     fails its batch, and nothing of the batch is stored.
@@ -36,11 +43,11 @@ def start_detail_stream(
     def write_batch(batch: DataFrame, label: str) -> None:
         decoded = decode_records(batch, envelope, strict=dead_letters is None)
         if dead_letters is None:
-            detail.append(stamp(explode_trades(decoded)), label)
+            detail.append(stamp(kept.trades(decoded)), label)
             return
         undecodable = F.when(F.isnull("message"), F.struct(*DEAD_LETTER.names))
         with cached(decoded.select("message", undecodable.alias("letter"))) as outcomes:
-            detail.append(stamp(explode_trades(outcomes)), label)
+            detail.append(stamp(kept.trades(outcomes)), label)
             dead_letters.append(outcomes.where(F.isnotnull("letter")).select("letter.*"), label)
 
     return start_stream(records.select(*DEAD_LETTER.names), write_batch, checkpoint, trigger)

@@ -12,8 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwright.functions.clock import MINUTE, SECOND, interval_text, utc_date
+from tickwright.functions.clock import (
+    DAY,
+    MINUTE,
+    SECOND,
+    interval_no,
+    interval_text,
+    shift,
+    utc_date,
+)
 from tickwright.functions.trade import notional
+from tickwright.operators.bursts import BURST, burst_pieces, join_bursts, session_bursts
 from tickwright.operators.candles import PRICES, candle
 from tickwright.operators.frames import parse_frames
 from tickwright.operators.joins import lookup
@@ -108,24 +117,33 @@ def bursts(
     """Each symbol's runs of trades with no pause longer than ``quiet``.
 
     With a ``lateness``, a burst is appended once it is over. Without, a late trade can still join
-    any two bursts, so every batch replaces the table, open bursts included.
+    any two bursts. The stream then holds no state: each batch is merged with the stored bursts,
+    open ones included, of the days that it comes near.
     """
-    sessions = (
-        allow_lateness(sized(trades), "trade_timestamp", lateness)
-        .groupBy("symbol", F.session_window("trade_timestamp", interval_text(quiet)))
-        .agg(
-            F.min("trade_timestamp").alias("burst_start"),
-            F.max("trade_timestamp").alias("burst_end"),
-            F.count("*").alias("trade_count"),
-            F.sum(notional()).alias("notional"),
-        )
-        .drop("session_window")
-    )
+    trades = sized(trades).select("symbol", "trade_timestamp", "price", "volume")
     if lateness is not None:
-        finished = BatchTable(location / "table", sessions.schema)
+        finished = BatchTable(location / "table", BURST)
+        sessions = session_bursts(allow_lateness(trades, "trade_timestamp", lateness), quiet)
         return LiveTable(location, finished, sessions, finished.append)
-    table = VersionedTable(location / "table", sessions.schema)
-    return LiveTable(location, table, sessions, lambda rows, _: table.replace(rows), "complete")
+
+    table = VersionedTable(location / "table", BURST, utc_date("burst_start"))
+    ends = (F.col("burst_start"), shift("burst_end", quiet))
+    days = F.explode(F.sequence(*(interval_no(end, DAY) for end in ends))).alias("day")
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        if table.has_batch(label):
+            return
+        pieces = burst_pieces(batch, quiet)
+        stored = table.read().select("burst_start", days)
+        near = lookup(stored, pieces.select(days).distinct(), ["day"], "semi")
+        table.merge(
+            pieces,
+            lambda old, new: join_bursts(old.unionByName(new), quiet),
+            batch=label,
+            stale=table.folders_for(near),
+        )
+
+    return LiveTable(location, table, trades, write_batch)
 
 
 def venue_turnovers(

@@ -27,20 +27,20 @@ def start_producer(
     envelope: Envelope | None = None,
     trigger: Trigger = BACK_TO_BACK,
 ) -> StreamingQuery:
-    """Send one record per accepted frame, with its ``message_id`` as a header.
+    """Send one record per accepted frame, with its ``message_id``, if it has one, as a header.
 
     Other frames go to ``rejected`` with a reason and stop nothing. With ``subscriptions``, only
     the trades that a frame's connection subscribed to are sent.
     """
+    headers = {"message_id": F.col("message_id")} if "message_id" in frames.columns else {}
 
     def write_batch(batch: DataFrame, label: str) -> None:
         with cached(parse_frames(batch, envelope)) as parsed:
             messages = parsed.where(F.isnull("rejection"))
             if subscriptions is not None:
                 messages = keep_subscribed(messages, subscriptions)
-            headers = {"message_id": F.col("message_id")}
             topic.send(encode_messages(messages, headers, envelope), label)
             refused = parsed.where(F.isnotnull("rejection"))
-            rejected.append(refused.select(*REJECTED_FRAME.names), label)
+            rejected.append(refused.select(*rejected.schema.names), label)
 
     return start_stream(frames, write_batch, checkpoint, trigger)

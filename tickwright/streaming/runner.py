@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.functions.clock import interval_text
-from tickwright.session import settings
+from tickwright.session import SHUFFLE_PARTITIONS, settings, shuffle_width
 from tickwright.storage.location import Location, unique_name
 
 Trigger = Mapping[str, Any]
@@ -69,6 +69,7 @@ def _stream_settings(spark: SparkSession, mode: str) -> dict[str, str]:
     }
     return {
         **{key: spark.conf.get(key, None) or value for key, value in defaults.items()},
+        SHUFFLE_PARTITIONS: str(shuffle_width(spark)),
         # Only append mode has anything to emit without new input. Elsewhere an idle batch would
         # move the lateness cutoff, and make results depend on timing.
         "spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append").lower(),

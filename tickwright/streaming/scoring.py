@@ -2,25 +2,48 @@
 
 from pyspark.sql import DataFrame
 
-from tickwright.models.anomalies import LAST_TRADE, SCORE, last_trades, observe, score
+from tickwright.models.anomalies import (
+    HABIT,
+    LAST_TRADE,
+    SCORE,
+    fit_habits,
+    last_trades,
+    observe,
+    score,
+)
 from tickwright.storage.batch_table import BatchTable
 from tickwright.storage.location import Location
 from tickwright.storage.versioned_table import VersionedTable
 from tickwright.streaming.live_tables import LiveTable
 
 
-def anomaly_scores(
-    trades: DataFrame, instruments: DataFrame, habits: DataFrame, location: Location
-) -> LiveTable:
-    """Score each priced trade of a stream against fitted habits, remembering last trades."""
-    scores = BatchTable(location / "table", SCORE)
-    memory = VersionedTable(location / "memory", LAST_TRADE)
+class AnomalyScorer:
+    """A stored model of each symbol's habits, and the stream that scores trades against it."""
 
-    def write_batch(batch: DataFrame, label: str) -> None:
-        if memory.has_load(label):
-            return
-        before, latest = memory.read(), last_trades(batch)
-        scores.append(score(observe(batch, instruments, before), habits), label)
-        memory.replace(before.join(latest, "symbol", "anti").unionByName(latest), [label])
+    def __init__(self, location: Location, instruments: DataFrame):
+        self._location = location
+        self._instruments = instruments
+        self._habits = VersionedTable(location / "habits", HABIT)
+        self._memory = VersionedTable(location / "memory", LAST_TRADE)
+        self._scores = BatchTable(location / "table", SCORE)
+
+    def fit(self, history: DataFrame) -> None:
+        """Learn the habits; a running stream uses them from its next batch on.
+
+        The first fit also notes each symbol's last trade, which its first scored one follows.
+        """
+        self._habits.replace(fit_habits(observe(history)))
+        if not self._memory.exists():
+            self._memory.replace(last_trades(history))
 
-    return LiveTable(location, scores, trades, write_batch)
+    def scores(self, trades: DataFrame) -> LiveTable:
+        """Score each priced trade of a stream that continues where the history ended."""
+        return LiveTable(self._location, self._scores, trades, self._score_batch)
+
+    def _score_batch(self, batch: DataFrame, label: str) -> None:
+        if self._memory.has_batch(label):
+            return
+        before, latest = self._memory.read(), last_trades(batch)
+        scores = score(observe(batch, before), self._habits.read(), self._instruments)
+        self._scores.append(scores, label)
+        self._memory.replace(before.join(latest, "symbol", "anti").unionByName(latest), label)

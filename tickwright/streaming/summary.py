@@ -2,8 +2,10 @@
 
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -81,4 +83,5 @@ class LateDropLog:
             for number, progress in self._batches.items()
             for state in progress.stateOperators
         ]
-        return spark.createDataFrame(rows, LATE_DROPS)
+        table = pa.Table.from_struct_array(pa.array(rows, to_arrow_type(LATE_DROPS)))
+        return spark.createDataFrame(table, LATE_DROPS)

@@ -1,15 +1,18 @@
-"""Matching the tape's reports with the trade stream while both arrive."""
+"""Matching the tape's reports with the trade stream while both arrive.
 
-from datetime import timedelta
+Either side may be days late. A join of two streams would have to hold every trade in its state for
+that long, and would show an unconfirmed report only afterwards. Here both sides are remembered in
+a table split by date, and each batch is joined with the dates that it touches.
+"""
+
+from collections.abc import Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import utc_date
-from tickwright.operators.scan import Batches
-from tickwright.operators.summary import allow_lateness
-from tickwright.operators.tape import TERMS, first_reports, match_reports
+from tickwright.functions.trade import trade_date
+from tickwright.operators.tape import TERMS, first_reports, match_reports, tolerated_times
 from tickwright.schemas import LONG, STRING, TIMESTAMP, layout
 from tickwright.session import cached
 from tickwright.storage.location import Location
@@ -26,40 +29,48 @@ MATCH = layout(
 )
 
 
-def tape_matches(
-    reports: DataFrame, trades: DataFrame, location: Location, lateness: timedelta | None = None
-) -> LiveTable:
+def tape_matches(reports: DataFrame, trades: DataFrame, location: Location) -> LiveTable:
     """One row per first report and equal trade, and one with a null uuid for a report with none.
 
-    An outer join would show an unconfirmed report only after the lateness has passed, and the last
-    ones never. Instead each report is stored as unconfirmed at once, until a match replaces it.
+    A report is stored as unconfirmed at once, until a match replaces it.
     """
-    announced = first_reports(reports)
-    trades = trades.select("uuid", "trade_timestamp", *TERMS)
-    trades = trades.mapInArrow(_fold_copies, trades.schema)
-    matches = match_reports(
-        allow_lateness(announced, "executed_at", lateness),
-        allow_lateness(trades, "trade_timestamp", lateness),
+    arrivals = first_reports(reports).unionByName(
+        trades.select("uuid", "trade_timestamp", *TERMS).dropna(), allowMissingColumns=True
     )
-    findings = matches.unionByName(announced, allowMissingColumns=True).select(*MATCH.names)
+    memory = VersionedTable(location / "memory", arrivals.schema, trade_date())
     table = VersionedTable(location / "table", MATCH, utc_date("executed_at"))
 
+    def remembered_near(rows: DataFrame, staged: Sequence[str] = ()) -> DataFrame:
+        reached = rows.select(tolerated_times().alias("trade_timestamp"))
+        return memory.read(memory.folders_for(reached, staged))
+
     def write_batch(batch: DataFrame, label: str) -> None:
-        with cached(batch) as found:
+        if memory.has_batch(label):
+            return
+        staged = memory.stage(batch)
+        new_reports, new_trades = _reports_in(memory.read(staged)), _trades_in(memory.read(staged))
+        found = match_reports(new_reports, _trades_in(remembered_near(new_reports, staged)))
+        if memory.exists():
+            confirmed = match_reports(_reports_in(remembered_near(new_trades)), new_trades)
+            found = found.unionByName(_trades_in(confirmed))
+        with cached(found):
             table.merge(found, _settle)
+        memory.commit(added=staged, batch=label)
+
+    return LiveTable(location, table, arrivals, write_batch)
+
 
-    return LiveTable(location, table, findings, write_batch)
+def _trades_in(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnotnull("uuid"))
 
 
-def _fold_copies(batches: Batches) -> Batches:
-    """Drop identical rows within each batch, since a stream join combines nothing map-side."""
-    for batch in batches:
-        yield batch.take(pc.index_in(pc.unique(batch["uuid"]), batch["uuid"]))
+def _reports_in(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull("uuid")).drop("uuid")
 
 
 def _settle(stored: DataFrame, found: DataFrame) -> DataFrame:
-    """Keep each match once, and a report as unconfirmed only while it has none."""
-    rows = stored.unionByName(found).distinct()
-    matches = rows.where(F.isnotnull("uuid"))
-    confirmed = matches.select("report_id").distinct()
-    return matches.unionByName(rows.where(F.isnull("uuid")).join(confirmed, "report_id", "anti"))
+    """Keep each row once, and a stored report as unconfirmed only while nothing new is found."""
+    matches = stored.where(F.isnotnull("uuid")).join(found, ["report_id", "uuid"], "anti")
+    decided = found.select("report_id").distinct()
+    unconfirmed = stored.where(F.isnull("uuid")).join(decided, "report_id", "anti")
+    return found.unionByName(matches).unionByName(unconfirmed)

@@ -38,7 +38,7 @@ def deduplicated_trades(
     memory = VersionedTable(location / "memory", RECENT_TRADE)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        if memory.has_load(label):
+        if memory.has_batch(label):
             return
         with cached(sightings(batch, memory.read(), horizon)) as seen:
             kept.append(seen.where("is_fresh").select(*DETAIL.names), label)
@@ -47,7 +47,7 @@ def deduplicated_trades(
                 .groupBy(*TRADE.names)
                 .agg(F.max("last_seen").alias("last_seen"))
             )
-            memory.replace(recent, [label])
+            memory.replace(recent, label)
 
     return LiveTable(location, kept, trades, write_batch)
 
@@ -58,12 +58,12 @@ def price_jump_alerts(trades: DataFrame, location: Location, threshold: float =
     memory = VersionedTable(location / "memory", ANCHOR)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        if memory.has_load(label):
+        if memory.has_batch(label):
             return
         anchors = memory.read()
         with cached(anchor_changes(batch, anchors, threshold)) as changes:
             alerts.append(changes.where(F.col("alert_no") > 0), label)
-            memory.replace(advance_anchors(anchors, batch, changes), [label])
+            memory.replace(advance_anchors(anchors, batch, changes), label)
 
     return LiveTable(location, alerts, trades.drop("trade_conditions", "volume"), write_batch)
 
@@ -79,7 +79,7 @@ def silence_alerts(
     memory = VersionedTable(location / "memory", SIGN_OF_LIFE)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        if memory.has_load(label):
+        if memory.has_batch(label):
             return
         with cached(_active_spans(batch, memory.read(), patience)) as spans:
             silent_until = F.coalesce("resumed_at", greatest_of(spans, "last_seen"))
@@ -92,7 +92,7 @@ def silence_alerts(
             changed = judged.where(F.col("overdue") & is_news)
             alerts.upsert(changed.select(*SILENCE.names), ["symbol", "last_seen"])
             latest = judged.where(F.isnull("resumed_at")).withColumn("alerted", F.col("overdue"))
-            memory.replace(latest.select(*SIGN_OF_LIFE.names), [label])
+            memory.replace(latest.select(*SIGN_OF_LIFE.names), label)
 
     return LiveTable(location, alerts, trades.select("symbol", "ingest_timestamp"), write_batch)
 
