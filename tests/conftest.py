@@ -17,6 +17,8 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
 }
+# Most generated code runs only once here, so the JVM's optimizing compiler is wasted on it.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def pytest_addoption(parser):
@@ -36,6 +38,9 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.shuffle.partitions", "8")
         # No result may depend on the session's zone, so it has a half hour and daylight saving.
         .config("spark.sql.session.timeZone", "America/St_Johns")

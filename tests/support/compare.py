@@ -27,7 +27,7 @@ def _sort_key(row):
     return exact, [f"{value + 0.0:.8e}" if isinstance(value, float) else "" for value in values]
 
 
-def _close(one, other):
+def close(one, other):
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)
         return both_nan or math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
@@ -37,6 +37,6 @@ def _close(one, other):
 def assert_same_rows(actual, expected):
     actual, expected = (sorted(rows_of(side), key=_sort_key) for side in (actual, expected))
     for got, wanted in zip(actual, expected):
-        same = got.keys() == wanted.keys() and all(_close(got[k], wanted[k]) for k in got)
+        same = got.keys() == wanted.keys() and all(close(got[k], wanted[k]) for k in got)
         assert same, f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"

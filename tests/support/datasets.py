@@ -3,6 +3,7 @@
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support.compare import rows_of
 
@@ -44,6 +45,11 @@ class Dataset:
         return self._database.sql(query).to_arrow_table()
 
 
+def frame_of(spark, rows, schema):
+    """A DataFrame from dicts, in which times are epoch microseconds and absent columns null."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 def write_dataset(folder, tables, like):
     """Write lists of dicts as tables with the schemas of another data set; the rest stay empty."""
     for name in TABLES:

@@ -15,6 +15,8 @@ from tests.support.datasets import write_dataset
 
 # Saturday, 9 March 2024, the day before American clocks go forward.
 START = 1_709_942_400 * SECOND
+LAST_RESEND = START + 121 * HOUR + 30 * MINUTE
+REVISION_KINDS = ("correct", "cancel", "Cancel")
 ODD_NUMBERS = (None, 0.0, -0.0, -3.0, math.nan, math.inf, -math.inf, 1e12)
 ODD_TIMES = (None, 0, -1, -7 * SECOND, -400 * DAY, 1_709_942 * SECOND)
 CONDITIONS = (None, None, None, [], [None], ["1"], ["1", "1"], ["2", "1"], ["3", None], [" 1"])
@@ -106,7 +108,36 @@ TICKER_LISTS = [
     "",
     None,
 ]
-PROPS = ('{"k": 3}', '{"k":2.5e0}', '{"k":"4"}', '{"K":1}', '{"a":{"k":1}}', '{"k":1} x', "[1]", None)
+PROPS = [
+    '{"k": 3}',
+    '{"k":2.5e0}',
+    '{"k":"4"}',
+    '{"K":1}',
+    '{"a":{"k":1}}',
+    '{"k":1} x',
+    "[1]",
+    None,
+]
+# A sound archive line, and for each of its fields the texts that take its place in turn.
+SOUND_LINE = ("2024-03-01T09:30:00.250-05:00", "hot", "10", "2.50", "1")
+FIELD_VARIANTS = (
+    (
+        "2024-02-29T23:59:59.999Z",
+        '"1500-03-01T00:00:00.000+14:00"',
+        "2023-02-29T09:30:00.250Z",
+        "2024-03-01T24:00:00.000Z",
+        "2024-03-01T09:30:60.000Z",
+        "2024-03-01T09:30:00.250",
+        "2024-03-01T09:30:00Z",
+        "2024-03-01 09:30:00.250Z",
+        " 2024-03-01T09:30:00.250Z",
+        "2024-03-01T09:30:00.250+25:00",
+    ),
+    ("  äh ", '"a,""b"', "", "  ", '""', "\t", 'h"t', '"hot', '"hot" ', '"a\nb"', "a,b"),
+    ("0", "007.50", '"3"', "", "-1", "1.", ".5", "1e3", " 1", "NaN", "١", "1\n"),
+    ("0", "0.000", "0.001", "", "+2", "2d"),
+    ("", '""', '"1,2"', '" 1,,1,"', "1,2"),
+)
 
 
 class _Maker(random.Random):
@@ -153,7 +184,7 @@ def _trades(make):
     for row in make.sample(rows, 300):
         delay = make.choice((0, 5 * MINUTE, 10 * MINUTE, 10 * MINUTE + 1, 2 * DAY))
         for resend in range(1, make.randrange(2, 4)):
-            arrival = min(row["ingest_timestamp"] + resend * delay, START + 121 * HOUR + 30 * MINUTE)
+            arrival = min(row["ingest_timestamp"] + resend * delay, LAST_RESEND)
             rows.append({**row, "uuid": make.uuid(), "ingest_timestamp": arrival})
     nothing = {"uuid": make.uuid(), "ingest_timestamp": START + DAY}
     rows += make.sample(rows, 200) + rows[:1] * 500 + [nothing]
@@ -171,7 +202,7 @@ def _tape(make, trades):
                     "report_id": len(rows),
                     "trade_ref": (trade_ref - 100) * 1_000_000,
                     "revision": revision,
-                    "report_kind": make.choice(("correct", "cancel", "Cancel")) if revision else "new",
+                    "report_kind": make.choice(REVISION_KINDS) if revision else "new",
                     "symbol": trade.get("symbol"),
                     "executed_at": None if time is None else time + gap,
                     "price": make.sometimes(trade.get("price"), (None, 99.0)),
@@ -185,7 +216,8 @@ def _tape(make, trades):
 def _payloads(make):
     sound = wire.encode(make.envelope())
     element = wire.encode({"data": [{**wire.NO_TRADE, "s": "HOT", "p": 2.0}], "type": None})[2:-2]
-    blocks = wire.varint(1) + element + wire.varint(-2) + wire.varint(2 * len(element)) + 2 * element
+    sized_block = wire.varint(-2) + wire.varint(2 * len(element)) + 2 * element
+    blocks = wire.varint(1) + element + sized_block
     times = [{**wire.NO_TRADE, "t": t} for t in (2**63 - 1, -(2**63), -62_135_596_800_000)]
     return [
         *(wire.encode(make.envelope()) for _ in range(300)),
@@ -229,7 +261,8 @@ def _frames(make):
     payloads = [json.dumps(make.envelope()) for _ in range(250)] + BROKEN_FRAMES + UNUSUAL_FRAMES
     rows = []
     for payload in payloads:
-        frame = {"connection_id": make.choice((0, 0, 0, 1, 2, 3, 6, 99)), "received_at": make.time()}
+        connection = make.choice((0, 0, 0, 1, 2, 3, 6, 99))
+        frame = {"connection_id": connection, "received_at": make.time()}
         for _ in range(make.sometimes(1, (2,), share=0.1)):
             rows.append({**frame, "message_id": len(rows), "payload": payload})
     return rows
@@ -269,6 +302,16 @@ def _summary_log(make):
     return rows + rows[:40]
 
 
+def _archive_lines():
+    texts = [None, "", " ", "time,ticker,size,price,flags", ",".join(SOUND_LINE[:4])]
+    for at, variants in enumerate(FIELD_VARIANTS):
+        texts += [",".join((*SOUND_LINE[:at], text, *SOUND_LINE[at + 1 :])) for text in variants]
+    return [
+        {"line_id": at, "file_name": "made-up.csv", "line_text": text}
+        for at, text in enumerate(texts * 2)
+    ]
+
+
 def write_hostile(folder, like, seed=1):
     make = _Maker(seed)
     trades = _trades(make)
@@ -281,6 +324,7 @@ def write_hostile(folder, like, seed=1):
         "feed_messages": _frames(make),
         "symbol_lookups": _lookups(make),
         "summary_log": _summary_log(make),
+        "archive_lines": _archive_lines(),
         "instruments": [dict(zip(listed, row)) for row in INSTRUMENTS],
         "condition_codes": [dict(zip(like.schema("condition_codes").names, row)) for row in codes],
         "ticker_lists": [

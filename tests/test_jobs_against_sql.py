@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_same_rows
+from tests.support.plans import unscalable_steps
 from tickwright.plans.registry import all_jobs, equivalent_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
@@ -13,3 +14,4 @@ def test_job_matches_its_sql(spark, data, job):
     result, expected = job(spark, data.path), data.sql(equivalent_sql(job))
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+    assert not unscalable_steps(result)

@@ -87,7 +87,8 @@ def trade_at(time, price, symbol="A", **changes):
 def cluster_geometry(rows):
     """Each symbol's squared distance to its own cluster's mean and to the nearest, standardized."""
     points = np.array([itemgetter(*behaviour.FEATURES)(row) for row in rows])
-    points = (points - points.mean(axis=0)) / np.where(np.ptp(points, axis=0), points.std(axis=0), 1)
+    deviations = np.where(np.ptp(points, axis=0), points.std(axis=0), 1)
+    points = (points - points.mean(axis=0)) / deviations
     _, labels = np.unique([row["cluster_no"] for row in rows], return_inverse=True)
     means = np.array([points[labels == label].mean(axis=0) for label in range(labels.max() + 1)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -153,7 +154,7 @@ def test_factors_are_the_leading_eigenvectors(spark, data):
 
 
 def test_symbols_that_move_alike_give_one_factor(spark, typical, tmp_path):
-    trades = [trade_at(hour * HOUR, 9.0 + hour % 3, symbol) for hour in range(12) for symbol in "ABCD"]
+    trades = [trade_at(hour * HOUR, 9.0 + hour % 3, name) for hour in range(12) for name in "ABCD"]
     made = write_dataset(tmp_path, {"trades": trades}, like=typical)
     assert_leading_eigenvectors(statistics.return_factors(spark, made.path), made)
 
@@ -167,7 +168,8 @@ def likelihood_and_forecast(returns, omega, alpha, beta):
 
 
 def test_volatility_fits_are_valid_and_beat_typical_models(spark, data):
-    fits = {row["symbol"]: row for row in rows_of(statistics.garch_volatility_fit(spark, data.path))}
+    result = statistics.garch_volatility_fit(spark, data.path)
+    fits = {row["symbol"]: row for row in rows_of(result)}
     for symbol, bars in plain.closes(data, 5 * MINUTE).items():
         returns = [math.log(after / before) for before, after in pairwise(bars.values())]
         if len(returns) < 30 or not any(returns):
@@ -232,10 +234,23 @@ def test_planted_storms_are_labelled_turbulent(spark, typical, tmp_path):
     assert {row["hour_start"] // HOUR for row in labels if row["regime"] == "turbulent"} == stormy
 
 
-def test_every_traded_hour_of_each_asset_class_gets_a_regime(spark, data):
+def test_every_hour_of_each_asset_class_gets_a_regime(spark, data):
     classes = {row["symbol"]: row["asset_class"] for row in data.rows("instruments")}
-    hours = plain.closes(data, HOUR)
-    expected = {(classes[s], hour) for s in hours.keys() & classes.keys() for hour in hours[s]}
+    counts = Counter(
+        (classes[symbol], trade["trade_timestamp"] // HOUR)
+        for symbol, trades in plain.series(data, "price").items()
+        for trade in trades
+        if symbol in classes
+        and -15 * SECOND <= trade["ingest_timestamp"] - trade["trade_timestamp"] <= 168 * HOUR
+    )
+    traded = [hour for _, hour in counts]
+    expected = [
+        {"asset_class": name, "hour_start": hour * HOUR, "trade_count": counts[name, hour]}
+        for name in {name for name, _ in counts}
+        for hour in range(min(traded), max(traded) + 1)
+    ]
     labels = rows_of(statistics.market_regimes(spark, data.path))
-    assert sorted((row["asset_class"], row["hour_start"]) for row in labels) == sorted(expected)
+    shown = ("asset_class", "hour_start", "trade_count")
+    assert_same_rows([plain.pick(row, *shown) for row in labels], expected)
     assert all(0 <= row["turbulent_probability"] <= 1 for row in labels)
+    assert all(row["regime"] == "calm" for row in labels if not row["trade_count"])

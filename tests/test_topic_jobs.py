@@ -3,8 +3,17 @@
 from operator import itemgetter
 
 from tests.support import plain, wire
-from tests.support.compare import HOUR, MILLISECOND, SECOND, assert_same_rows, rows_of
-from tickwright.plans import ingest, summaries
+from tests.support.compare import (
+    HOUR,
+    MILLISECOND,
+    MINUTE,
+    SECOND,
+    assert_same_rows,
+    close,
+    rows_of,
+)
+from tickwright.plans import ingest, quality, summaries
+from tickwright.schemas import TRADE
 
 
 def without_stamps(result):
@@ -48,7 +57,7 @@ def test_summary_groups_continue_after_a_restart(spark, data):
     assert_same_rows(summaries.trade_summary_restart(spark, data.path), expected)
 
 
-def test_changelog_drops_trades_behind_the_batch_before_last(spark, data):
+def expected_changelog(data):
     batches = plain.grouped(data.rows("topic_records"), lambda r: r["appended_at"] // HOUR * HOUR)
     times, kept, expected = [], {}, []
     for hour in sorted(batches):
@@ -59,7 +68,24 @@ def test_changelog_drops_trades_behind_the_batch_before_last(spark, data):
                 kept.setdefault((symbol, time), []).extend(trades)
                 expected.append(plain.summary_row(kept[symbol, time], batch_hour=hour))
         times.append([time for _, time in groups if time is not None])
-    assert_same_rows(summaries.summary_changelog_late_drop(spark, data.path), expected)
+    return expected
+
+
+def test_changelog_drops_trades_behind_the_batch_before_last(spark, data):
+    changelog = summaries.summary_changelog_late_drop(spark, data.path)
+    assert_same_rows(changelog, expected_changelog(data))
+
+
+def test_repair_appends_the_groups_that_late_trades_left_wrong(spark, data):
+    streamed = {plain.SUMMARY_KEY(r): r["price_volume_multiply"] for r in expected_changelog(data)}
+    expected = []
+    for row in map(plain.summary_row, summary_groups(data)):
+        key = plain.SUMMARY_KEY(row)
+        if key not in streamed:
+            expected.append(row | {"stored_mean": None, "fault": "missing"})
+        elif not close(streamed[key], row["price_volume_multiply"]):
+            expected.append(row | {"stored_mean": streamed[key], "fault": "stale"})
+    assert_same_rows(summaries.summary_late_repair(spark, data.path), expected)
 
 
 def test_application_fills_both_tables(spark, data):
@@ -101,7 +127,8 @@ def test_consumer_starts_an_hour_before_the_end(spark, data):
     start_time = max((record["appended_at"] for record in records), default=0) - HOUR
     expected = []
     for partition, log in plain.grouped(records, itemgetter("partition_id")).items():
-        start = min((r["record_offset"] for r in log if r["appended_at"] >= start_time), default=None)
+        recent = (r["record_offset"] for r in log if r["appended_at"] >= start_time)
+        start = min(recent, default=None)
         read = [r for r in log if start is not None and r["record_offset"] >= start]
         expected.append(
             {
@@ -116,9 +143,27 @@ def test_consumer_starts_an_hour_before_the_end(spark, data):
     assert_same_rows(ingest.topic_start_from_time(spark, data.path), expected)
 
 
+def test_throughput_counts_every_record_once(spark, data):
+    minutes = plain.grouped(data.rows("topic_records"), lambda r: r["appended_at"] // MINUTE)
+    expected = [
+        {
+            "minute_start": minute * MINUTE,
+            "partition_id": partition,
+            "record_count": len(log),
+            "undecodable_records": sum(wire.decode(r["payload"]) is None for r in log),
+            "payload_bytes": sum(len(r["payload"] or b"") for r in log),
+            "trade_count": len(plain.topic_trades(log)),
+            "record_share": len(log) / len(records),
+        }
+        for minute, records in minutes.items()
+        for partition, log in plain.grouped(records, itemgetter("partition_id")).items()
+    ]
+    assert_same_rows(quality.topic_throughput(spark, data.path), expected)
+
+
 def test_replay_packs_each_batch_into_messages_of_a_hundred(spark, data):
     def element(row):
-        c, p, s, t, v = itemgetter("trade_conditions", "price", "symbol", "trade_timestamp", "volume")(row)
+        c, p, s, t, v = itemgetter(*TRADE.names)(row)
         return {"c": c, "p": p, "s": s, "t": t and t // MILLISECOND, "v": v}
 
     trades = {row["uuid"]: row for row in data.rows("trades")}.values()

@@ -2,6 +2,7 @@
 
 import logging
 from contextlib import ExitStack
+from threading import Event
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,15 @@ def open_tables(spark: SparkSession, output: OutputConfig) -> list[Sink]:
     ]
 
 
+def open_dead_letters(spark: SparkSession, output: OutputConfig) -> Sink | None:
+    """Where undecodable records go, if anywhere."""
+    if not output.dead_letter_path:
+        return None
+    if output.format == "console":
+        return ConsolePreview("dead letters", DEAD_LETTER)
+    return BatchTable(Location(spark, output.dead_letter_path), DEAD_LETTER)
+
+
 def checkpoint_root(spark: SparkSession, config: AppConfig) -> Location:
     """The folder under which each stream keeps its progress."""
     path = config.checkpoint_root or spark.conf.get(SESSION_CHECKPOINTS, None)
@@ -56,7 +66,7 @@ def checkpoint_root(spark: SparkSession, config: AppConfig) -> Location:
     return Location(spark, path)
 
 
-def run_producer(spark: SparkSession, config: AppConfig) -> None:
+def run_producer(spark: SparkSession, config: AppConfig, stop: Event | None = None) -> None:
     """Send landed frames to the topic until stopped; with ``drain``, until all are sent."""
     if config.feed is None:
         raise ConfigError("the producer needs a [feed] section")
@@ -68,10 +78,10 @@ def run_producer(spark: SparkSession, config: AppConfig) -> None:
         envelope=Envelope.load(config.source.schema_file),
         trigger=UNTIL_DRAINED if config.drain else BACK_TO_BACK,
     )
-    await_streams([producer])
+    await_streams([producer], stop=stop)
 
 
-def run_app(spark: SparkSession, config: AppConfig) -> None:
+def run_app(spark: SparkSession, config: AppConfig, stop: Event | None = None) -> None:
     """Fill both tables until a stream ends or fails; with ``drain``, until both have caught up.
 
     Each table has its own stream and checkpoint, so a slow table does not hold back the other.
@@ -84,9 +94,7 @@ def run_app(spark: SparkSession, config: AppConfig) -> None:
         root = root / f"preview-{unique_name()}"
     envelope = Envelope.load(config.source.schema_file)
     detail, summary = open_tables(spark, output)
-    dead_letters = None
-    if output.dead_letter_path:
-        dead_letters = BatchTable(Location(spark, output.dead_letter_path), DEAD_LETTER)
+    dead_letters = open_dead_letters(spark, output)
 
     records = open_topic(spark, config.source).stream(root)
     trades = config.filter.trades(decode_records(records, envelope, strict=dead_letters is None))
@@ -112,7 +120,7 @@ def run_app(spark: SparkSession, config: AppConfig) -> None:
             trades,
             summary,
             root / "summary",
-            lateness=config.lateness_seconds * SECOND,
+            lateness=config.lateness,
             trigger=UNTIL_DRAINED if config.drain else summary_trigger,
         )
-        await_streams([detail_stream, summary_stream], until_all_end=config.drain)
+        await_streams([detail_stream, summary_stream], until_all_end=config.drain, stop=stop)

@@ -5,6 +5,7 @@ import inspect
 import logging
 import signal
 from collections.abc import Callable, Sequence
+from threading import Event
 
 from pyspark.sql import SparkSession
 
@@ -61,13 +62,10 @@ def main(
 
 
 def _run_until_stopped(application: Callable, spark: SparkSession, config: AppConfig) -> None:
-    """Treat a termination signal as an exit, so that the streams are stopped on the way out."""
-
-    def leave(number: int, frame: object) -> None:
-        raise SystemExit
-
-    previous = signal.signal(signal.SIGTERM, leave)
+    """Treat a termination signal as a request to stop the streams and return."""
+    stop = Event()
+    previous = signal.signal(signal.SIGTERM, lambda number, frame: stop.set())
     try:
-        application(spark, config)
+        application(spark, config, stop)
     finally:
         signal.signal(signal.SIGTERM, previous)

@@ -1,15 +1,17 @@
 """The application's settings, and the TOML file that they are read from."""
 
+import math
 import os
 import re
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 from pathlib import Path
 from typing import Any
 
 from tickwright.operators.messages import ALL_TRADES, TradeFilter
-from tickwright.sources.offsets import LATEST, Start
+from tickwright.sources.offsets import EARLIEST, LATEST, Start, is_start
 from tickwright.streaming.summary import LATENESS, SUMMARY_INTERVAL
 
 
@@ -31,6 +33,8 @@ class SourceConfig:
     def __post_init__(self) -> None:
         if bool(self.path) == bool(self.servers) or bool(self.servers) != bool(self.topic):
             raise ConfigError("a source needs either a path, or servers and a topic")
+        if not is_start(self.start):
+            raise ConfigError(f"start must be {EARLIEST!r}, {LATEST!r} or a time")
 
 
 @dataclass(frozen=True)
@@ -66,8 +70,8 @@ class AppConfig:
     """Everything the application needs. With ``drain`` it ends once its input is read.
 
     ``checkpoint_root`` defaults to the session's ``spark.sql.streaming.checkpointLocation``.
-    Summary groups without a time never close; turn ``summarize_untimed`` off to hold no state for
-    them.
+    An infinite ``lateness_seconds`` drops nothing and forgets nothing. Summary groups without a
+    time never close; turn ``summarize_untimed`` off to hold no state for them.
     """
 
     source: SourceConfig
@@ -80,10 +84,18 @@ class AppConfig:
     summarize_untimed: bool = True
     drain: bool = False
 
+    @property
+    def lateness(self) -> timedelta | None:
+        seconds = self.lateness_seconds
+        return timedelta(seconds=seconds) if math.isfinite(seconds) else None
+
     @classmethod
     def load(cls, path: str) -> "AppConfig":
         """Read a TOML file. ``${NAME}`` in a text stands for that environment variable."""
-        values = _expand(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+        try:
+            values = _expand(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise ConfigError(f"cannot read {path}: {error}") from error
         try:
             present = _SECTIONS.keys() & values.keys()
             return cls(**values | {name: _SECTIONS[name](**values[name]) for name in present})

@@ -5,11 +5,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import utc_date
+from tickwright.functions.clock import HOUR, SECOND, micros, micros_between, utc_date
 
 TRADE_ORDER = ("trade_timestamp", "uuid")
 ARRIVAL_ORDER = ("ingest_timestamp", *TRADE_ORDER)
 
+MAX_CLOCK_LEAD = 15 * SECOND
+MAX_DELAY = 168 * HOUR
+
 
 def is_finite(name: str) -> Column:
     """Whether a number is neither infinite nor NaN, which Spark sorts above infinity."""
@@ -21,6 +24,12 @@ def is_positive(name: str) -> Column:
     return (F.col(name) > 0) & (F.col(name) < math.inf)
 
 
+def has_plausible_time() -> Column:
+    """Whether a trade's time is neither ahead of its load nor more than a week behind it."""
+    delay = micros_between("trade_timestamp", "ingest_timestamp")
+    return delay.between(-micros(MAX_CLOCK_LEAD), micros(MAX_DELAY))
+
+
 def notional() -> Column:
     """A trade's value in its quote asset."""
     return F.col("price") * F.col("volume")

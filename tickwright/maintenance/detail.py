@@ -79,7 +79,8 @@ class DatedDetail:
     def backfill(self, reports: DataFrame) -> None:
         """Add the tape's trades that were neither captured nor backfilled before."""
         captured = self.table.read().where(F.isnull("trade_ref"))
-        missing = missing_from_detail(captured, reports).join(self.backfilled(), "trade_ref", "anti")
+        uncaptured = missing_from_detail(captured, reports)
+        missing = uncaptured.join(self.backfilled(), "trade_ref", "anti")
         no_conditions = F.lit(None).cast(DETAIL["trade_conditions"].dataType)
         self.table.append(stamp(missing).withColumn("trade_conditions", no_conditions))
 

@@ -1,17 +1,23 @@
-"""Summary tables with exactly one row per group."""
+"""Upkeep of the summary: rebuilding it, repairing it, and keeping one row per group."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.trade import trade_date
-from tickwright.operators.summary import newest_rows, summarize
+from tickwright.operators.joins import lookup
+from tickwright.operators.messages import stamp
+from tickwright.operators.summary import SUMMARY_KEY, newest_rows, summarize
 from tickwright.schemas import LONG, SUMMARY, SUMMARY_GROUP, TIMESTAMP, layout
-from tickwright.storage.location import Location
+from tickwright.storage.batch_table import BatchTable, measured
+from tickwright.storage.location import Location, unique_name
 from tickwright.storage.versioned_table import VersionedTable
 
 REBUILT_SUMMARY = layout(SUMMARY_GROUP, trade_count=LONG)
 CURRENT_SUMMARY = layout(SUMMARY, created_at=TIMESTAMP)
 
+# Means this close, relatively, differ only by the order in which their trades were added up.
+SUMMATION_NOISE = 1e-9
+
 
 def rebuild_summary(trades: DataFrame, location: Location) -> DataFrame:
     """Replace the summary table at a location by that of all these trades, and return it."""
@@ -20,6 +26,31 @@ def rebuild_summary(trades: DataFrame, location: Location) -> DataFrame:
     return table.read()
 
 
+def faulty_groups(summary_log: DataFrame, trades: DataFrame) -> DataFrame:
+    """The true mean of each group whose newest summary row is 'missing' or 'stale'."""
+    mean, stored_mean = F.col("price_volume_multiply"), F.col("stored_mean")
+    stored = newest_rows(summary_log).select(*SUMMARY_KEY, mean.alias("stored_mean"), "uuid")
+    is_close = F.abs(F.try_divide(stored_mean, mean) - 1) <= SUMMATION_NOISE
+    fault = (
+        F.when(F.isnull("uuid"), "missing")
+        .when(mean.eqNullSafe(stored_mean) | is_close, None)
+        .otherwise("stale")
+    )
+    compared = lookup(summarize(trades), stored, SUMMARY_KEY, "left").withColumn("fault", fault)
+    return compared.where(F.isnotnull("fault")).drop("uuid")
+
+
+def repair_summary(summary: BatchTable, trades: DataFrame) -> DataFrame:
+    """Append a new revision for each faulty group, and return those groups.
+
+    Pass all trades of the groups to check, and only groups that the stream has already closed.
+    """
+    faults = measured(faulty_groups(summary.read(), trades))
+    revisions = stamp(faults.select(*SUMMARY_GROUP.names)).to(summary.schema)
+    summary.append(revisions, f"repair-{unique_name()}")
+    return faults
+
+
 class CurrentSummary:
     """The newest revision of each summary group, split by trade date."""
 
@@ -30,7 +61,7 @@ class CurrentSummary:
         """Insert new groups and replace older rows. Loads may repeat and come in any order."""
         self.table.merge(
             revisions.withColumn("created_at", F.col("ingest_timestamp")),
-            lambda stored, new: newest_rows(stored.unionByName(new), created_at=F.min("created_at")),
+            lambda old, new: newest_rows(old.unionByName(new), created_at=F.min("created_at")),
         )
 
     def read(self) -> DataFrame:

@@ -28,15 +28,14 @@ class SymbolHistory:
 
         Earlier ones are skipped, so the whole lookup table may be passed every time.
         """
-        merged_until = self.table.version().loads
-        if merged_until:
-            lookups = lookups.where(F.col("looked_up_at") > datetime.fromisoformat(merged_until[-1]))
+        if loads := self.table.version().loads:
+            lookups = lookups.where(F.col("looked_up_at") > datetime.fromisoformat(loads[-1]))
         if lookups.isEmpty():
             return
         _, newest = time_range(lookups, "looked_up_at")
         current = self.read().where(F.isnull("valid_to")).drop("valid_to")
         versions = _continue_versions(current, _sightings(lookups))
-        self.table.upsert(versions, ["symbol", "version_no"], newest.isoformat())
+        self.table.upsert(versions, ["symbol", "version_no"], [newest.isoformat()])
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -48,7 +48,8 @@ def squared_errors(tested: DataFrame) -> DataFrame:
 
 def _examples(trades: DataFrame, test_hours: int) -> DataFrame:
     hour_start = floor_time("ingest_timestamp", HOUR).alias("hour_start")
-    counts = materialize(trades.groupBy("symbol", hour_start).agg(F.count("*").alias("actual_count")))
+    actual_count = F.count("*").alias("actual_count")
+    counts = materialize(trades.groupBy("symbol", hour_start).agg(actual_count))
     first, unfinished = time_range(counts, "hour_start")
     is_training = F.col("hour_start") < unfinished - test_hours * HOUR
     hours = F.sequence(interval_no(F.lit(first), HOUR), interval_no(F.lit(unfinished), HOUR) - 1)

@@ -36,7 +36,9 @@ def cluster_habits(habits: DataFrame, clusters: int = 5, starts: int = 2) -> Dat
     points = materialize(with_standard_features(habits, FEATURES))
     if points.isEmpty():
         return habits.withColumn("cluster_no", F.lit(0))
-    kmeans = KMeans(k=clusters, predictionCol="cluster_no", initSteps=clusters, maxIter=300, tol=1e-9)
+    kmeans = KMeans(
+        k=clusters, predictionCol="cluster_no", initSteps=clusters, maxIter=300, tol=1e-9
+    )
     with cached(points):
         models = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)

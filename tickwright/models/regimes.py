@@ -5,8 +5,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import HOUR, MINUTE, floor_time, micros, micros_between
+from tickwright.functions.clock import (
+    HOUR,
+    MINUTE,
+    floor_time,
+    interval_no,
+    interval_start,
+    micros,
+    micros_between,
+)
 from tickwright.models.scaling import with_standard_features
+from tickwright.functions.trade import has_plausible_time
 from tickwright.operators.candles import closes
 from tickwright.session import cached
 from tickwright.storage.location import materialize
@@ -22,7 +31,8 @@ def hourly_conditions(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per asset class and traded hour: its ``trade_count`` and ``relative_volatility``.
 
     That is the mean size of its five-minute returns, each scaled for the time it spans and divided
-    by the median of its symbol, so that symbols of any temperament can be pooled.
+    by the median of its symbol, so that symbols of any temperament can be pooled. Trades with an
+    implausible time are left out.
     """
     symbol = Window.partitionBy("symbol")
     in_order = symbol.orderBy("start")
@@ -34,7 +44,7 @@ def hourly_conditions(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     bounded = F.when(relative > MAX_RELATIVE_MOVE, MAX_RELATIVE_MOVE).otherwise(relative)
     volatility = (F.zeroifnull(F.sum(bounded)) + PRIOR_MOVES) / (F.count(bounded) + PRIOR_MOVES)
     return (
-        closes(trades, BAR, "start", rows=F.count("*"))
+        closes(trades.where(has_plausible_time()), BAR, "start", rows=F.count("*"))
         .withColumn("move", move)
         .withColumn("relative_move", F.col("move") / typical)
         .join(instruments.select("symbol", "asset_class"), "symbol")
@@ -48,11 +58,12 @@ def label_regimes(conditions: DataFrame) -> DataFrame:
 
     Features are standardized within each asset class, so one model serves all of them. The
     component with the higher volatility is the turbulent one; without any variation all is calm.
+    So is an hour in which a class did not trade at all.
     """
+    conditions = materialize(conditions)
     logs = {"log_volatility": F.log("relative_volatility"), "log_trades": F.log("trade_count")}
-    points = materialize(
-        with_standard_features(materialize(conditions).withColumns(logs), logs, ["asset_class"])
-    )
+    standardized = with_standard_features(conditions.withColumns(logs), logs, ["asset_class"])
+    points = materialize(standardized)
     probability = F.lit(0.0)
     if not points.where(vector_to_array(F.col("features"))[0] != 0).isEmpty():
         with cached(points):
@@ -60,8 +71,24 @@ def label_regimes(conditions: DataFrame) -> DataFrame:
         first, second = (component.mean[0] for component in model.gaussians)
         points = model.transform(points)
         probability = vector_to_array(F.col("probability"))[int(second > first)]
-    return points.select(
-        *conditions.columns,
-        probability.alias("turbulent_probability"),
-        F.when(probability > 0.5, "turbulent").otherwise("calm").alias("regime"),
+    traded = points.select(*conditions.columns, probability.alias("turbulent_probability"))
+    is_turbulent = F.col("turbulent_probability") > 0.5
+    return (
+        _all_hours(conditions)
+        .join(traded, ["asset_class", "hour_start"], "left")
+        .fillna(0, ["trade_count", "turbulent_probability"])
+        .withColumn("regime", F.when(is_turbulent, "turbulent").otherwise("calm"))
+    )
+
+
+def _all_hours(conditions: DataFrame) -> DataFrame:
+    """Each asset class with every hour from the first to the last in which any class traded."""
+    hour = interval_no("hour_start", HOUR)
+    hours = conditions.select(F.sequence(F.min(hour), F.max(hour))).scalar()
+    return (
+        conditions.select("asset_class")
+        .distinct()
+        .withColumn("hours", hours)
+        .withColumn("hour_no", F.explode("hours"))
+        .select("asset_class", interval_start(F.col("hour_no"), HOUR).alias("hour_start"))
     )

@@ -20,7 +20,10 @@ def with_standard_features(
         *(F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("sd")) for name in names)
     )
     summary = rows.groupBy(*within).agg(moments.alias("moments"))
-    known = lookup(rows, summary, within) if within else rows.withColumn("moments", summary.scalar())
+    if within:
+        known = lookup(rows, summary, within)
+    else:
+        known = rows.withColumn("moments", summary.scalar())
 
     scores = []
     for at, name in enumerate(names):

@@ -21,6 +21,7 @@ from tickwright.functions.clock import (
     time_of_day,
     utc_date,
 )
+from tickwright.functions.evaluation import evaluated_once
 from tickwright.functions.trade import is_positive, last_price, notional, sum_where, trade_order
 from tickwright.operators.joins import lookup
 from tickwright.operators.selection import priced, sized
@@ -112,7 +113,7 @@ def with_local_time(trades: DataFrame, instruments: DataFrame, *columns: str) ->
     """
     zoned = instruments.where(is_iana_zone(F.col("time_zone")))
     return lookup(trades, zoned.select("symbol", "time_zone", *columns), ["symbol"]).withColumn(
-        "local_time", F.from_utc_timestamp("trade_timestamp", F.col("time_zone"))
+        "local_time", evaluated_once(F.from_utc_timestamp("trade_timestamp", F.col("time_zone")))
     )
 
 
@@ -124,6 +125,7 @@ def session_candles(trades: DataFrame, instruments: DataFrame, codes: DataFrame)
         return ~F.arrays_overlap("trade_conditions", forbidding).eqNullSafe(True)
 
     minute, sets_price = time_of_day("local_time", MINUTE), F.col("sets_price")
+    adds_volume = F.col("adds_volume") & is_positive("volume")
     return (
         with_local_time(priced(trades), instruments, "open_minute", "close_minute")
         .where((minute >= F.col("open_minute")) & (minute < F.col("close_minute")))
@@ -131,7 +133,7 @@ def session_candles(trades: DataFrame, instruments: DataFrame, codes: DataFrame)
         .groupBy("symbol", utc_date("local_time").alias("session_date"))
         .agg(
             *candle_prices(F.when(sets_price, trade_order()), F.when(sets_price, F.col("price"))),
-            sum_where(F.col("adds_volume") & is_positive("volume"), F.col("volume")).alias("volume"),
+            sum_where(adds_volume, F.col("volume")).alias("volume"),
             F.count("*").alias("trade_count"),
         )
     )

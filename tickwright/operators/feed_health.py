@@ -1,4 +1,4 @@
-"""Checks of the raw feed: the health of its connections and drift from the declared envelope."""
+"""Checks of the raw feed: its connections, what they deliver, and drift from the envelope."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tickwright.functions.strict_json import (
     with_document,
 )
 from tickwright.operators.frames import ERROR, PING, parse_frames
+from tickwright.operators.messages import explode_trades
 from tickwright.operators.ordered import SlicedSeries, running_last
 from tickwright.schemas import Envelope
 from tickwright.storage.location import materialize
@@ -53,6 +54,32 @@ def connection_health(frames: DataFrame, ticker_lists: DataFrame) -> DataFrame:
     return everyone.fillna(0, list(counts))
 
 
+def delivery_coverage(frames: DataFrame, validated: DataFrame) -> DataFrame:
+    """Per connection, each symbol that it subscribed to or received trades of, with a ``status``.
+
+    A subscription is 'delivering' or 'silent'; trades without one are 'unsubscribed'.
+    """
+    keys = ["connection_id", "symbol"]
+    trades = explode_trades(parse_frames(frames), "connection_id", "received_at")
+    subscribed = validated.where("subscribed").withColumnRenamed("ticker", "symbol")
+    trade_count = F.count("received_at")
+    status = (
+        F.when(F.count("subscribed") == 0, "unsubscribed")
+        .when(trade_count == 0, "silent")
+        .otherwise("delivering")
+    )
+    return (
+        trades.where(F.isnotnull("symbol"))
+        .unionByName(subscribed, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            status.alias("status"),
+            trade_count.alias("trade_count"),
+            F.max("received_at").alias("last_received"),
+        )
+    )
+
+
 def _fields_of(value: Column, found_in: str) -> Column:
     """The place, name and kind of each key of an object; none for any other value."""
     fields = F.transform(

@@ -50,7 +50,8 @@ def worst_drawdowns(trades: DataFrame) -> DataFrame:
     minute, close = F.col("minute_start"), F.col("close_price")
     earliness = (-F.unix_micros(minute)).alias("earliness")
     peak = F.max(F.struct(close, earliness, minute)).over(_bars_in_order())
-    fall = F.struct((1 - close / F.col("peak.close_price")).alias("depth"), earliness, minute, "peak")
+    depth = (1 - close / F.col("peak.close_price")).alias("depth")
+    fall = F.struct(depth, earliness, minute, "peak")
     recovered = (minute > F.col("worst.minute_start")) & (close >= F.col("worst.peak.close_price"))
     fell = F.col("worst.depth") > 0
     return (

@@ -38,14 +38,14 @@ def decode_records(
     records: DataFrame, envelope: Envelope | None = None, strict: bool = False
 ) -> DataFrame:
     """Add ``message``, the decoded payload. An undecodable one is null, or fails if ``strict``."""
-    codec = codec_for(records.sparkSession, envelope)
-    decoded = records.withColumn("message", codec.decode(F.col("payload")))
-    if not strict:
-        return decoded
-    complaint = F.format_string(
-        "undecodable record in partition %d at offset %d", "partition_id", "record_offset"
-    )
-    return decoded.where(F.isnull(F.assert_true(F.isnotnull("message"), complaint)))
+    message = codec_for(records.sparkSession, envelope).decode(F.col("payload"))
+    if strict:
+        complaint = F.format_string(
+            "undecodable record in partition %d at offset %d", "partition_id", "record_offset"
+        )
+        # As a filter, the check could be placed after those that drop null messages.
+        message = F.coalesce(message, F.raise_error(complaint))
+    return records.withColumn("message", message)
 
 
 def encode_messages(

@@ -3,26 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import HOUR, SECOND, micros, micros_between, utc_date
-from tickwright.functions.trade import is_finite, is_positive, sum_where
+from tickwright.functions.clock import utc_date
+from tickwright.functions.trade import has_plausible_time, is_finite, is_positive, sum_where
 from tickwright.operators.joins import lookup
 from tickwright.schemas import DETAIL, TRADE, conform
 
-MAX_CLOCK_LEAD = 15 * SECOND
-MAX_DELAY = 168 * HOUR
-
 
 def with_verdict(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Add a ``verdict``: the first thing that is wrong with a row, or 'ok'."""
     listed = instruments.select("symbol", F.lit(True).alias("listed"))
-    delay = micros_between("trade_timestamp", "ingest_timestamp")
     is_empty = F.least(*(F.isnull(name) for name in TRADE.names))
     verdict = (
         F.when(is_empty, "null_trade")
         .when(F.isnull("symbol"), "no_symbol")
         .when(F.isnull("listed"), "unlisted_symbol")
         .when(F.isnull("trade_timestamp"), "no_time")
-        .when(~delay.between(-micros(MAX_CLOCK_LEAD), micros(MAX_DELAY)), "bad_time")
+        .when(~has_plausible_time(), "bad_time")
         .when(F.isnull("price") | ~is_positive("price"), "bad_price")
         .when(F.isnull("volume") | ~is_finite("volume") | (F.col("volume") < 0), "bad_volume")
         .otherwise("ok")

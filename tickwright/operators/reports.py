@@ -112,11 +112,11 @@ def weekly_heatmap(trades: DataFrame, instruments: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("trades"), F.count_distinct("symbol").alias("symbols"))
     )
-    entry = F.struct(F.struct(*cell), F.struct("trades", "symbols"))
+    entries = F.collect_list(F.struct(F.struct(*cell), F.struct("trades", "symbols")))
     figures = F.col("week")[F.struct(*cell)]
     return (
         counts.groupBy("venue")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("week"), F.sum("trades").alias("total"))
+        .agg(F.map_from_entries(entries).alias("week"), F.sum("trades").alias("total"))
         .withColumn("local_weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
         .withColumn("local_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .select(

@@ -17,7 +17,7 @@ DIGEST_PRECISION = 14
 def notional_quantiles(
     trades: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.0005
 ) -> DataFrame:
-    """Estimate percentiles of each symbol's trade values, within ``rank_error`` of the true rank."""
+    """Estimate percentiles of each symbol's trade values, to within ``rank_error`` in rank."""
     fractions = [percent / 100 for percent in percents]
     estimates = F.percentile_approx(notional(), fractions, int(1 / rank_error))
     return (

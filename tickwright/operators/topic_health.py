@@ -1,23 +1,18 @@
-"""Checks of the topic: its offsets, its clock, redeliveries and what a consumer read."""
+"""Checks of the topic: its offsets, its clock, redeliveries, its load and what a consumer read."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import floor_div
+from tickwright.functions.clock import MINUTE, floor_time
 from tickwright.operators.messages import decode_records
-from tickwright.operators.ordered import SLICE, SlicedSeries, running_last
-
-# Offsets are unique within a partition, so a slice holds at most this many records.
-OFFSETS_PER_SLICE = 1_000_000
+from tickwright.operators.ordered import SlicedSeries, running_last
 
 
 def offset_audit(records: DataFrame) -> DataFrame:
     """Per partition: holes in its offsets, steps back in time and payloads seen before."""
     offset = F.col("record_offset")
-    outlines = records.select(
-        "partition_id", offset, "appended_at", floor_div(offset, OFFSETS_PER_SLICE).alias(SLICE)
-    )
-    linked = SlicedSeries(outlines, ["partition_id"], ["record_offset"]).preceding(
+    outlines = records.select("partition_id", offset, "appended_at")
+    linked = SlicedSeries.by_size(outlines, ["partition_id"], ["record_offset"]).preceding(
         previous_offset=running_last(offset), previous_time=running_last(F.col("appended_at"))
     )
     sequence = linked.rows.groupBy("partition_id").agg(
@@ -49,6 +44,22 @@ def _redeliveries(records: DataFrame) -> DataFrame:
     )
 
 
+def throughput(records: DataFrame) -> DataFrame:
+    """Per minute and partition: its records, bytes and trades, and its share of the records."""
+    minute_total = F.sum("record_count").over(Window.partitionBy("minute_start"))
+    return (
+        decode_records(records)
+        .groupBy(floor_time("appended_at", MINUTE).alias("minute_start"), "partition_id")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(F.isnull("message")).alias("undecodable_records"),
+            F.zeroifnull(F.sum(F.length("payload"))).alias("payload_bytes"),
+            F.zeroifnull(F.sum(F.array_size("message.data"))).alias("trade_count"),
+        )
+        .withColumn("record_share", F.col("record_count") / minute_total)
+    )
+
+
 def consumption_report(records: DataFrame, consumed: DataFrame, positions: DataFrame) -> DataFrame:
     """Per partition: a consumer's positions, the records it read and skipped, and their trades."""
     stored = records.groupBy("partition_id").agg(F.count("*").alias("stored"))

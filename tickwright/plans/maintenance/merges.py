@@ -30,7 +30,8 @@ def summary_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def tape_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each day's new, corrected and cancelled reports to the table of current tape trades."""
     tape = TapeTrades(new_workspace(spark, "tape-trades"))
-    for day, load in daily_loads(read_table(spark, data_dir, "tape_reports"), "reported_at").items():
+    reports = read_table(spark, data_dir, "tape_reports")
+    for day, load in daily_loads(reports, "reported_at").items():
         tape.merge(load, day.isoformat())
     return tape.read()
 

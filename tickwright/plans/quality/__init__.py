@@ -13,7 +13,9 @@ from tickwright.plans.quality.detail import (
 from tickwright.plans.quality.feed import (
     feed_connection_health,
     feed_schema_drift,
+    subscription_coverage,
     topic_offset_audit,
+    topic_throughput,
 )
 
 __all__ = [
@@ -25,7 +27,9 @@ __all__ = [
     "feed_schema_drift",
     "ingest_latency_percentiles",
     "lateness_allowance_loss",
+    "subscription_coverage",
     "tape_reconciliation",
     "topic_offset_audit",
+    "topic_throughput",
     "trade_fingerprint_dedup",
 ]

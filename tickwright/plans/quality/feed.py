@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.operators.feed_health import connection_health, schema_drift
-from tickwright.operators.topic_health import offset_audit
+from tickwright.operators.feed_health import connection_health, delivery_coverage, schema_drift
+from tickwright.operators.subscriptions import validate_tickers
+from tickwright.operators.topic_health import offset_audit, throughput
 from tickwright.plans.inputs import read_for_parsing
 from tickwright.sources.tables import read_table
 
@@ -19,6 +20,19 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(read_for_parsing(spark, data_dir, "feed_messages"))
 
 
+def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find subscriptions that never delivered, and trades that no subscription asked for."""
+    validated = validate_tickers(
+        read_table(spark, data_dir, "ticker_lists"), read_table(spark, data_dir, "symbol_lookups")
+    )
+    return delivery_coverage(read_for_parsing(spark, data_dir, "feed_messages"), validated)
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each partition for missing offsets, a clock running backwards and redeliveries."""
     return offset_audit(read_table(spark, data_dir, "topic_records"))
+
+
+def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each partition's load per minute, to size batches and spot a lopsided topic."""
+    return throughput(read_for_parsing(spark, data_dir, "topic_records"))

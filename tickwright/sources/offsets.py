@@ -20,6 +20,11 @@ Result = TypeVar("Result")
 OFFSETS = layout(partition_id=LONG, first_unread=LONG)
 
 
+def is_start(value: object) -> bool:
+    """Whether a value says where to start."""
+    return value in (EARLIEST, LATEST) or isinstance(value, datetime)
+
+
 def from_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """The records from each partition's ``first_unread`` on; all of a partition that has none."""
     unread = F.isnull("first_unread") | (F.col("record_offset") >= F.col("first_unread"))
@@ -30,7 +35,7 @@ class TopicConsumer:
     """Reads a topic in batches. ``start`` applies only until offsets have been saved."""
 
     def __init__(self, location: Location, start: Start = EARLIEST):
-        if start not in (EARLIEST, LATEST) and not isinstance(start, datetime):
+        if not is_start(start):
             raise ValueError(f"start must be {EARLIEST!r}, {LATEST!r} or a time, got {start!r}")
         self.start = start
         self._offsets = VersionedTable(location, OFFSETS)

@@ -43,7 +43,7 @@ class BatchTable:
     def append(self, rows: DataFrame, label: str) -> None:
         """Store a batch, unless one with that label is already there."""
         rows = conform(rows, self.schema)
-        target = self._folder(label)
+        target = self.location / f"batch-{label}"
         if target.exists():
             _evaluate(rows)
             return
@@ -51,14 +51,11 @@ class BatchTable:
         rows.write.options(**self.options).parquet(draft.path)
         draft.move_to(target)
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """All stored rows, or those of one batch."""
+    def read(self) -> DataFrame:
+        """All stored rows."""
         self.location.make_folder()
-        source = self.location if label is None else self._folder(label)
-        return source.spark.read.schema(self.schema).parquet(source.path, recursiveFileLookup=True)
-
-    def _folder(self, label: str) -> Location:
-        return self.location / f"batch-{label}"
+        reader = self.location.spark.read.schema(self.schema)
+        return reader.parquet(self.location.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,6 @@ leaves the previous version readable. A table has one writer at a time.
 import json
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwright.schemas import conform
-from tickwright.session import cached
 from tickwright.storage.batch_table import write_partitioned
 from tickwright.storage.location import Location, unique_name
 
@@ -132,28 +130,44 @@ class VersionedTable:
         load: str | None = None,
         batch: str | None = None,
         stale: Sequence[str] | None = None,
-    ) -> list[str]:
-        """Rewrite the ``stale`` folders as ``resolve(their rows, rows)``; return the new folders.
+    ) -> None:
+        """Rewrite the ``stale`` folders as ``resolve(their rows, rows)``.
 
         By default those are the partitions that the rows fall into, which takes a pass over the
         rows to find. The table is created if absent. A named load is applied at most once.
         """
         if load in self.version().loads:
-            return []
+            return
         stale = self.folders_for(rows) if stale is None else stale
         fresh = self.stage(resolve(self.read(stale), rows))
         self.commit(fresh, stale, [load] if load else [], batch)
-        return fresh
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], load: str | None = None) -> list[str]:
-        """Merge by replacing the stored rows that have the same keys; null keys match."""
+    def supersede(
+        self,
+        rows: DataFrame,
+        survivors: Callable[[DataFrame, DataFrame], DataFrame],
+        loads: Iterable[str] = (),
+    ) -> DataFrame:
+        """Add rows, and in their partitions keep only ``survivors(stored rows, rows)`` of the old.
+
+        The rows are computed once, as the batches of a stateful stream must be, and returned as
+        written.
+        """
+        added = self.stage(rows)
+        written, touched = self.read(added), set(map(partition_of, added))
+        stale = [folder for folder in self.version().folders if partition_of(folder) in touched]
+        kept = self.stage(survivors(self.read(stale), written)) if stale else []
+        self.commit(kept + added, stale, loads)
+        return written
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], loads: Iterable[str] = ()) -> DataFrame:
+        """Supersede the stored rows that have the same keys; null keys match."""
 
-        def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        def other_keys(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             same_key = [stored[key].eqNullSafe(incoming[key]) for key in keys]
-            return stored.join(incoming, same_key, "left_anti").unionByName(incoming)
+            return stored.join(incoming, same_key, "anti")
 
-        with cached(rows) if self.version().folders else nullcontext():
-            return self.merge(rows, resolve, load)
+        return self.supersede(rows, other_keys, loads)
 
     def _retire(self, names: set[str]) -> None:
         """Remove what this object itself wrote, once it has been out of use for some versions."""

@@ -29,7 +29,6 @@ from tickwright.operators.joins import lookup
 from tickwright.operators.messages import explode_trades
 from tickwright.operators.selection import priced, sized
 from tickwright.operators.summary import RECENT_SPAN, allow_lateness, windowed_mean
-from tickwright.session import cached
 from tickwright.storage.batch_table import BatchTable
 from tickwright.storage.location import Location
 from tickwright.storage.versioned_table import VersionedTable
@@ -95,7 +94,8 @@ def minute_candles(
         allow_lateness(trades, "trade_timestamp", lateness)
         .groupBy("symbol", F.window("trade_timestamp", interval_text(MINUTE)))
         .agg(*candle(F.struct("trade_timestamp", "message_id", "position")))
-        .select("symbol", F.col("window.start").alias("minute_start"), *PRICES, "volume", "trade_count")
+        .withColumn("minute_start", F.col("window.start"))
+        .select("symbol", "minute_start", *PRICES, "volume", "trade_count")
     )
     return _upserted(candles, location, ["symbol", "minute_start"], utc_date("minute_start"))
 
@@ -178,9 +178,9 @@ def venue_turnovers(
     venues = VersionedTable(location / "table", by_venue(symbols.read([])).schema, day)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        with cached(batch) as changed:
-            rewritten = symbols.read(symbols.upsert(changed, ["symbol", "window_start"]))
-            windows = changed.select("window_start").distinct()
-            venues.upsert(by_venue(lookup(rewritten, windows, ["window_start"], "semi")), keys)
+        changed = symbols.upsert(batch, ["symbol", "window_start"])
+        windows = changed.select("window_start").distinct()
+        same_days = symbols.read(symbols.folders_for(changed))
+        venues.upsert(by_venue(lookup(same_days, windows, ["window_start"], "semi")), keys)
 
     return LiveTable(location, venues, by_symbol, write_batch, "update")

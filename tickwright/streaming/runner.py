@@ -1,8 +1,8 @@
 """Starting streams, labelling their batches and waiting for them."""
 
-import threading
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from threading import Event, Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 POLL_SECONDS = 0.05
 
-_starting = threading.Lock()
+_starting = Lock()
 
 
 def every(interval: timedelta) -> Trigger:
@@ -78,15 +78,18 @@ def _stream_settings(spark: SparkSession, mode: str) -> dict[str, str]:
     }
 
 
-def await_streams(queries: Sequence[StreamingQuery], until_all_end: bool = False) -> None:
-    """Wait until one of the streams ends, or all, then stop the rest. A failure is raised at once.
+def await_streams(
+    queries: Sequence[StreamingQuery], until_all_end: bool = False, stop: Event | None = None
+) -> None:
+    """Wait until one stream ends, or all do, or ``stop`` is set; then stop the rest.
 
-    Other streams of the session are neither waited for nor stopped.
+    A failure is raised at once. Other streams of the session are neither waited for nor stopped.
     """
     finished = all if until_all_end else any
     try:
         while not finished([query.awaitTermination(POLL_SECONDS) for query in queries]):
-            pass
+            if stop and stop.is_set():
+                break
     finally:
         for query in queries:
             query.stop()

@@ -14,7 +14,6 @@ from tickwright.functions.clock import utc_date
 from tickwright.functions.trade import trade_date
 from tickwright.operators.tape import TERMS, first_reports, match_reports, tolerated_times
 from tickwright.schemas import LONG, STRING, TIMESTAMP, layout
-from tickwright.session import cached
 from tickwright.storage.location import Location
 from tickwright.storage.versioned_table import VersionedTable
 from tickwright.streaming.live_tables import LiveTable
@@ -53,8 +52,7 @@ def tape_matches(reports: DataFrame, trades: DataFrame, location: Location) -> L
         if memory.exists():
             confirmed = match_reports(_reports_in(remembered_near(new_trades)), new_trades)
             found = found.unionByName(_trades_in(confirmed))
-        with cached(found):
-            table.merge(found, _settle)
+        table.supersede(found, _still_valid)
         memory.commit(added=staged, batch=label)
 
     return LiveTable(location, table, arrivals, write_batch)
@@ -68,9 +66,8 @@ def _reports_in(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnull("uuid")).drop("uuid")
 
 
-def _settle(stored: DataFrame, found: DataFrame) -> DataFrame:
-    """Keep each row once, and a stored report as unconfirmed only while nothing new is found."""
+def _still_valid(stored: DataFrame, found: DataFrame) -> DataFrame:
+    """The stored matches that were not found again, and the reports that stay unconfirmed."""
     matches = stored.where(F.isnotnull("uuid")).join(found, ["report_id", "uuid"], "anti")
     decided = found.select("report_id").distinct()
-    unconfirmed = stored.where(F.isnull("uuid")).join(decided, "report_id", "anti")
-    return found.unionByName(matches).unionByName(unconfirmed)
+    return matches.unionByName(stored.where(F.isnull("uuid")).join(decided, "report_id", "anti"))
