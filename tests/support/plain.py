@@ -5,6 +5,7 @@ from collections import defaultdict
 from operator import itemgetter
 
 from tests.support import wire
+from tests.support.compare import HOUR, SECOND
 
 TRADE_ORDER = itemgetter("trade_timestamp", "uuid")
 SUMMARY_KEY = itemgetter("symbol", "trade_timestamp")
@@ -54,3 +55,22 @@ def summary_row(trades, **more):
     values = [t["price"] * t["volume"] for t in trades if None not in (t["price"], t["volume"])]
     mean = sum(values) / len(values) if values else None
     return pick(trades[0], "symbol", "trade_timestamp", price_volume_multiply=mean, **more)
+
+
+def summary_groups(data):
+    return grouped(topic_trades(data.rows("topic_records")), SUMMARY_KEY).values()
+
+
+def changelog(data):
+    """The revisions that the summary job writes if it gets the topic one hour at a time."""
+    batches = grouped(data.rows("topic_records"), lambda r: r["appended_at"] // HOUR * HOUR)
+    times, kept, expected = [], {}, []
+    for hour in sorted(batches):
+        newest = max((time for batch in times[:-1] for time in batch), default=None)
+        groups = grouped(topic_trades(batches[hour]), SUMMARY_KEY)
+        for (symbol, time), trades in groups.items():
+            if None in (time, newest) or time > newest - 15 * SECOND:
+                kept.setdefault((symbol, time), []).extend(trades)
+                expected.append(summary_row(kept[symbol, time], batch_hour=hour))
+        times.append([time for _, time in groups if time is not None])
+    return expected

@@ -173,3 +173,8 @@ def test_jobs_are_listed_and_run_by_name(spark, hostile, tmp_path, capsys):
     board = tmp_path / "board"
     cli.main(["run", "ticker_board", hostile.path, "--output", str(board)], lambda: spark)
     assert len(pq.read_table(board)) == len(hostile.rows("instruments"))
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []

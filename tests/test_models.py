@@ -12,13 +12,27 @@ from pyspark.sql import functions as F
 
 from tests.support import plain
 from tests.support.compare import DAY, HOUR, MINUTE, SECOND, assert_same_rows, rows_of
-from tests.support.datasets import write_dataset
+from tests.support.datasets import Dataset, write_dataset
 from tickwright.functions import clock
 from tickwright.models import activity, behaviour, direction, garch
 from tickwright.operators.joins import time_range
 from tickwright.plans import statistics
 
 
+@pytest.fixture(scope="module")
+def large(data_root):
+    return Dataset(data_root / "sf0.1")
+
+
+def test_models_hold_their_accuracy_on_more_data(spark, large):
+    trades = large.frame(spark, "trades")
+    errors = activity.squared_errors(activity.backtest(trades)).first()
+    assert errors.model_error < min(errors.last_hour_error, errors.mean_error)
+    assert direction.brier_score(direction.backtest(trades)).first().brier_score < 0.24
+    own, _ = cluster_geometry(rows_of(statistics.symbol_behaviour_clusters(spark, large.path)))
+    assert own.mean() / len(behaviour.FEATURES) <= 0.45
+
+
 def test_forecast_covers_the_last_day_of_every_known_symbol(spark, data):
     counts = Counter((t["symbol"], t["ingest_timestamp"] // HOUR) for t in data.rows("trades"))
     end = max((hour for _, hour in counts), default=0)

@@ -3,15 +3,7 @@
 from operator import itemgetter
 
 from tests.support import plain, wire
-from tests.support.compare import (
-    HOUR,
-    MILLISECOND,
-    MINUTE,
-    SECOND,
-    assert_same_rows,
-    close,
-    rows_of,
-)
+from tests.support.compare import HOUR, MILLISECOND, MINUTE, assert_same_rows, rows_of
 from tickwright.plans import ingest, quality, summaries
 from tickwright.schemas import TRADE
 
@@ -24,10 +16,6 @@ def without_stamps(result):
     return rows
 
 
-def summary_groups(data):
-    return plain.grouped(plain.topic_trades(data.rows("topic_records")), plain.SUMMARY_KEY).values()
-
-
 def test_producer_writes_one_record_per_accepted_frame(spark, data):
     expected = [
         {"message_id": frame["message_id"], "payload_hex": wire.encode(message).hex().upper()}
@@ -49,48 +37,24 @@ def test_detail_stream_survives_a_crash_between_write_and_commit(spark, data):
 
 def test_summary_stream_keeps_the_mean_of_every_group(spark, data):
     stored = without_stamps(summaries.trade_summary_stream(spark, data.path))
-    assert_same_rows(stored, [plain.summary_row(group) for group in summary_groups(data)])
+    assert_same_rows(stored, [plain.summary_row(group) for group in plain.summary_groups(data)])
 
 
 def test_summary_groups_continue_after_a_restart(spark, data):
-    expected = [plain.summary_row(group, trade_count=len(group)) for group in summary_groups(data)]
+    groups = plain.summary_groups(data)
+    expected = [plain.summary_row(group, trade_count=len(group)) for group in groups]
     assert_same_rows(summaries.trade_summary_restart(spark, data.path), expected)
 
 
-def expected_changelog(data):
-    batches = plain.grouped(data.rows("topic_records"), lambda r: r["appended_at"] // HOUR * HOUR)
-    times, kept, expected = [], {}, []
-    for hour in sorted(batches):
-        newest = max((time for batch in times[:-1] for time in batch), default=None)
-        groups = plain.grouped(plain.topic_trades(batches[hour]), plain.SUMMARY_KEY)
-        for (symbol, time), trades in groups.items():
-            if None in (time, newest) or time > newest - 15 * SECOND:
-                kept.setdefault((symbol, time), []).extend(trades)
-                expected.append(plain.summary_row(kept[symbol, time], batch_hour=hour))
-        times.append([time for _, time in groups if time is not None])
-    return expected
-
-
 def test_changelog_drops_trades_behind_the_batch_before_last(spark, data):
     changelog = summaries.summary_changelog_late_drop(spark, data.path)
-    assert_same_rows(changelog, expected_changelog(data))
-
-
-def test_repair_appends_the_groups_that_late_trades_left_wrong(spark, data):
-    streamed = {plain.SUMMARY_KEY(r): r["price_volume_multiply"] for r in expected_changelog(data)}
-    expected = []
-    for row in map(plain.summary_row, summary_groups(data)):
-        key = plain.SUMMARY_KEY(row)
-        if key not in streamed:
-            expected.append(row | {"stored_mean": None, "fault": "missing"})
-        elif not close(streamed[key], row["price_volume_multiply"]):
-            expected.append(row | {"stored_mean": streamed[key], "fault": "stale"})
-    assert_same_rows(summaries.summary_late_repair(spark, data.path), expected)
+    assert_same_rows(changelog, plain.changelog(data))
 
 
 def test_application_fills_both_tables(spark, data):
     expected = []
-    for symbol, groups in plain.grouped(summary_groups(data), lambda g: g[0]["symbol"]).items():
+    by_symbol = plain.grouped(plain.summary_groups(data), lambda group: group[0]["symbol"])
+    for symbol, groups in by_symbol.items():
         means = [plain.summary_row(group)["price_volume_multiply"] for group in groups]
         means = [mean for mean in means if mean is not None]
         expected.append(

@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import DAY, HOUR, floor_time, utc_date
+from tickwright.functions.clock import DAY, HOUR, floor_time, shift, utc_date
 from tickwright.functions.trade import is_positive, notional, sum_where, trade_date
-from tickwright.operators.joins import lookup, time_range
+from tickwright.operators.joins import greatest_of, lookup
 from tickwright.operators.messages import stamp
 from tickwright.operators.tape import missing_from_detail
 from tickwright.schemas import DETAIL, DOUBLE, LONG, STRING, TIMESTAMP, layout
 from tickwright.storage.location import Location
-from tickwright.storage.versioned_table import NULL_PARTITION, VersionedTable, partition_of
+from tickwright.storage.versioned_table import VersionedTable
 
 # ``trade_ref`` is set only on rows that were backfilled from the tape.
 DATED_DETAIL = layout(DETAIL, trade_ref=LONG)
@@ -94,11 +94,10 @@ class DatedDetail:
         The history is written first and records which folders it has totalled, so a run that stops
         before dropping them counts nothing twice when repeated. No kept row is rewritten.
         """
-        _, newest_load = time_range(self.table.read(), "ingest_timestamp")
-        cutoff = (newest_load.date() - keep).isoformat()
-        dates = {folder: partition_of(folder) for folder in self.table.version().folders}
-        expired = {name for name, day in dates.items() if day != NULL_PARTITION and day < cutoff}
-        untotalled = sorted(expired.difference(self.history.version().loads))
+        trades = self.table.read()
+        cutoff = floor_time(shift(greatest_of(trades, "ingest_timestamp"), -keep), DAY)
+        expired = self.table.folders_for(trades.where(F.col("trade_timestamp") < cutoff))
+        untotalled = sorted(set(expired).difference(self.history.version().loads))
         if untotalled:
             self.history.append(hourly_totals(self.table.read(untotalled)), loads=untotalled)
         self.table.commit(dropped=expired)

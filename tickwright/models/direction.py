@@ -1,8 +1,8 @@
 """Predicts whether a symbol's next price change is upward.
 
 Prices bounce between bid and ask, so where the last price stands among the few before it says much
-about the next change. The model is the share of upward moves after each such pattern, which takes
-a single aggregation to fit.
+about the next change, most of all within a burst, in which bid and ask have hardly moved. The model
+is the share of upward moves after each such pattern, which takes a single aggregation to fit.
 """
 
 from datetime import timedelta
@@ -10,14 +10,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import DAY, shift
+from tickwright.functions.clock import DAY, SECOND, micros, shift
+from tickwright.functions.evaluation import evaluated_once
 from tickwright.operators.joins import greatest_of, lookup
 from tickwright.operators.selection import identified, in_trade_order, priced
-from tickwright.storage.location import materialize
+from tickwright.storage.batch_table import measured
 
-# The last price is compared with this many before it, and the last change is sought among more.
-COMPARED_PRICES = 4
+# The last price is compared with earlier ones among this many; those this close share its burst.
 LOOKBACK = 8
+BURST_SPAN = 15 * SECOND
 # A pattern's share starts from this many imagined moves, half of them upward.
 PRIOR_MOVES = 20
 
@@ -26,7 +27,7 @@ def backtest(trades: DataFrame, test_span: timedelta = DAY) -> DataFrame:
     """Fit on the moves before the last ``test_span`` and give each later one its probability."""
     test_after = shift(greatest_of(trades, "ingest_timestamp"), -test_span)
     is_test = F.col("trade_timestamp") > test_after
-    moves = materialize(
+    moves = measured(
         _moves(trades).select("uuid", "symbol", "went_up", "pattern", is_test.alias("is_test"))
     )
     share = (F.count_if("went_up") + PRIOR_MOVES / 2) / (F.count("*") + PRIOR_MOVES)
@@ -48,16 +49,38 @@ def _moves(trades: DataFrame) -> DataFrame:
     """The trades that change their symbol's price, each with the pattern of the prices before."""
 
     def history(window: WindowSpec) -> dict[str, Column]:
-        last, *earlier = (F.lag("price", back).over(window) for back in range(1, LOOKBACK + 1))
-        sides = [F.zeroifnull(F.signum(last - price)).cast("int") for price in earlier]
-        last_change = F.coalesce(*map(F.nullifzero, sides), F.lit(0))
-        digits = [last_change, *sides[:COMPARED_PRICES]]
-        pattern = sum(digit * 3**place for place, digit in enumerate(digits))
-        return {"last_price": last, "pattern": pattern}
+        return {
+            name: F.array(*(F.lag(column, back + 1).over(window) for back in range(LOOKBACK)))
+            for name, column in (("prices", "price"), ("times", "micros"))
+        }
 
+    series = in_trade_order(identified(priced(trades), "price"))
+    last_price = F.get("prices", 0)
     return (
-        in_trade_order(identified(priced(trades), "price"))
+        series.with_rows(series.rows.withColumn("micros", F.unix_micros("trade_timestamp")))
         .nearby(LOOKBACK, history)
-        .where(F.col("price") != F.col("last_price"))
-        .withColumn("went_up", F.col("price") > F.col("last_price"))
+        .where(F.col("price") != last_price)
+        .withColumn("went_up", F.col("price") > last_price)
+        .transform(_with_pattern)
     )
+
+
+def _with_pattern(moves: DataFrame) -> DataFrame:
+    """Sum up the earlier ``prices`` and ``times``, newest first, as one of a few dozen patterns."""
+    places = range(LOOKBACK - 1)
+    steps = (F.get("prices", 0) - F.get("prices", at + 1) for at in places)
+    sides = [F.zeroifnull(F.signum(step).cast("int")) for step in steps]
+    in_burst = [F.get("times", 0) - F.get("times", at + 1) <= micros(BURST_SPAN) for at in places]
+    every_side = [F.get("sides", at) for at in places]
+    burst_sides = [F.when(near, side).otherwise(0) for near, side in zip(in_burst, every_side)]
+
+    def last_change(compared: list[Column]) -> Column:
+        return F.coalesce(*map(F.nullifzero, compared))
+
+    pattern = F.struct(
+        every_side[0].alias("last_step"),
+        last_change(every_side).alias("last_change"),
+        last_change(burst_sides).alias("last_change_in_burst"),
+        F.greatest(F.lit(-2), F.least(F.lit(2), sum(burst_sides))).alias("height_in_burst"),
+    )
+    return moves.withColumn("sides", evaluated_once(F.array(*sides))).withColumn("pattern", pattern)

@@ -58,8 +58,10 @@ def closes(trades: DataFrame, width: timedelta, start: str, **measures: Column)
     aggregates = {"close_price": last_price(), **measures}
     return (
         priced(trades)
-        .groupBy("symbol", floor_time("trade_timestamp", width).alias(start))
+        # Each task sorts its rows by these keys, which is quickest with the time first.
+        .groupBy(floor_time("trade_timestamp", width).alias(start), "symbol")
         .agg(*(value.alias(name) for name, value in aggregates.items()))
+        .select("symbol", start, *aggregates)
     )
 
 

@@ -1,5 +1,7 @@
 """The warehouse, and the application that fills both of its tables."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def condition_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return condition_usage(warehouse.read("detail"), read_table(spark, data_dir, "condition_codes"))
 
 
-def _fill_warehouse(topic: Location, workspace: Location) -> Warehouse:
+def _fill_warehouse(topic: Location, workspace: Location, **settings: float) -> Warehouse:
     warehouse = Warehouse.in_workspace(workspace)
     config = AppConfig(
         source=SourceConfig(path=topic.path, start=EARLIEST),
@@ -51,6 +53,7 @@ def _fill_warehouse(topic: Location, workspace: Location) -> Warehouse:
         ),
         checkpoint_root=(workspace / "checkpoints").path,
         drain=True,
+        **settings,
     )
     run_app(workspace.spark, config)
     return warehouse
@@ -90,7 +93,7 @@ def feed_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         trigger=UNTIL_DRAINED,
     )
     drain(producer)
-    warehouse = _fill_warehouse(topic.location, workspace)
+    warehouse = _fill_warehouse(topic.location, workspace, lateness_seconds=math.inf)
     detail = warehouse.read("detail").groupBy(*SUMMARY_KEY).agg(F.count("*").alias("detail_rows"))
     means = newest_rows(warehouse.read("summary")).select(*SUMMARY_KEY, "price_volume_multiply")
     return lookup(detail, means, SUMMARY_KEY, "left")

@@ -11,7 +11,6 @@ from tickwright.plans.summaries.streams import (
     notional_tumbling_stream,
     summary_changelog_late_drop,
     summary_closed_groups_stream,
-    summary_late_repair,
     trade_summary_restart,
     trade_summary_stream,
 )
@@ -24,7 +23,6 @@ __all__ = [
     "summary_batch_rebuild",
     "summary_changelog_late_drop",
     "summary_closed_groups_stream",
-    "summary_late_repair",
     "summary_latest_revision",
     "trade_summary_restart",
     "trade_summary_stream",

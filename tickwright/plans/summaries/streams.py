@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import HOUR, SECOND, floor_time, interval_no
-from tickwright.maintenance.summaries import repair_summary
 from tickwright.operators.messages import decode_records, explode_trades
 from tickwright.operators.summary import newest_rows
-from tickwright.plans.inputs import read_for_parsing, replay_in_halves, stream_for_parsing
+from tickwright.plans.inputs import replay_in_halves, stream_for_parsing
 from tickwright.schemas import LONG, SUMMARY, SUMMARY_GROUP, TIMESTAMP, layout
 from tickwright.sources.replay import Replay
 from tickwright.sources.tables import read_table, stream_table
@@ -39,22 +38,12 @@ def summary_changelog_late_drop(spark: SparkSession, data_dir: str) -> DataFrame
 
     Late trades are dropped as they would have been live; the drops per batch are stored too.
     """
-    changelog = _replay_hourly(read_table(spark, data_dir, "topic_records"))
+    changelog = replay_hourly(read_table(spark, data_dir, "topic_records"))
     return changelog.read().select("batch_hour", *SUMMARY_GROUP.names)
 
 
-def summary_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the summary groups that the live job left missing or stale, and return them.
-
-    The topic is replayed hour by hour, so that late trades are dropped as they would have been.
-    The table is then compared with all trades, and a correct revision appended where it is wrong.
-    """
-    summary = _replay_hourly(read_table(spark, data_dir, "topic_records"))
-    trades = explode_trades(decode_records(read_for_parsing(spark, data_dir, "topic_records")))
-    return repair_summary(summary, trades)
-
-
-def _replay_hourly(records: DataFrame) -> BatchTable:
+def replay_hourly(records: DataFrame) -> BatchTable:
+    """Run the summary job with one batch per hour of records, and return its table."""
     workspace = new_workspace(records.sparkSession, "changelog")
     changelog = BatchTable(workspace / "summary", layout(SUMMARY, batch_hour=TIMESTAMP))
     checkpoint = workspace / "checkpoint"
