@@ -170,6 +170,8 @@ def test_the_example_settings_are_valid(monkeypatch):
 def test_jobs_are_listed_and_run_by_name(spark, hostile, tmp_path, capsys):
     cli.main(["jobs"], pytest.fail)
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
+    cli.main(["jobs", "ticker_board"], pytest.fail)
+    assert "One row per instrument" in capsys.readouterr().out
     board = tmp_path / "board"
     cli.main(["run", "ticker_board", hostile.path, "--output", str(board)], lambda: spark)
     assert len(pq.read_table(board)) == len(hostile.rows("instruments"))

@@ -13,6 +13,7 @@ from tickwright.plans.registry import equivalent_sql
 from tickwright.sources.tables import stream_table
 from tickwright.storage.versioned_table import VersionedTable
 from tickwright.streaming import live_tables, tape_matching, watchers
+from tickwright.streaming.runner import UNTIL_DRAINED, drain
 
 # Uuids are random, so in their order nearly every trade is late.
 SHUFFLED = ["uuid"]
@@ -119,8 +120,7 @@ def test_tape_matches_whichever_side_comes_first(spark, hostile, folder, tmp_pat
         [reports, trades],
         crash_before_the_memory,
     )
-    expected = hostile.sql(equivalent_sql(live.tape_match_stream))
-    assert_same_rows(result.drop("executed_at"), expected)
+    assert_same_rows(result, hostile.sql(equivalent_sql(live.tape_match_stream)))
 
 
 def test_duplicates_are_remembered_for_ten_minutes_only(spark, hostile, folder):
@@ -137,3 +137,18 @@ def test_with_a_lateness_only_finished_bursts_are_written(spark, typical, folder
     bursts = rows_of(typical.sql(equivalent_sql(live.trade_bursts_stream)))
     cutoff = max(burst["burst_end"] for burst in bursts) - (3600 + 15) * SECOND
     assert_same_rows(result, [burst for burst in bursts if burst["burst_end"] <= cutoff])
+
+
+def test_with_a_lateness_windows_are_state_and_punctual_trades_all_count(
+    spark, typical, folder, tmp_path
+):
+    trades = Arrivals(spark, typical, "trades", tmp_path, ["trade_timestamp"], parts=2)
+    instruments = typical.frame(spark, "instruments")
+    while trades.deliver():
+        means = live_tables.windowed_means(trades.stream(), folder / "means", lateness=clock.MINUTE)
+        drain(stream := means.start(UNTIL_DRAINED))
+        venues = live_tables.venue_turnovers(trades.stream(), instruments, folder, clock.MINUTE)
+        venues.catch_up()
+    assert stream.lastProgress.stateOperators[0].numRowsRemoved > 0
+    assert_same_rows(means.read(), typical.sql(equivalent_sql(summaries.notional_tumbling_stream)))
+    assert_same_rows(venues.read(), typical.sql(equivalent_sql(live.venue_turnover_stream)))

@@ -11,6 +11,7 @@ from tests.support.datasets import write_dataset
 from tests.support.plans import final_plan_of, plan_of
 from tickwright.operators import ordered, prices
 from tickwright.operators.cuts import Cuts
+from tickwright.operators.joins import lookup
 from tickwright.operators.ordered import SlicedSeries
 from tickwright.plans import market, summaries
 from tickwright.plans.registry import equivalent_sql
@@ -118,6 +119,15 @@ def test_running_totals_of_a_hot_symbol_take_one_scan_and_one_large_shuffle(
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
 
 
+def test_a_lookup_that_cannot_be_broadcast_splits_its_hot_key(spark, as_if_large):
+    trades = lopsided(spark, "id")
+    totals = trades.groupBy("symbol").agg(F.sum("price").alias("total"))
+    joined = lookup(trades, totals, ["symbol"]).groupBy("symbol").agg(F.max_by("total", "uuid"))
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with settings(spark, {f"spark.sql.adaptive.{name}": "100k" for name in sizes}):
+        assert "skew=true" in final_plan_of(joined)
+
+
 def test_filters_and_columns_reach_the_scan(spark, typical):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(market.realized_volatility(spark, typical.path))

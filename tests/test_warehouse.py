@@ -42,6 +42,13 @@ def test_a_replaced_table_stays_empty_and_its_old_files_stay_in_place(spark, war
     assert (notes(warehouse), notes(successor), old.read().count()) == ([], [], 1)
 
 
+def test_someone_elses_managed_table_is_not_replaced(spark, warehouse):
+    spark.range(1).write.saveAsTable(f"{warehouse.database}.theirs")
+    with pytest.raises(ValueError, match="managed table"):
+        warehouse.setup(["theirs"], [NOTES], replace=True)
+    assert warehouse.read("theirs").count() == 1
+
+
 def test_definitions_that_do_not_fit_are_refused(warehouse):
     with pytest.raises(ValueError, match="2 table names for 1 definitions"):
         warehouse.setup(["notes", "more"], [NOTES])

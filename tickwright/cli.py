@@ -27,7 +27,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, application in APPLICATIONS.items():
         command = commands.add_parser(name, help=_purpose(application).replace("``", ""))
         command.add_argument("config", help="a TOML settings file")
-    commands.add_parser("jobs", help="List the ready-made jobs.")
+    jobs = commands.add_parser("jobs", help="List the ready-made jobs, or describe one.")
+    jobs.add_argument("job", nargs="?", choices=all_jobs(), metavar="job", help="a job's name")
     run = commands.add_parser("run", help="Run a ready-made job over a data folder.")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the list of jobs")
     run.add_argument("data_dir", help="the folder of Parquet tables")
@@ -44,7 +45,9 @@ def main(
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    if args.command == "jobs":
+    if args.command == "jobs" and args.job:
+        print(inspect.getdoc(all_jobs()[args.job]))
+    elif args.command == "jobs":
         for name, job in all_jobs().items():
             print(f"{name:32}{_purpose(job)}")
     elif args.command == "run":

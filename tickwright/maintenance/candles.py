@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import MINUTE, floor_time, utc_date
 from tickwright.functions.trade import trade_order
-from tickwright.operators.candles import PRICES, merged_candle
+from tickwright.operators.candles import CANDLE_ENDS, PRICES, candle_ends, merged_candle
 from tickwright.operators.selection import sized
 from tickwright.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, layout
 from tickwright.storage.location import Location
@@ -45,13 +45,12 @@ class MinuteCandles:
             "volume",
             F.lit(1).alias("trade_count"),
             F.lit(day).alias("last_load"),
-            trade_order().alias("opened_by"),
-            trade_order().alias("closed_by"),
+            *(trade_order().alias(name) for name in CANDLE_ENDS),
         )
         self.table.merge(one_trade_candles, _combine, day.isoformat())
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("opened_by", "closed_by")
+        return self.table.read().drop(*CANDLE_ENDS)
 
 
 def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -59,9 +58,8 @@ def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         stored.unionByName(new)
         .groupBy("minute_start", "symbol")
         .agg(
-            *merged_candle("opened_by", "closed_by"),
+            *merged_candle(*CANDLE_ENDS),
+            *candle_ends(*CANDLE_ENDS),
             F.max("last_load").alias("last_load"),
-            F.min("opened_by").alias("opened_by"),
-            F.max("closed_by").alias("closed_by"),
         )
     )

@@ -27,6 +27,7 @@ from tickwright.operators.joins import lookup
 from tickwright.operators.selection import priced, sized
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
+CANDLE_ENDS = ("opened_by", "closed_by")
 
 
 def candle_prices(order: Column, price: Column | str = "price") -> list[Column]:
@@ -41,6 +42,11 @@ def candle(order: Column) -> list[Column]:
     return [*candle_prices(order), *totals]
 
 
+def candle_ends(opened: Column | str, closed: Column | str) -> list[Column]:
+    """Aggregates: where in the order a candle opens and closes, for merging in late trades."""
+    return [end.alias(name) for name, end in zip(CANDLE_ENDS, (F.min(opened), F.max(closed)))]
+
+
 def merged_candle(opened: str, closed: str) -> list[Column]:
     """Aggregates over candles, given the columns that say when each opened and closed."""
     return [

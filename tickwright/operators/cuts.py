@@ -21,7 +21,7 @@ from tickwright.session import cached, shuffle_width
 
 # The setting for the size below which a key is not worth cutting, and its default.
 MIN_SLICE_ROWS = "spark.tickwright.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 40_000
+DEFAULT_MIN_SLICE_ROWS = 20_000
 
 # Slices are hashed to shuffle partitions, which evens out when each gets a few.
 SLICES_PER_PARTITION = 8

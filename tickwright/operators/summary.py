@@ -16,14 +16,6 @@ SUMMARY_KEY = ("symbol", "trade_timestamp")
 RECENT_SPAN = 15 * SECOND
 
 
-def allow_lateness(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
-    """Let a stream drop rows, and forget state, that far behind its newest time.
-
-    With ``None`` nothing is ever late, and state is kept for good.
-    """
-    return rows if lateness is None else rows.withWatermark(time, interval_text(lateness))
-
-
 def summarize(
     trades: DataFrame, lateness: timedelta | None = None, **measures: Column
 ) -> DataFrame:
@@ -38,7 +30,7 @@ def summarize(
         # A watermark starts at the epoch, which would make any earlier trade late from the outset.
         time, earliest = F.col("trade_timestamp"), F.timestamp_millis(F.lit(1))
         trades = trades.withColumn("event_time", F.when(time < earliest, earliest).otherwise(time))
-        trades = allow_lateness(trades, "event_time", lateness)
+        trades = trades.withWatermark("event_time", interval_text(lateness))
         keys.append("event_time")
     groups = trades.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
     return groups.drop("event_time")
@@ -50,26 +42,37 @@ def _with_finite_notional(trades: DataFrame) -> DataFrame:
 
 
 def windowed_mean(
-    trades: DataFrame,
-    length: timedelta = RECENT_SPAN,
-    slide: timedelta | None = None,
-    lateness: timedelta | None = None,
+    trades: DataFrame, length: timedelta = RECENT_SPAN, slide: timedelta | None = None
 ) -> DataFrame:
     """The mean finite trade value per symbol in windows that start every ``slide``.
 
-    Without a slide the windows follow one another. Works on batches and on streams.
+    Without a slide the windows follow one another. ``valued_trades`` counts the trades behind the
+    mean. Works on batches and on streams.
     """
     window = F.window("trade_timestamp", interval_text(length), interval_text(slide or length))
+    measures = {
+        "trade_count": F.count("*"),
+        "mean_notional": F.avg("notional"),
+        "valued_trades": F.count("notional"),
+    }
     return (
-        allow_lateness(_with_finite_notional(trades), "trade_timestamp", lateness)
+        _with_finite_notional(trades)
         .groupBy("symbol", window)
-        .agg(F.count("*").alias("trade_count"), F.avg("notional").alias("mean_notional"))
-        .select(
-            "symbol", F.col("window.start").alias("window_start"), "trade_count", "mean_notional"
-        )
+        .agg(*(value.alias(name) for name, value in measures.items()))
+        .select("symbol", F.col("window.start").alias("window_start"), *measures)
     )
 
 
+def merged_windowed_mean() -> list[Column]:
+    """Aggregates over rows of ``windowed_mean`` that cover different trades of one window."""
+    total = F.sum(F.col("mean_notional") * F.col("valued_trades"))
+    return [
+        F.sum("trade_count").alias("trade_count"),
+        F.try_divide(total, F.sum("valued_trades")).alias("mean_notional"),
+        F.sum("valued_trades").alias("valued_trades"),
+    ]
+
+
 def trailing_mean(trades: DataFrame, span: timedelta = RECENT_SPAN) -> DataFrame:
     """Give each trade the count and mean finite value of its symbol's trades in the span up to it.
 

@@ -41,7 +41,11 @@ class CrashAfterWrite:
 
 
 def trade_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into the detail table, one stamped row per trade, and return the table."""
+    """Fill the detail table from the topic, and return it.
+
+    One row per trade of every decodable record, as it was sent, with a fresh uuid and the time of
+    its batch. Records that cannot be decoded go to a dead-letter table.
+    """
     workspace = new_workspace(spark, "detail")
     detail = BatchTable(workspace / "detail", DETAIL)
     stream = start_detail_stream(
@@ -56,9 +60,10 @@ def trade_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_detail_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: crash the detail job at its worst moment, restart it, return the table.
+    """Recovery drill: crash the detail job at its worst moment, then restart it.
 
-    The table must equal that of an uninterrupted run, with the retried batch stored once.
+    The first run gets half of the topic and fails between storing a batch and recording it as done.
+    The returned table must equal that of an undisturbed run.
     """
     workspace = new_workspace(spark, "detail-drill")
     warehouse = Warehouse.in_workspace(workspace)
@@ -85,7 +90,11 @@ def trade_detail_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_files_to_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the feed's frames as JSON-lines files and load them straight into the detail table."""
+    """Load frames from JSON-lines files, for when there is no topic to go through.
+
+    The frames are landed as files first. One row per trade of an accepted frame; the text of all
+    other frames is quarantined with a reason.
+    """
     workspace = new_workspace(spark, "frame-files")
     land_frames(read_for_parsing(spark, data_dir, "feed_messages"), workspace / "landed")
     detail = BatchTable(workspace / "detail", DETAIL)
@@ -95,7 +104,11 @@ def json_files_to_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load another source's CSV lines into the detail layout, and quarantine the bad ones."""
+    """Bring a third source's CSV history into the detail layout.
+
+    One row per sound line, with its ``line_id``. Headers and empty lines are skipped; any other
+    line is quarantined with its file name and what is wrong with it.
+    """
     workspace = new_workspace(spark, "archive")
     archive.land_lines(read_for_parsing(spark, data_dir, "archive_lines"), workspace / "landed")
     trades, _ = archive.load_lines(archive.read_lines(workspace / "landed"), workspace / "loaded")

@@ -10,9 +10,10 @@ from tickwright.storage.location import new_workspace
 
 
 def subscribe_valid_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each connection's tickers against the symbol search and build subscribe requests.
+    """Decide which of a connection's tickers to subscribe to.
 
-    Stores the requests, the tickers that failed, and the lists that cannot be parsed.
+    One row per entry of each ticker list. It gets a subscribe request only if its latest symbol
+    search found exactly that symbol. Requests, failed tickers and unreadable lists are stored.
     """
     workspace = new_workspace(spark, "subscriptions")
     ticker_lists = read_table(spark, data_dir, "ticker_lists")
@@ -24,7 +25,10 @@ def subscribe_valid_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscribed_symbol_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the trades of tickers that were requested and are in the symbol directory."""
+    """Narrow the detail table to the symbols that someone asked for.
+
+    A trade stays, unchanged, if its symbol is on any connection's ticker list and in the directory.
+    """
     kept = subscriptions.subscribed_trades(
         read_table(spark, data_dir, "trades"),
         read_table(spark, data_dir, "ticker_lists"),
@@ -34,7 +38,11 @@ def subscribed_symbol_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the configured tickers that the directory lacks, with the symbol probably meant."""
+    """Find typos in the ticker lists.
+
+    One row per listed ticker that is not in the directory, with how many connections list it, since
+    when, and the nearest symbol if one is within two edits.
+    """
     return subscriptions.unknown_tickers(
         read_table(spark, data_dir, "ticker_lists"), read_table(spark, data_dir, "instruments")
     )

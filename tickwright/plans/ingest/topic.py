@@ -23,7 +23,11 @@ from tickwright.streaming.runner import UNTIL_DRAINED, drain
 
 
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the producer over the feed's frames and show the records that it wrote."""
+    """Run the producer over the stored frames, and show what it sent.
+
+    One row per accepted frame, with the record's bytes in hexadecimal. Keep-alives, errors and
+    broken frames are stored with a reason instead.
+    """
     workspace = new_workspace(spark, "producer")
     topic = FolderTopic(workspace / "topic")
     rejected = BatchTable(workspace / "rejected_frames", REJECTED_FRAME)
@@ -36,7 +40,11 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_replay_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the stored trades back into binary messages, to refill a topic, and show the records."""
+    """Send the detail table to a topic again, after a loss or to feed a test system.
+
+    Each stored batch becomes messages of up to 100 trades, in trade order and once per uuid. One
+    row per message, with its bytes in hexadecimal.
+    """
     topic = FolderTopic(new_workspace(spark, "replay") / "topic")
     headers = {
         "ingest_micros": F.unix_micros("ingest_timestamp"),
@@ -54,7 +62,11 @@ def detail_replay_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_decode_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say what every record holds, and set undecodable ones aside with their bytes."""
+    """Find the records that would stop a strict consumer.
+
+    One row per record: 'ok', 'empty', 'no_data' or 'undecodable', with its size and trade counts.
+    Undecodable records are stored apart with their bytes.
+    """
     statuses = decode_status(decode_records(read_for_parsing(spark, data_dir, "topic_records")))
     readable, dead_letters = store_split(
         statuses, F.col("status") != "undecodable", new_workspace(spark, "decode-status")
@@ -63,7 +75,11 @@ def topic_decode_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_start_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a fresh consumer one hour before the topic's end and report what it read."""
+    """Consume only the topic's last hour, as a new consumer that needs no history would.
+
+    One row per partition: where reading began, where it would go on, and how many records were read
+    and skipped. The offsets reached are saved.
+    """
     workspace = new_workspace(spark, "consumer")
     records = read_table(spark, data_dir, "topic_records")
     _, newest = time_range(records, "appended_at")

@@ -24,7 +24,10 @@ from tickwright.streaming.runner import UNTIL_DRAINED, drain
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and fill both tables, run the setup again, and describe what is then stored."""
+    """Create and load both tables, then set up again to show that a restart loses nothing.
+
+    One row per stored column, with its position and type and its row and null counts.
+    """
     warehouse = Warehouse.in_workspace(new_workspace(spark, "warehouse"))
     names, schemas = ["detail", "summary"], [DETAIL, SUMMARY]
     warehouse.setup(names, schemas)
@@ -35,7 +38,11 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def condition_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store trade conditions as a variant column and count from it how often each code is used."""
+    """Count the trades and symbols that carry each condition code.
+
+    The counts come from a detail table that keeps conditions as a variant. Trades without any code
+    are counted under a null code; unknown codes have no meaning.
+    """
     warehouse = Warehouse.in_workspace(new_workspace(spark, "conditions"))
     warehouse.setup(["detail"], [VARIANT_DETAIL])
     warehouse.insert("detail", read_table(spark, data_dir, "trades"))
@@ -60,7 +67,10 @@ def _fill_warehouse(topic: Location, workspace: Location, **settings: float) ->
 
 
 def detail_and_summary_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the application over the topic and total, per symbol, what the two tables hold."""
+    """Run the whole application until the topic is read, and total what it stored.
+
+    One row per symbol: its detail rows, its summary groups and the sum of their newest means.
+    """
     topic = table_location(spark, data_dir, "topic_records")
     warehouse = _fill_warehouse(topic, new_workspace(spark, "app"))
     detail = warehouse.read("detail").groupBy("symbol").agg(F.count("*").alias("detail_rows"))
@@ -75,9 +85,10 @@ def detail_and_summary_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole chain, from ticker lists and frames over the topic to both tables.
+    """Run every stage, from ticker lists and frames over the topic into both tables.
 
-    Returns each group's number of detail rows beside its newest mean.
+    Only trades that their connection subscribed to get through. One row per summary group, with its
+    number of detail rows beside its newest mean.
     """
     workspace = new_workspace(spark, "chain")
     validated = validate_tickers(

@@ -9,25 +9,40 @@ from tickwright.streaming import live_tables, tape_matching, watchers
 
 
 def live_candles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one-minute candles up to date straight from the feed's JSON frames."""
+    """Build minute candles as frames arrive, without waiting for the topic or the detail table.
+
+    One row per symbol and minute. Late trades amend their candle, so the order of arrival does not
+    matter.
+    """
     frames = stream_for_parsing(spark, data_dir, "feed_messages")
     return live_tables.minute_candles(frames, new_workspace(spark, "live-candles")).catch_up()
 
 
 def last_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each symbol's latest trade, which late trades never overwrite."""
+    """Serve current quotes: one stored row per symbol, with its latest trade.
+
+    Latest is by trade time, so a trade that arrives late is counted but does not become the quote.
+    """
     trades = stream_table(spark, data_dir, "trades")
     return live_tables.last_prices(trades, new_workspace(spark, "last-prices")).catch_up()
 
 
 def trade_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each symbol's stream into bursts, separated by more than 15 quiet seconds."""
+    """Group trades into episodes of activity.
+
+    A burst ends when its symbol pauses for more than 15 seconds, and a late trade may join two. One
+    row per burst, open ones included, with its span, trades and value.
+    """
     trades = stream_table(spark, data_dir, "trades")
     return live_tables.bursts(trades, new_workspace(spark, "bursts")).catch_up()
 
 
 def venue_turnover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each venue's five-minute turnover and busiest symbol, using the symbol directory."""
+    """Follow how much each venue is trading, and in what.
+
+    One row per five minutes, venue and quote asset, with the symbol traded most often. Symbols that
+    are not in the directory are counted under nulls, without a turnover.
+    """
     turnovers = live_tables.venue_turnovers(
         stream_table(spark, data_dir, "trades"),
         read_table(spark, data_dir, "instruments"),
@@ -37,28 +52,44 @@ def venue_turnover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tape_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the tape's reports with trades as both arrive, and show those never confirmed."""
+    """Confirm the tape's reports against captured trades, whichever arrives first.
+
+    One row per first report and equal trade within a second, with the gap between the clocks. A
+    report without any has one row with a null uuid.
+    """
     matches = tape_matching.tape_matches(
         stream_table(spark, data_dir, "tape_reports"),
         stream_table(spark, data_dir, "trades"),
         new_workspace(spark, "tape-matches"),
     )
-    return matches.catch_up().drop("executed_at")
+    return matches.catch_up()
 
 
 def trade_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop resent and retried trades from the stream, remembering each for ten minutes."""
+    """Keep resends and retries out of a table as the trades arrive.
+
+    A trade is dropped if one of equal content arrived in the ten minutes before it. Older trades
+    are forgotten, which bounds the memory.
+    """
     trades = stream_table(spark, data_dir, "trades")
     return watchers.deduplicated_trades(trades, new_workspace(spark, "dedup")).catch_up()
 
 
 def price_jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert whenever a symbol's price has moved more than one percent since its last alert."""
+    """Alert on real price moves, without repeating the alert while the price hovers.
+
+    One row per trade that is over 1% away from its symbol's anchor, and so becomes the new anchor.
+    Trades that arrive out of order are ignored.
+    """
     trades = stream_table(spark, data_dir, "trades")
     return watchers.price_jump_alerts(trades, new_workspace(spark, "price-jumps")).catch_up()
 
 
 def silent_symbol_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when a symbol has sent nothing for 30 minutes, as after a lost subscription."""
+    """Notice lost subscriptions, by symbols that stop arriving.
+
+    One row per silence of over 30 minutes of ingest time. It is written as soon as it is due, and
+    completed when the symbol returns.
+    """
     trades = stream_table(spark, data_dir, "trades")
     return watchers.silence_alerts(trades, new_workspace(spark, "silences")).catch_up()

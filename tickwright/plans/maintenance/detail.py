@@ -8,7 +8,11 @@ from tickwright.storage.location import new_workspace
 
 
 def detail_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the detail table by trade date, once per uuid, and report on each date."""
+    """Merge the small files that streaming leaves behind, and drop stored copies.
+
+    The new table is split by trade date and published only if no uuid is missing from it. One row
+    per date, with its rows before and after, its symbols, time span and files.
+    """
     detail = DatedDetail(new_workspace(spark, "compaction"))
     trades = read_table(spark, data_dir, "trades")
     detail.compact(trades)
@@ -16,7 +20,11 @@ def detail_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill holes in the detail table with trades that only the tape saw, and return those."""
+    """Add the trades that the tape reports and the capture missed.
+
+    A tape trade is missing if no stored trade has its symbol, price and volume within a second of
+    it. Returns the added rows, which keep their ``trade_ref`` so that a rerun skips them.
+    """
     detail = DatedDetail(new_workspace(spark, "backfill"))
     detail.append(read_table(spark, data_dir, "trades"))
     detail.backfill(read_table(spark, data_dir, "tape_reports"))
@@ -24,7 +32,11 @@ def detail_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_retention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep three days of single trades, turn older ones into hourly totals, and show both tiers."""
+    """Bound the detail table's size by reducing trades older than three days to hourly totals.
+
+    One row per symbol and hour of either tier, 'history' or 'detail'. Together their counts still
+    cover every original row.
+    """
     detail = DatedDetail(new_workspace(spark, "retention"))
     detail.append(read_table(spark, data_dir, "trades"))
     detail.expire()

@@ -15,9 +15,10 @@ from tickwright.storage.location import new_workspace
 
 
 def summary_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each day's summary revisions into a table with one row per group.
+    """Maintain the summary's current state from one load of revisions per day.
 
-    The oldest day is delivered again at the end, as after a replay, and must change nothing.
+    One row per group, with when it was first written. The oldest day is delivered again at the end,
+    as after a replay, and must change nothing.
     """
     summary = CurrentSummary(new_workspace(spark, "current-summary"))
     revisions = read_table(spark, data_dir, "summary_log")
@@ -28,7 +29,11 @@ def summary_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tape_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply each day's new, corrected and cancelled reports to the table of current tape trades."""
+    """Maintain the trades that the tape stands by, from one load of reports per day.
+
+    One row per trade that is not cancelled, as stated by its highest revision, in whatever order
+    the revisions came.
+    """
     tape = TapeTrades(new_workspace(spark, "tape-trades"))
     reports = read_table(spark, data_dir, "tape_reports")
     for day, load in daily_loads(reports, "reported_at").items():
@@ -37,7 +42,11 @@ def tape_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain one-minute candles from daily loads, repairing old ones when late trades arrive."""
+    """Maintain minute candles from one load of trades per day, without rereading earlier days.
+
+    A late trade amends the candle that it belongs to. One row per symbol and minute, with the last
+    load that changed it.
+    """
     candles = MinuteCandles(new_workspace(spark, "candles"))
     for day, load in daily_loads(read_table(spark, data_dir, "trades"), "ingest_timestamp").items():
         candles.merge(load, day)
@@ -45,7 +54,11 @@ def bars_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symbol_description_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the versioned symbol table from past lookups, then merge in the last day's."""
+    """Record how each symbol's description changed over time.
+
+    One row per version, valid until the next begins. The table is built from older symbol searches,
+    and then the last day's are merged in.
+    """
     history = SymbolHistory(new_workspace(spark, "symbol-history"))
     lookups = read_table(spark, data_dir, "symbol_lookups")
     _, newest = time_range(lookups, "looked_up_at")

@@ -8,17 +8,28 @@ from tickwright.sources.tables import read_table
 
 
 def multi_resolution_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build five-minute, hourly and daily candles with volume-weighted prices, for charts."""
+    """Prepare chart candles for three zoom levels: five minutes, an hour and a day.
+
+    One row per symbol, resolution and interval with trades, with its volume-weighted price.
+    """
     return candles.multi_resolution_candles(read_table(spark, data_dir, "trades"))
 
 
 def gap_filled_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn irregular trades into a minute series, carrying a price for up to 15 minutes."""
+    """Give each symbol an evenly spaced price series, as charts and models expect.
+
+    A minute without trades repeats the last close, with its age, for at most 15 minutes and never
+    beyond the symbol's last trade.
+    """
     return candles.gap_filled_closes(read_table(spark, data_dir, "trades"))
 
 
 def session_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build official daily candles within each instrument's local trading session."""
+    """Compute daily candles the way an exchange publishes them.
+
+    One row per symbol and local date. Only trades within the local session count, and their
+    condition codes may bar them from the prices or from the volume.
+    """
     return candles.session_candles(
         read_table(spark, data_dir, "trades"),
         read_table(spark, data_dir, "instruments"),
@@ -27,5 +38,9 @@ def session_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each symbol's trades into candles of about equal volume instead of equal time."""
+    """Sample each symbol by activity rather than by the clock.
+
+    A bar closes with the trade that brings it to 20 times the symbol's median volume. One row per
+    symbol and numbered bar.
+    """
     return equal_volume_candles(read_table(spark, data_dir, "trades"))

@@ -7,28 +7,44 @@ from tickwright.sources.tables import read_table
 
 
 def cross_venue_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the prices of one asset pair across venues, minute by minute."""
+    """Show where an asset pair is cheapest and dearest.
+
+    One row per pair and minute in which at least two venues traded it, with the gap between their
+    closes in basis points.
+    """
     return currencies.venue_spreads(
         read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "instruments")
     )
 
 
 def triangular_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare a pair's price with the one implied by two other pairs on the same venue."""
+    """Look for inconsistent rates within a venue, where A/B times B/C differs from A/C.
+
+    One row per triangle and five-minute interval in which all three traded; a ratio of 1 means that
+    they agree.
+    """
     return currencies.triangle_gaps(
         read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "instruments")
     )
 
 
 def notional_in_reporting_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value every trade in the reporting currency at the rate last traded before it."""
+    """Make trades comparable across quote currencies.
+
+    One row per distinct trade, converted at the last direct rate of the 24 hours up to it. Without
+    such a rate the value is null.
+    """
     return currencies.convert_notionals(
         read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "instruments")
     )
 
 
 def currency_conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value every traded asset in the reporting currency over the shortest chain of pairs."""
+    """Price assets that trade only indirectly against the reporting currency.
+
+    One row per day and asset: the fewest pairs that lead there, the first of them, and the value
+    that the day's last prices imply. An asset without a route gets nulls.
+    """
     return currencies.conversion_routes(
         read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "instruments")
     )

@@ -7,25 +7,45 @@ from tickwright.sources.tables import read_table
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each symbol's daily volatility from five-minute returns."""
+    """Measure how much each symbol actually moved on each UTC day.
+
+    One row per symbol and day: the root of its summed squared five-minute log returns, and the
+    largest single move.
+    """
     return indicators.daily_volatility(read_table(spark, data_dir, "trades"))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each symbol's worst fall from an earlier peak, and when it recovered."""
+    """Measure the worst loss of buying each symbol at a peak.
+
+    One row per symbol, on minute closes: the depth of the fall, and the minutes of the peak, the
+    trough and any recovery.
+    """
     return indicators.worst_drawdowns(read_table(spark, data_dir, "trades"))
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a 20-bar mean with bands of two deviations around each symbol's minute closes."""
+    """Mark the range within which each symbol's price has recently stayed.
+
+    One row per minute close from a symbol's 20th on: the mean of the last 20, and bands two
+    standard deviations either side.
+    """
     return indicators.bollinger(read_table(spark, data_dir, "trades"))
 
 
 def macd_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute exponential averages and the MACD indicator over each symbol's minute closes."""
+    """Track each symbol's trend with the MACD indicator.
+
+    One row per minute close: its exponential averages over 12 and 26 bars, their difference, and
+    that difference averaged over 9.
+    """
     return indicators.macd(read_table(spark, data_dir, "trades"))
 
 
 def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the smoothed 14-bar relative strength index over each symbol's minute closes."""
+    """Gauge whether each symbol has lately been rising or falling, from 0 to 100.
+
+    One row per minute close from a symbol's 15th on: smoothed gains as a share of all smoothed
+    moves, or 50 if nothing moved.
+    """
     return indicators.relative_strength(read_table(spark, data_dir, "trades"))

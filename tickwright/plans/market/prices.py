@@ -7,25 +7,45 @@ from tickwright.sources.tables import read_table
 
 
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every trade its symbol's volume-weighted average price of the day so far."""
+    """Set each trade against the average price paid so far that day, a usual benchmark.
+
+    One row per distinct trade, with its symbol's volume and volume-weighted price since midnight
+    UTC.
+    """
     return prices.day_vwap(read_table(spark, data_dir, "trades"))
 
 
 def hourly_twap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each symbol's time-weighted average price per hour, which needs no volumes."""
+    """Average each symbol's price by how long it stood, which needs no volumes.
+
+    One row per symbol and hour with trades. A price stands until the next trade, also from one hour
+    into another.
+    """
     return prices.time_weighted_prices(read_table(spark, data_dir, "trades"))
 
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every trade the price before it and 1, 15 and 60 seconds later, to study impact."""
+    """Show how the price moved around each trade, to study its impact.
+
+    One row per distinct trade, with the last price before it and those standing 1, 15 and 60
+    seconds after.
+    """
     return prices.markouts(read_table(spark, data_dir, "trades"))
 
 
 def bad_tick_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag trades priced more than 3% off the median of the trades around them."""
+    """Catch isolated wrong prices before they distort candles.
+
+    One row per trade that is over 3% off the median of its neighbours: up to five on either side
+    within 30 minutes, and at least three in all.
+    """
     return prices.bad_ticks(read_table(spark, data_dir, "trades"))
 
 
 def tick_rule_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer buys and sells from price moves, and total them per symbol and hour."""
+    """Estimate buying and selling pressure, which the feed does not report.
+
+    An uptick is a buy, a downtick a sell, and an unchanged price keeps the last side. One row per
+    symbol and hour, with trades and volume by side.
+    """
     return prices.order_flow(read_table(spark, data_dir, "trades"))

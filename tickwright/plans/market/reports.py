@@ -7,38 +7,61 @@ from tickwright.sources.tables import read_table
 
 
 def ticker_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every instrument with its last price and its last 24 hours."""
+    """Fill a dashboard's overview of the whole market, as of the newest load.
+
+    One row per instrument, traded or not: its last price, the change over 24 hours, and the high,
+    low and trade count of those hours.
+    """
     return reports.price_board(
         read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "instruments")
     )
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each day's five biggest gainers and losers in every asset class."""
+    """Pick out the symbols that rose and fell most between a day's first and last trade.
+
+    Up to five places per UTC day, asset class and direction.
+    """
     return reports.top_movers(
         read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "instruments")
     )
 
 
 def largest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each symbol's ten largest trades of every day and their share of its turnover."""
+    """Find the block trades that dominate a symbol's day.
+
+    Up to ten places per symbol and UTC day, by price times volume, each with its share of that
+    day's turnover.
+    """
     return reports.top_trades(read_table(spark, data_dir, "trades"))
 
 
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report turnover per quote currency, with subtotals by day, venue and symbol."""
+    """Break turnover down for drilling in: by quote asset, then day, venue and symbol.
+
+    One row per node of that tree, with its depth and its share of its parent. Different quote
+    assets are never added up.
+    """
     return reports.turnover_tree(
         read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "instruments")
     )
 
 
 def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when each venue is busy, by local weekday and hour."""
+    """Map each venue's busy and quiet hours, for planning capacity and maintenance.
+
+    All 168 hours of the week per venue, on its instruments' local clocks, with trades, symbols and
+    share of the venue's total.
+    """
     return reports.weekly_heatmap(
         read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "instruments")
     )
 
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which price levels each symbol's volume traded during a day."""
+    """Find the price levels at which each symbol changed hands most.
+
+    A UTC day's range is cut into 20 equal bins. One row per bin with trades, with its share of the
+    day's volume.
+    """
     return reports.volume_by_price(read_table(spark, data_dir, "trades"))

@@ -10,9 +10,10 @@ from tickwright.storage.location import new_workspace
 
 
 def detail_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the trades into a clean table and a quarantine, and return every row's verdict.
+    """Separate the trades that are safe to analyse from those that are not.
 
-    The counts per verdict are stored beside the two tables.
+    Returns every row's verdict: 'ok', or its first fault in symbol, time, price or volume. The
+    clean table, the quarantine and the counts per verdict are stored.
     """
     workspace = new_workspace(spark, "validation")
     judged = profiles.with_verdict(
@@ -25,37 +26,64 @@ def detail_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def detail_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each column per load day, to notice when the feed changes or degrades."""
+    """Watch the detail table's columns from day to day, where a broken feed shows first.
+
+    One row per load day and column: its nulls, its distinct values, and the count of its most
+    common value.
+    """
     return profiles.column_profile(read_table(spark, data_dir, "trades"))
 
 
 def trade_fingerprint_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each trade an id that depends only on its content, and keep one copy of it."""
+    """Remove resent and retried trades, which carry new uuids, by their content.
+
+    One row per distinct content, with a repeatable fingerprint, the stamp of its first arrival and
+    its number of copies.
+    """
     return duplicates.one_per_content(read_table(spark, data_dir, "trades"))
 
 
 def doubled_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the batches that look written twice by a retry."""
+    """Point out batches that a sink without retry protection probably stored twice.
+
+    One row per batch in which every trade appears under at least two uuids.
+    """
     return duplicates.doubled_batches(read_table(spark, data_dir, "trades"))
 
 
 def ingest_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per hour how long trades took from the market to the detail table."""
+    """Report how fresh the detail table was, hour by hour.
+
+    One row per hour of loading: exact percentiles of the delay since the trade, and how many trades
+    took over 15 seconds or were dated ahead.
+    """
     return timeliness.latency_percentiles(read_table(spark, data_dir, "trades"))
 
 
 def lateness_allowance_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the summary stream would lose under several lateness allowances, to choose one."""
+    """Put a price on each choice of lateness for the summary stream.
+
+    One row per allowance from none to an hour: the trades that it would have dropped, and the
+    groups that would be missing or incomplete as a result.
+    """
     return timeliness.lateness_losses(read_table(spark, data_dir, "trades"))
 
 
 def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which nothing was captured or loaded, as candidates for a backfill."""
+    """Locate outages, to know which periods need a backfill.
+
+    One row per pause of over five minutes across all symbols, by trade time (nothing captured) or
+    by ingest time (nothing loaded).
+    """
     return timeliness.clock_gaps(read_table(spark, data_dir, "trades"))
 
 
 def tape_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the detail table with the tape, trade for trade, per symbol and hour."""
+    """Measure how far the detail table and the tape agree.
+
+    Trades pair off if symbol, millisecond, price and volume are equal. One row per symbol and hour
+    that the tape covers, with the pairs and what is left on either side.
+    """
     return tape.reconcile(
         read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "tape_reports")
     )

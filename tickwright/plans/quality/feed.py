@@ -10,18 +10,30 @@ from tickwright.sources.tables import read_table
 
 
 def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what kinds of frames each connection received and how long it fell silent."""
+    """Single out feed connections that stall, repeat themselves or send rubbish.
+
+    One row per connection, even one without frames: its frames by kind, its trades, its immediate
+    repeats and its longest silence.
+    """
     frames = read_for_parsing(spark, data_dir, "feed_messages")
     return connection_health(frames, read_table(spark, data_dir, "ticker_lists"))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the keys and kinds of value that the feed sends with the declared envelope."""
+    """Notice when the feed adds a field or changes a type.
+
+    One row per key and kind of JSON value seen in frames or their trades: in how many frames, from
+    when to when, and whether the envelope declares it.
+    """
     return schema_drift(read_for_parsing(spark, data_dir, "feed_messages"))
 
 
 def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find subscriptions that never delivered, and trades that no subscription asked for."""
+    """Compare what each connection subscribed to with what it received.
+
+    One row per connection and symbol: 'delivering', 'silent' if subscribed without a trade, or
+    'unsubscribed' if its trades came unasked.
+    """
     validated = validate_tickers(
         read_table(spark, data_dir, "ticker_lists"), read_table(spark, data_dir, "symbol_lookups")
     )
@@ -29,10 +41,17 @@ def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each partition for missing offsets, a clock running backwards and redeliveries."""
+    """Check the topic for lost, reordered and redelivered records.
+
+    One row per partition: holes in its offsets, steps back in its append times, and payloads that
+    were already delivered anywhere in the topic.
+    """
     return offset_audit(read_table(spark, data_dir, "topic_records"))
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each partition's load per minute, to size batches and spot a lopsided topic."""
+    """Measure the topic's load, to size batches and to spot a lopsided partition.
+
+    One row per minute and partition: its records, bytes and trades, and its share of the minute.
+    """
     return throughput(read_for_parsing(spark, data_dir, "topic_records"))

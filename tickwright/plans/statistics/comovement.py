@@ -12,21 +12,36 @@ def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the symbols that have returns in at least 8 of the same hours."""
+    """Measure how closely symbols move together, for hedging and diversifying.
+
+    One row per pair with log returns in at least 8 of the same hours, correlated over just those.
+    """
     return correlation.correlations(_returns(spark, data_dir))
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the symbols that move together, directly or through a chain of others."""
+    """Find families of symbols that carry the same risk.
+
+    Two are linked by a correlation of at least 0.7 over 12 or more shared hours. One row per
+    symbol, with the size and lowest symbol of everything that its links reach.
+    """
     return correlation.clusters(_returns(spark, data_dir))
 
 
 def asset_class_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly each symbol moves with the rest of its asset class."""
+    """Measure each symbol's exposure to its asset class.
+
+    Its hourly return is regressed on the mean return of the class's other symbols. One row per
+    symbol with at least 8 such hours.
+    """
     instruments = read_table(spark, data_dir, "instruments")
     return correlation.peer_betas(_returns(spark, data_dir), instruments)
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the three main common factors and each symbol's loading on them."""
+    """Reduce the market's hourly returns to their three strongest common movements.
+
+    One row per factor and symbol, with the symbol's loading and the factor's share of all variance.
+    A factor's sign is arbitrary.
+    """
     return principal_factors(_returns(spark, data_dir))

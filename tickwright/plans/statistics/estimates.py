@@ -9,21 +9,37 @@ from tickwright.storage.location import new_workspace
 
 
 def approx_notional_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each symbol's typical and extreme trade values over its whole history."""
+    """Estimate what counts as a usual, a large and an extreme trade for each symbol.
+
+    One row per symbol, with the 50th, 90th and 99th percentile of price times volume, from a single
+    pass.
+    """
     return sketches.notional_quantiles(read_table(spark, data_dir, "trades"))
 
 
 def approx_distinct_summary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate symbols and summary groups per day and in all, from small stored daily digests."""
+    """Estimate how many symbols and summary groups there are, to size state and tables.
+
+    One row per load day, and one with a null date for all days. All come from small stored digests,
+    so the total needs no second look at the trades.
+    """
     digests = sketches.daily_digests(read_table(spark, data_dir, "trades"))
     return sketches.distinct_estimates(store(digests, new_workspace(spark, "digests")))
 
 
 def approx_frequent_trade_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of symbol and size that recur most, a sign of lots or automated trading."""
+    """Spot standard lots and trading programs by the sizes that keep recurring.
+
+    Returns every symbol and volume that makes up a thousandth of all trades, and none below half of
+    that, with an estimated count.
+    """
     return sketches.frequent_sizes(read_table(spark, data_dir, "trades"))
 
 
 def stratified_trade_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable, weighted sample of trades that covers every symbol and day."""
+    """Make a small stand-in for the detail table in which rare symbols still appear.
+
+    Up to 20 trades per symbol and UTC day, the same in every run, each weighted by the number of
+    trades that it stands for.
+    """
     return sketches.stratified_sample(read_table(spark, data_dir, "trades"))

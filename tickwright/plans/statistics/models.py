@@ -23,31 +23,51 @@ def _report_errors(errors: DataFrame, model: str) -> None:
 
 
 def activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each symbol's trade count in each of the last 24 hours, for capacity planning."""
+    """Predict each symbol's trade count an hour ahead, to plan capacity and notice surges.
+
+    One row per symbol and each of the last 24 complete hours, which the fit has not seen. The error
+    is stored and logged beside that of two naive forecasts.
+    """
     tested = activity.backtest(read_table(spark, data_dir, "trades"))
     _report_errors(activity.squared_errors(tested), "activity")
     return tested.select("symbol", "hour_start", "actual_count", "predicted_count")
 
 
 def next_move_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how likely a symbol's next price change is upward, and test that on the last day."""
+    """Predict whether a symbol's next price change is up.
+
+    One row per price change of the last 24 hours, which the fit has not seen, with its outcome and
+    predicted probability. The error is stored and logged.
+    """
     tested = direction.backtest(read_table(spark, data_dir, "trades"))
     _report_errors(direction.brier_score(tested), "direction")
     return tested
 
 
 def symbol_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort symbols into five groups by how they trade."""
+    """Group symbols by trading style, which the directory does not record.
+
+    One row per symbol with at least ten trades: its activity, size, weekend share and use of
+    conditions, and which of five clusters those put it in.
+    """
     return behaviour.cluster_habits(behaviour.trading_habits(read_table(spark, data_dir, "trades")))
 
 
 def garch_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a volatility model to every symbol and forecast the variance of its next return."""
+    """Predict how turbulent each symbol's next five minutes of trading will be.
+
+    One row per symbol with at least 30 returns: its fitted GARCH(1,1) parameters, their likelihood,
+    and the next variance.
+    """
     return garch.fit_volatility(read_table(spark, data_dir, "trades"))
 
 
 def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each symbol's habits from history, then score the last day's trades as a stream."""
+    """Rank arriving trades by how unlike their symbol's past they are.
+
+    Habits are learned from all but the last day of loading, and that day is scored as a stream. One
+    row per trade, with its surprise in bits and the trait that contributes most.
+    """
     instruments = read_table(spark, data_dir, "instruments")
     scorer = AnomalyScorer(new_workspace(spark, "anomalies"), instruments)
     trades = read_table(spark, data_dir, "trades")
@@ -58,7 +78,11 @@ def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every traded hour of each asset class as calm or turbulent."""
+    """Tell calm from turbulent markets, so that alerts and risk limits can adapt.
+
+    One row per asset class and hour, with its activity, its volatility relative to normal, and the
+    probability that it is turbulent.
+    """
     conditions = regimes.hourly_conditions(
         read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "instruments")
     )

@@ -16,22 +16,37 @@ EVENTS_AS_TRADES = TradeMapping(
 
 
 def summary_batch_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the summary from the detail table, with the trades that the stream found too late."""
+    """Recompute the summary from the detail table, where no trade is ever too late.
+
+    One row per symbol and trade time, with its mean and trade count. The result replaces whatever
+    the summary table held.
+    """
     trades = read_table(spark, data_dir, "trades")
     return rebuild_summary(trades, new_workspace(spark, "rebuilt-summary"))
 
 
 def summary_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the append-only summary table as one current row per group, with its revision count."""
+    """Turn the summary's log of revisions into its current state.
+
+    One row per group: its newest row, the mean it started with, and in how many batches it was
+    written.
+    """
     return revision_overview(read_table(spark, data_dir, "summary_log"))
 
 
 def mapped_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the summary on the events table, whose columns are mapped to those of a trade."""
+    """Summarize the events table as if it held trades, to show how another source is attached.
+
+    ``EVENTS_AS_TRADES`` says which column plays which part. One row per symbol and millisecond.
+    """
     trades = as_trades(read_for_parsing(spark, data_dir, "events"), EVENTS_AS_TRADES)
     return summarize(trades, trade_count=F.count("*"))
 
 
 def notional_trailing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every trade the mean trade value of its symbol over the 15 seconds up to it."""
+    """Set each trade against its symbol's last 15 seconds.
+
+    One row per distinct trade, with the number and mean value of the trades in that span. Both ends
+    count, so trades of one instant share their figures.
+    """
     return trailing_mean(read_table(spark, data_dir, "trades"))

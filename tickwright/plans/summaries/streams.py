@@ -25,7 +25,11 @@ from tickwright.streaming.summary import (
 
 
 def trade_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into the summary table and return the newest row of every group."""
+    """Fill the summary table from the topic, and return each group's newest row.
+
+    A group is a symbol and an exact millisecond; its value is the plain mean of price times volume.
+    The topic is read in one batch, so no trade is late.
+    """
     workspace = new_workspace(spark, "summary")
     summary = BatchTable(workspace / "summary", SUMMARY)
     trades = explode_trades(decode_records(stream_for_parsing(spark, data_dir, "topic_records")))
@@ -34,9 +38,10 @@ def trade_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_changelog_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic hour by hour through the summary job and return every revision it wrote.
+    """Show what the summary job would have written live, late drops included.
 
-    Late trades are dropped as they would have been live; the drops per batch are stored too.
+    The topic is replayed one hour per batch. One row per batch and group that it touched; the
+    number of groups dropped as late in each batch is stored beside the table.
     """
     changelog = replay_hourly(read_table(spark, data_dir, "topic_records"))
     return changelog.read().select("batch_hour", *SUMMARY_GROUP.names)
@@ -70,9 +75,9 @@ def replay_hourly(records: DataFrame) -> BatchTable:
 
 
 def trade_summary_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: stop the summary job halfway, restart it, and return the newest rows.
+    """Recovery drill: stop the summary job halfway through the topic, then restart it.
 
-    Groups begun before the stop must continue with their earlier trades.
+    Returns each group's newest mean and trade count, which must cover the trades of both runs.
     """
     workspace = new_workspace(spark, "summary-drill")
     summary = BatchTable(workspace / "summary", layout(SUMMARY, trade_count=LONG))
@@ -93,7 +98,11 @@ def trade_summary_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_closed_groups_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each summary group once, when it can no longer change, and return those written."""
+    """Produce a summary without revisions, for readers that can only append.
+
+    A group is written once the stream has moved 15 seconds past it. Later groups wait in the
+    checkpoint for the next run.
+    """
     workspace = new_workspace(spark, "closed-groups")
     closed = BatchTable(workspace / "closed_groups", SUMMARY_GROUP)
     trades, checkpoint = stream_table(spark, data_dir, "trades"), workspace / "checkpoint"
@@ -107,10 +116,17 @@ def _stream_windows(spark: SparkSession, data_dir: str, slide: timedelta | None)
 
 
 def notional_tumbling_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the mean trade value per symbol in consecutive 15-second windows."""
+    """Follow each symbol's mean trade value, one 15-second window after another.
+
+    One row per symbol and window with trades. Values that are not finite count as trades but stay
+    out of the mean.
+    """
     return _stream_windows(spark, data_dir, slide=None)
 
 
 def notional_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the mean trade value per symbol over 15 seconds, refreshed every 5."""
+    """Follow each symbol's mean trade value in 15-second windows that start every 5 seconds.
+
+    The overlap smooths the series: every trade counts in three rows.
+    """
     return _stream_windows(spark, data_dir, slide=5 * SECOND)

@@ -63,7 +63,7 @@ class Warehouse:
         with self.selected():
             for name, schema in zip(names, schemas):
                 if replace:
-                    self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(name)}")
+                    self._forget(name)
                 folder = _generation(root / name, advance=replace)
                 self.spark.sql(
                     f"CREATE TABLE IF NOT EXISTS {self._full_name(name)} ({schema.toDDL()})"
@@ -121,6 +121,13 @@ class Warehouse:
         ]
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
+    def _forget(self, name: str) -> None:
+        """Take a table out of the catalog, unless that would also delete its files."""
+        table, catalog = self._full_name(name), self.spark.catalog
+        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a managed table, so replacing it would delete its files")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
     def _full_name(self, name: str) -> str:
         return f"{_quoted(self.database)}.{_quoted(name)}"
 

@@ -1,11 +1,12 @@
 """Tables that a stream keeps up to date: windowed means, candles, last prices and bursts.
 
-Without a ``lateness`` no trade is ever dropped and state is kept for good, which suits catching up
-on stored data. A stream that runs without end should be given one.
+With a ``lateness``, Spark keeps the open windows as state and drops trades behind the watermark.
+Without one no trade is ever dropped. State would then grow for good, so there is none: each batch
+is aggregated by itself and merged, exactly once, with what the table holds.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +24,14 @@ from tickwright.functions.clock import (
 )
 from tickwright.functions.trade import notional
 from tickwright.operators.bursts import BURST, burst_pieces, join_bursts, session_bursts
-from tickwright.operators.candles import PRICES, candle
+from tickwright.operators.candles import CANDLE_ENDS, candle, candle_ends, merged_candle
 from tickwright.operators.frames import parse_frames
 from tickwright.operators.joins import lookup
 from tickwright.operators.messages import explode_trades
 from tickwright.operators.selection import priced, sized
-from tickwright.operators.summary import RECENT_SPAN, allow_lateness, windowed_mean
+from tickwright.operators.summary import RECENT_SPAN, merged_windowed_mean, windowed_mean
+from tickwright.schemas import DOUBLE, LONG, STRING, TIMESTAMP, layout
+from tickwright.session import cached
 from tickwright.storage.batch_table import BatchTable
 from tickwright.storage.location import Location
 from tickwright.storage.versioned_table import VersionedTable
@@ -41,12 +44,24 @@ from tickwright.streaming.runner import (
     start_stream,
 )
 
+VENUE_TURNOVER = layout(
+    window_start=TIMESTAMP,
+    venue=STRING,
+    quote_asset=STRING,
+    trade_count=LONG,
+    turnover=DOUBLE,
+    busiest_symbol=STRING,
+)
+# Columns are not pruned across the start of a batch, so a stream selects its own beforehand.
+_VALUED_TRADE = ("symbol", "trade_timestamp", "price", "volume")
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """A stream, and the table that its batches are written to.
 
     Table and checkpoint lie under ``location``; a job given the same location continues there.
+    The ``internal`` columns are stored only so that later batches can be merged in.
     """
 
     location: Location
@@ -54,23 +69,56 @@ class LiveTable:
     stream: DataFrame
     write_batch: BatchWriter
     mode: str = "append"
+    internal: Sequence[str] = ()
 
     def start(self, trigger: Trigger = BACK_TO_BACK) -> StreamingQuery:
+        """Keep the table up to date in the background."""
         checkpoint = self.location / "checkpoint"
         return start_stream(self.stream, self.write_batch, checkpoint, trigger, self.mode)
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the table."""
         drain(self.start(UNTIL_DRAINED))
-        return self.table.read()
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+        return self.table.read().drop(*self.internal)
+
+
+def _punctual(trades: DataFrame, lateness: timedelta) -> DataFrame:
+    return trades.withWatermark("trade_timestamp", interval_text(lateness))
 
 
-def _upserted(
-    changes: DataFrame, location: Location, keys: Sequence[str], partition: Column | None = None
+def _per_symbol_and_window(
+    trades: DataFrame,
+    location: Location,
+    lateness: timedelta | None,
+    aggregate: Callable[[DataFrame], DataFrame],
+    merged: Sequence[Column],
+    start: str = "window_start",
+    on_change: Callable[[VersionedTable, DataFrame], None] = lambda table, changed: None,
 ) -> LiveTable:
-    """Keep one row per key of an aggregate. Rows carry totals, so a retry changes nothing."""
-    table = VersionedTable(location / "table", changes.schema, partition)
-    return LiveTable(location, table, changes, lambda rows, _: table.upsert(rows, keys), "update")
+    """Keep ``aggregate(trades)`` as a table. ``merged`` combines its rows of different batches."""
+    keys = ["symbol", start]
+    table = VersionedTable(location / "table", aggregate(trades).schema, utc_date(start))
+
+    def replace_totals(changed: DataFrame, label: str) -> None:
+        on_change(table, table.upsert(changed, keys))
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.unionByName(new).groupBy(*keys).agg(*merged) if table.exists() else new
+
+    def add_batch(batch: DataFrame, label: str) -> None:
+        with cached(aggregate(batch)) as changed:
+            if not table.has_batch(label):
+                table.merge(changed, combine, batch=label)
+            on_change(table, changed)
+
+    if lateness is None:
+        return LiveTable(location, table, trades, add_batch)
+    totals = aggregate(_punctual(trades, lateness))
+    return LiveTable(location, table, totals, replace_totals, "update")
 
 
 def windowed_means(
@@ -81,23 +129,37 @@ def windowed_means(
     lateness: timedelta | None = None,
 ) -> LiveTable:
     """Each symbol's mean trade value in tumbling windows, or sliding ones if given a ``slide``."""
-    means = windowed_mean(trades, length, slide, lateness)
-    return _upserted(means, location, ["symbol", "window_start"], utc_date("window_start"))
+    means = _per_symbol_and_window(
+        trades.select(*_VALUED_TRADE),
+        location,
+        lateness,
+        aggregate=lambda rows: windowed_mean(rows, length, slide),
+        merged=merged_windowed_mean(),
+    )
+    return replace(means, internal=["valued_trades"])
 
 
 def minute_candles(
     frames: DataFrame, location: Location, lateness: timedelta | None = None
 ) -> LiveTable:
     """One-minute candles straight from the feed's JSON frames, in whatever order those arrive."""
-    trades = sized(explode_trades(parse_frames(frames), "message_id", "position"))
-    candles = (
-        allow_lateness(trades, "trade_timestamp", lateness)
-        .groupBy("symbol", F.window("trade_timestamp", interval_text(MINUTE)))
-        .agg(*candle(F.struct("trade_timestamp", "message_id", "position")))
-        .withColumn("minute_start", F.col("window.start"))
-        .select("symbol", "minute_start", *PRICES, "volume", "trade_count")
+    order = F.struct("trade_timestamp", "message_id", "position")
+    measures = [*candle(order), *candle_ends(order, order)]
+    candles = _per_symbol_and_window(
+        sized(explode_trades(parse_frames(frames), "message_id", "position")),
+        location,
+        lateness,
+        aggregate=lambda rows: _by_window(rows, MINUTE, "minute_start", *measures),
+        merged=[*merged_candle(*CANDLE_ENDS), *candle_ends(*CANDLE_ENDS)],
+        start="minute_start",
     )
-    return _upserted(candles, location, ["symbol", "minute_start"], utc_date("minute_start"))
+    return replace(candles, internal=CANDLE_ENDS)
+
+
+def _by_window(trades: DataFrame, width: timedelta, start: str, *measures: Column) -> DataFrame:
+    window = F.window("trade_timestamp", interval_text(width))
+    totals = trades.groupBy("symbol", window).agg(*measures)
+    return totals.withColumn("window", F.col("window.start")).withColumnRenamed("window", start)
 
 
 def last_prices(trades: DataFrame, location: Location) -> LiveTable:
@@ -105,7 +167,9 @@ def last_prices(trades: DataFrame, location: Location) -> LiveTable:
     latest = F.max(F.struct("trade_timestamp", "uuid", "price", "volume"))
     fields = [latest[name].alias(name) for name in ("uuid", "trade_timestamp", "price", "volume")]
     prices = priced(trades).groupBy("symbol").agg(*fields, F.count("*").alias("trade_count"))
-    return _upserted(prices, location, ["symbol"])
+    table, keys = VersionedTable(location / "table", prices.schema), ["symbol"]
+    # The rows carry totals, so a retried batch changes nothing.
+    return LiveTable(location, table, prices, lambda rows, _: table.upsert(rows, keys), "update")
 
 
 def bursts(
@@ -117,13 +181,12 @@ def bursts(
     """Each symbol's runs of trades with no pause longer than ``quiet``.
 
     With a ``lateness``, a burst is appended once it is over. Without, a late trade can still join
-    any two bursts. The stream then holds no state: each batch is merged with the stored bursts,
-    open ones included, of the days that it comes near.
+    any two bursts, so each batch is merged with the stored bursts of the days that it comes near.
     """
-    trades = sized(trades).select("symbol", "trade_timestamp", "price", "volume")
+    trades = sized(trades).select(*_VALUED_TRADE)
     if lateness is not None:
         finished = BatchTable(location / "table", BURST)
-        sessions = session_bursts(allow_lateness(trades, "trade_timestamp", lateness), quiet)
+        sessions = session_bursts(_punctual(trades, lateness), quiet)
         return LiveTable(location, finished, sessions, finished.append)
 
     table = VersionedTable(location / "table", BURST, utc_date("burst_start"))
@@ -151,16 +214,11 @@ def venue_turnovers(
 ) -> LiveTable:
     """Five-minute turnover and busiest symbol per venue and quote asset.
 
-    State is kept per symbol and window, which spreads a busy venue over many tasks. A batch stores
-    the symbols' changed totals and then adds up again the windows that it touched.
+    Totals are kept per symbol and window, which spreads a busy venue over many tasks. After each
+    batch, the windows that it touched are added up again.
     """
-    by_symbol = (
-        allow_lateness(sized(trades), "trade_timestamp", lateness)
-        .groupBy("symbol", F.window("trade_timestamp", interval_text(5 * MINUTE)))
-        .agg(F.count("*").alias("trades"), F.sum(notional()).alias("value"))
-        .select("symbol", F.col("window.start").alias("window_start"), "trades", "value")
-    )
-    keys, day = ["window_start", "venue", "quote_asset"], utc_date("window_start")
+    keys = ["window_start", "venue", "quote_asset"]
+    venues = VersionedTable(location / "venues", VENUE_TURNOVER, utc_date("window_start"))
     listings = instruments.select("symbol", "venue", "quote_asset")
 
     def by_venue(totals: DataFrame) -> DataFrame:
@@ -174,13 +232,18 @@ def venue_turnovers(
             )
         )
 
-    symbols = VersionedTable(location / "symbols", by_symbol.schema, day)
-    venues = VersionedTable(location / "table", by_venue(symbols.read([])).schema, day)
-
-    def write_batch(batch: DataFrame, label: str) -> None:
-        changed = symbols.upsert(batch, ["symbol", "window_start"])
+    def refresh_venues(symbols: VersionedTable, changed: DataFrame) -> None:
         windows = changed.select("window_start").distinct()
         same_days = symbols.read(symbols.folders_for(changed))
         venues.upsert(by_venue(lookup(same_days, windows, ["window_start"], "semi")), keys)
 
-    return LiveTable(location, venues, by_symbol, write_batch, "update")
+    measures = [F.count("*").alias("trades"), F.sum(notional()).alias("value")]
+    by_symbol = _per_symbol_and_window(
+        sized(trades).select(*_VALUED_TRADE),
+        location,
+        lateness,
+        aggregate=lambda rows: _by_window(rows, 5 * MINUTE, "window_start", *measures),
+        merged=[F.sum(name).alias(name) for name in ("trades", "value")],
+        on_change=refresh_venues,
+    )
+    return replace(by_symbol, table=venues)

@@ -55,7 +55,7 @@ def tape_matches(reports: DataFrame, trades: DataFrame, location: Location) -> L
         table.supersede(found, _still_valid)
         memory.commit(added=staged, batch=label)
 
-    return LiveTable(location, table, arrivals, write_batch)
+    return LiveTable(location, table, arrivals, write_batch, internal=["executed_at"])
 
 
 def _trades_in(rows: DataFrame) -> DataFrame:
