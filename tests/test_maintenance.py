@@ -100,8 +100,8 @@ def test_tape_loads_may_repeat_and_come_in_any_order(spark, hostile, folder):
 
 
 def test_candle_loads_may_repeat_and_come_in_any_order(trades, hostile, folder):
-    for day, load in backwards_and_twice(trades, "ingest_timestamp"):
-        MinuteCandles(folder).merge(load, day)
+    for _, load in backwards_and_twice(trades, "ingest_timestamp"):
+        MinuteCandles(folder).catch_up(load)
     expected = hostile.sql(equivalent_sql(maintenance.bars_incremental_refresh))
     assert_same_rows(MinuteCandles(folder).read(), expected)
 

@@ -1,5 +1,6 @@
 """Jobs in which each step depends on the one before, against a single pass in plain Python."""
 
+import math
 import random
 from itertools import pairwise
 from operator import itemgetter
@@ -11,7 +12,7 @@ from tests.support import plain
 from tests.support.compare import MINUTE, assert_same_rows
 from tests.support.datasets import Arrivals, write_dataset
 from tickwright.functions.trade import ARRIVAL_ORDER
-from tickwright.operators import resets
+from tickwright.operators import cuts, resets
 from tickwright.plans import live, market
 from tickwright.streaming.watchers import price_jump_alerts
 
@@ -128,6 +129,25 @@ def test_price_jumps_of_a_slow_walk_over_many_slices(spark, as_if_large, typical
     assert_same_rows(live.price_jump_alerts_stream(spark, made.path), expected_price_jumps(made))
 
 
+@pytest.mark.parametrize("previewed", [1024, 5])
+def test_symbols_of_every_temperament_over_very_many_slices(
+    spark, as_if_large, typical, tmp_path, monkeypatch, previewed
+):
+    monkeypatch.setattr(resets, "MAX_PREVIEWED_ENDINGS", previewed)
+    monkeypatch.setattr(cuts, "SLICES_PER_PARTITION", 40)
+    noise, trades = random.Random(0), []
+    for symbol in range(20):
+        step, drift, price = 0.03 / 1.4**symbol, noise.choice((-1, 0, 0, 1)), 100.0
+        for at in range(600):
+            price *= math.exp(noise.gauss(drift * step, step))
+            volume = round(noise.lognormvariate(0, symbol / 5), 1) + 0.1
+            (trade,) = one_instant([price], [volume])
+            trades.append(trade | {"symbol": str(symbol), "uuid": f"{symbol}-{at:03d}"})
+    made = write_dataset(tmp_path, {"trades": trades}, like=typical)
+    assert_same_rows(live.price_jump_alerts_stream(spark, made.path), expected_price_jumps(made))
+    assert_same_rows(market.volume_bars(spark, made.path), expected_volume_bars(made))
+
+
 def test_anchors_survive_restarts(spark, hostile, folder, tmp_path):
     trades = Arrivals(spark, hostile, "trades", tmp_path, ARRIVAL_ORDER)
     while trades.deliver():

@@ -66,9 +66,9 @@ def test_sliced_windows_equal_plain_ones(spark, as_if_large):
     def far_neighbours(window):
         return {"back": F.lag("id", 12).over(window), "ahead": F.lead("id", 12).over(window)}
 
+    series = SlicedSeries.by_size(rows, ["key"], ["id"])
     sliced = (
-        SlicedSeries.by_size(rows, ["key"], ["id"])
-        .running(total=ordered.running_sum(value), peak=ordered.running_max(value))
+        series.running(total=ordered.running_sum(value), peak=ordered.running_max(value))
         .preceding(previous=ordered.running_last(value))
         .nearby(12, far_neighbours)
     )
@@ -79,8 +79,8 @@ def test_sliced_windows_equal_plain_ones(spark, as_if_large):
         "peak": F.max(value).over(whole),
         "previous": F.last(value, ignorenulls=True).over(before),
     }
-    assert ordered.SLICE in sliced.columns
-    assert_same_rows(sliced.drop(ordered.SLICE), rows.withColumns(expected | far_neighbours(whole)))
+    assert series.is_sliced
+    assert_same_rows(sliced, rows.withColumns(expected | far_neighbours(whole)))
 
 
 @pytest.fixture(scope="module", params=["hot symbol", "hot instant"])

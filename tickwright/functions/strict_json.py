@@ -93,6 +93,17 @@ def plainly_fits(text: Column, schema: T.StructType) -> Column:
     return text.rlike(rf"\A{_plain_pattern(schema)}\z")
 
 
+def shape_of(text: Column, schema: T.StructType) -> Column:
+    """JSON with the same keys and kinds of value as a text, and equal for many plain texts.
+
+    Their strings are emptied and their numbers set to 0. Any other text is its own shape.
+    """
+    key = f"({_PLAIN_STRING}:)"
+    blanked = F.regexp_replace(text, rf'{key}|(")[^"]*+(")', "$1$2$3")
+    zeroed = F.regexp_replace(blanked, rf"(?<=[:,\[ ]){_PLAIN_NUMBER}", "0")
+    return F.when(plainly_fits(text, schema), zeroed).otherwise(text)
+
+
 def _plain_pattern(data_type: T.DataType) -> str:
     def nullable(inner: T.DataType) -> str:
         return f"(?>null|{_plain_pattern(inner)})"

@@ -1,15 +1,14 @@
 """One-minute candles maintained from daily loads."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import MINUTE, floor_time, utc_date
 from tickwright.functions.trade import trade_order
-from tickwright.operators.candles import CANDLE_ENDS, PRICES, candle_ends, merged_candle
+from tickwright.operators.candles import CANDLE_ENDS, PRICES, candle, candle_ends, merged_candle
 from tickwright.operators.selection import sized
 from tickwright.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, layout
+from tickwright.storage.batch_table import measured
 from tickwright.storage.location import Location
 from tickwright.storage.versioned_table import VersionedTable
 
@@ -36,18 +35,20 @@ class MinuteCandles:
     def __init__(self, location: Location):
         self.table = VersionedTable(location, STORED_CANDLE, utc_date("minute_start"))
 
-    def merge(self, trades: DataFrame, day: date) -> None:
-        """Add one day's load to the candles it touches, unless that day is already applied."""
-        one_trade_candles = sized(trades).select(
-            "symbol",
-            floor_time("trade_timestamp", MINUTE).alias("minute_start"),
-            *(F.col("price").alias(name) for name in PRICES),
-            "volume",
-            F.lit(1).alias("trade_count"),
-            F.lit(day).alias("last_load"),
-            *(trade_order().alias(name) for name in CANDLE_ENDS),
+    def catch_up(self, trades: DataFrame) -> None:
+        """Apply the trades as one load per UTC day of ingest time, skipping days already applied.
+
+        Pass whole days. All of them are reduced to candles in a single pass over the trades.
+        """
+        load_day = utc_date("ingest_timestamp")
+        pending = sized(trades).where(~load_day.cast("string").isin(self.table.version().loads))
+        minute_start = floor_time("trade_timestamp", MINUTE).alias("minute_start")
+        candles = pending.groupBy(minute_start, "symbol", load_day.alias("last_load")).agg(
+            *candle(trade_order()), *candle_ends(trade_order(), trade_order())
         )
-        self.table.merge(one_trade_candles, _combine, day.isoformat())
+        loads = measured(candles)
+        for (day,) in sorted(loads.select("last_load").distinct().collect()):
+            self.table.merge(loads.where(F.col("last_load") == day), _combine, day.isoformat())
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*CANDLE_ENDS)

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import DAY, SECOND, micros, shift
-from tickwright.functions.evaluation import evaluated_once
 from tickwright.operators.joins import greatest_of, lookup
 from tickwright.operators.selection import identified, in_trade_order, priced
 from tickwright.storage.batch_table import measured
@@ -47,40 +46,38 @@ def brier_score(tested: DataFrame) -> DataFrame:
 
 def _moves(trades: DataFrame) -> DataFrame:
     """The trades that change their symbol's price, each with the pattern of the prices before."""
-
-    def history(window: WindowSpec) -> dict[str, Column]:
-        return {
-            name: F.array(*(F.lag(column, back + 1).over(window) for back in range(LOOKBACK)))
-            for name, column in (("prices", "price"), ("times", "micros"))
-        }
-
     series = in_trade_order(identified(priced(trades), "price"))
-    last_price = F.get("prices", 0)
+    last_price = F.col("price_1")
     return (
         series.with_rows(series.rows.withColumn("micros", F.unix_micros("trade_timestamp")))
-        .nearby(LOOKBACK, history)
+        .nearby(LOOKBACK, _history)
         .where(F.col("price") != last_price)
         .withColumn("went_up", F.col("price") > last_price)
         .transform(_with_pattern)
     )
 
 
-def _with_pattern(moves: DataFrame) -> DataFrame:
-    """Sum up the earlier ``prices`` and ``times``, newest first, as one of a few dozen patterns."""
-    places = range(LOOKBACK - 1)
-    steps = (F.get("prices", 0) - F.get("prices", at + 1) for at in places)
-    sides = [F.zeroifnull(F.signum(step).cast("int")) for step in steps]
-    in_burst = [F.get("times", 0) - F.get("times", at + 1) <= micros(BURST_SPAN) for at in places]
-    every_side = [F.get("sides", at) for at in places]
-    burst_sides = [F.when(near, side).otherwise(0) for near, side in zip(in_burst, every_side)]
+def _history(window: WindowSpec) -> dict[str, Column]:
+    return {
+        f"{name}_{back}": F.lag(name, back).over(window)
+        for name in ("price", "micros")
+        for back in range(1, LOOKBACK + 1)
+    }
 
-    def last_change(compared: list[Column]) -> Column:
-        return F.coalesce(*map(F.nullifzero, compared))
 
+def _with_pattern(moves: DataFrame) -> DataFrame:
+    """Sum up on which side of each earlier price the last one lies, as one of a few patterns."""
+    sides, burst_sides = {}, []
+    for back in range(2, LOOKBACK + 1):
+        last, earlier = F.col("price_1"), F.col(f"price_{back}")
+        sides[f"side_{back}"] = F.when(last > earlier, 1).when(last < earlier, -1)
+        in_burst = F.col("micros_1") - F.col(f"micros_{back}") <= micros(BURST_SPAN)
+        burst_sides.append(F.when(in_burst, F.col(f"side_{back}")))
+    height = sum(map(F.zeroifnull, burst_sides))
     pattern = F.struct(
-        every_side[0].alias("last_step"),
-        last_change(every_side).alias("last_change"),
-        last_change(burst_sides).alias("last_change_in_burst"),
-        F.greatest(F.lit(-2), F.least(F.lit(2), sum(burst_sides))).alias("height_in_burst"),
+        F.col("side_2").alias("last_step"),
+        F.coalesce(*sides).alias("last_change"),
+        F.coalesce(*burst_sides).alias("last_change_in_burst"),
+        F.greatest(F.lit(-2), F.least(F.lit(2), height)).alias("height_in_burst"),
     )
-    return moves.withColumn("sides", evaluated_once(F.array(*sides))).withColumn("pattern", pattern)
+    return moves.withColumns(sides).withColumn("pattern", pattern)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tickwright.schemas import TIMESTAMP
+from tickwright.schemas import TIMESTAMP, layout
 from tickwright.session import cached, shuffle_width
 
 # The setting for the size below which a key is not worth cutting, and its default.
@@ -57,7 +57,8 @@ class Cuts:
             sample = drawn.sample(min(1.0, wanted_share), seed=-1).toArrow()
         chosen = _evenly_spaced(sample, keys)
         distinct = [position for position, _ in groupby(chosen)]
-        return cls(keys, order, positions.schema, distinct, crowded=len(distinct) < len(chosen))
+        crowded = len(distinct) < len(chosen)
+        return cls(keys, order, layout(positions.schema), distinct, crowded)
 
     def number(self, rows: DataFrame, name: str, order: Sequence[str] | None = None) -> DataFrame:
         """Add the number of cuts at or before each row. Other ``order`` columns may stand in.
@@ -65,14 +66,14 @@ class Cuts:
         The binary search is one projection per level of its tree, since those are compiled,
         whereas a higher-order function would be interpreted.
         """
-        position = self._position(rows, [*self.keys, *(order or self.order)])
-        node = F.col(name)
-        rows = rows.withColumn(name, F.lit(0))
+        node, position = F.col(name), F.col("_position")
+        columns = [*self.keys, *(order or self.order)]
+        rows = rows.withColumns({name: F.lit(0), "_position": self._position(rows, columns)})
         for bit in reversed(range(len(self.positions).bit_length())):
             level = self._constant(self.positions[2**bit - 1 :: 2 ** (bit + 1)], self.schema)
             passed = (F.get(level, node) <= position).eqNullSafe(True)
             rows = rows.withColumn(name, 2 * node + passed.cast("int"))
-        return rows
+        return rows.drop("_position")
 
     def divide_key(self, rows: DataFrame, slice_no: Column) -> Column:
         """Whether a cut at either end of each row's slice falls inside that row's key."""
@@ -82,8 +83,8 @@ class Cuts:
         return before | after
 
     def _position(self, rows: DataFrame, columns: Sequence[str]) -> Column:
-        fields = zip(columns, self.schema.names)
-        return F.struct(*(_comparable(rows, column).alias(name) for column, name in fields))
+        position = F.struct(*(_comparable(rows, name) for name in columns))
+        return position.cast(self.schema[: len(columns)])
 
     @staticmethod
     def _constant(positions: list[Position], schema: StructType) -> Column:

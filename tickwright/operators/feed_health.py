@@ -10,12 +10,14 @@ from tickwright.functions.strict_json import (
     json_kind,
     member,
     members,
+    shape_of,
     with_document,
 )
 from tickwright.operators.frames import ERROR, PING, parse_frames
 from tickwright.operators.messages import explode_trades
 from tickwright.operators.ordered import SlicedSeries, running_last
 from tickwright.schemas import Envelope
+from tickwright.session import shuffle_width
 from tickwright.storage.location import materialize
 
 
@@ -94,7 +96,10 @@ def _fields_of(value: Column, found_in: str) -> Column:
 
 
 def schema_drift(frames: DataFrame, envelope: Envelope | None = None) -> DataFrame:
-    """Every key and kind of value seen in frames or their trades, and whether it is declared."""
+    """Every key and kind of value seen in frames or their trades, and whether it is declared.
+
+    Frames that differ only in their values are counted first, and taken apart only once.
+    """
     schema = (envelope or Envelope.load()).struct
     records = {"envelope": schema, "trade": schema["data"].dataType.elementType}
     declared = [
@@ -110,14 +115,19 @@ def schema_drift(frames: DataFrame, envelope: Envelope | None = None) -> DataFra
         F.flatten(F.transform(trades, lambda trade: _fields_of(trade, "trade"))),
     )
     sighting = ("found_in", "field_name", "json_kind")
+    shapes = frames.groupBy(shape_of(F.col("payload"), schema).alias("shape")).agg(
+        F.count("*").alias("frames"),
+        F.min("received_at").alias("first"),
+        F.max("received_at").alias("last"),
+    )
     return (
-        with_document(frames, "payload", "document")
-        .select("received_at", F.inline(seen))
+        with_document(shapes.repartition(shuffle_width(frames.sparkSession)), "shape", "document")
+        .select("frames", "first", "last", F.inline(seen))
         .groupBy(*sighting)
         .agg(
-            F.count("*").alias("frame_count"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
+            F.sum("frames").alias("frame_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
         .withColumn("declared", F.array_contains(F.lit(declared), F.array(*sighting)))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.clock import MICROSECOND, interval_no
 from tickwright.operators.cuts import Cuts
 from tickwright.operators.joins import lookup
-from tickwright.operators.ordered import SLICE, SlicedSeries
+from tickwright.operators.ordered import DIVIDED, SLICE, SlicedSeries
 
 INSTANT = ("symbol", "trade_timestamp")
 
@@ -40,7 +40,7 @@ def per_instant(
         series = SlicedSeries.at(cuts, placed).distinct()
         times = {"block": block, "micros": F.unix_micros("trade_timestamp")}
         timeline = replace(series, rows=series.rows.withColumns(times), order=["micros"])
-        return compute(timeline).where("is_own").drop("is_own", SLICE, *times)
+        return compute(timeline).where("is_own").drop("is_own", SLICE, DIVIDED, *times)
 
     if not cuts.crowded:
         return computed(trades)

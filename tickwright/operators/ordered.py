@@ -12,14 +12,18 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwright.functions.clock import interval_no
 from tickwright.functions.evaluation import evaluated_once
 from tickwright.operators.cuts import Cuts
 from tickwright.operators.joins import lookup
+from tickwright.operators.scan import Batches, scan_groups
 from tickwright.session import shuffle_width
 
 SLICE = "slice_no"
+# Whether a row's key may have more than one slice.
+DIVIDED = "is_divided"
 
 
 class Running(NamedTuple):
@@ -80,7 +84,8 @@ class SlicedSeries:
         This costs nothing extra, and suits rows already reduced to one per instant or interval,
         of which a slice can hold only so many.
         """
-        return cls(rows.withColumn(SLICE, interval_no(order[0], width)), keys, order)
+        marks = {SLICE: interval_no(order[0], width), DIVIDED: F.lit(True)}
+        return cls(rows.withColumns(marks), keys, order)
 
     @classmethod
     def by_size(
@@ -104,11 +109,14 @@ class SlicedSeries:
 
         Rows that come with a slice number keep it.
         """
-        if cuts.positions and SLICE not in rows.columns:
-            rows = cuts.number(rows, SLICE)
-        series = cls(rows, cuts.keys, cuts.order, cuts)
         width = shuffle_width(rows.sparkSession)
-        return series.with_rows(rows.repartition(width, *series.slice_key))
+        if not cuts.positions:
+            return cls(rows.repartition(width, *cuts.keys), cuts.keys, cuts.order, cuts)
+        numbered = rows if SLICE in rows.columns else cuts.number(rows, SLICE)
+        # A filter on this stays above the shuffle, so passes with and without it share that.
+        divided = evaluated_once(cuts.divide_key(numbered, F.col(SLICE)))
+        placed = numbered.repartition(width, *cuts.keys, SLICE).withColumn(DIVIDED, divided)
+        return cls(placed, cuts.keys, cuts.order, cuts)
 
     @property
     def is_sliced(self) -> bool:
@@ -116,7 +124,8 @@ class SlicedSeries:
 
     @property
     def slice_key(self) -> list[str]:
-        return [*self.keys, SLICE] if self.is_sliced else list(self.keys)
+        """The columns to group or partition by, so that no further shuffle is needed."""
+        return [*self.keys, SLICE, DIVIDED] if self.is_sliced else list(self.keys)
 
     def window(self) -> WindowSpec:
         """The rows of one slice, in order."""
@@ -130,13 +139,9 @@ class SlicedSeries:
         """Without repeated rows, which lie in one slice and so need no further shuffle."""
         return self.with_rows(self.rows.distinct())
 
-    def divided_rows(self) -> DataFrame:
-        """The rows without those of keys that are known to lie in a single slice."""
-        if self.cuts is None:
-            return self.rows
-        # Pushed below the shuffle, this filter would keep the shuffle from being shared.
-        divided = evaluated_once(self.cuts.divide_key(self.rows, F.col(SLICE)))
-        return self.rows.withColumn("_divided", divided).where("_divided").drop("_divided")
+    def divided(self) -> "SlicedSeries":
+        """Only the keys that may have values to carry over a cut."""
+        return self.with_rows(self.rows.where(DIVIDED))
 
     def running(self, **aggregates: Running) -> "SlicedSeries":
         """Add aggregates over the rows of the key up to each row, ties in the order included."""
@@ -169,16 +174,27 @@ class SlicedSeries:
             "_depth", F.least(position, F.count("*").over(whole) - position + 1)
         )
         across = Window.partitionBy(*self.keys).orderBy(*self.order)
-        middles = placed.withColumns(columns(within)).where(depth > reach)
-        ends = placed.where(depth <= 2 * reach).withColumns(columns(across)).where(depth <= reach)
-        return middles.unionByName(ends).drop("_depth")
+        middles = placed.withColumns(columns(within)).where(~F.col(DIVIDED) | (depth > reach))
+        margins = placed.where(F.col(DIVIDED) & (depth <= 2 * reach))
+        ends = margins.withColumns(columns(across)).where(depth <= reach)
+        return middles.unionByName(ends).drop("_depth", SLICE, DIVIDED)
+
+    def scan(
+        self, walk: Callable[[Batches], Batches], needed: Sequence[str], schema: StructType
+    ) -> DataFrame:
+        """Call ``walk`` once per slice, with the ``needed`` columns of its rows in order."""
+        keys = [name for name in self.slice_key if name != DIVIDED]
+        # The same sort order as that of the windows, which can then be reused.
+        order = [DIVIDED, *self.order] if self.is_sliced else self.order
+        return scan_groups(self.rows, keys, order, walk, schema, needed)
 
     def inherit(self, inherited: DataFrame) -> DataFrame:
         """Join a table with one row for each slice but the first of its key, moving no rows."""
+        keys, inherited = [*self.keys, SLICE], inherited.drop(DIVIDED)
         if self.cuts is None:
-            return self.rows.join(inherited, self.slice_key, "left")
+            return self.rows.join(inherited, keys, "left")
         # One row per cut, and the number of cuts has a fixed bound.
-        return lookup(self.rows, F.broadcast(inherited), self.slice_key, "left")
+        return lookup(self.rows, F.broadcast(inherited), keys, "left")
 
     def _accumulate(self, aggregates: dict[str, Running], frame: WindowSpec) -> "SlicedSeries":
         results = {name: how.over_window(how.value).over(frame) for name, how in aggregates.items()}
@@ -194,6 +210,6 @@ class SlicedSeries:
             carries[carry] = over_window(F.col(carry)).over(earlier_slices)
             results[name] = combine(F.col(carry), results[name])
 
-        carried = self.divided_rows().groupBy(*self.slice_key).agg(*totals).withColumns(carries)
+        carried = self.divided().rows.groupBy(*self.slice_key).agg(*totals).withColumns(carries)
         rows = self.inherit(carried.where("_continues")).withColumns(results)
         return self.with_rows(rows.drop(*carries))

@@ -51,11 +51,13 @@ def condition_usage(trades: DataFrame, codes: DataFrame) -> DataFrame:
 
     ``trade_conditions`` may be an array or a variant.
     """
-    carried = F.array_distinct(F.array_compact(F.col("trade_conditions").cast("array<string>")))
+    conditions = F.col("trade_conditions").cast("array<string>").alias("conditions")
     return (
-        trades.select("symbol", F.explode_outer(carried).alias("code"))
+        trades.groupBy("symbol", conditions)
+        .count()
+        .withColumn("code", F.explode_outer(F.array_distinct(F.array_compact("conditions"))))
         .groupBy("code")
-        .agg(F.count("*").alias("trade_count"), F.count_distinct("symbol").alias("symbol_count"))
+        .agg(F.sum("count").alias("trade_count"), F.count_distinct("symbol").alias("symbol_count"))
         .join(codes, "code", "left")
         .select("code", "meaning", "trade_count", "symbol_count")
     )

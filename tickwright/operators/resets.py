@@ -57,19 +57,17 @@ def walk_with_resets(series: SlicedSeries, rule: Rule, keep: Sequence[str]) -> D
     The series is keyed by symbol. Its rows carry their symbol's ``limit``, and the ``events`` and
     ``state`` that it starts from. ``step_no`` rises along a symbol's rows.
     """
-    rows, slice_key = series.rows, series.slice_key
+    rows = series.rows
     if series.is_sliced:
         preview, chain = partial(_preview, rule=rule), partial(_chain, rule=rule)
-        needed = [*_START.names, rule.column]
-        divided = series.divided_rows()
-        previews = scan_groups(divided, slice_key, series.order, preview, _PREVIEW, needed)
+        previews = series.divided().scan(preview, [*_START.names, rule.column], _PREVIEW)
         inherited = scan_groups(previews, ["symbol"], [SLICE], chain, _INHERITANCE)
         starts = {name: F.coalesce(f"inherited.{name}", name) for name in _PROGRESS.names}
         rows = series.inherit(inherited).withColumns(starts)
     schema = layout(rows.select(*keep).schema, _PROGRESS, is_event=BOOLEAN, step_no=LONG)
     needed = [*keep, *_PROGRESS.names, "limit", rule.column]
     walk = partial(_walk, rule=rule, keep=list(keep))
-    return scan_groups(rows, slice_key, series.order, walk, schema, needed)
+    return series.with_rows(rows).scan(walk, needed, schema)
 
 
 def _first_event(

@@ -48,8 +48,7 @@ def bars_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     load that changed it.
     """
     candles = MinuteCandles(new_workspace(spark, "candles"))
-    for day, load in daily_loads(read_table(spark, data_dir, "trades"), "ingest_timestamp").items():
-        candles.merge(load, day)
+    candles.catch_up(read_table(spark, data_dir, "trades"))
     return candles.read()
 
 

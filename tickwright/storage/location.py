@@ -74,6 +74,7 @@ class Location:
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
     def remove(self) -> None:
+        """Delete this and all below it. Only for what the caller itself wrote in this run."""
         self._files.delete(self._path, True)
 
 
@@ -87,13 +88,12 @@ def shared_folder(spark: SparkSession) -> Location:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tickwright-"))
-    return Location(spark, context.getCheckpointDir())
+    return Location(spark, configured or context.getCheckpointDir()) / context.applicationId
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> Location:

@@ -99,7 +99,11 @@ def _per_symbol_and_window(
     start: str = "window_start",
     on_change: Callable[[VersionedTable, DataFrame], None] = lambda table, changed: None,
 ) -> LiveTable:
-    """Keep ``aggregate(trades)`` as a table. ``merged`` combines its rows of different batches."""
+    """Keep ``aggregate(trades)`` as a table, split by the date of its ``start`` column.
+
+    ``merged`` combines rows of different batches. ``on_change`` is told which windows a batch
+    touched, and is told again if the batch is retried.
+    """
     keys = ["symbol", start]
     table = VersionedTable(location / "table", aggregate(trades).schema, utc_date(start))
 
