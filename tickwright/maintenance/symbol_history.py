@@ -9,7 +9,7 @@ from tickwright.operators.cuts import Cuts
 from tickwright.operators.joins import time_range
 from tickwright.operators.ordered import SlicedSeries, running_last, running_sum
 from tickwright.schemas import INT, STRING, TIMESTAMP, layout
-from tickwright.storage.location import Location
+from tickwright.storage.location import Location, materialize
 from tickwright.storage.versioned_table import VersionedTable
 
 SYMBOL_VERSION = layout(
@@ -61,13 +61,12 @@ def _continue_versions(current: DataFrame, sightings: DataFrame) -> DataFrame:
     one_per_instant = sightings.groupBy("valid_from", "symbol").agg(
         F.max_by(description, "precedence").alias("description")
     )
-    timeline = SlicedSeries.at(
-        Cuts.sampled(sightings, ["symbol"], ["valid_from"]),
-        current.unionByName(one_per_instant, allowMissingColumns=True),
-    )
+    cuts = Cuts.sampled(sightings, ["symbol"], ["valid_from"])
+    timeline = SlicedSeries.at(cuts, current.unionByName(one_per_instant, allowMissingColumns=True))
     linked = timeline.preceding(previous=running_last(description)).rows
+    openings = materialize(linked.where(~description.eqNullSafe(F.col("previous"))))
     return (
-        timeline.with_rows(linked.where(~description.eqNullSafe(F.col("previous"))))
+        SlicedSeries.at(cuts, openings)
         .running(version_no=running_sum(F.coalesce("version_no", F.lit(1))))
         .nearby(1, lambda window: {"valid_to": F.lead("valid_from").over(window)})
         .withColumn("version_no", F.col("version_no").cast("int"))
