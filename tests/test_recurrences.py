@@ -6,6 +6,7 @@ from itertools import pairwise
 from operator import itemgetter
 from statistics import median_low
 
+import numpy as np
 import pytest
 
 from tests.support import plain
@@ -13,6 +14,8 @@ from tests.support.compare import MINUTE, assert_same_rows
 from tests.support.datasets import Arrivals, write_dataset
 from tickwright.functions.trade import ARRIVAL_ORDER
 from tickwright.operators import cuts, resets
+from tickwright.operators.price_jumps import ANCHORING
+from tickwright.operators.volume_bars import FILLING
 from tickwright.plans import live, market
 from tickwright.streaming.watchers import price_jump_alerts
 
@@ -91,11 +94,25 @@ def one_instant(prices, volumes):
     ]
 
 
-@pytest.mark.parametrize("previewed", [1024, 30])
-def test_volume_bars_that_span_whole_slices(
-    spark, as_if_large, typical, tmp_path, monkeypatch, previewed
-):
-    monkeypatch.setattr(resets, "MAX_PREVIEWED_ENDINGS", previewed)
+@pytest.mark.parametrize("tiny", [0, 1000, 1100, 50_000])
+def test_a_slice_passes_on_only_its_first_and_last_bars(tiny):
+    volumes, searches = np.append(np.full(tiny, 1e-9), np.ones(200_000)), []
+
+    def advance(*arguments):
+        searches.append(len(arguments[1]))
+        return FILLING.advance(*arguments)
+
+    preview = resets.preview_of(FILLING._replace(advance=advance), volumes, limit=20.0)
+    assert len(preview["place"]) <= tiny + 2 * 20
+    assert sum(searches) < 100 * len(volumes)
+
+
+def test_a_slice_passes_on_only_the_extremes_of_its_first_swing():
+    prices = 100 * np.exp(np.random.default_rng(0).normal(0, 1e-4, 200_000).cumsum())
+    assert len(resets.preview_of(ANCHORING, prices, limit=0.01)["place"]) < 1000
+
+
+def test_volume_bars_that_span_whole_slices(spark, as_if_large, typical, tmp_path):
     volumes = [0.1] * 507 + [1e-6] * 800 + [0.1] * 693
     trades = one_instant(map(float, range(1, 2001)), volumes)
     made = write_dataset(tmp_path, {"trades": trades}, like=typical)
@@ -129,11 +146,9 @@ def test_price_jumps_of_a_slow_walk_over_many_slices(spark, as_if_large, typical
     assert_same_rows(live.price_jump_alerts_stream(spark, made.path), expected_price_jumps(made))
 
 
-@pytest.mark.parametrize("previewed", [1024, 5])
 def test_symbols_of_every_temperament_over_very_many_slices(
-    spark, as_if_large, typical, tmp_path, monkeypatch, previewed
+    spark, as_if_large, typical, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(resets, "MAX_PREVIEWED_ENDINGS", previewed)
     monkeypatch.setattr(cuts, "SLICES_PER_PARTITION", 40)
     noise, trades = random.Random(0), []
     for symbol in range(20):

@@ -47,18 +47,22 @@ def candle_ends(opened: Column | str, closed: Column | str) -> list[Column]:
     return [end.alias(name) for name, end in zip(CANDLE_ENDS, (F.min(opened), F.max(closed)))]
 
 
-def merged_candle(opened: str, closed: str) -> list[Column]:
-    """Aggregates over candles, given the columns that say when each opened and closed."""
+def merged_prices(opened: str, closed: str) -> list[Column]:
+    """Aggregates over candles: the four prices, given when each candle opened and closed."""
     return [
         F.min_by("open_price", opened).alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
         F.max_by("close_price", closed).alias("close_price"),
-        F.sum("volume").alias("volume"),
-        F.sum("trade_count").alias("trade_count"),
     ]
 
 
+def merged_candle(opened: str, closed: str) -> list[Column]:
+    """Aggregates over candles: the four prices, ``volume`` and ``trade_count``."""
+    totals = (F.sum(name).alias(name) for name in ("volume", "trade_count"))
+    return [*merged_prices(opened, closed), *totals]
+
+
 def closes(trades: DataFrame, width: timedelta, start: str, **measures: Column) -> DataFrame:
     """Each symbol's ``close_price`` in every interval with trades; ``start`` names its column."""
     aggregates = {"close_price": last_price(), **measures}

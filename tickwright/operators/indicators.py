@@ -1,16 +1,16 @@
 """Technical indicators over closing prices. Intervals without trades are skipped, not filled."""
 
 from collections.abc import Callable
-from functools import partial
-from itertools import accumulate
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import MINUTE, utc_date
 from tickwright.operators.candles import closes, minute_closes
-from tickwright.operators.scan import Batches, numbers, scan_groups, with_columns
+from tickwright.operators.scan import Batches, scan_groups, with_columns
 from tickwright.schemas import DOUBLE, layout
 
 
@@ -18,7 +18,14 @@ def _bars_in_order() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("minute_start")
 
 
-def _scan_closes(trades: DataFrame, walk: Callable[[Batches], Batches], *added: str) -> DataFrame:
+def _per_symbol(
+    trades: DataFrame, extend: Callable[[pa.RecordBatch], pa.RecordBatch], *added: str
+) -> DataFrame:
+    """Add columns to each symbol's whole series of minute closes, which the calendar bounds."""
+
+    def walk(batches: Batches) -> Batches:
+        yield extend(pa.concat_batches(list(batches)))
+
     bars = minute_closes(trades)
     schema = layout(bars.schema, **dict.fromkeys(added, DOUBLE))
     return scan_groups(bars, ["symbol"], ["minute_start"], walk, schema)
@@ -82,59 +89,35 @@ def bollinger(trades: DataFrame, bars: int = 20, deviations: float = 2.0) -> Dat
     )
 
 
-class _ExponentialAverage:
-    """Starts at a series' first value and continues from one piece of it to the next."""
-
-    def __init__(self, span: int):
-        self._weight = 2 / (span + 1)
-        self._last: float | None = None
-
-    def extend(self, values: np.ndarray) -> np.ndarray:
-        weight = self._weight
-        steps = accumulate(
-            values.tolist(), lambda mean, value: mean + weight * (value - mean), initial=self._last
-        )
-        averages = np.fromiter(steps, float)[-len(values) :]
-        self._last = float(averages[-1])
-        return averages
+def _smoothed(values: np.ndarray, weight: float) -> np.ndarray:
+    """The exponential average that starts at the first value and gives each new one this weight."""
+    return pd.Series(values).ewm(alpha=weight, adjust=False).mean().to_numpy()
 
 
 def macd(trades: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Two exponential averages of the minute closes, their difference, and its own average."""
     names = (f"ema_{fast}", f"ema_{slow}", "macd", "signal_line")
 
-    def walk(batches: Batches) -> Batches:
-        fast_average, slow_average, signal_average = map(_ExponentialAverage, (fast, slow, signal))
-        for batch in batches:
-            prices = batch["close_price"].to_numpy()
-            fast_line, slow_line = fast_average.extend(prices), slow_average.extend(prices)
-            gap = fast_line - slow_line
-            lines = (fast_line, slow_line, gap, signal_average.extend(gap))
-            yield with_columns(batch, **dict(zip(names, lines)))
-
-    return _scan_closes(trades, walk, *names)
-
-
-def _walk_strength(batches: Batches, period: int) -> Batches:
-    changes, previous, gain, loss = -1, 0.0, 0.0, 0.0
-    for batch in batches:
-        strengths = []
-        for close in numbers(batch, "close_price"):
-            changes += 1
-            rise, fall = (close - previous, 0.0) if close > previous else (0.0, previous - close)
-            previous = close
-            if changes > period:
-                gain = ((period - 1) * gain + rise) / period
-                loss = ((period - 1) * loss + fall) / period
-            elif changes == period:
-                gain, loss = (gain + rise) / period, (loss + fall) / period
-            elif changes > 0:
-                gain, loss = gain + rise, loss + fall
-            if changes >= period:
-                strengths.append(100 * (gain / (gain + loss)) if gain + loss else 50.0)
-        yield with_columns(batch[len(batch) - len(strengths) :], rsi=np.array(strengths))
+    def lines(bars: pa.RecordBatch) -> pa.RecordBatch:
+        prices = bars["close_price"].to_numpy()
+        fast_line, slow_line = (_smoothed(prices, 2 / (span + 1)) for span in (fast, slow))
+        gap = fast_line - slow_line
+        added = (fast_line, slow_line, gap, _smoothed(gap, 2 / (signal + 1)))
+        return with_columns(bars, **dict(zip(names, added)))
+
+    return _per_symbol(trades, lines, *names)
 
 
 def relative_strength(trades: DataFrame, period: int = 14) -> DataFrame:
     """Wilder's relative strength index of the minute closes, once ``period`` changes are known."""
-    return _scan_closes(trades, partial(_walk_strength, period=period), "rsi")
+
+    def average(moves: np.ndarray) -> np.ndarray:
+        return _smoothed(np.append(moves[:period].sum() / period, moves[period:]), 1 / period)
+
+    def strengths(bars: pa.RecordBatch) -> pa.RecordBatch:
+        changes, rated = np.diff(bars["close_price"].to_numpy()), bars.slice(period)
+        gain, loss = average(changes.clip(min=0)), average((-changes).clip(min=0))
+        share = np.divide(gain, gain + loss, out=np.full(len(gain), 0.5), where=gain + loss > 0)
+        return with_columns(rated, rsi=100 * share[: len(rated)])
+
+    return _per_symbol(trades, strengths, "rsi")

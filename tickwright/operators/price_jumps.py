@@ -1,15 +1,15 @@
 """Alerts for prices that have moved too far from their anchor, the price of the last alert."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.operators.joins import lookup
 from tickwright.operators.ordered import running_max
-from tickwright.operators.resets import Rule, walk_with_resets
+from tickwright.operators.resets import Report, Rule, walk_with_resets
 from tickwright.operators.selection import identified, in_arrival_order, priced
 from tickwright.schemas import DOUBLE, LONG, STRING, TIMESTAMP, layout
 
@@ -36,8 +36,8 @@ def anchor_changes(trades: DataFrame, anchors: DataFrame, threshold: float) -> D
     }
     walked = walk_with_resets(
         series.with_rows(series.rows.where(not_outdated).withColumns(start)),
-        Rule("price", step=_follow_anchor, reset=lambda price: price, outline=_first_swing),
-        keep=_TRADE.names,
+        ANCHORING,
+        Report(_TRADE.names, _last_trades, _TRADE),
     )
     return walked.where("is_event").select(
         *_TRADE.names, F.col("state").alias("anchor_price"), F.col("events").alias("alert_no")
@@ -62,29 +62,22 @@ def advance_anchors(anchors: DataFrame, trades: DataFrame, changes: DataFrame) -
     )
 
 
-def _follow_anchor(anchor: float, price: float, threshold: float) -> tuple[bool, float]:
+def _leave_band(
+    anchor: float, prices: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
     """A symbol without an anchor has NaN for it, which no price is close to."""
-    return (False, anchor) if abs(price / anchor - 1) <= threshold else (True, price)
+    return np.full(len(prices), anchor), ~(np.abs(prices / anchor - 1) <= threshold)
 
 
-def _first_swing(prices: Sequence[float], threshold: float) -> tuple[Sequence[float], int]:
-    """By the time prices have ranged wider than the band around any anchor, one has left it."""
-    extremes = list(_extremes(prices, threshold))
-    ranges = np.maximum.accumulate(extremes) / np.minimum.accumulate(extremes)
-    fits_a_band = ranges * (1 - threshold) <= (1 + threshold) * (1 + 1e-9)
-    return extremes, min(len(extremes), np.count_nonzero(fits_a_band) + 1)
+def _first_swing(prices: np.ndarray, threshold: float) -> np.ndarray:
+    """The first alert is a new high or low, and comes before prices range wider than any band."""
+    high, low = np.maximum.accumulate(prices)[:-1], np.minimum.accumulate(prices)[:-1]
+    fits_a_band = high / low * (1 - threshold) <= (1 + threshold) * (1 + 1e-9)
+    return np.flatnonzero(np.append(True, fits_a_band & ((prices[1:] > high) | (prices[1:] < low))))
 
 
-def _extremes(prices: Iterable[float], threshold: float) -> Iterator[float]:
-    """The new highs and lows of each calm run, whose range is within the threshold.
+def _last_trades(trades: pa.RecordBatch, firsts: np.ndarray, lasts: np.ndarray) -> pa.RecordBatch:
+    return trades.select(_TRADE.names).take(lasts)
 
-    The first alert in such a run must be a new extreme, or an earlier trade would have raised it.
-    It puts the anchor inside the run's range, so there can be no second.
-    """
-    low, high = math.inf, 0.0
-    for price in prices:
-        if not low <= price <= high:
-            yield price
-            low, high = min(low, price), max(high, price)
-            if high / low - 1 > threshold:
-                low = high = price
+
+ANCHORING = Rule("price", _leave_band, lambda price: price, _first_swing, accumulates=False)

@@ -4,15 +4,17 @@ Whether a row is an event, such as a full bar or a price alert, depends on every
 a busy symbol cannot go through one task. But the state after an event depends on that row alone,
 so the symbol's slices can be handled in three steps:
 
-1. Each slice, in parallel, works out how it would end for every row that could be its first event.
-   Those are only its first few rows.
-2. Per symbol, these small previews are chained to learn what each slice really inherits.
+1. Each slice, in parallel, works out its last event for every row that could be its first. Its
+   preview is those rows, and the ones from the earliest such last event on.
+2. Per symbol, the previews are chained to learn what each slice really inherits.
 3. Each slice, in parallel, is walked from there.
+
+Python takes one step per event. The rows in between are searched by array operations.
 """
 
-from array import array
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -20,136 +22,166 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructType
 
 from tickwright.operators.ordered import SLICE, SlicedSeries
-from tickwright.operators.scan import Batches, numbers, scan_groups, with_columns
+from tickwright.operators.scan import Batches, scan_groups, split_by_key, with_columns
 from tickwright.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, layout
 
-# A slice with more rows than this that could be its first event has too many endings to try. It
-# passes its values on instead, and the chaining step walks them itself.
-MAX_PREVIEWED_ENDINGS = 1024
-
 _PROGRESS = layout(events=LONG, state=DOUBLE)
 _START = layout(symbol=STRING, slice_no=INT, limit=DOUBLE, events=LONG, state=DOUBLE)
-_PREVIEW = layout(_START, values=ArrayType(DOUBLE), endings=ArrayType(_PROGRESS))
+# If the row at ``place`` is the first event, the slice has ``count`` events and the ``last`` there.
+_PREVIEW = layout(_START, place=LONG, value=DOUBLE, count=LONG, last=LONG)
 _INHERITANCE = layout(symbol=STRING, slice_no=INT, inherited=_PROGRESS)
 
 
 class Rule(NamedTuple):
     """A recurrence over the numbers in one column.
 
-    ``step(state, value, limit)`` says whether the value is an event, and gives the next state.
-    ``reset(value)`` is that state if it is one.
-    ``outline(values, limit)`` gives those values of a slice that can matter, and among how many of
-    them, from the start, any first event must be.
+    ``advance(state, values, limit)`` gives the state at each value if no event comes first, and
+    whether that value would then be an event. ``reset(value)`` is the state after an event.
+    ``candidates(values, limit)`` are the places where a slice's first event can be, whatever it
+    inherits. A rule ``accumulates`` if values between events change its state; a later event must
+    then never lead to an earlier next one.
     """
 
     column: str
-    step: Callable[[float, float, float], tuple[bool, float]]
+    advance: Callable[[float, np.ndarray, float], tuple[np.ndarray, np.ndarray]]
     reset: Callable[[float], float]
-    outline: Callable[[Sequence[float], float], tuple[Sequence[float], int]]
+    candidates: Callable[[np.ndarray, float], np.ndarray]
+    accumulates: bool
+
+
+class Report(NamedTuple):
+    """What to keep of stretches: ``describe(batch, first rows, last rows)`` and its layout."""
+
+    columns: Sequence[str]
+    describe: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
+    schema: StructType
 
 
-def walk_with_resets(series: SlicedSeries, rule: Rule, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of each row, the ``events`` and ``state`` before it, and ``is_event``.
+def walk_with_resets(series: SlicedSeries, rule: Rule, report: Report) -> DataFrame:
+    """A row per stretch of rows that ends with an event, or with a slice or batch.
 
     The series is keyed by symbol. Its rows carry their symbol's ``limit``, and the ``events`` and
-    ``state`` that it starts from. ``step_no`` rises along a symbol's rows.
+    ``state`` that it starts from. A stretch has the report's columns, the ``events`` before it, the
+    ``state`` at its last row and whether that ``is_event``. ``step_no`` rises along a symbol.
     """
     rows = series.rows
     if series.is_sliced:
         preview, chain = partial(_preview, rule=rule), partial(_chain, rule=rule)
         previews = series.divided().scan(preview, [*_START.names, rule.column], _PREVIEW)
-        inherited = scan_groups(previews, ["symbol"], [SLICE], chain, _INHERITANCE)
+        inherited = scan_groups(previews, ["symbol"], [SLICE, "place"], chain, _INHERITANCE)
         starts = {name: F.coalesce(f"inherited.{name}", name) for name in _PROGRESS.names}
         rows = series.inherit(inherited).withColumns(starts)
-    schema = layout(rows.select(*keep).schema, _PROGRESS, is_event=BOOLEAN, step_no=LONG)
-    needed = [*keep, *_PROGRESS.names, "limit", rule.column]
-    walk = partial(_walk, rule=rule, keep=list(keep))
+    schema = layout(report.schema, _PROGRESS, is_event=BOOLEAN, step_no=LONG)
+    needed = [*report.columns, *_PROGRESS.names, "limit", rule.column]
+    walk = partial(_walk, rule=rule, describe=report.describe)
     return series.with_rows(rows).scan(walk, needed, schema)
 
 
-def _first_event(
-    rule: Rule, values: Sequence[float], start: int, state: float, limit: float
-) -> tuple[int | None, float]:
-    """Where the first event from ``start`` on falls, if anywhere, and the state reached."""
-    step = rule.step
-    for at in range(start, len(values)):
-        is_event, state = step(state, values[at], limit)
-        if is_event:
-            return at, state
-    return None, state
-
-
-def _endings(
-    rule: Rule, values: Sequence[float], limit: float, count: int
-) -> list[tuple[int, float]]:
-    """For an event at each of the first values: the events from there on, and the final state.
-
-    Walks from different starts soon share an event, and from there the earlier result is reused.
-    """
-    known: dict[int, tuple[int, float]] = {}
-    for at in range(count):
-        passed = []
-        while at is not None and at not in known:
-            passed.append(at)
-            at, state = _first_event(rule, values, at + 1, rule.reset(values[at]), limit)
-        events, state = (0, state) if at is None else known[at]
-        for more_events, event in enumerate(reversed(passed), start=1):
-            known[event] = (events + more_events, state)
-    return [known[at] for at in range(count)]
+def preview_of(rule: Rule, values: np.ndarray, limit: float) -> dict[str, np.ndarray]:
+    """The columns ``place``, ``value``, ``count`` and ``last`` of one slice's preview."""
+    search, candidates = _Search(rule, values, limit), rule.candidates(values, limit)
+    counts, lasts = np.array(search.endings(candidates.tolist())).T
+    ending = np.arange(lasts.min(), len(values)) if rule.accumulates else lasts
+    places = np.union1d(candidates, ending)
+    outcomes = np.zeros((2, len(places)), np.int64)
+    outcomes[:, np.searchsorted(places, candidates)] = counts, lasts
+    return {"place": places, "value": values[places], "count": outcomes[0], "last": outcomes[1]}
+
+
+class _Search(NamedTuple):
+    """Finds events among values. The place after the last value stands for none."""
+
+    rule: Rule
+    values: np.ndarray
+    limit: float
+
+    def first(self, start: int, state: float) -> tuple[int, float]:
+        """The first event from ``start`` on and the state there, looking ever further ahead."""
+        width = 64
+        while start < len(self.values):
+            ahead = self.values[start : start + width]
+            states, events = self.rule.advance(state, ahead, self.limit)
+            if events[at := int(events.argmax())]:
+                return start + at, states[at]
+            start, state, width = start + width, states[-1], 2 * width
+        return len(self.values), state
+
+    def after(self, event: int) -> tuple[int, float]:
+        return self.first(event + 1, self.rule.reset(self.values[event]))
+
+    def successors(self, events: list[int]) -> list[int]:
+        """The next event after each. Where order is kept, a range with equal ends is done."""
+        if not self.rule.accumulates or len(events) <= 4:
+            return [self.after(event)[0] for event in events]
+        if (following := self.after(events[0])[0]) == self.after(events[-1])[0]:
+            return [following] * len(events)
+        half = len(events) // 2
+        return self.successors(events[:half]) + self.successors(events[half:])
+
+    def endings(self, candidates: list[int]) -> list[tuple[int, int]]:
+        """For an event at each candidate: the number of events from there on, and the last one.
+
+        Walks from different starts soon share an event, and then reuse the earlier result.
+        """
+        known: dict[int, tuple[int, int]] = {}
+        for candidate, at in zip(candidates, self.successors(candidates)):
+            passed = [candidate]
+            while at < len(self.values) and at not in known:
+                passed.append(at)
+                at, _ = self.after(at)
+            count, last = known.get(at, (0, passed[-1]))
+            for more, event in enumerate(reversed(passed), start=1):
+                known[event] = count + more, last
+        return [known[candidate] for candidate in candidates]
 
 
 def _preview(batches: Batches, rule: Rule) -> Batches:
-    values = array("d")
+    pieces = []
     for batch in batches:
-        values.extend(numbers(batch, rule.column))
-    (preview,) = batch[:1].select(_START.names).to_pylist()
-    values, candidates = rule.outline(values, preview["limit"])
-    if candidates <= MAX_PREVIEWED_ENDINGS:
-        preview["endings"] = _endings(rule, values, preview["limit"], candidates)
-        values = values[:candidates]
-    preview["values"] = np.asarray(values)
-    yield pa.RecordBatch.from_pylist([preview], to_arrow_schema(_PREVIEW))
+        pieces.append(batch[rule.column].to_numpy().copy())
+    preview = preview_of(rule, np.concatenate(pieces), batch["limit"][0].as_py())
+    yield with_columns(batch.select(_START.names).take(0 * preview["place"]), **preview)
 
 
 def _chain(batches: Batches, rule: Rule) -> Batches:
     heirs = []
-    previews = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
-    for place, preview in enumerate(previews):
-        if place == 0:
-            events, state = preview["events"], preview["state"]
+    pieces = (piece for batch in batches for piece in split_by_key(batch, ["symbol", SLICE]))
+    for number, (key, group) in enumerate(groupby(pieces, key=lambda piece: piece[0])):
+        preview = pa.Table.from_batches(batch for _, batch in group)
+        if number == 0:
+            events, state = preview["events"][0].as_py(), preview["state"][0].as_py()
         else:
-            heirs.append((preview["symbol"], preview[SLICE], (events, state)))
-        for at, value in enumerate(preview["values"]):
-            is_event, state = rule.step(state, value, preview["limit"])
-            if is_event and preview["endings"]:
-                ending = preview["endings"][at]
-                events, state = events + ending["events"], ending["state"]
-                break
-            events += is_event
+            heirs.append((*key, (events, state)))
+        search = _Search(rule, preview["value"].to_numpy(), preview["limit"][0].as_py())
+        at, state = search.first(0, state)
+        if at < len(preview):
+            events += preview["count"][at].as_py()
+            _, state = search.after(preview["place"].index(preview["last"][at]).as_py())
     row_type = pa.struct(to_arrow_schema(_INHERITANCE))
     yield pa.RecordBatch.from_struct_array(pa.array(heirs, row_type))
 
 
-def _walk(batches: Batches, rule: Rule, keep: list[str]) -> Batches:
-    step, step_no = rule.step, None
+def _walk(batches: Batches, rule: Rule, describe: Callable) -> Batches:
+    step_no = None
     for batch in batches:
         if step_no is None:
             events, state, limit = (batch[name][0].as_py() for name in ("events", "state", "limit"))
             step_no = batch[SLICE][0].as_py() << 40 if SLICE in batch.column_names else 0
-        states, flags = [], []
-        for value in numbers(batch, rule.column):
-            states.append(state)
-            is_event, state = step(state, value, limit)
-            flags.append(is_event)
-        events_so_far = events + np.cumsum(flags)
+        search = _Search(rule, batch[rule.column].to_numpy(), limit)
+        stops = [search.first(0, state)]
+        while stops[-1][0] < len(batch):
+            stops.append(search.after(stops[-1][0]))
+        ends, states = map(np.array, zip(*stops))
+        firsts = np.append(0, ends[:-1] + 1)
+        count = np.count_nonzero(firsts < len(batch))
         yield with_columns(
-            batch.select(keep),
-            events=events_so_far - flags,
-            state=np.array(states),
-            is_event=np.array(flags),
-            step_no=step_no + np.arange(len(batch)),
+            describe(batch, firsts[:count], np.minimum(ends[:count], len(batch) - 1)),
+            events=events + np.arange(count),
+            state=states[:count],
+            is_event=ends[:count] < len(batch),
+            step_no=step_no + firsts[:count],
         )
-        events, step_no = events_so_far[-1], step_no + len(batch)
+        events, state, step_no = events + len(stops) - 1, states[-1], step_no + len(batch)

@@ -31,7 +31,7 @@ def scan_groups(
     """
 
     def walk_partition(batches: Batches) -> Batches:
-        pieces = (piece for batch in batches for piece in _split_by_key(batch, keys))
+        pieces = (piece for batch in batches for piece in split_by_key(batch, keys))
         for _, group in groupby(pieces, key=itemgetter(0)):
             yield from walk(batch for _, batch in group)
 
@@ -41,9 +41,10 @@ def scan_groups(
     return in_order.mapInArrow(walk_partition, schema)
 
 
-def _split_by_key(
+def split_by_key(
     batch: pa.RecordBatch, keys: Sequence[str]
 ) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The runs of rows with equal keys, each with those keys."""
     starts = np.zeros(len(batch), dtype=bool)
     starts[:1] = True
     for key in keys:
@@ -52,11 +53,6 @@ def _split_by_key(
         yield tuple(batch[key][start].as_py() for key in keys), batch[start:end]
 
 
-def numbers(batch: pa.RecordBatch, name: str) -> list[float]:
-    """A column without nulls as Python numbers, by the fastest route."""
-    return batch[name].to_numpy().tolist()
-
-
 def with_columns(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """The batch with more columns at its end."""
     for name, values in columns.items():

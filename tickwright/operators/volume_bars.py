@@ -4,19 +4,27 @@ Volumes are added one by one in the same order as a single pass would, so result
 a symbol's trades are spread over tasks.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.operators.candles import candle_prices
+from tickwright.operators.candles import PRICES, merged_prices
 from tickwright.operators.joins import lookup
 from tickwright.operators.percentiles import distribution, percentile
-from tickwright.operators.resets import Rule, walk_with_resets
+from tickwright.operators.resets import Report, Rule, walk_with_resets
 from tickwright.operators.selection import identified, in_trade_order, sized
+from tickwright.schemas import DOUBLE, LONG, STRING, TIMESTAMP, layout
 from tickwright.storage.batch_table import measured
 
+_STRETCH = layout(
+    symbol=STRING,
+    first_trade=TIMESTAMP,
+    last_trade=TIMESTAMP,
+    **dict.fromkeys(PRICES, DOUBLE),
+    trade_count=LONG,
+)
+
 
 def equal_volume_candles(trades: DataFrame, medians_per_bar: int = 20) -> DataFrame:
     """Cut each symbol's trades into bars of at least so many times its median volume.
@@ -33,25 +41,36 @@ def equal_volume_candles(trades: DataFrame, medians_per_bar: int = 20) -> DataFr
     empty_bar = {"events": F.lit(0).cast("long"), "state": F.lit(0.0)}
     walked = walk_with_resets(
         series.with_rows(series.rows.withColumns(empty_bar)),
-        Rule("volume", step=_add_volume, reset=lambda volume: 0.0, outline=_first_bar),
-        keep=["symbol", "trade_timestamp", "price", "volume"],
+        FILLING,
+        Report(["symbol", "trade_timestamp", "price"], _describe, _STRETCH),
     )
     return walked.groupBy("symbol", (F.col("events") + 1).alias("bar_no")).agg(
-        F.min("trade_timestamp").alias("first_trade"),
-        F.max("trade_timestamp").alias("last_trade"),
-        *candle_prices(F.col("step_no")),
-        F.max(F.col("state") + F.col("volume")).alias("volume"),
-        F.count("*").alias("trade_count"),
+        F.min("first_trade").alias("first_trade"),
+        F.max("last_trade").alias("last_trade"),
+        *merged_prices("step_no", "step_no"),
+        F.max("state").alias("volume"),
+        F.sum("trade_count").alias("trade_count"),
         F.bool_or("is_event").alias("is_complete"),
     )
 
 
-def _add_volume(filled: float, volume: float, target: float) -> tuple[bool, float]:
-    filled += volume
-    return (True, 0.0) if filled >= target else (False, filled)
+def _describe(trades: pa.RecordBatch, firsts: np.ndarray, lasts: np.ndarray) -> pa.RecordBatch:
+    prices, times = trades["price"].to_numpy(), trades["trade_timestamp"]
+    extremes = np.maximum.reduceat(prices, firsts), np.minimum.reduceat(prices, firsts)
+    columns = [trades["symbol"].take(firsts), times.take(firsts), times.take(lasts)]
+    columns += [prices[firsts], *extremes, prices[lasts], lasts - firsts + 1]
+    return pa.record_batch(columns, _STRETCH.names)
+
 
+def _fill(filled: float, volumes: np.ndarray, target: float) -> tuple[np.ndarray, np.ndarray]:
+    sums = volumes.copy()
+    sums[0] += filled
+    return sums.cumsum(out=sums), sums >= target
 
-def _first_bar(volumes: Sequence[float], target: float) -> tuple[Sequence[float], int]:
+
+def _first_bar(volumes: np.ndarray, target: float) -> np.ndarray:
     """Inherited volume can only close a slice's first bar sooner than it would close from empty."""
-    full = (count for count, filled in enumerate(accumulate(volumes), start=1) if filled >= target)
-    return volumes, next(full, len(volumes))
+    return np.arange(np.searchsorted(volumes[:-1].cumsum(), target) + 1)
+
+
+FILLING = Rule("volume", _fill, lambda volume: 0.0, _first_bar, accumulates=True)
