@@ -8,6 +8,7 @@ from tests.support.datasets import Dataset, write_empty
 from tests.support.hostile import write_hostile
 from tickwright.operators.cuts import MIN_SLICE_ROWS
 from tickwright.session import settings
+from tickwright.storage import location
 from tickwright.storage.location import Location
 
 # Makes small data take the paths of large data: many slices and batches, and no broadcasts.
@@ -67,8 +68,22 @@ def folder(spark, tmp_path):
     return Location(spark, str(tmp_path))
 
 
+@pytest.fixture
+def side_table(spark, folder, tmp_path, monkeypatch):
+    """Reads a table, named by a pattern, that a job of this test stored in its workspace."""
+
+    def read(pattern):
+        (found,) = (tmp_path / "shared").glob(pattern)
+        return spark.read.parquet(str(found), recursiveFileLookup=True)
+
+    monkeypatch.setattr(location, "shared_folder", lambda _: folder / "shared")
+    return read
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample data sets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

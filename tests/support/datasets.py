@@ -13,6 +13,7 @@ TABLES = (
     "events",
     "feed_messages",
     "instruments",
+    "misdated_records",
     "summary_log",
     "symbol_lookups",
     "tape_reports",

@@ -79,6 +79,9 @@ BROKEN_FRAMES = [
     '{"data":[],"type":"trade"}\n{"data":[{}],"type":"trade"}',
     "{'data':[],'type':'trade'}",
     '{"data":[{"p":1.5',
+    '{"data":{"p":"-1.5e2","v":"0","s":"HOT","t":17.9,"c":[null]}}',
+    '{"data":[null,{"t":-0.5},{"t":-2.00},{"t":1.7e12},{"t":-1e-3},{"t":1e19},{"t":"1"}],"type":1}',
+    '{"data":[{"p":" 1"},{"p":"01"},{"p":"1."},{"v":"1\\n"},{"v":"1d"},{"v":"2E+1"}],"type":"x"}',
 ]
 UNUSUAL_FRAMES = [
     '{"data":null,"type":null}',
@@ -89,6 +92,8 @@ UNUSUAL_FRAMES = [
     '{"data":[{"t":9223372036854775807,"p":0.1234567890123456789}],"type":"trade"}',
     '{"data":[{"t":-9223372036854775808,"v":12345678901234567890}],"type":"trade"}',
     '{"data":[{"s":"HOT","p":1,"v":2,"t":-62135596800000}],"type":"trade"}',
+    '{"data":[{"s":"HOT","p":1,"v":2,"t":5}],"type":"trade","x":1,"x":2}',
+    '{"data":[{"s":"HOT","p":3,"v":2,"t":6,"z":{"a":1,"a":1},"s":"HOT"}],"type":"a","type":"a"}',
 ]
 TICKER_LISTS = [
     "['HOT', \"AH\", 'HOT', 'BA' ,'\U0001f600',]",
@@ -111,6 +116,7 @@ TICKER_LISTS = [
 PROPS = [
     '{"k": 3}',
     '{"k":2.5e0}',
+    '{"k":3,"z":1,"z":1}',
     '{"k":"4"}',
     '{"K":1}',
     '{"a":{"k":1}}',
@@ -257,6 +263,18 @@ def _records(make):
     return rows
 
 
+def _misdated(make):
+    rows = [{"appended_at": START, "payload": payload} for payload in _payloads(make)[-12:]]
+    for at in range(240):
+        arrival, message = START + at * MINUTE, make.envelope()
+        for trade in message["data"]:
+            lead = make.choice((0, 0, 15 * SECOND, 15 * SECOND + MILLISECOND, 400 * DAY, HOUR))
+            delay = make.sometimes(0, (HOUR, 61 * MINUTE, 2 * HOUR), share=0.4)
+            trade["t"] = make.sometimes((arrival + lead - delay) // MILLISECOND, (None, arrival))
+        rows.append({"appended_at": arrival, "payload": wire.encode(message)})
+    return [{"partition_id": at % 2, "record_offset": at, **row} for at, row in enumerate(rows)]
+
+
 def _frames(make):
     payloads = [json.dumps(make.envelope()) for _ in range(250)] + BROKEN_FRAMES + UNUSUAL_FRAMES
     rows = []
@@ -341,5 +359,6 @@ def write_hostile(folder, like, seed=1):
             }
             for trade in trades[:600]
         ],
+        "misdated_records": _misdated(make),
     }
     return write_dataset(folder, tables, like)

@@ -95,7 +95,7 @@ def _is(value, *types):
     return value is None or type(value) in types
 
 
-def _trade_fits(trade):
+def trade_fits(trade):
     return (
         _is(trade["c"], list)
         and all(_is(code, str) for code in trade["c"] or [])
@@ -119,7 +119,7 @@ def parse_frame(text):
     if not (_is(frame["type"], str) and _is(data, list) and all(_is(e, dict) for e in data or [])):
         return None
     data = data and [None if e is None else {key: e.get(key) for key in "cpstv"} for e in data]
-    if not all(_trade_fits(trade) for trade in data or [] if trade):
+    if not all(trade_fits(trade) for trade in data or [] if trade):
         return None
     return {"data": data, "type": frame["type"]}
 

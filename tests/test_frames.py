@@ -15,6 +15,7 @@ from tickwright.operators.frames import parse_frames
 from tickwright.schemas import STRING, Envelope, layout
 
 SOUND = '{"data":[{"c":["1",null],"p":1.5e-3,"s":",A:1","t":170,"v":20},null],"type":"trade"}'
+REPEATED_FIELDS = ['"p":1,"p":2', '"p":"x","p":2', '"p":2,"p":"x"', '"p":{"v":[3]},"t":1,"p":null']
 
 
 def frames(spark, payloads):
@@ -34,6 +35,13 @@ def test_every_single_edit_of_a_frame_is_judged_alike(spark):
         assert (row["message"] is None) == (row["rejection"] is not None)
 
 
+def test_of_a_repeated_key_the_last_value_counts(spark):
+    repeats = [f'{{"data":[{{{fields}}},{{"v":1}}],"type":"trade"}}' for fields in REPEATED_FIELDS]
+    repeats += [f'{{"data":{old},"type":7,"data":[{{}}],"type":"a"}}' for old in ([], [1], 5, {})]
+    for row in rows_of(parse_frames(frames(spark, repeats))):
+        assert row["message"] == wire.parse_frame(row["payload"]), row
+
+
 def kinds(value):
     if isinstance(value, dict):
         return {key: kinds(item) for key, item in value.items()}
@@ -59,6 +67,9 @@ def test_each_rejection_has_its_reason(spark):
         '{"type":"error","msg":"slow down"}': "error",
         '{"type":"trade"}': "missing_key",
         '{"data":[{"p":"1"}],"type":"trade"}': "wrong_type",
+        SOUND.replace("20}", "2" * 1100 + "}"): "beyond_parser_limits",
+        SOUND.replace('"c"', f'"{"c" * 60_000}"'): "beyond_parser_limits",
+        SOUND.replace('"c"', f'"x":{"[" * 1100}{"]" * 1100},"c"'): "beyond_parser_limits",
     }
     parsed = parse_frames(frames(spark, reasons))
     assert dict(parsed.select("payload", "rejection").collect()) == reasons

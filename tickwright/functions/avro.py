@@ -1,7 +1,7 @@
 """Binary envelopes as columns.
 
-Spark's own Avro functions are used when their package is loaded. Otherwise an Arrow UDF does the
-same work, so the jobs also run on a plain PySpark install.
+By default an Arrow UDF does the work, so the jobs run on a plain PySpark install. An envelope may
+ask for Spark's own Avro functions instead, which need their package and check text less strictly.
 """
 
 from dataclasses import dataclass
@@ -73,6 +73,9 @@ def has_avro_package(spark: SparkSession) -> bool:
 
 
 def codec_for(spark: SparkSession, envelope: Envelope | None = None) -> NativeCodec | ArrowCodec:
-    """The fastest codec that the session can run."""
-    codec = NativeCodec if has_avro_package(spark) else ArrowCodec
-    return codec(envelope or Envelope.load())
+    """The codec that an envelope asks for."""
+    if not (envelope and envelope.native_codec):
+        return ArrowCodec(envelope or Envelope.load())
+    if not has_avro_package(spark):
+        raise RuntimeError("the native codec needs the package org.apache.spark:spark-avro")
+    return NativeCodec(envelope)

@@ -92,6 +92,8 @@ def wall_clock_as_utc(time: Column) -> Column:
 
 def is_iana_zone(name: Column) -> Column:
     """Whether a name is in the IANA database and known to Spark; bare offsets are not."""
-    listed = F.split(F.lit(",".join(sorted(zoneinfo.available_timezones()))), ",")
+    if not (zones := zoneinfo.available_timezones()):
+        raise RuntimeError("no time zones are installed; install the package tzdata")
+    listed = F.split(F.lit(",".join(sorted(zones))), ",")
     some_time = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), name)
     return F.array_contains(listed, name) & some_time.isNotNull()

@@ -24,9 +24,10 @@ def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add a variant column holding a text's JSON value, null unless it is exactly one value.
 
     The text is parsed inside an array, followed by its own hash: the hash is the second element
-    only if the text was one complete value. An object that repeats a key has no defined meaning
-    and is not read.
+    only if the text was one complete value. Of a repeated key the last value counts. Spark reads
+    that rule from the session whenever the result is evaluated, so it is set there for good.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = rows.withColumn(name, evaluated_once(F.try_parse_json(sealed)))
@@ -34,6 +35,11 @@ def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
     return parsed.withColumn(name, F.when(intact, F.try_variant_get(name, "$[0]", "variant")))
 
 
+def beyond_parser_limits(text: Column) -> Column:
+    """Whether a text has a number, a key or a nesting that Spark's parser refuses, valid or not."""
+    return text.rlike(r'[0-9.]{1000}|"[^"]{50000,}+"\s*+:|(?:[\[{][^\[\]{}]*+){999}+')
+
+
 def is_object(value: Column) -> Column:
     """Whether a value is an object, found without looking inside it."""
     return value.try_cast(T.StructType()).isNotNull()

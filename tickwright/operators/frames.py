@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.evaluation import evaluated_once
-from tickwright.functions.strict_json import fits, is_object, member, plainly_fits, with_document
+from tickwright.functions.strict_json import (
+    beyond_parser_limits,
+    fits,
+    is_object,
+    member,
+    plainly_fits,
+    with_document,
+)
 from tickwright.schemas import Envelope
 
 # Frame types that the feed sends without data: keep-alives and complaints.
@@ -19,7 +26,8 @@ def parse_frames(frames: DataFrame, envelope: Envelope | None = None) -> DataFra
     """Add ``message`` for accepted frames and ``rejection``, the reason, for all others.
 
     A frame is accepted if its ``payload`` is a JSON object that has every key of the envelope, with
-    values that fit it. One ill-typed trade rejects its whole frame; unknown keys are dropped.
+    values that fit it. One ill-typed trade rejects its whole frame; unknown keys are dropped,
+    and of a repeated key the last value counts.
     """
     schema = (envelope or Envelope.load()).struct
     document = F.col("_document")
@@ -28,6 +36,7 @@ def parse_frames(frames: DataFrame, envelope: Envelope | None = None) -> DataFra
     rejection = (
         F.when(F.isnull("payload"), "no_payload")
         .when(F.isnull("_doubtful"), None)
+        .when(document.isNull() & beyond_parser_limits(F.col("payload")), "beyond_parser_limits")
         .when(document.isNull(), "not_json")
         .when(~is_object(document), "not_an_object")
         .when(~lacks_key & fits(document, schema), None)

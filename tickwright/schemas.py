@@ -70,12 +70,13 @@ class Envelope:
     """The schema of a feed message, shared by its JSON and its binary form."""
 
     avro_json: str
+    native_codec: bool = False
 
     @classmethod
-    def load(cls, path: str | None = None) -> "Envelope":
+    def load(cls, path: str | None = None, native_codec: bool = False) -> "Envelope":
         """Read an Avro schema file; by default the one shipped with the package."""
         source = Path(path) if path else resources.files(__package__) / "envelope.avsc"
-        return cls(source.read_text(encoding="utf-8"))
+        return cls(source.read_text(encoding="utf-8"), native_codec)
 
     @property
     def avro(self) -> dict[str, Any]:
