@@ -32,7 +32,6 @@ def test_distinct_counts_are_within_five_percent(spark, data):
         FROM trades
         WHERE symbol IS NOT NULL AND trade_timestamp IS NOT NULL
         GROUP BY ROLLUP (ingest_date)
-        HAVING count(*) > 0
         """
     )
     truths = {row["ingest_date"]: row for row in rows_of(exact)}
@@ -45,6 +44,11 @@ def test_distinct_counts_are_within_five_percent(spark, data):
             assert abs(row[name] - truth[name]) <= max(2, 0.05 * truth[name])
 
 
+def test_without_trades_the_total_is_still_there(spark, empty):
+    assert statistics.approx_distinct_summary_keys(spark, empty.path).collect() == [(None, 0, 0, 0)]
+    assert statistics.approx_frequent_trade_sizes(spark, empty.path).isEmpty()
+
+
 def test_frequent_sizes_hold_every_common_pair_and_no_rare_one(spark, data):
     counts = Counter(
         (row["symbol"], row["volume"])

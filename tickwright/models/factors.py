@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.operators.correlation import SYMBOLS_PER_TILE, return_matrix, return_series
+from tickwright.operators.correlation import return_matrix, return_series
 from tickwright.operators.scan import Batches
 from tickwright.schemas import DOUBLE, INT, LONG, STRING, layout
 from tickwright.storage.location import materialize
 
+SYMBOLS_AT_ONCE = 256
 LOADING = layout(factor_no=INT, symbol=STRING, loading=DOUBLE, variance_share=DOUBLE)
 
 # Iterating on more vectors than are wanted makes the wanted ones converge in a few passes.
@@ -60,8 +61,8 @@ def _standardized(returns: DataFrame, min_hours: int) -> DataFrame:
 def _dense_blocks(batches: Batches, hours: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """A few symbols at a time, with their rows of Z'."""
     for batch in batches:
-        for start in range(0, len(batch), SYMBOLS_PER_TILE):
-            block = batch[start : start + SYMBOLS_PER_TILE]
+        for start in range(0, len(batch), SYMBOLS_AT_ONCE):
+            block = batch[start : start + SYMBOLS_AT_ONCE]
             yield block["symbol"], return_matrix(block["returns"], hours, missing=0.0)
 
 

@@ -16,7 +16,8 @@ from tickwright.schemas import DOUBLE, LONG, STRING, layout
 from tickwright.session import shuffle_width
 from tickwright.storage.location import materialize
 
-SYMBOLS_PER_TILE = 256
+# A band is as large as a task can hold, since each is copied once for every other.
+MAX_BAND_SYMBOLS, MAX_BAND_VALUES = 1024, 4_000_000
 
 _PAIR = layout(one=STRING, other=STRING, hour_count=LONG, correlation=DOUBLE)
 
@@ -52,7 +53,7 @@ def correlations(
     returns: DataFrame,
     min_hours: int = 8,
     at_least: float | None = None,
-    symbols_per_tile: int = SYMBOLS_PER_TILE,
+    symbols_per_tile: int = MAX_BAND_SYMBOLS,
 ) -> DataFrame:
     """Pearson's correlation of each pair of symbols over the hours in which both have a return.
 
@@ -60,7 +61,8 @@ def correlations(
     never joined pair by pair, and with ``at_least`` weaker pairs do not leave their tile.
     """
     series = materialize(return_series(returns).where(F.array_size("returns") >= min_hours))
-    bands = max(1, math.ceil(series.count() / symbols_per_tile))
+    symbols, hours = series.select(F.count("*"), F.max(F.array_size("returns"))).first()
+    bands = math.ceil(max(1, symbols / symbols_per_tile, symbols * (hours or 0) / MAX_BAND_VALUES))
     tile = {"row": F.least("band", "other_band"), "column": F.greatest("band", "other_band")}
     pairs = (
         series.withColumn("band", F.pmod(F.hash("symbol"), F.lit(bands)))

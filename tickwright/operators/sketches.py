@@ -12,6 +12,7 @@ from tickwright.operators.selection import once_per_uuid, placed, sized
 
 # 2^14 registers: at most 16 KiB per digest and a standard error near 0.8%.
 DIGEST_PRECISION = 14
+SKETCH_BRANCHES = 512
 
 
 def notional_quantiles(
@@ -47,28 +48,37 @@ def daily_digests(trades: DataFrame) -> DataFrame:
 
 def distinct_estimates(digests: DataFrame) -> DataFrame:
     """Distinct symbols and groups per day and, under a null date, over all the digests' days."""
-    return digests.rollup("ingest_date").agg(
-        F.sum("trade_count").alias("trade_count"),
+    measures = (
+        F.zeroifnull(F.sum("trade_count")).alias("trade_count"),
         F.hll_sketch_estimate(F.hll_union_agg("symbol_digest")).alias("symbol_estimate"),
         F.hll_sketch_estimate(F.hll_union_agg("group_digest")).alias("group_estimate"),
     )
+    days = digests.groupBy("ingest_date").agg(*measures)
+    return days.unionByName(digests.agg(*measures), allowMissingColumns=True)
 
 
 def frequent_sizes(trades: DataFrame, support: float = 0.001) -> DataFrame:
     """The pairs of symbol and volume that make up at least ``support`` of all trades, in one pass.
 
     A frequent-items sketch with 32 / support counters overcounts by less than an eighth of the
-    support. Cutting at three quarters of it keeps every frequent pair, and none below half.
+    support. Cutting at three quarters of it keeps every frequent pair, and none below half. The
+    tasks' sketches are merged in two levels, so that no task has to merge them all.
     """
     items = trades.where(F.isnotnull("symbol") & is_positive("volume")).select(
         F.concat_ws(" ", F.col("volume").cast("string"), "symbol").alias("item")
     )
-    most_frequent = F.call_function(
-        "approx_top_k", F.col("item"), F.lit(int(2 / support)), F.lit(int(32 / support))
+    counters = F.lit(int(32 / support))
+    branches = items.withColumn("branch", F.spark_partition_id() % SKETCH_BRANCHES)
+    sketches = branches.groupBy("branch").agg(
+        F.call_function("approx_top_k_accumulate", F.col("item"), counters).alias("sketch"),
+        F.count("*").alias("rows"),
     )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    most_frequent = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / support)))
     parts = F.split("item", " ", 2)
     return (
-        items.agg(most_frequent.alias("top"), F.count("*").alias("total_rows"))
+        sketches.groupBy(F.lit(True))
+        .agg(most_frequent.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top"), "total_rows")
         .where(F.col("count") >= 0.75 * support * F.col("total_rows"))
         .select(
