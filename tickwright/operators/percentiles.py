@@ -10,9 +10,13 @@ from tickwright.operators.ordered import SlicedSeries, running_sum
 from tickwright.storage.location import materialize
 
 
-def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key and distinct value: its ``occurrences``, rows ``at_or_below`` it, and ``total``."""
-    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("occurrences")))
+def distribution(rows: DataFrame, keys: Sequence[str], value: str, **measures: Column) -> DataFrame:
+    """Per key and distinct value: its ``occurrences``, rows ``at_or_below`` it, and ``total``.
+
+    ``measures`` are further aggregates over the rows with that value.
+    """
+    aggregates = (how.alias(name) for name, how in dict(measures, occurrences=F.count("*")).items())
+    counts = materialize(rows.groupBy(*keys, value).agg(*aggregates))
     totals = counts.groupBy(*keys).agg(F.sum("occurrences").alias("total"))
     series = SlicedSeries.by_size(counts, keys, [value])
     return lookup(series.running(at_or_below=running_sum(F.col("occurrences"))).rows, totals, keys)
@@ -21,3 +25,9 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def percentile(value: str, percent: int) -> Column:
     """Aggregate over a distribution: the value at position ceil(total * percent / 100)."""
     return F.min(F.when(F.col("at_or_below") * 100 >= F.col("total") * percent, F.col(value)))
+
+
+def median(value: str) -> Column:
+    """Aggregate over a distribution: the middle value, or the mean of the two middle ones."""
+    upper = F.min(F.when(F.col("at_or_below") * 2 > F.col("total"), F.col(value)))
+    return (percentile(value, 50) + upper) / 2

@@ -19,6 +19,11 @@ from tickwright.plans.market.indicators import (
     realized_volatility,
     relative_strength_index,
 )
+from tickwright.plans.market.portfolio import (
+    asset_class_index,
+    breakout_backtest,
+    historical_value_at_risk,
+)
 from tickwright.plans.market.prices import (
     bad_tick_detection,
     hourly_twap,
@@ -37,12 +42,15 @@ from tickwright.plans.market.reports import (
 
 __all__ = [
     "activity_heatmap",
+    "asset_class_index",
     "bad_tick_detection",
     "bollinger_bands",
+    "breakout_backtest",
     "cross_venue_spread",
     "currency_conversion_routes",
     "daily_top_movers",
     "gap_filled_minute_prices",
+    "historical_value_at_risk",
     "hourly_twap",
     "largest_trades",
     "macd_signal",
