@@ -14,13 +14,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import plain
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tickwright import cli
-from tickwright.app import SESSION_CHECKPOINTS, checkpoint_root, run_app
-from tickwright.config import AppConfig, ConfigError, OutputConfig, SourceConfig
+from tickwright.app import SESSION_CHECKPOINTS, checkpoint_root, run_app, run_producer
+from tickwright.config import AppConfig, ConfigError, FeedConfig, OutputConfig, SourceConfig
+from tickwright.maintenance.detail import DatedDetail
+from tickwright.maintenance.summaries import SummaryLog
 from tickwright.plans.registry import all_jobs
 from tickwright.schemas import TRADE
 from tickwright.session import settings
+from tickwright.sources.topic import FolderTopic
 from tickwright.storage.location import unique_name
 
 SETTINGS = """
@@ -99,6 +102,51 @@ def test_a_preview_prints_and_leaves_everything_for_the_real_run(spark, hostile,
     assert_same_rows(spark.read.parquet(config.output.detail_table).select(*TRADE.names), trades)
 
 
+def test_a_replaced_table_is_filled_again(spark, config, tmp_path):
+    place = {"database": f"test_{unique_name()}", "path": str(tmp_path / "warehouse")}
+    sizes = []
+    for afresh in (False, True, False):
+        output = OutputConfig(**place, dead_letter_path=str(tmp_path / "dead"), replace=afresh)
+        run_app(spark, replace(config, output=output))
+        sizes.append([spark.table(f"{output.database}.{t}").count() for t in ("detail", "summary")])
+    assert all(sizes[0]) and sizes == sizes[:1] * 3
+
+
+def test_dated_tables_are_kept_up_and_guarded_against_future_trades(spark, hostile, config, folder):
+    future = (folder / "future").path
+    output = OutputConfig("dated", path=folder.path, keep_days=3, future_trades_path=future)
+    output = replace(output, dead_letter_path=config.output.dead_letter_path)
+    run_app(spark, replace(config, output=output))
+
+    trades = plain.topic_trades(hostile.rows("topic_records"))
+    detail = DatedDetail(folder / "detail")
+    untimed = sum(trade["trade_timestamp"] is None for trade in trades)
+    tiers = dict(detail.totals_by_tier().groupBy("tier").sum("trade_count").collect())
+    assert tiers == {"detail": untimed, "history": len(trades) - untimed}
+    set_aside = rows_of(spark.read.parquet(future, recursiveFileLookup=True))
+    groups = set(map(plain.SUMMARY_KEY, rows_of(SummaryLog(folder / "summary").read())))
+    everything = set(map(plain.SUMMARY_KEY, trades))
+    assert groups < everything == groups.union(map(plain.SUMMARY_KEY, set_aside))
+
+
+def test_the_producer_checks_its_tickers_at_every_start(spark, folder, tmp_path):
+    paths = {f"{name}_path": str(tmp_path / name) for name in ("rejected", "lookups", "reports")}
+    feed = FeedConfig(str(tmp_path / "frames"), tickers="['A', 'B']", **paths)
+    topic = FolderTopic(folder / "topic")
+    config = AppConfig(SourceConfig(topic.location.path), feed=feed, drain=True)
+    (tmp_path / "frames").mkdir()
+    for number, found in enumerate("AB"):
+        spark.sql(
+            f"SELECT {number}L AS lookup_id, 0L AS connection_id, '{found}' AS ticker,"
+            f" now() AS looked_up_at, array(struct('{found}' AS symbol)) AS results"
+        ).write.mode("append").parquet(feed.lookups_path)
+        (tmp_path / "frames" / f"{number}.jsonl").write_text(frame(*({"s": s} for s in "ABC")))
+        check = run_producer(spark, replace(config, checkpoint_root=str(tmp_path / "state")))
+        assert check.refused.count() == 1 - number
+    sent = [plain.topic_trades([record]) for record in rows_of(topic.read())]
+    assert sorted([trade["symbol"] for trade in trades] for trades in sent) == [["A"], ["A", "B"]]
+
+
 def test_without_dead_letters_a_damaged_record_stops_both_streams(spark, config):
     strict = replace(config, output=replace(config.output, dead_letter_path=None), drain=False)
     with pytest.raises(StreamingQueryException, match="undecodable record in partition"):

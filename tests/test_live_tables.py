@@ -10,7 +10,8 @@ from tests.support.datasets import Arrivals
 from tickwright.functions import clock
 from tickwright.plans import live, summaries
 from tickwright.plans.registry import equivalent_sql
-from tickwright.sources.tables import stream_table
+from tickwright.session import settings
+from tickwright.sources.tables import BATCH_BYTES, stream_table
 from tickwright.storage.versioned_table import VersionedTable
 from tickwright.streaming import live_tables, tape_matching, watchers
 from tickwright.streaming.runner import UNTIL_DRAINED, drain
@@ -152,3 +153,23 @@ def test_with_a_lateness_windows_are_state_and_punctual_trades_all_count(
     assert stream.lastProgress.stateOperators[0].numRowsRemoved > 0
     assert_same_rows(means.read(), typical.sql(equivalent_sql(summaries.notional_tumbling_stream)))
     assert_same_rows(venues.read(), typical.sql(equivalent_sql(live.venue_turnover_stream)))
+
+
+@pytest.mark.parametrize(
+    "build", [watchers.deduplicated_trades, watchers.price_jump_alerts, watchers.silence_alerts]
+)
+def test_a_watcher_refuses_a_batch_that_goes_back_in_time(spark, hostile, folder, tmp_path, build):
+    trades = Arrivals(spark, hostile, "trades", tmp_path, SHUFFLED, parts=2)
+    with pytest.raises(StreamingQueryException, match="OutOfOrder"):
+        while trades.deliver():
+            build(trades.stream(), folder).catch_up()
+
+
+@pytest.mark.parametrize("job", [live.trade_dedup_stream, summaries.notional_tumbling_stream])
+def test_a_table_of_many_unordered_files_is_taken_in_several_batches(
+    spark, hostile, tmp_path, side_table, job
+):
+    hostile.frame(spark, "trades").repartition(3).write.parquet(f"{tmp_path}/trades.parquet")
+    with settings(spark, {BATCH_BYTES: "100000"}):
+        assert_same_rows(job(spark, str(tmp_path)), hostile.sql(equivalent_sql(job)))
+    assert len(list(tmp_path.glob("shared/*/checkpoint/progress/commits/[0-9]"))) > 1

@@ -1,14 +1,24 @@
 """Table upkeep can be repeated, reordered and interrupted."""
 
+from datetime import UTC, date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
+from tickwright.functions.clock import DAY, SECOND
 from tickwright.maintenance.candles import MinuteCandles
 from tickwright.maintenance.detail import DatedDetail, RowsLost
 from tickwright.maintenance.loads import daily_loads
-from tickwright.maintenance.summaries import CurrentSummary, rebuild_summary, repair_summary
+from tickwright.maintenance.summaries import (
+    CurrentSummary,
+    SummaryLog,
+    rebuild_summary,
+    repair_summary,
+)
+from tickwright.maintenance.symbol_history import SymbolHistory
 from tickwright.maintenance.tape import TapeTrades
+from tickwright.operators.joins import time_range
 from tickwright.operators.messages import stamp
 from tickwright.operators.summary import newest_rows, summarize
 from tickwright.plans import maintenance, summaries
@@ -81,6 +91,63 @@ def test_expiry_that_stops_before_deleting_counts_nothing_twice(detail, folder,
     assert_same_rows(restarted.totals_by_tier(), expected)
 
 
+@pytest.mark.parametrize("own_rows", [False, True])
+def test_a_compaction_between_a_stopped_expiry_and_its_rerun(detail, folder, hostile, own_rows):
+    detail.compact()
+    detail.total_expired()
+    restarted = DatedDetail(folder)
+    restarted.compact(restarted.table.read() if own_rows else None)
+    restarted.expire()
+    (counted,) = restarted.totals_by_tier().select(F.sum("trade_count")).first()
+    assert counted == len({row["uuid"] for row in hostile.rows("trades")})
+
+
+def test_upkeep_frees_its_own_files_and_lists_those_of_other_runs(spark, detail, trades, folder):
+    detail.upkeep(date(2024, 3, 14))
+    on_disk = spark.read.parquet((folder / "detail/data").path, recursiveFileLookup=True)
+    assert 0 < on_disk.count() == detail.read().count() < trades.count() / 2
+    assert not detail.table.unused_folders()
+
+    untouched = detail.table.version()
+    DatedDetail(folder).upkeep(date(2024, 3, 14))
+    assert detail.table.version() == untouched
+    DatedDetail(folder).upkeep(date(2025, 1, 1))
+    assert len(detail.table.unused_folders()) == len(untouched.folders) - 1
+
+
+def test_a_summary_compaction_changes_nothing_until_it_is_published(spark, hostile, folder):
+    summary, revisions = SummaryLog(folder), hostile.frame(spark, "summary_log")
+    for _ in range(2):
+        summary.append(revisions, "batch")
+    start = datetime(2024, 3, 10, 0, 0, 15, tzinfo=UTC)
+    summary.begin_compaction(start)
+    assert_same_rows(summary.read(), revisions)
+
+    abandoned, sizes = summary.table.unused_folders(), []
+    for moment in (start - SECOND, start):
+        summary.compact(moment)
+        sizes.append(summary.read().count())
+    assert revisions.count() > sizes[0] > sizes[1] and summary.table.unused_folders() == abandoned
+    assert_same_rows(newest_rows(summary.read()), newest_rows(revisions))
+
+
+def test_lookups_may_repeat_come_late_and_tie(spark, hostile, folder):
+    lookups = hostile.frame(spark, "symbol_lookups")
+    recent = F.col("looked_up_at") > time_range(lookups, "looked_up_at")[1] - DAY
+    for load in (F.col("lookup_id") % 2 == 0, recent, F.lit(True), recent):
+        SymbolHistory(folder).merge(lookups.where(load))
+    expected = hostile.sql(equivalent_sql(maintenance.symbol_description_history))
+    assert_same_rows(SymbolHistory(folder).read(), expected)
+
+
+def test_a_refresh_at_noon_and_later_ones_equal_one_full_build(trades, hostile, folder):
+    for until in (datetime(2024, 3, 10, 12, tzinfo=UTC), datetime(2024, 3, 13, 14, 30, tzinfo=UTC)):
+        MinuteCandles(folder).catch_up(trades.where(F.col("ingest_timestamp") <= until))
+    MinuteCandles(folder).catch_up(trades)
+    expected = hostile.sql(equivalent_sql(maintenance.bars_incremental_refresh))
+    assert_same_rows(MinuteCandles(folder).read(), expected)
+
+
 def backwards_and_twice(rows, arrived):
     return 2 * list(reversed(daily_loads(rows, arrived).items()))
 

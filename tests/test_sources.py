@@ -71,6 +71,14 @@ def test_a_stream_from_the_latest_record_misses_nothing_sent_while_it_was_down(s
     ]
 
 
+def test_offsets_keep_rising_after_old_batches_expire(spark, folder):
+    topic, highest = FolderTopic(folder), -1
+    for label in "abc":
+        topic.send(message(spark, label), label)
+        assert highest < (highest := topic.read().first().record_offset)
+        (folder / f"batch-{label}").remove()
+
+
 def test_kafka_options_carry_the_start_and_the_callers_own(spark):
     options = KafkaTopic(spark, "host:1", "t", options={"maxOffsetsPerTrigger": "9"})
     assert options.reader_options() == {
@@ -108,7 +116,16 @@ def test_landed_frames_stream_into_trades_and_a_quarantine(spark, hostile, folde
     messages = [wire.parse_frame(row["payload"]) for row in hostile.rows("feed_messages")]
     trades = [trade for parsed in messages for trade in wire.trades_of(parsed)]
     assert_same_rows(loader.detail.read().select(*TRADE.names), trades)
-    assert loader.quarantine.read().dropna().count() == messages.count(None)
+    frames = zip(hostile.rows("feed_messages"), messages)
+    refused = [{"payload": frame["payload"]} for frame, parsed in frames if parsed is None]
+    assert_same_rows(loader.quarantine.read().dropna(subset="rejection").select("payload"), refused)
+
+
+def test_any_text_is_landed_and_read_back_exactly(spark, folder):
+    texts = ["\ufeff{}", None, "", "a\tb", "a\r\nb\n", '\x1e["a"]', "\\n"]
+    frames = spark.createDataFrame(zip(texts), "payload string").coalesce(1)
+    land_frames(frames, folder / "landed")
+    assert_same_rows(read_frames(folder / "landed").select("payload"), frames)
 
 
 def csv_fields(text):

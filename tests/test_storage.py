@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tickwright.schemas import LONG, SchemaMismatch, layout
 from tickwright.session import settings
-from tickwright.storage import versioned_table
+from tickwright.storage import folded_table, versioned_table
 from tickwright.storage.batch_table import BatchTable, ConnectorTable, store_split
+from tickwright.storage.folded_table import FoldedTable
 from tickwright.storage.location import new_workspace, shared_folder
-from tickwright.storage.versioned_table import VersionedTable, partition_of
+from tickwright.storage.versioned_table import VersionedTable, partition_of, tier_of
 
 IDS = layout(id=LONG)
 
@@ -121,3 +122,26 @@ def test_temporary_settings_are_undone_even_after_a_failure(spark):
     with pytest.raises(KeyError), settings(spark, changes):
         raise KeyError
     assert [spark.conf.get(key, None) for key in changes] == ["8", None]
+
+
+def test_a_folded_table_keeps_few_folders_and_exact_totals(spark, folder, monkeypatch):
+    monkeypatch.setattr(folded_table, "FOLDERS_PER_TIER", 2)
+
+    def fold(rows):
+        return rows.groupBy("id").agg(F.sum("count").alias("count"))
+
+    table = FoldedTable(folder, layout(IDS, count=LONG), F.col("id") % 2, fold, "id")
+    for batch in (1, 2, 2, 3, 4, 5):
+        table.add(spark.range(batch).groupBy("id").count(), str(batch))
+    assert dict(table.current().collect()) == {0: 5, 1: 4, 2: 3, 3: 2, 4: 1}
+    assert sorted(map(tier_of, table.version().folders)) == [0, 2, 2]
+
+
+def test_a_connector_creates_its_table_once_and_checks_it(spark, folder):
+    table = ConnectorTable("parquet", IDS, {"path": (folder / "table").path})
+    table.setup(spark)
+    table.append(spark.range(2), "batch")
+    table.setup(spark)
+    assert ids(spark.read.parquet(table.options["path"])) == [0, 1]
+    with pytest.raises(SchemaMismatch):
+        ConnectorTable("parquet", layout(other=LONG), table.options).setup(spark)

@@ -3,9 +3,11 @@
 from operator import itemgetter
 
 from tests.support import plain, wire
-from tests.support.compare import HOUR, MILLISECOND, MINUTE, assert_same_rows, rows_of
+from tests.support.compare import HOUR, MILLISECOND, MINUTE, SECOND, assert_same_rows, rows_of
 from tickwright.plans import ingest, quality, summaries
 from tickwright.schemas import TRADE
+from tickwright.streaming.detail import DEAD_LETTER
+from tickwright.streaming.summary import ORIGIN
 
 
 def without_stamps(result):
@@ -145,3 +147,41 @@ def test_replay_packs_each_batch_into_messages_of_a_hundred(spark, data):
                 }
             )
     assert_same_rows(ingest.detail_replay_to_topic(spark, data.path), expected)
+
+
+def test_future_trades_are_quarantined_and_make_nothing_late(spark, data, side_table):
+    batches = plain.grouped(data.rows("misdated_records"), lambda r: r["appended_at"] // HOUR)
+    tables, times = {"summary": [], "quarantine": []}, []
+    for hour in sorted(batches):
+        newest = max((time for batch in times[:-1] for time in batch), default=None)
+        times.append([])
+        for record in batches[hour]:
+            for trade in plain.topic_trades([record]):
+                time = trade["trade_timestamp"]
+                if time is not None and time > record["appended_at"] + 15 * SECOND:
+                    tables["quarantine"].append(trade | plain.pick(record, *ORIGIN.names))
+                elif None in (time, newest) or time > newest - 15 * SECOND:
+                    tables["summary"].append(trade)
+                    times[-1] += [] if time is None else [time]
+    expected = [
+        plain.summary_row(group, stored_in=name, trade_count=len(group))
+        for name, trades in tables.items()
+        for group in plain.grouped(trades, plain.SUMMARY_KEY).values()
+    ]
+    assert_same_rows(summaries.summary_future_trade_guard(spark, data.path), expected)
+    if tables["quarantine"]:
+        assert_same_rows(side_table("*/future_trades"), tables["quarantine"])
+
+
+def test_what_the_jobs_set_aside_is_stored(spark, hostile, side_table):
+    ingest.trade_detail_stream(spark, hostile.path)
+    damaged = [r for r in hostile.rows("topic_records") if wire.decode(r["payload"]) is None]
+    letters = [plain.pick(record, *DEAD_LETTER.names) for record in damaged]
+    assert_same_rows(side_table("*/dead_letters"), letters)
+
+    ingest.producer_app(spark, hostile.path)
+    refused = [f for f in hostile.rows("feed_messages") if not wire.parse_frame(f["payload"])]
+    frames = side_table("*/rejected_frames").dropna(subset="rejection").select("payload")
+    assert_same_rows(frames, [plain.pick(frame, "payload") for frame in refused])
+    malformed = side_table("*/reports/*/malformed_lists")
+    assert sorted(row.connection_id for row in malformed.collect()) == list(range(6, 16))

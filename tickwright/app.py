@@ -4,22 +4,41 @@ import logging
 from contextlib import ExitStack
 from threading import Event
 
-from pyspark.sql import SparkSession
-
-from tickwright.config import AppConfig, ConfigError, OutputConfig, SourceConfig
-from tickwright.functions.clock import SECOND
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from tickwright.config import AppConfig, ConfigError, FeedConfig, OutputConfig, SourceConfig
+from tickwright.functions.clock import DAY, SECOND
+from tickwright.maintenance.detail import DatedDetail
+from tickwright.maintenance.nightly import WithNightlyUpkeep
+from tickwright.maintenance.summaries import SummaryLog
 from tickwright.operators.messages import decode_records, stamp
 from tickwright.operators.summary import summarize
-from tickwright.schemas import DETAIL, SUMMARY, VARIANT_DETAIL, Envelope, check_schema
+from tickwright.schemas import DETAIL, SUMMARY, TRADE, VARIANT_DETAIL, check_schema
 from tickwright.sources.frame_files import read_frames
+from tickwright.sources.tables import batch_options, spread_for_parsing, stream_parquet
 from tickwright.sources.topic import FolderTopic, KafkaTopic, Topic
 from tickwright.storage.batch_table import BatchTable, ConnectorTable, ConsolePreview, Sink
 from tickwright.storage.location import Location, unique_name
-from tickwright.storage.warehouse import Warehouse
+from tickwright.storage.warehouse import CatalogTable, Warehouse
 from tickwright.streaming.detail import DEAD_LETTER, REJECTED_LINE, start_detail_stream
-from tickwright.streaming.producer import start_producer
-from tickwright.streaming.runner import BACK_TO_BACK, UNTIL_DRAINED, await_streams, every
-from tickwright.streaming.summary import start_summary_stream
+from tickwright.streaming.producer import REJECTED_FRAME, TickerCheck, start_producer
+from tickwright.streaming.runner import (
+    BACK_TO_BACK,
+    UNTIL_DRAINED,
+    await_streams,
+    every,
+    start_stream,
+)
+from tickwright.streaming.summary import (
+    FUTURE_TRADE,
+    LATENESS,
+    ORIGIN,
+    split_off_future,
+    start_summary_stream,
+)
 
 SESSION_CHECKPOINTS = "spark.sql.streaming.checkpointLocation"
 
@@ -33,8 +52,9 @@ def open_topic(spark: SparkSession, source: SourceConfig) -> Topic:
     return KafkaTopic(spark, source.servers, source.topic, source.start, source.options)
 
 
-def open_tables(spark: SparkSession, output: OutputConfig) -> list[Sink]:
-    """The detail and the summary table, created if they belong in the catalog and are absent."""
+def open_tables(spark: SparkSession, config: AppConfig) -> list[Sink]:
+    """The detail and the summary table, created if they are absent."""
+    output = config.output
     names = [output.detail_table, output.summary_table]
     schemas = [VARIANT_DETAIL if output.variant_conditions else DETAIL, SUMMARY]
     if output.format == "console":
@@ -43,19 +63,34 @@ def open_tables(spark: SparkSession, output: OutputConfig) -> list[Sink]:
         warehouse = Warehouse(spark, output.database, output.path)
         warehouse.setup(names, schemas, output.replace)
         return [warehouse.table(name, output.options) for name in names]
-    return [
+    if output.format == "dated":
+        detail = DatedDetail(Location(spark, output.path) / output.detail_table)
+        summary = SummaryLog(Location(spark, output.path) / output.summary_table)
+        keep = None if output.keep_days is None else output.keep_days * DAY
+        lateness = config.lateness or LATENESS
+        return [
+            WithNightlyUpkeep(detail, lambda now: detail.upkeep(now.date(), keep)),
+            WithNightlyUpkeep(summary, lambda now: summary.compact(now, lateness)),
+        ]
+    tables = [
         ConnectorTable(output.format, schema, {**output.options, output.table_option: name})
         for name, schema in zip(names, schemas)
     ]
+    if output.create_tables:
+        for table in tables:
+            table.setup(spark)
+    return tables
 
 
-def open_dead_letters(spark: SparkSession, output: OutputConfig) -> Sink | None:
-    """Where undecodable records go, if anywhere."""
-    if not output.dead_letter_path:
+def open_quarantine(
+    spark: SparkSession, output: OutputConfig, path: str | None, schema: StructType
+) -> Sink | None:
+    """The table for rows that are set aside, if it has a path."""
+    if not path:
         return None
     if output.format == "console":
-        return ConsolePreview("dead letters", DEAD_LETTER)
-    return BatchTable(Location(spark, output.dead_letter_path), DEAD_LETTER)
+        return ConsolePreview(path, schema)
+    return BatchTable(Location(spark, path), schema)
 
 
 def checkpoint_root(spark: SparkSession, config: AppConfig) -> Location:
@@ -66,19 +101,48 @@ def checkpoint_root(spark: SparkSession, config: AppConfig) -> Location:
     return Location(spark, path)
 
 
-def run_producer(spark: SparkSession, config: AppConfig, stop: Event | None = None) -> None:
-    """Send landed frames to the topic until stopped; with ``drain``, until all are sent."""
-    if config.feed is None:
+def run_producer(
+    spark: SparkSession, config: AppConfig, stop: Event | None = None
+) -> TickerCheck | None:
+    """Send landed frames to the topic until stopped; with ``drain``, until all are sent.
+
+    Configured tickers are checked anew at every start, and that check is returned.
+    """
+    if (feed := config.feed) is None:
         raise ConfigError("the producer needs a [feed] section")
+    check = _check_tickers(spark, feed) if feed.has_tickers else None
+    source = Location(spark, feed.path)
+    if feed.format == "lines":
+        frames, rejected = read_frames(source, streaming=True), REJECTED_LINE
+        frames = frames.withColumn("connection_id", F.lit(feed.connection_id).cast("long"))
+    else:
+        schema, rejected = spark.read.parquet(feed.path).schema, REJECTED_FRAME
+        frames = spread_for_parsing(stream_parquet(source, schema, batch_options(spark)))
     producer = start_producer(
-        read_frames(Location(spark, config.feed.path), streaming=True),
+        frames,
         open_topic(spark, config.source),
-        BatchTable(Location(spark, config.feed.rejected_path), REJECTED_LINE),
+        BatchTable(Location(spark, feed.rejected_path), rejected),
         checkpoint_root(spark, config) / "producer",
-        envelope=Envelope.load(config.source.schema_file),
+        subscriptions=check.subscriptions if check else None,
+        envelope=config.source.envelope,
         trigger=UNTIL_DRAINED if config.drain else BACK_TO_BACK,
     )
     await_streams([producer], stop=stop)
+    return check
+
+
+def _check_tickers(spark: SparkSession, feed: FeedConfig) -> TickerCheck:
+    if feed.ticker_lists_path:
+        lists = spark.read.parquet(feed.ticker_lists_path)
+    else:
+        lists = spark.range(1).select(
+            F.lit(feed.connection_id).cast("long").alias("connection_id"),
+            F.current_timestamp().alias("opened_at"),
+            F.lit(feed.tickers).alias("tickers"),
+        )
+    reports = Location(spark, feed.reports_path) / f"start-{unique_name()}"
+    log.info("subscribe requests, refused tickers and malformed lists go to %s", reports.path)
+    return TickerCheck.run(lists, spark.read.parquet(feed.lookups_path), reports)
 
 
 def run_app(spark: SparkSession, config: AppConfig, stop: Event | None = None) -> None:
@@ -87,40 +151,54 @@ def run_app(spark: SparkSession, config: AppConfig, stop: Event | None = None) -
     Each table has its own stream and checkpoint, so a slow table does not hold back the other.
     Without a dead-letter path, an undecodable record is a failure.
     """
-    output = config.output
-    root = checkpoint_root(spark, config)
+    output, envelope = config.output, config.source.envelope
+    root, topic = checkpoint_root(spark, config), open_topic(spark, config.source)
     if output.format == "console":
         # A preview must not record as done what the tables have not received.
         root = root / f"preview-{unique_name()}"
-    envelope = Envelope.load(config.source.schema_file)
-    detail, summary = open_tables(spark, output)
-    dead_letters = open_dead_letters(spark, output)
+    detail, summary = open_tables(spark, config)
+    dead_letters = open_quarantine(spark, output, output.dead_letter_path, DEAD_LETTER)
+    future_trades = open_quarantine(spark, output, output.future_trades_path, FUTURE_TRADE)
 
-    records = open_topic(spark, config.source).stream(root)
-    trades = config.filter.trades(decode_records(records, envelope, strict=dead_letters is None))
-    if not config.summarize_untimed:
-        trades = trades.dropna(subset=["trade_timestamp"])
+    records = topic.stream(root, at_once=config.lateness is not None)
+    trades, future = _summarized_trades(decode_records(records, envelope, not dead_letters), config)
     for rows, table in ((trades, detail), (summarize(trades), summary)):
         check_schema(stamp(rows).schema, table.schema)
         log.info("writing %s", table.schema.simpleString())
 
-    summary_trigger = every(config.summary_interval_seconds * SECOND)
-    with ExitStack() as started:
-        detail_stream = start_detail_stream(
-            records,
-            detail,
-            dead_letters,
-            root / "detail",
-            envelope=envelope,
-            kept=config.filter,
-            trigger=UNTIL_DRAINED if config.drain else BACK_TO_BACK,
-        )
-        started.callback(detail_stream.stop)
-        summary_stream = start_summary_stream(
-            trades,
-            summary,
-            root / "summary",
-            lateness=config.lateness,
-            trigger=UNTIL_DRAINED if config.drain else summary_trigger,
-        )
-        await_streams([detail_stream, summary_stream], until_all_end=config.drain, stop=stop)
+    promptly = UNTIL_DRAINED if config.drain else BACK_TO_BACK
+    regularly = UNTIL_DRAINED if config.drain else every(config.summary_interval_seconds * SECOND)
+    streams: list[StreamingQuery] = []
+    with ExitStack() as stopping:
+
+        def watch(stream: StreamingQuery) -> None:
+            streams.append(stream)
+            stopping.callback(stream.stop)
+
+        progress = _progress(root, "detail", detail)
+        options = {"envelope": envelope, "kept": config.filter, "trigger": promptly}
+        watch(start_detail_stream(topic.stream(root), detail, dead_letters, progress, **options))
+        progress = _progress(root, "summary", summary)
+        options = {"lateness": config.lateness, "trigger": regularly}
+        watch(start_summary_stream(trades, summary, progress, **options))
+        if future_trades:
+            watch(start_stream(future, future_trades.append, root / "future-trades", promptly))
+        await_streams(streams, until_all_end=config.drain, stop=stop)
+
+
+def _summarized_trades(
+    messages: DataFrame, config: AppConfig
+) -> tuple[DataFrame, DataFrame | None]:
+    """The trades for the summary, and those set aside as dated in the future, if any are."""
+    trades = config.filter.trades(messages, *ORIGIN.names)
+    if not config.summarize_untimed:
+        trades = trades.dropna(subset=["trade_timestamp"])
+    if config.output.future_trades_path:
+        return split_off_future(trades, config.allowed_lead_seconds * SECOND)
+    return trades.select(*TRADE.names), None
+
+
+def _progress(root: Location, stream: str, table: Sink) -> Location:
+    """A stream's checkpoint. A replaced table gets a new one, and so is filled from the start."""
+    replaced = isinstance(table, CatalogTable) and table.generation > 1
+    return root / (f"{stream}-generation-{table.generation}" if replaced else stream)

@@ -11,8 +11,9 @@ from pathlib import Path
 from typing import Any
 
 from tickwright.operators.messages import ALL_TRADES, TradeFilter
+from tickwright.schemas import Envelope
 from tickwright.sources.offsets import EARLIEST, LATEST, Start, is_start
-from tickwright.streaming.summary import LATENESS, SUMMARY_INTERVAL
+from tickwright.streaming.summary import ALLOWED_LEAD, LATENESS, SUMMARY_INTERVAL
 
 
 class ConfigError(ValueError):
@@ -28,6 +29,7 @@ class SourceConfig:
     topic: str | None = None
     start: Start = LATEST
     schema_file: str | None = None
+    native_codec: bool = False
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -36,13 +38,19 @@ class SourceConfig:
         if not is_start(self.start):
             raise ConfigError(f"start must be {EARLIEST!r}, {LATEST!r} or a time")
 
+    @property
+    def envelope(self) -> Envelope:
+        return Envelope.load(self.schema_file, self.native_codec)
+
 
 @dataclass(frozen=True)
 class OutputConfig:
     """The two tables.
 
     ``format`` is ``parquet`` for tables in Spark's catalog, ``console`` for a preview, or the name
-    of any other Spark data source, which is told each table's name through ``table_option``.
+    of any other Spark data source, which is told each table's name through ``table_option``. With
+    ``dated``, the tables lie under ``path``, split by trade date, and are compacted every night;
+    trades older than ``keep_days`` then become hourly totals.
     """
 
     format: str = "parquet"
@@ -54,15 +62,49 @@ class OutputConfig:
     variant_conditions: bool = False
     replace: bool = False
     table_option: str = "dbtable"
+    create_tables: bool = True
+    keep_days: int | None = None
+    future_trades_path: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        if self.format == "dated" and (not self.path or self.variant_conditions or self.replace):
+            raise ConfigError("dated tables need a path, and cannot be variant or replaced")
+        if self.format != "dated" and self.keep_days is not None:
+            raise ConfigError("keep_days applies only to dated tables")
+
 
 @dataclass(frozen=True)
 class FeedConfig:
-    """The producer's input, a folder of text files with one JSON frame per line, and its refuse."""
+    """The producer's frames, where rejected ones go, and which tickers it subscribes to.
+
+    In the ``format`` 'lines', ``path`` holds text files with the frames of ``connection_id``, whose
+    list is ``tickers``. In 'table', it is a Parquet table of the frames of many connections, whose
+    lists are a table at ``ticker_lists_path``. Tickers are checked against the symbol search's
+    replies at ``lookups_path``, and the outcome goes under ``reports_path``. Without tickers, all
+    trades are sent.
+    """
 
     path: str
     rejected_path: str
+    format: str = "lines"
+    connection_id: int = 0
+    tickers: str | None = None
+    ticker_lists_path: str | None = None
+    lookups_path: str | None = None
+    reports_path: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.format not in ("lines", "table"):
+            raise ConfigError("the feed's format must be 'lines' or 'table'")
+        if not isinstance(self.tickers, str | None) or (self.tickers and self.ticker_lists_path):
+            raise ConfigError("give either tickers, as one text, or a ticker_lists_path")
+        if self.has_tickers and not (self.lookups_path and self.reports_path):
+            raise ConfigError("tickers need a lookups_path and a reports_path")
+
+    @property
+    def has_tickers(self) -> bool:
+        return self.tickers is not None or self.ticker_lists_path is not None
 
 
 @dataclass(frozen=True)
@@ -71,7 +113,9 @@ class AppConfig:
 
     ``checkpoint_root`` defaults to the session's ``spark.sql.streaming.checkpointLocation``.
     An infinite ``lateness_seconds`` drops nothing and forgets nothing. Summary groups without a
-    time never close; turn ``summarize_untimed`` off to hold no state for them.
+    time never close; turn ``summarize_untimed`` off to hold no state for them. Given an
+    ``output.future_trades_path``, trades dated over ``allowed_lead_seconds`` after their arrival go
+    there instead of into the summary.
     """
 
     source: SourceConfig
@@ -80,6 +124,7 @@ class AppConfig:
     feed: FeedConfig | None = None
     filter: TradeFilter = ALL_TRADES
     lateness_seconds: float = LATENESS.total_seconds()
+    allowed_lead_seconds: float = ALLOWED_LEAD.total_seconds()
     summary_interval_seconds: float = SUMMARY_INTERVAL.total_seconds()
     summarize_untimed: bool = True
     drain: bool = False

@@ -1,16 +1,19 @@
 """One-minute candles maintained from daily loads."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import MINUTE, floor_time, utc_date
 from tickwright.functions.trade import trade_order
+from tickwright.maintenance.loads import day_bounds
 from tickwright.operators.candles import CANDLE_ENDS, PRICES, candle, candle_ends, merged_candle
+from tickwright.operators.joins import time_range
 from tickwright.operators.selection import sized
 from tickwright.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, layout
-from tickwright.storage.batch_table import measured
-from tickwright.storage.location import Location
-from tickwright.storage.versioned_table import VersionedTable
+from tickwright.storage.location import Location, new_workspace
+from tickwright.storage.versioned_table import VersionedTable, partition_of
 
 _TRADE_ORDER = layout(trade_timestamp=TIMESTAMP, uuid=STRING)
 STORED_CANDLE = layout(
@@ -36,23 +39,44 @@ class MinuteCandles:
         self.table = VersionedTable(location, STORED_CANDLE, utc_date("minute_start"))
 
     def catch_up(self, trades: DataFrame) -> None:
-        """Apply the trades as one load per UTC day of ingest time, skipping days already applied.
+        """Apply the trades as one load per UTC day of ingest time, but for those applied before.
 
-        Pass whole days. All of them are reduced to candles in a single pass over the trades.
+        The table records the spans of ingest time that it holds, and the scan skips them. So a
+        refresh at noon takes the morning, and a later one the rest of that day. Pass all trades
+        from some ingest time to another; those of one batch are stored together.
         """
-        load_day = utc_date("ingest_timestamp")
-        pending = sized(trades).where(~load_day.cast("string").isin(self.table.version().loads))
+        time, spans = F.col("ingest_timestamp"), self._applied()
+        for first, last in spans:
+            trades = trades.where((time <= first) | (time >= last))
+        # Rows at the ends of applied spans are still seen here, which joins the new span to them.
+        first, last = time_range(trades, "ingest_timestamp")
+        pending = sized(trades).where(~time.isin([end for span in spans for end in span]))
         minute_start = floor_time("trade_timestamp", MINUTE).alias("minute_start")
-        candles = pending.groupBy(minute_start, "symbol", load_day.alias("last_load")).agg(
+        candles = pending.groupBy(minute_start, "symbol", utc_date(time).alias("last_load")).agg(
             *candle(trade_order()), *candle_ends(trade_order(), trade_order())
         )
-        loads = measured(candles)
-        for (day,) in sorted(loads.select("last_load").distinct().collect()):
-            self.table.merge(loads.where(F.col("last_load") == day), _combine, day.isoformat())
+        workspace = new_workspace(trades.sparkSession, "candle-loads")
+        loads = VersionedTable(workspace, STORED_CANDLE, F.col("last_load"))
+        for folder in loads.stage(candles):
+            _, midnight = day_bounds(date.fromisoformat(partition_of(folder)))
+            span = f"{first.isoformat()}/{min(last, midnight).isoformat()}"
+            self.table.merge(loads.read([folder]), _combine, span)
+        workspace.remove()
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*CANDLE_ENDS)
 
+    def _applied(self) -> list[tuple[datetime, datetime]]:
+        """The recorded spans, with those that overlap made one."""
+        names = self.table.version().loads
+        loads = (map(datetime.fromisoformat, name.split("/")) for name in names)
+        spans: list[tuple[datetime, datetime]] = []
+        for first, last in sorted(map(tuple, loads)):
+            if spans and first <= spans[-1][1]:
+                first, last = spans[-1][0], max(last, spans.pop()[1])
+            spans.append((first, last))
+        return spans
+
 
 def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
     return (

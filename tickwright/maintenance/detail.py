@@ -1,22 +1,24 @@
 """Upkeep of the detail table once it is split by trade date: compaction, backfill and expiry."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import DAY, HOUR, floor_time, shift, utc_date
+from tickwright.functions.clock import DAY, HOUR, floor_time, utc_date
 from tickwright.functions.trade import is_positive, notional, sum_where, trade_date
-from tickwright.operators.joins import greatest_of, lookup
+from tickwright.operators.joins import TimeSpans, lookup, time_range
 from tickwright.operators.messages import stamp
 from tickwright.operators.tape import missing_from_detail
 from tickwright.schemas import DETAIL, DOUBLE, LONG, STRING, TIMESTAMP, layout
 from tickwright.storage.location import Location
-from tickwright.storage.versioned_table import VersionedTable
+from tickwright.storage.versioned_table import COMPACTED, VersionedTable, partition_of
 
 # ``trade_ref`` is set only on rows that were backfilled from the tape.
 DATED_DETAIL = layout(DETAIL, trade_ref=LONG)
 HOURLY_TOTAL = layout(symbol=STRING, hour_start=TIMESTAMP, trade_count=LONG, notional=DOUBLE)
+RETENTION = 3 * DAY
 
 
 class RowsLost(RuntimeError):
@@ -32,36 +34,56 @@ def hourly_totals(trades: DataFrame) -> DataFrame:
 
 
 class DatedDetail:
-    """Single trades split by trade date in ``table``, and totals of expired ones in ``history``."""
+    """Single trades split by trade date in ``table``, and totals of expired ones in ``history``.
+
+    A stream can append to it. The history notes which folders it has totalled, and every other
+    step first drops those, so an expiry that stopped halfway is finished and never repeated.
+    """
+
+    schema = DETAIL
 
     def __init__(self, location: Location):
         self.table = VersionedTable(location / "detail", DATED_DETAIL, trade_date())
         self.history = VersionedTable(location / "history", HOURLY_TOTAL, utc_date("hour_start"))
 
-    def append(self, trades: DataFrame) -> None:
-        """Add rows as they are, repeats included."""
-        self.table.append(_with_trade_ref(trades))
-
-    def compact(self, trades: DataFrame) -> None:
-        """Make these trades, once per uuid and in few files, the whole table.
-
-        They may be the table's own rows. Readers keep the old version unless every uuid is found
-        in the new files.
+    def read(self) -> DataFrame:
+        """The trades that the history does not count."""
+        folders = set(self.table.version().folders).difference(self._totalled())
+        return self.table.read(sorted(folders))
+
+    def append(self, trades: DataFrame, label: str | None = None) -> None:
+        """Add rows as they are, repeats included. A retried batch is stored once."""
+        if not (label and self.table.has_batch(label)):
+            self._drop_totalled()
+            self.table.commit(self.table.stage(_with_trade_ref(trades)), batch=label)
+
+    def upkeep(self, today: date, keep: timedelta | None = RETENTION) -> None:
+        """The nightly work: compact, expire unless ``keep`` is None, and free the old files."""
+        self.compact()
+        if keep is not None:
+            self.expire(keep, today)
+        self.table.purge()
+
+    def compact(self, trades: DataFrame | None = None) -> None:
+        """Rewrite the dates that have got new rows, once per uuid and in few files.
+
+        Given ``trades``, make those the whole table instead. Readers keep the old version unless
+        every uuid is found in the new files.
         """
-        distinct = _with_trade_ref(trades).dropDuplicates(["uuid"])
-        folders = self.table.stage(self.table.clustered(distinct))
-        uuids = trades.select("uuid").distinct()
-        lost = uuids.join(self.table.read(folders), "uuid", "anti").count()
-        if lost:
-            raise RowsLost(f"{lost} uuids are missing from the compacted table")
-        self.table.commit(added=folders, dropped=self.table.version().folders)
+        expired = [partition_of(folder) for folder in self._drop_totalled()]
+        if trades is not None:
+            if expired:
+                trades = trades.where(~trade_date().cast("string").isin(expired).eqNullSafe(True))
+            self._rewrite(trades, self.table.version().folders)
+        elif grown := self.table.uncompacted():
+            self._rewrite(self.table.read(grown), grown)
 
     def compaction_report(self, before: DataFrame) -> DataFrame:
         """Per trade date, the rows before a compaction and what the table holds now."""
         rows_before = before.groupBy(trade_date()).agg(F.count("*").alias("rows_before"))
         time = F.col("trade_timestamp")
         stored = (
-            self.table.read()
+            self.read()
             .withColumn("file", F.input_file_name())
             .groupBy(trade_date(), "file", "symbol")
             .agg(F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last"))
@@ -78,40 +100,64 @@ class DatedDetail:
 
     def backfill(self, reports: DataFrame) -> None:
         """Add the tape's trades that were neither captured nor backfilled before."""
-        captured = self.table.read().where(F.isnull("trade_ref"))
+
+        def captured(spans: TimeSpans) -> DataFrame:
+            return self.table.read(self.table.folders_of(spans.dates)).where("trade_ref IS NULL")
+
         uncaptured = missing_from_detail(captured, reports)
         missing = uncaptured.join(self.backfilled(), "trade_ref", "anti")
         no_conditions = F.lit(None).cast(DETAIL["trade_conditions"].dataType)
-        self.table.append(stamp(missing).withColumn("trade_conditions", no_conditions))
+        self.append(stamp(missing).withColumn("trade_conditions", no_conditions))
 
     def backfilled(self) -> DataFrame:
-        """The rows that came from the tape."""
-        return self.table.read().where(F.isnotnull("trade_ref"))
+        """The rows that came from the tape. File statistics rule out the other row groups."""
+        return self.read().where(F.isnotnull("trade_ref"))
 
-    def expire(self, keep: timedelta = 3 * DAY) -> None:
-        """Replace the trade dates more than ``keep`` before the newest load day by hourly totals.
+    def expire(self, keep: timedelta = RETENTION, today: date | None = None) -> None:
+        """Replace the trade dates more than ``keep`` before a day by hourly totals.
 
-        The history is written first and records which folders it has totalled, so a run that stops
-        before dropping them counts nothing twice when repeated. No kept row is rewritten.
+        The day is by default that of the newest load. No kept row is rewritten.
         """
-        trades = self.table.read()
-        cutoff = floor_time(shift(greatest_of(trades, "ingest_timestamp"), -keep), DAY)
-        expired = self.table.folders_for(trades.where(F.col("trade_timestamp") < cutoff))
-        untotalled = sorted(set(expired).difference(self.history.version().loads))
-        if untotalled:
-            self.history.append(hourly_totals(self.table.read(untotalled)), loads=untotalled)
-        self.table.commit(dropped=expired)
+        self.total_expired(keep, today)
+        self._drop_totalled()
+
+    def total_expired(self, keep: timedelta = RETENTION, today: date | None = None) -> None:
+        """The first half of ``expire``: add the totals to the history."""
+        self._drop_totalled()
+        today = today or time_range(self.read(), "ingest_timestamp")[1].date()
+        if expired := self.table.folders_before(today - keep):
+            totals = self.history.stage(hourly_totals(self.table.read(expired)))
+            self.history.commit(totals, notes={"totalled": expired})
 
     def totals_by_tier(self) -> DataFrame:
         """Hourly totals of the 'history' and the 'detail' tier, which together cover every row."""
-        history = (
+        history = self.history_totals().select(F.lit("history").alias("tier"), "*")
+        return history.unionByName(hourly_totals(self.read()).withColumn("tier", F.lit("detail")))
+
+    def history_totals(self) -> DataFrame:
+        """One row per expired symbol and hour, with the totals of late rows added in."""
+        return (
             self.history.read()
             .groupBy("symbol", "hour_start")
             .agg(F.sum("trade_count").alias("trade_count"), F.sum("notional").alias("notional"))
-            .select(F.lit("history").alias("tier"), "*")
         )
-        detail = hourly_totals(self.table.read()).withColumn("tier", F.lit("detail"))
-        return history.unionByName(detail)
+
+    def _totalled(self) -> list[str]:
+        return self.history.version().notes.get("totalled", [])
+
+    def _drop_totalled(self) -> set[str]:
+        if pending := set(self._totalled()).intersection(self.table.version().folders):
+            self.table.commit(dropped=pending)
+        return pending
+
+    def _rewrite(self, trades: DataFrame, replaced: Sequence[str]) -> None:
+        distinct = _with_trade_ref(trades).dropDuplicates(["uuid"])
+        folders = self.table.stage(self.table.clustered(distinct), COMPACTED)
+        uuids = trades.select("uuid").distinct()
+        lost = uuids.join(self.table.read(folders), "uuid", "anti").count()
+        if lost:
+            raise RowsLost(f"{lost} uuids are missing from the compacted table")
+        self.table.commit(added=folders, dropped=replaced)
 
 
 def _with_trade_ref(trades: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ def daily_loads(rows: DataFrame, arrived: str) -> dict[date, DataFrame]:
     Each load is a range filter on that column, so files of other days are skipped by the scan.
     """
     days = sorted(row[0] for row in rows.select(utc_date(arrived)).distinct().collect())
-    return {day: rows.where(F.col(arrived).between(*_bounds(day))) for day in days}
+    return {day: rows.where(F.col(arrived).between(*day_bounds(day))) for day in days}
 
 
-def _bounds(day: date) -> tuple[datetime, datetime]:
+def day_bounds(day: date) -> tuple[datetime, datetime]:
+    """The first and the last microsecond of a UTC day."""
     return datetime.combine(day, time.min, UTC), datetime.combine(day, time.max, UTC)

@@ -1,4 +1,7 @@
-"""Upkeep of the summary: rebuilding it, repairing it, and keeping one row per group."""
+"""Upkeep of the summary: rebuilding, repairing and compacting it, and keeping it current."""
+
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +11,10 @@ from tickwright.operators.joins import lookup
 from tickwright.operators.messages import stamp
 from tickwright.operators.summary import SUMMARY_KEY, newest_rows, summarize
 from tickwright.schemas import LONG, SUMMARY, SUMMARY_GROUP, TIMESTAMP, layout
-from tickwright.storage.batch_table import BatchTable, measured
+from tickwright.storage.batch_table import BatchTable, evaluate, measured
 from tickwright.storage.location import Location, unique_name
-from tickwright.storage.versioned_table import VersionedTable
+from tickwright.storage.versioned_table import COMPACTED, VersionedTable
+from tickwright.streaming.summary import LATENESS
 
 REBUILT_SUMMARY = layout(SUMMARY_GROUP, trade_count=LONG)
 CURRENT_SUMMARY = layout(SUMMARY, created_at=TIMESTAMP)
@@ -66,3 +70,44 @@ class CurrentSummary:
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+class SummaryLog:
+    """The append-only summary table, split by trade date so that closed days can be shrunk."""
+
+    schema = SUMMARY
+
+    def __init__(self, location: Location):
+        self.table = VersionedTable(location, SUMMARY, trade_date())
+
+    def append(self, revisions: DataFrame, label: str) -> None:
+        """Add a stream's batch; a retried one is stored once."""
+        if self.table.has_batch(label):
+            evaluate(revisions)
+        else:
+            self.table.commit(self.table.stage(revisions), batch=label)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def compact(self, start: datetime, lateness: timedelta = LATENESS) -> None:
+        """Keep only each group's newest row on days that ended ``lateness`` before ``start``."""
+        self.begin_compaction(start, lateness)()
+
+    def begin_compaction(
+        self, start: datetime, lateness: timedelta = LATENESS
+    ) -> Callable[[], None]:
+        """Rewrite the closed days that have got rows, and return the function that publishes that.
+
+        Until then readers see the table as it was. Rows that are appended meanwhile all stay.
+        """
+        closed = self.table.folders_before((start - lateness).astimezone(UTC).date())
+        replaced = sorted(set(closed).intersection(self.table.uncompacted()))
+        newest = self.table.clustered(newest_rows(self.table.read(replaced)))
+        staged = self.table.stage(newest, COMPACTED)
+
+        def publish() -> None:
+            self.table.commit(staged, replaced)
+            self.table.purge()
+
+        return publish

@@ -1,56 +1,62 @@
 """A versioned symbol table: which description held when, according to the symbol search."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.operators.cuts import Cuts
-from tickwright.operators.joins import time_range
+from tickwright.operators.joins import lookup, time_range
 from tickwright.operators.ordered import SlicedSeries, running_last, running_sum
-from tickwright.schemas import INT, STRING, TIMESTAMP, layout
+from tickwright.schemas import INT, LONG, STRING, TIMESTAMP, layout
 from tickwright.storage.location import Location, materialize
 from tickwright.storage.versioned_table import VersionedTable
 
 SYMBOL_VERSION = layout(
     symbol=STRING, version_no=INT, description=STRING, valid_from=TIMESTAMP, valid_to=TIMESTAMP
 )
+SIGHTING = layout(
+    symbol=STRING, description=STRING, valid_from=TIMESTAMP, lookup_id=LONG, place=INT
+)
 
 
 class SymbolHistory:
     """One row per symbol and stretch of time with one description; the current one is open."""
 
     def __init__(self, location: Location):
-        self.table = VersionedTable(location, SYMBOL_VERSION)
+        self.table = VersionedTable(location / "table", SYMBOL_VERSION)
+        self._sightings = VersionedTable(location / "sightings", SIGHTING)
 
     def merge(self, lookups: DataFrame) -> None:
-        """Open and close versions from the lookups that are later than all merged before.
+        """Open and close versions from lookups, which may repeat and come in any order.
 
-        Earlier ones are skipped, so the whole lookup table may be passed every time.
+        A symbol's versions are worked out again from its earliest new sighting on. The sightings
+        are recorded last, so a merge that stops halfway is simply done again.
         """
-        if loads := self.table.version().loads:
-            lookups = lookups.where(F.col("looked_up_at") > datetime.fromisoformat(loads[-1]))
-        if lookups.isEmpty():
+        time, since = F.col("valid_from"), F.col("since")
+        known = self._sightings.read().where(time.between(*time_range(lookups, "looked_up_at")))
+        staged = self._sightings.stage(_sightings(lookups.join(known, "lookup_id", "anti")))
+        if not staged:
             return
-        _, newest = time_range(lookups, "looked_up_at")
-        current = self.read().where(F.isnull("valid_to")).drop("valid_to")
-        versions = _continue_versions(current, _sightings(lookups))
-        self.table.upsert(versions, ["symbol", "version_no"], [newest.isoformat()])
+        new = self._sightings.read(staged)
+        changes = new.groupBy("symbol").agg(F.min(time).alias("since"))
+        recent = self._sightings.read().where(time >= time_range(new, "valid_from")[0]).union(new)
+        recent = lookup(recent, changes, ["symbol"]).where(time >= since).drop("since")
+
+        stored = lookup(self.read(), changes, ["symbol"], "left")
+        settled = since.isNull() | (F.col("valid_to") < since).eqNullSafe(True)
+        reopened = stored.where(~settled & (time < since)).drop("since", "valid_to")
+        versions = _continue_versions(reopened, materialize(recent))
+        self.table.replace(stored.where(settled).drop("since").unionByName(versions))
+        self._sightings.commit(staged)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
 def _sightings(lookups: DataFrame) -> DataFrame:
-    """Every described symbol in the replies, with its time and its ``precedence`` at that time."""
+    """Every described symbol in the replies, in the layout ``SIGHTING``."""
     return (
         lookups.select("*", F.posexplode("results").alias("place", "result"))
-        .select(
-            "result.symbol",
-            "result.description",
-            F.col("looked_up_at").alias("valid_from"),
-            F.struct("lookup_id", "place").alias("precedence"),
-        )
+        .select("result.*", F.col("looked_up_at").alias("valid_from"), "lookup_id", "place")
         .dropna(subset=["symbol", "description"])
     )
 
@@ -59,7 +65,7 @@ def _continue_versions(current: DataFrame, sightings: DataFrame) -> DataFrame:
     """The current versions, closed where replaced, and the versions that follow them."""
     description = F.col("description")
     one_per_instant = sightings.groupBy("valid_from", "symbol").agg(
-        F.max_by(description, "precedence").alias("description")
+        F.max_by(description, F.struct("lookup_id", "place")).alias("description")
     )
     cuts = Cuts.sampled(sightings, ["symbol"], ["valid_from"])
     timeline = SlicedSeries.at(cuts, current.unionByName(one_per_instant, allowMissingColumns=True))

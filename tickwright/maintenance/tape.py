@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickwright.functions.clock import floor_div
 from tickwright.operators.tape import current_reports, standing
 from tickwright.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, layout
+from tickwright.storage.folded_table import FoldedTable
 from tickwright.storage.location import Location
-from tickwright.storage.versioned_table import VersionedTable
 
 REPORT = layout(
     trade_ref=LONG,
@@ -27,7 +27,7 @@ PARTITIONS = 1024
 
 
 class TapeTrades:
-    """One stored row per ``trade_ref``.
+    """One current row per ``trade_ref``. A load writes only the rows that it changes.
 
     A cancelled trade leaves its cancellation behind, hidden from readers, so that an older
     revision arriving later cannot bring it back.
@@ -35,15 +35,11 @@ class TapeTrades:
 
     def __init__(self, location: Location):
         partition = F.pmod(floor_div(F.col("trade_ref"), TRADES_PER_RANGE), F.lit(PARTITIONS))
-        self.table = VersionedTable(location, REPORT, partition)
+        self.table = FoldedTable(location, REPORT, partition, current_reports, "trade_ref")
 
     def merge(self, reports: DataFrame, load: str) -> None:
         """Apply a load of new, corrected and cancelled reports, unless it is already applied."""
-        self.table.merge(
-            reports.select(*REPORT.names),
-            lambda stored, new: current_reports(stored.unionByName(new)),
-            load,
-        )
+        self.table.add(current_reports(reports.select(*REPORT.names)), load=load)
 
     def read(self) -> DataFrame:
-        return standing(self.table.read()).drop("report_kind")
+        return standing(self.table.current()).drop("report_kind")

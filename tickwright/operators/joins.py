@@ -1,12 +1,18 @@
 """Joins and whole-table values that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import MICROSECOND
+from tickwright.functions.clock import HOUR, MICROSECOND, interval_no, shift, utc_date
+
+MAX_TIME_SPANS = 8
 
 
 def lookup(
@@ -39,3 +45,36 @@ def time_range(rows: DataFrame, name: str) -> tuple[datetime, datetime]:
     epoch = datetime.fromtimestamp(0, UTC)
     first, last = rows.select(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))).first()
     return epoch + (first or 0) * MICROSECOND, epoch + (last or 0) * MICROSECOND
+
+
+@dataclass(frozen=True)
+class TimeSpans:
+    """A few ranges of epoch microseconds, and the UTC dates, that hold the times of some rows."""
+
+    ranges: Sequence[tuple[int, int]]
+    dates: Sequence[str]
+
+    def hold(self, name: str) -> Column:
+        """Whether a time lies in a range, as comparisons with constants that reach the scan."""
+        bounds = ([F.timestamp_micros(F.lit(end)) for end in ends] for ends in self.ranges)
+        return reduce(or_, (F.col(name).between(*ends) for ends in bounds), F.lit(False))
+
+
+def time_spans(rows: DataFrame, name: str, margin: timedelta = timedelta(0)) -> TimeSpans:
+    """Where a column's times lie, give or take a margin below a day, to skip other stored rows.
+
+    The driver gets one row per hour that has any. A few late rows do not stretch the ranges: only
+    the ``MAX_TIME_SPANS`` - 1 widest gaps are kept open.
+    """
+    first, last = shift(F.min(name), -margin), shift(F.max(name), margin)
+    hours = rows.where(F.isnotnull(name)).groupBy(interval_no(name, HOUR))
+    hours = hours.agg(
+        F.unix_micros(first).alias("first"),
+        F.unix_micros(last).alias("last"),
+        F.array(utc_date(first), utc_date(F.min(name)), utc_date(last)).cast("array<string>"),
+    )
+    found = sorted(hours.collect())
+    widest = sorted(range(1, len(found)), key=lambda at: found[at - 1].last - found[at].first)
+    cuts = sorted({0, *widest[: MAX_TIME_SPANS - 1], len(found)})
+    ranges = [(found[start].first, found[end - 1].last) for start, end in pairwise(cuts)]
+    return TimeSpans(ranges, sorted({day for *_, dates in found for day in dates}))

@@ -11,7 +11,7 @@ from tickwright.functions.avro import codec_for
 from tickwright.functions.clock import floor_div, from_epoch_millis
 from tickwright.functions.trade import TRADE_ORDER
 from tickwright.operators.ordered import SlicedSeries, running_sum
-from tickwright.schemas import Envelope
+from tickwright.schemas import TRADE, Envelope
 
 TRADES_PER_MESSAGE = 100
 
@@ -23,12 +23,12 @@ class TradeFilter:
     message_types: Sequence[str] | None = None
     drop_null_trades: bool = False
 
-    def trades(self, messages: DataFrame) -> DataFrame:
-        """One row per kept element of each ``message``'s data."""
+    def trades(self, messages: DataFrame, *keep: str) -> DataFrame:
+        """One row per kept element of each ``message``'s data, with the columns to ``keep``."""
         if self.message_types is not None:
             messages = messages.where(F.col("message.type").isin(list(self.message_types)))
-        trades = explode_trades(messages)
-        return trades.dropna("all") if self.drop_null_trades else trades
+        trades = explode_trades(messages, *keep)
+        return trades.dropna("all", subset=TRADE.names) if self.drop_null_trades else trades
 
 
 ALL_TRADES = TradeFilter()

@@ -1,5 +1,7 @@
 """The tape: a second source's reports of the same trades, with corrections and cancellations."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tickwright.functions.clock import (
     shift,
 )
 from tickwright.functions.trade import is_finite
-from tickwright.operators.joins import lookup
+from tickwright.operators.joins import TimeSpans, lookup, time_spans
 from tickwright.operators.selection import once_per_uuid, placed
 from tickwright.storage.batch_table import measured
 
@@ -49,15 +51,15 @@ def _tape_trades(reports: DataFrame) -> DataFrame:
     return trades.select("trade_ref", *TERMS, "trade_timestamp")
 
 
-def _in_hours_of(trades: DataFrame, others: DataFrame, time: Column) -> DataFrame:
-    """The trades in the UTC hours of some other rows' times, since the tape covers few hours."""
-    times = others.select(time.alias("trade_timestamp"))
+def _in_hours_of(trades: DataFrame, others: DataFrame) -> DataFrame:
+    """The trades in the UTC hours of some other rows, since the tape covers few hours."""
+    nearby = trades.where(time_spans(others, "trade_timestamp", HOUR).hold("trade_timestamp"))
     hour = interval_no("trade_timestamp", HOUR).alias("hour_no")
-    hours = measured(times.select(hour).distinct())
-    return lookup(trades.select("*", hour), hours, ["hour_no"], "semi").drop("hour_no")
+    hours = measured(others.select(hour).distinct())
+    return lookup(nearby.select("*", hour), hours, ["hour_no"], "semi").drop("hour_no")
 
 
-def tolerated_times() -> Column:
+def _tolerated_times() -> Column:
     """Generator: the earliest and the latest time that is within the tolerance of a trade's."""
     ends = (shift("trade_timestamp", span) for span in (-CLOCK_TOLERANCE, CLOCK_TOLERANCE))
     return F.explode(F.array(*ends))
@@ -69,7 +71,7 @@ def reconcile(trades: DataFrame, reports: DataFrame) -> DataFrame:
     Equal trades pair off one to one, so counting each side is enough and no pairs are formed.
     """
     tape = measured(_tape_trades(reports))
-    covered = _in_hours_of(_comparable(trades), tape, F.col("trade_timestamp"))
+    covered = _in_hours_of(_comparable(trades), tape)
     detail = once_per_uuid(covered, "price", "volume")
     matched = F.least("in_detail", "on_tape")
     return (
@@ -85,16 +87,19 @@ def reconcile(trades: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def missing_from_detail(trades: DataFrame, reports: DataFrame) -> DataFrame:
+def missing_from_detail(trades: Callable[[TimeSpans], DataFrame], reports: DataFrame) -> DataFrame:
     """The tape's trades for which the detail table has no equal trade within the tolerance.
 
-    Equal trades are reduced to their first and last time in each interval of the tolerance. A
-    report then meets at most four rows, however many copies of its trade are stored.
+    ``trades`` reads at least the stored trades in some spans of time. Equal ones are reduced to
+    their first and last time in each interval of the tolerance. A report then meets at most four
+    rows, however many copies of its trade are stored.
     """
     time = F.col("trade_timestamp")
     candidates = measured(_tape_trades(reports))
+    covered = time_spans(candidates, "trade_timestamp", CLOCK_TOLERANCE)
     spans = (
-        _in_hours_of(_comparable(trades), candidates, tolerated_times())
+        _comparable(trades(covered))
+        .where(covered.hold("trade_timestamp"))
         .groupBy(floor_time(time, CLOCK_TOLERANCE).alias("trade_timestamp"), *TERMS)
         .agg(F.min(time).alias("first"), F.max(time).alias("last"))
     )
@@ -132,7 +137,7 @@ def _join_equal_trades(reports: DataFrame, trades: DataFrame, how: str, near: Co
     """
     width = 2 * CLOCK_TOLERANCE
     offered = (
-        trades.withColumn("cell", tolerated_times())
+        trades.withColumn("cell", _tolerated_times())
         .withColumn("cell", interval_no("cell", width))
         .withColumnRenamed("trade_timestamp", "traded_at")
     )

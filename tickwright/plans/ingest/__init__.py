@@ -3,6 +3,7 @@
 from tickwright.plans.ingest.detail import (
     archive_csv_load,
     json_files_to_detail,
+    rejected_frame_recovery,
     trade_detail_restart,
     trade_detail_stream,
 )
@@ -14,6 +15,7 @@ from tickwright.plans.ingest.tickers import (
 from tickwright.plans.ingest.topic import (
     detail_replay_to_topic,
     feed_to_topic,
+    producer_app,
     topic_decode_status,
     topic_start_from_time,
 )
@@ -32,6 +34,8 @@ __all__ = [
     "feed_to_topic",
     "feed_to_warehouse",
     "json_files_to_detail",
+    "producer_app",
+    "rejected_frame_recovery",
     "subscribe_valid_tickers",
     "subscribed_symbol_trades",
     "topic_decode_status",

@@ -6,6 +6,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickwright.maintenance.recovery import FrameRecovery
+from tickwright.operators.frames import parse_frames
 from tickwright.plans.inputs import read_for_parsing, replay_in_halves, stream_for_parsing
 from tickwright.schemas import DETAIL, TRADE
 from tickwright.sources import archive
@@ -20,6 +22,7 @@ from tickwright.streaming.detail import (
     FrameLoader,
     start_detail_stream,
 )
+from tickwright.streaming.producer import REJECTED_FRAME
 from tickwright.streaming.runner import UNTIL_DRAINED, drain
 
 PLANNED_CRASH = "recovery drill: stopping between a write and its commit"
@@ -103,6 +106,24 @@ def json_files_to_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail.read().select(*TRADE.names)
 
 
+def rejected_frame_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save what can be saved from the frames that the strict rules rejected.
+
+    Quoted numbers, fractional times, a lone trade and a missing type are forgiven. One row per
+    trade that this adds to the detail table, with its frame and its position there. Everything else
+    is kept with a reason.
+    """
+    workspace = new_workspace(spark, "recovery")
+    frames = parse_frames(read_for_parsing(spark, data_dir, "feed_messages"))
+    quarantine = BatchTable(workspace / "quarantine", REJECTED_FRAME)
+    quarantine.append(frames.dropna(subset="rejection").select(*REJECTED_FRAME.names), "feed")
+    detail = BatchTable(workspace / "detail", DETAIL)
+    recovery = FrameRecovery(workspace / "recovery", detail)
+    recovery.run(quarantine.read())
+    recovered = recovery.origins().join(detail.read(), "uuid")
+    return recovered.select("message_id", "element_position", *TRADE.names)
+
+
 def archive_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a third source's CSV history into the detail layout.
 

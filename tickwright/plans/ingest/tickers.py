@@ -1,12 +1,11 @@
 """Which tickers to subscribe to, and what is wrong with the others."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwright.operators import subscriptions
 from tickwright.sources.tables import read_table
-from tickwright.storage.batch_table import store, store_split
 from tickwright.storage.location import new_workspace
+from tickwright.streaming.producer import TickerCheck
 
 
 def subscribe_valid_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,10 +17,8 @@ def subscribe_valid_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "subscriptions")
     ticker_lists = read_table(spark, data_dir, "ticker_lists")
     lookups = read_table(spark, data_dir, "symbol_lookups")
-    store(subscriptions.malformed_lists(ticker_lists), workspace / "malformed_lists")
-    validated = subscriptions.validate_tickers(ticker_lists, lookups)
-    requests, failed = store_split(validated, F.col("subscribed"), workspace / "tickers")
-    return requests.unionByName(failed)
+    check = TickerCheck.run(ticker_lists, lookups, workspace)
+    return check.requests.unionByName(check.refused)
 
 
 def subscribed_symbol_trades(spark: SparkSession, data_dir: str) -> DataFrame:

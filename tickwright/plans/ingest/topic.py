@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.app import run_producer
+from tickwright.config import AppConfig, FeedConfig, SourceConfig
 from tickwright.functions.clock import HOUR
 from tickwright.operators.joins import time_range
 from tickwright.operators.messages import (
@@ -14,7 +16,7 @@ from tickwright.operators.messages import (
 from tickwright.operators.topic_health import consumption_report
 from tickwright.plans.inputs import read_for_parsing, stream_for_parsing
 from tickwright.sources.offsets import TopicConsumer
-from tickwright.sources.tables import read_table, spread_if_small, table_location
+from tickwright.sources.tables import read_table, spread_for_parsing, table_location
 from tickwright.sources.topic import FolderTopic
 from tickwright.storage.batch_table import BatchTable, store, store_split
 from tickwright.storage.location import new_workspace
@@ -39,6 +41,41 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def producer_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the producer application for all connections, each with its own ticker list.
+
+    Only subscribed trades are sent. One row per connection: whether its list let it start, its
+    distinct subscribed and refused tickers, and the records and trades that it has on the topic.
+    """
+    workspace = new_workspace(spark, "producer-app")
+    topic = FolderTopic(workspace / "topic")
+    feed = FeedConfig(
+        path=table_location(spark, data_dir, "feed_messages").path,
+        rejected_path=(workspace / "rejected_frames").path,
+        format="table",
+        ticker_lists_path=table_location(spark, data_dir, "ticker_lists").path,
+        lookups_path=table_location(spark, data_dir, "symbol_lookups").path,
+        reports_path=(workspace / "reports").path,
+    )
+    source, checkpoints = SourceConfig(path=topic.location.path), (workspace / "checkpoints").path
+    config = AppConfig(source, checkpoint_root=checkpoints, feed=feed, drain=True)
+    check = run_producer(spark, config)
+
+    tickers = check.requests.unionByName(check.refused).groupBy("connection_id").agg(
+        F.count_distinct(F.when(F.col("subscribed"), F.col("ticker"))).alias("subscribed_tickers"),
+        F.count_distinct(F.when(~F.col("subscribed"), F.col("ticker"))).alias("refused_tickers"),
+    )
+    sender = F.col("headers.connection_id").cast("long").alias("connection_id")
+    sent = decode_records(topic.read()).groupBy(sender).agg(
+        F.count("*").alias("record_count"), F.sum(F.array_size("message.data")).alias("trade_count")
+    )
+    connections = read_table(spark, data_dir, "ticker_lists").select("connection_id")
+    stopped = check.malformed_lists.select("connection_id", F.lit(False).alias("started"))
+    for facts in (stopped, tickers, sent):
+        connections = connections.join(facts, "connection_id", "left")
+    return connections.fillna(True).fillna(0)
+
+
 def detail_replay_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the detail table to a topic again, after a loss or to feed a test system.
 
@@ -85,7 +122,7 @@ def topic_start_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
     _, newest = time_range(records, "appended_at")
 
     def report(consumed: DataFrame, positions: DataFrame) -> DataFrame:
-        consumed = spread_if_small(consumed, table_location(spark, data_dir, "topic_records"))
+        consumed = spread_for_parsing(consumed)
         return store(consumption_report(records, consumed, positions), workspace / "report")
 
     return TopicConsumer(workspace / "offsets", start=newest - HOUR).consume(records, report)

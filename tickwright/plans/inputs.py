@@ -3,21 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.functions.clock import floor_div, micros, micros_between
 from tickwright.operators.joins import time_range
 from tickwright.sources.replay import Replay
-from tickwright.sources.tables import read_table, spread_if_small, stream_table, table_location
+from tickwright.sources.tables import (
+    batch_bytes,
+    read_table,
+    spread_for_parsing,
+    stream_table,
+    table_location,
+)
 from tickwright.storage.location import Location
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of payloads as a batch, shared between all cores."""
-    return spread_if_small(read_table(spark, data_dir, name), table_location(spark, data_dir, name))
+    """A table of payloads as a batch, dealt to the tasks that parse it."""
+    return spread_for_parsing(read_table(spark, data_dir, name))
 
 
-def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of payloads as a stream, shared between all cores."""
-    location = table_location(spark, data_dir, name)
-    return spread_if_small(stream_table(spark, data_dir, name), location)
+def stream_for_parsing(
+    spark: SparkSession, data_dir: str, name: str, at_once: bool = False
+) -> DataFrame:
+    """A table of payloads as a stream, dealt to the tasks that parse it."""
+    return spread_for_parsing(stream_table(spark, data_dir, name, at_once))
 
 
 def replay_in_halves(spark: SparkSession, data_dir: str, location: Location) -> Replay:
@@ -25,3 +33,12 @@ def replay_in_halves(spark: SparkSession, data_dir: str, location: Location) ->
     records = read_table(spark, data_dir, "topic_records")
     oldest, newest = time_range(records, "appended_at")
     return Replay(records, F.col("appended_at") > oldest + (newest - oldest) // 2, location)
+
+
+def replay_in_arrival_order(spark: SparkSession, data_dir: str, location: Location) -> Replay:
+    """The trades, whatever the order of their files, in equal spans of about a batch's bytes."""
+    trades = read_table(spark, data_dir, "trades")
+    oldest, newest = time_range(trades, "ingest_timestamp")
+    batches = table_location(spark, data_dir, "trades").size() // batch_bytes(spark) + 1
+    elapsed = micros_between(F.lit(oldest), "ingest_timestamp")
+    return Replay(trades, floor_div(elapsed, micros(newest - oldest) // batches + 1), location)

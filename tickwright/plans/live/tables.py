@@ -1,11 +1,14 @@
 """Live tables, caught up with everything in the data folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.plans.inputs import stream_for_parsing
+from tickwright.plans.inputs import replay_in_arrival_order, stream_for_parsing
 from tickwright.sources.tables import read_table, stream_table
-from tickwright.storage.location import new_workspace
+from tickwright.storage.location import Location, new_workspace
 from tickwright.streaming import live_tables, tape_matching, watchers
+from tickwright.streaming.live_tables import LiveTable
 
 
 def live_candles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +68,26 @@ def tape_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.catch_up()
 
 
+def _watch(
+    spark: SparkSession, data_dir: str, watcher: Callable[[DataFrame, Location], LiveTable]
+) -> DataFrame:
+    """Hand the stored trades to a watcher in the order of their arrival, and return its table."""
+    workspace = new_workspace(spark, watcher.__name__)
+    replay = replay_in_arrival_order(spark, data_dir, workspace / "trades")
+    table = watcher(replay.stream(), workspace)
+    for instalment in replay.waiting():
+        replay.release(instalment)
+        table.catch_up()
+    return table.read()
+
+
 def trade_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep resends and retries out of a table as the trades arrive.
 
     A trade is dropped if one of equal content arrived in the ten minutes before it. Older trades
     are forgotten, which bounds the memory.
     """
-    trades = stream_table(spark, data_dir, "trades")
-    return watchers.deduplicated_trades(trades, new_workspace(spark, "dedup")).catch_up()
+    return _watch(spark, data_dir, watchers.deduplicated_trades)
 
 
 def price_jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +96,7 @@ def price_jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per trade that is over 1% away from its symbol's anchor, and so becomes the new anchor.
     Trades that arrive out of order are ignored.
     """
-    trades = stream_table(spark, data_dir, "trades")
-    return watchers.price_jump_alerts(trades, new_workspace(spark, "price-jumps")).catch_up()
+    return _watch(spark, data_dir, watchers.price_jump_alerts)
 
 
 def silent_symbol_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,5 +105,4 @@ def silent_symbol_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame
     One row per silence of over 30 minutes of ingest time. It is written as soon as it is due, and
     completed when the symbol returns.
     """
-    trades = stream_table(spark, data_dir, "trades")
-    return watchers.silence_alerts(trades, new_workspace(spark, "silences")).catch_up()
+    return _watch(spark, data_dir, watchers.silence_alerts)

@@ -1,10 +1,27 @@
 """Upkeep of a stored copy of the detail table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickwright.functions.clock import DAY, interval_no
 from tickwright.maintenance.detail import DatedDetail
+from tickwright.schemas import DATE, DOUBLE, LONG, layout
+from tickwright.sources.replay import Replay
 from tickwright.sources.tables import read_table
 from tickwright.storage.location import new_workspace
+from tickwright.streaming.runner import UNTIL_DRAINED, drain, start_stream
+
+EPOCH = date(1970, 1, 1)
+NIGHTLY_REPORT = layout(
+    load_date=DATE,
+    loaded_rows=LONG,
+    detail_rows=LONG,
+    history_groups=LONG,
+    history_trades=LONG,
+    history_notional=DOUBLE,
+)
 
 
 def detail_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +58,31 @@ def detail_retention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     detail.append(read_table(spark, data_dir, "trades"))
     detail.expire()
     return detail.totals_by_tier()
+
+
+def detail_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take one detail table through days of service: a day's stream, then the nightly upkeep.
+
+    Upkeep drops stored copies, turns trades older than three days into hourly totals and frees
+    their files. As a drill, the last one stops before deleting and starts over. One row per load
+    day, with the rows loaded and what both tables hold afterwards.
+    """
+    workspace = new_workspace(spark, "lifecycle")
+    detail, trades = DatedDetail(workspace), read_table(spark, data_dir, "trades")
+    replay = Replay(trades, interval_no("ingest_timestamp", DAY), workspace / "loads")
+    checkpoint, nights = workspace / "checkpoint", []
+    for number in (days := replay.waiting()):
+        replay.release(number)
+        stream = start_stream(replay.stream(), detail.append, checkpoint, UNTIL_DRAINED)
+        drain(stream)
+        today = EPOCH + number * DAY
+        if number == days[-1]:
+            detail.compact()
+            detail.total_expired(today=today)
+        detail.upkeep(today)
+        history = detail.history_totals().select(
+            F.count("*"), F.zeroifnull(F.sum("trade_count")), F.zeroifnull(F.sum("notional"))
+        )
+        loaded = sum(batch.numInputRows for batch in stream.recentProgress)
+        nights.append((today, loaded, detail.read().count(), *history.first()))
+    return spark.createDataFrame(nights, NIGHTLY_REPORT)

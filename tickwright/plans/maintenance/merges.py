@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tickwright.functions.clock import DAY
 from tickwright.maintenance.candles import MinuteCandles
 from tickwright.maintenance.loads import daily_loads
-from tickwright.maintenance.summaries import CurrentSummary
+from tickwright.maintenance.summaries import CurrentSummary, SummaryLog
 from tickwright.maintenance.symbol_history import SymbolHistory
 from tickwright.maintenance.tape import TapeTrades
 from tickwright.operators.joins import time_range
+from tickwright.sources.replay import Replay
 from tickwright.sources.tables import read_table
 from tickwright.storage.location import new_workspace
+from tickwright.streaming.runner import BACK_TO_BACK, start_stream
 
 
 def summary_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +30,30 @@ def summary_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
+def summary_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrink the summary table's closed days to their newest rows, without stopping its stream.
+
+    The compaction starts at noon of the last load day, and the afternoon's rows are appended before
+    it publishes. Returns the whole table, in which open days and those rows keep every revision.
+    """
+    workspace = new_workspace(spark, "summary-log")
+    summary, revisions = SummaryLog(workspace / "table"), read_table(spark, data_dir, "summary_log")
+    _, newest = time_range(revisions, "ingest_timestamp")
+    noon = newest.replace(hour=12, minute=0, second=0, microsecond=0)
+    replay = Replay(revisions, F.col("ingest_timestamp") >= noon, workspace / "loads")
+    stream = start_stream(replay.stream(), summary.append, workspace / "checkpoint", BACK_TO_BACK)
+    try:
+        replay.release(0)
+        stream.processAllAvailable()
+        publish = summary.begin_compaction(noon)
+        replay.release(1)
+        stream.processAllAvailable()
+        publish()
+    finally:
+        stream.stop()
+    return summary.read()
+
+
 def tape_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the trades that the tape stands by, from one load of reports per day.
 
@@ -62,5 +88,5 @@ def symbol_description_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups = read_table(spark, data_dir, "symbol_lookups")
     _, newest = time_range(lookups, "looked_up_at")
     history.merge(lookups.where(F.col("looked_up_at") <= newest - DAY))
-    history.merge(lookups)
+    history.merge(lookups.where(F.col("looked_up_at") > newest - DAY))
     return history.read()

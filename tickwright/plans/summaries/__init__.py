@@ -11,6 +11,7 @@ from tickwright.plans.summaries.streams import (
     notional_tumbling_stream,
     summary_changelog_late_drop,
     summary_closed_groups_stream,
+    summary_future_trade_guard,
     trade_summary_restart,
     trade_summary_stream,
 )
@@ -23,6 +24,7 @@ __all__ = [
     "summary_batch_rebuild",
     "summary_changelog_late_drop",
     "summary_closed_groups_stream",
+    "summary_future_trade_guard",
     "summary_latest_revision",
     "trade_summary_restart",
     "trade_summary_stream",

@@ -1,13 +1,14 @@
 """The summary job and its windowed relatives, run over whole tables as streams."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import HOUR, SECOND, floor_time, interval_no
 from tickwright.operators.messages import decode_records, explode_trades
-from tickwright.operators.summary import newest_rows
+from tickwright.operators.summary import SUMMARY_KEY, newest_rows, summarize
 from tickwright.plans.inputs import replay_in_halves, stream_for_parsing
 from tickwright.schemas import LONG, SUMMARY, SUMMARY_GROUP, TIMESTAMP, layout
 from tickwright.sources.replay import Replay
@@ -16,9 +17,12 @@ from tickwright.sources.topic import FolderTopic
 from tickwright.storage.batch_table import BatchTable, store
 from tickwright.storage.location import new_workspace
 from tickwright.streaming.live_tables import windowed_means
-from tickwright.streaming.runner import BACK_TO_BACK, UNTIL_DRAINED, drain
+from tickwright.streaming.runner import BACK_TO_BACK, UNTIL_DRAINED, drain, start_stream
 from tickwright.streaming.summary import (
+    FUTURE_TRADE,
+    ORIGIN,
     LateDropLog,
+    split_off_future,
     start_closed_groups_stream,
     start_summary_stream,
 )
@@ -32,7 +36,8 @@ def trade_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = new_workspace(spark, "summary")
     summary = BatchTable(workspace / "summary", SUMMARY)
-    trades = explode_trades(decode_records(stream_for_parsing(spark, data_dir, "topic_records")))
+    records = stream_for_parsing(spark, data_dir, "topic_records", at_once=True)
+    trades = explode_trades(decode_records(records))
     drain(start_summary_stream(trades, summary, workspace / "checkpoint", trigger=UNTIL_DRAINED))
     return newest_rows(summary.read())
 
@@ -54,7 +59,7 @@ def replay_hourly(records: DataFrame) -> BatchTable:
     checkpoint = workspace / "checkpoint"
     replay = Replay(records, interval_no("appended_at", HOUR), workspace / "topic")
 
-    decoded = decode_records(FolderTopic(replay.inbox).stream(checkpoint))
+    decoded = decode_records(FolderTopic(replay.inbox).stream(checkpoint, at_once=True))
     stream = start_summary_stream(
         explode_trades(decoded, "appended_at"),
         changelog,
@@ -74,6 +79,40 @@ def replay_hourly(records: DataFrame) -> BatchTable:
     return changelog
 
 
+def summary_future_trade_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the summary on a day of faulty clocks, without letting them make other trades late.
+
+    The records are replayed one hour per batch. A trade dated over 15 seconds after its arrival is
+    quarantined, and the others are summarized or dropped as usual. One row per group in the
+    'summary' or the 'quarantine', with its trades and their mean.
+    """
+    workspace = new_workspace(spark, "guarded-summary")
+    summary = BatchTable(workspace / "summary", layout(SUMMARY, trade_count=LONG))
+    quarantine = BatchTable(workspace / "future_trades", FUTURE_TRADE)
+    records, root = read_table(spark, data_dir, "misdated_records"), workspace / "checkpoints"
+    replay = Replay(records, interval_no("appended_at", HOUR), workspace / "topic")
+
+    decoded = decode_records(FolderTopic(replay.inbox).stream(root, at_once=True))
+    trades, future = split_off_future(explode_trades(decoded, *ORIGIN.names))
+    count = {"trade_count": F.count("*")}
+    stream = start_summary_stream(trades, summary, root / "summary", trigger=BACK_TO_BACK, **count)
+    try:
+        for hour in replay.waiting():
+            replay.release(hour)
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    drain(start_stream(future, quarantine.append, root / "future-trades", UNTIL_DRAINED))
+
+    groups = {
+        "summary": newest_rows(summary.read()),
+        "quarantine": summarize(quarantine.read(), **count),
+    }
+    shown = (*SUMMARY_KEY, "trade_count", "price_volume_multiply")
+    parts = (rows.select(F.lit(name).alias("stored_in"), *shown) for name, rows in groups.items())
+    return reduce(DataFrame.union, parts)
+
+
 def trade_summary_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: stop the summary job halfway through the topic, then restart it.
 

@@ -3,22 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.sources.tables import batch_options
 from tickwright.storage.location import Location
 
+# Starts a line that holds its frame as a JSON string in an array. No JSON text starts so.
+ESCAPED = "\x1e"
+
 
 def land_frames(frames: DataFrame, location: Location) -> None:
-    """Add each frame's ``payload`` to the folder as one line of text.
+    """Add each frame's ``payload`` to the folder as one line of text, which reads back exactly.
 
-    Line breaks become tabs, which JSON treats alike: white space between tokens, and illegal
-    inside a string. A null payload becomes an empty line.
+    A payload that a line cannot hold, being null or having a line break or a byte order mark, is
+    written as an ``ESCAPED`` line.
     """
-    line = F.coalesce(F.regexp_replace("payload", r"[\r\n]", "\t"), F.lit(""))
-    frames.select(line).write.mode("append").text(location.path)
+    escaped = F.concat(F.lit(ESCAPED), F.to_json(F.array("payload")))
+    fits_a_line = ~F.col("payload").rlike(f"[\\r\\n]|^[{ESCAPED}\\ufeff]")
+    lines = frames.select(F.when(fits_a_line, F.col("payload")).otherwise(escaped))
+    lines.write.mode("append").text(location.path)
 
 
 def read_frames(location: Location, streaming: bool = False) -> DataFrame:
-    """The landed lines as ``payload``, with the ``file_name`` that they came from."""
-    reader = location.spark.readStream if streaming else location.spark.read
-    return reader.text(location.path).select(
-        F.col("_metadata.file_name"), F.col("value").alias("payload")
-    )
+    """The landed frames as ``payload``, with the ``file_name`` that they came from."""
+    spark, line = location.spark, F.col("value")
+    reader = spark.readStream.options(**batch_options(spark)) if streaming else spark.read
+    held = F.from_json(F.substr(line, F.lit(2)), "array<string>")
+    payload = F.when(line.startswith(ESCAPED) & (F.array_size(held) == 1), held[0]).otherwise(line)
+    return reader.text(location.path).select(F.col("_metadata.file_name"), payload.alias("payload"))

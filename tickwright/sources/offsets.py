@@ -7,9 +7,10 @@ from typing import Literal, TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.operators.joins import lookup
+from tickwright.operators.joins import lookup, time_range
 from tickwright.schemas import LONG, layout
-from tickwright.storage.location import Location, materialize
+from tickwright.storage.batch_table import measured
+from tickwright.storage.location import Location
 from tickwright.storage.versioned_table import VersionedTable
 
 EARLIEST = "earliest"
@@ -73,10 +74,12 @@ class TopicConsumer:
         self, records: DataFrame, handle: Callable[[DataFrame, DataFrame], Result]
     ) -> Result:
         """Call ``handle(unread records, positions)`` and, if it succeeds, save the offsets."""
-        positions = materialize(self.positions(records))
+        positions = measured(self.positions(records))
         unread = lookup(records, positions, ["partition_id"]).where(
             F.col("record_offset").between(F.col("start_offset"), F.col("next_offset") - 1)
         )
+        # A narrow scan finds constants with which the wide one can skip the payloads read before.
+        unread = unread.where(F.col("appended_at").between(*time_range(unread, "appended_at")))
         result = handle(unread.select(*records.columns), positions)
         self.save(positions.select("partition_id", F.col("next_offset").alias("first_unread")))
         return result

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 
+from tickwright.sources.tables import stream_parquet
 from tickwright.storage.batch_table import write_partitioned
 from tickwright.storage.location import Location
 
@@ -16,10 +17,15 @@ class Replay:
     def __init__(self, rows: DataFrame, instalment: Column, location: Location):
         self.inbox = location / "inbox"
         self._waiting = location / "waiting"
+        self._schema = rows.schema
         self.inbox.make_folder()
         numbered = rows.withColumn("instalment", instalment.cast("long"))
         write_partitioned(numbered, "instalment", self._waiting)
 
+    def stream(self) -> DataFrame:
+        """The released rows. A batch takes all that have appeared since the last."""
+        return stream_parquet(self.inbox, self._schema, {"recursiveFileLookup": "true"})
+
     def waiting(self) -> list[int]:
         """The numbers of the instalments that have rows and are not released yet, lowest first."""
         return sorted(int(name.partition("=")[2]) for name in self._waiting.names())

@@ -6,10 +6,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickwright.session import is_local
 from tickwright.storage.location import Location
 
-# Input below this size may be a single Parquet row group, which only one task can read.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
+# The setting for the file bytes that a stream takes per batch, and its default.
+BATCH_BYTES = "spark.tickwright.batchBytes"
+DEFAULT_BATCH_BYTES = 32 << 30
+# The setting for the tasks that payloads are dealt to before parsing; 0 leaves them as read.
+PARSING_TASKS = "spark.tickwright.parsingTasks"
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
@@ -22,25 +26,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(spark, data_dir, name).path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of its present and future files."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
+    """A table as a stream of its present and future files; see ``batch_options``."""
     schema = read_table(spark, data_dir, name).schema
-    return stream_parquet(table_location(spark, data_dir, name), schema)
+    options = {} if at_once else batch_options(spark)
+    return stream_parquet(table_location(spark, data_dir, name), schema, options)
 
 
-def stream_parquet(
-    location: Location, schema: StructType, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """A Parquet file or folder as a stream. Options such as ``maxBytesPerTrigger`` cut batches."""
+def batch_bytes(spark: SparkSession) -> int:
+    """The session's limit on the file bytes of a batch."""
+    return int(spark.conf.get(BATCH_BYTES, str(DEFAULT_BATCH_BYTES)))
+
+
+def batch_options(spark: SparkSession, own: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Options that cut a backlog of files into batches, unless the caller's ``own`` already do.
+
+    That bounds what a batch caches, and saves progress on the way. Files need not come in the order
+    of their rows, though, so a stream that drops late rows has to take a backlog at once.
+    """
+    limited = {"maxfilespertrigger", "maxbytespertrigger"} & {name.lower() for name in own or {}}
+    return {**({} if limited else {"maxBytesPerTrigger": str(batch_bytes(spark))}), **(own or {})}
+
+
+def stream_parquet(location: Location, schema: StructType, options: Mapping[str, str]) -> DataFrame:
+    """A Parquet file or folder as a stream."""
     path = location.path
     if location.is_file():
         # The file source follows a folder or a pattern, so a file is named by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return location.spark.readStream.schema(schema).options(**(options or {})).parquet(path)
+    return location.spark.readStream.schema(schema).options(**options).parquet(path)
+
 
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal rows to ``PARSING_TASKS`` tasks, for input with fewer row groups than there are cores.
 
-def spread_if_small(rows: DataFrame, location: Location) -> DataFrame:
-    """Share a small input between all cores before costly parsing. Large input is not shuffled."""
-    if location.size() > ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(location.spark.sparkContext.defaultParallelism)
+    By default a local session uses its cores, and a cluster does not shuffle.
+    """
+    spark = rows.sparkSession
+    default = spark.sparkContext.defaultParallelism if is_local(spark) else 0
+    tasks = int(spark.conf.get(PARSING_TASKS, str(default)))
+    return rows.repartition(tasks) if tasks else rows

@@ -11,7 +11,7 @@ from pyspark.sql.types import MapType
 
 from tickwright.schemas import BINARY, LONG, STRING, TIMESTAMP, layout
 from tickwright.sources.offsets import EARLIEST, LATEST, Start, TopicConsumer, from_offsets
-from tickwright.sources.tables import spread_if_small, stream_parquet
+from tickwright.sources.tables import batch_options, spread_for_parsing, stream_parquet
 from tickwright.storage.batch_table import BatchTable
 from tickwright.storage.location import Location
 
@@ -31,8 +31,11 @@ OFFSETS_PER_BATCH = 1 << 33
 class Topic(Protocol):
     """A log of binary messages."""
 
-    def stream(self, checkpoint_root: Location) -> DataFrame:
-        """The records, in the ``RECORD`` layout, for streams that checkpoint under that root."""
+    def stream(self, checkpoint_root: Location, at_once: bool = False) -> DataFrame:
+        """The records, in the ``RECORD`` layout, for streams that checkpoint under that root.
+
+        With ``at_once``, only the topic's own options cut a backlog into several batches.
+        """
 
     def send(self, messages: DataFrame, label: str) -> None:
         """Append one record with a null key for each row's ``payload`` and ``headers``."""
@@ -51,18 +54,19 @@ class FolderTopic:
         reader = self.location.spark.read.schema(RECORD)
         return reader.parquet(self._existing().path, recursiveFileLookup=True)
 
-    def stream(self, checkpoint_root: Location) -> DataFrame:
-        options = {"recursiveFileLookup": "true", **self.options}
+    def stream(self, checkpoint_root: Location, at_once: bool = False) -> DataFrame:
+        options = self.options if at_once else batch_options(self.location.spark, self.options)
+        options = {"recursiveFileLookup": "true", **options}
         records = stream_parquet(self._existing(), RECORD, options)
         consumer = TopicConsumer(checkpoint_root / "start-offsets", self.start)
         if self.start != EARLIEST and not consumer.has_saved_offsets():
             consumer.save(consumer.starting_offsets(self.read()))
         if consumer.has_saved_offsets():
             records = from_offsets(records, consumer.saved_offsets())
-        return spread_if_small(records, self.location)
+        return spread_for_parsing(records)
 
     def send(self, messages: DataFrame, label: str) -> None:
-        first_offset = len(self.location.names()) * OFFSETS_PER_BATCH
+        first_offset = self._claim_batch_number() * OFFSETS_PER_BATCH
         row_in_task = F.monotonically_increasing_id() % OFFSETS_PER_BATCH
         records = messages.select(
             F.spark_partition_id().cast("long").alias("partition_id"),
@@ -74,6 +78,13 @@ class FolderTopic:
         )
         BatchTable(self.location, RECORD).append(records, label)
 
+    def _claim_batch_number(self) -> int:
+        """A number above all earlier ones, even after old batches have been deleted."""
+        claims = self.location / "_batch_numbers"
+        number = max([len(self.location.names()), *(int(name) + 1 for name in claims.names()[-1:])])
+        claims.create_file(f"{number:012d}", "")
+        return number
+
     def _existing(self) -> Location:
         if not self.location.exists():
             self.location.make_folder()
@@ -100,7 +111,7 @@ class KafkaTopic:
             options["startingOffsets"] = self.start
         return {**options, **self.options, "includeHeaders": "true"}
 
-    def stream(self, checkpoint_root: Location) -> DataFrame:
+    def stream(self, checkpoint_root: Location, at_once: bool = False) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.reader_options())
         return from_kafka_layout(reader.load())
 

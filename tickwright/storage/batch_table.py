@@ -4,11 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickwright.schemas import conform
+from tickwright.schemas import SchemaMismatch, conform
 from tickwright.session import cached, settings
 from tickwright.storage.location import Location, new_workspace, unique_name
 
@@ -24,7 +24,7 @@ class Sink(Protocol):
     def append(self, rows: DataFrame, label: str) -> None: ...
 
 
-def _evaluate(rows: DataFrame) -> None:
+def evaluate(rows: DataFrame) -> None:
     """Compute all rows and keep none: a stream saves its state only when a batch is fully read."""
     rows.write.format("noop").mode("append").save()
 
@@ -45,17 +45,21 @@ class BatchTable:
         rows = conform(rows, self.schema)
         target = self.location / f"batch-{label}"
         if target.exists():
-            _evaluate(rows)
+            evaluate(rows)
             return
         draft = self.location / "_drafts" / unique_name()
         rows.write.options(**self.options).parquet(draft.path)
         draft.move_to(target)
 
-    def read(self) -> DataFrame:
-        """All stored rows."""
+    def labels(self) -> list[str]:
+        """The labels of the stored batches, sorted."""
+        return [name.removeprefix("batch-") for name in self.location.names()]
+
+    def read(self, label: str | None = None) -> DataFrame:
+        """All stored rows, or those of one batch."""
         self.location.make_folder()
-        reader = self.location.spark.read.schema(self.schema)
-        return reader.parquet(self.location.path, recursiveFileLookup=True)
+        folder = self.location / f"batch-{label}" if label else self.location
+        return folder.spark.read.schema(self.schema).parquet(folder.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -69,6 +73,14 @@ class ConnectorTable:
     schema: StructType
     options: Mapping[str, str] = field(repr=False)
 
+    def setup(self, spark: SparkSession) -> None:
+        """Have the connector create the table if it is absent, and check its column names."""
+        nothing = spark.range(0).to(self.schema)
+        nothing.write.format(self.format).options(**self.options).mode("ignore").save()
+        found = spark.read.format(self.format).options(**self.options).load().columns
+        if sorted(map(str.lower, found)) != sorted(map(str.lower, self.schema.names)):
+            raise SchemaMismatch(f"expected columns {self.schema.names}, got {found}")
+
     def append(self, rows: DataFrame, label: str) -> None:
         writer = conform(rows, self.schema).write.format(self.format).options(**self.options)
         writer.mode("append").save()

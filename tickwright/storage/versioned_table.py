@@ -2,13 +2,15 @@
 
 A change writes new folders for the partitions it touches and then publishes a small file listing
 the folders that make up the table. Nothing is overwritten, so a change that fails at any point
-leaves the previous version readable. A table has one writer at a time.
+leaves the previous version readable. A table has one writing process at a time.
 """
 
 import json
 from collections import deque
-from collections.abc import Callable, Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
+from threading import Lock
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +22,21 @@ from tickwright.storage.location import Location, unique_name
 
 NULL_PARTITION = "none"
 VERSIONS_KEPT = 10
+# The tier of folders that a compaction wrote. New rows come in tier 0.
+COMPACTED = 1
 
 
 class Version(NamedTuple):
-    """A published state of a table: its folders, the loads in them, and its last stream batch."""
+    """A published state of a table: its folders, the loads in them, and its last stream batch.
+
+    ``notes`` are small values that a writer keeps in step with the rows.
+    """
 
     number: int
     folders: list[str]
     loads: list[str]
     batch: str | None
+    notes: dict[str, Any]
 
     @property
     def file_name(self) -> str:
@@ -40,6 +48,11 @@ def partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def tier_of(folder: str) -> int:
+    """How many times the rows in one of a version's folders have been merged."""
+    return int(folder.split("/")[1].partition("-")[2] or 0)
+
+
 class VersionedTable:
     """A table that changes one whole version at a time.
 
@@ -56,13 +69,14 @@ class VersionedTable:
         self._versions = location / "versions"
         self._written: set[str] = set()
         self._superseded: deque[set[str]] = deque()
+        self._committing = Lock()
 
     def version(self) -> Version:
         """The newest published version; number 0 if the table does not exist yet."""
         names = self._versions.names()
         if not names:
-            return Version(0, [], [], None)
-        return Version(**json.loads((self._versions / names[-1]).read_text()))
+            return Version(0, [], [], None, {})
+        return Version(**{"notes": {}} | json.loads((self._versions / names[-1]).read_text()))
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -79,21 +93,34 @@ class VersionedTable:
         # Stating that there are no rows lets the optimizer drop the joins and unions with them.
         return rows if paths else rows.where(F.lit(False))
 
-    def folders_for(self, rows: DataFrame, staged: Sequence[str] = ()) -> list[str]:
-        """The stored and ``staged`` folders of the partitions that these rows fall into."""
-        folders = [*self.version().folders, *staged]
-        if not (folders and self._is_partitioned):
-            return folders
-        touched = {row[0] for row in rows.select(self._partition).distinct().collect()}
-        return [folder for folder in folders if partition_of(folder) in touched]
+    def folders_of(self, partitions: Iterable[str], staged: Sequence[str] = ()) -> list[str]:
+        """The stored and ``staged`` folders of some partitions."""
+        wanted, folders = set(partitions), [*self.version().folders, *staged]
+        return [folder for folder in folders if partition_of(folder) in wanted]
+
+    def folders_for(self, rows: DataFrame) -> list[str]:
+        """The folders of the partitions that these rows fall into."""
+        if not (self.version().folders and self._is_partitioned):
+            return self.version().folders
+        return self.folders_of(row[0] for row in rows.select(self._partition).distinct().collect())
+
+    def folders_before(self, day: date) -> list[str]:
+        """The folders of the earlier dates. Spark puts a plus before a year beyond 9999."""
+        dates = map(partition_of, self.version().folders)
+        return self.folders_of(text for text in dates if text < day.isoformat() and text[0] != "+")
+
+    def uncompacted(self) -> list[str]:
+        """All folders of the partitions that have got rows since they were last compacted."""
+        folders = self.version().folders
+        return self.folders_of(partition_of(name) for name in folders if tier_of(name) < COMPACTED)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows shuffled so that they make few files. A large partition still gets many tasks."""
         return rows.withColumn("part", self._partition).hint("rebalance", "part").drop("part")
 
-    def stage(self, rows: DataFrame) -> list[str]:
+    def stage(self, rows: DataFrame, tier: int = 0) -> list[str]:
         """Write rows into new folders, which readers do not see until they are committed."""
-        name = f"data/{unique_name()}"
+        name = f"data/{unique_name()}-{tier}"
         placed = conform(rows, self.schema).withColumn("part", self._partition)
         write_partitioned(placed, "part", self.location / name)
         folders = [f"{name}/{partition}" for partition in (self.location / name).names()]
@@ -106,73 +133,75 @@ class VersionedTable:
         dropped: Iterable[str] = (),
         loads: Iterable[str] = (),
         batch: str | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Swap folders in and out in one step, and record the loads or batch that this applies."""
-        base, dropped = self.version(), set(dropped)
-        folders = [*(folder for folder in base.folders if folder not in dropped), *added]
-        version = Version(base.number + 1, folders, [*base.loads, *loads], batch or base.batch)
-        self._versions.create_file(version.file_name, json.dumps(version._asdict()))
-        self._written.add(f"versions/{version.file_name}")
-        self._retire({f"versions/{base.file_name}", *dropped})
+        """Swap folders in and out in one step, and record the loads or batch that this applies.
+
+        Whatever was committed since the folders were staged stays, so a stream may go on appending.
+        """
+        with self._committing:
+            base, dropped = self.version(), set(dropped)
+            version = Version(
+                base.number + 1,
+                [*(folder for folder in base.folders if folder not in dropped), *added],
+                [*base.loads, *loads],
+                batch or base.batch,
+                {**base.notes, **(notes or {})},
+            )
+            self._versions.create_file(version.file_name, json.dumps(version._asdict()))
+            self._written.add(f"versions/{version.file_name}")
+            self._retire({f"versions/{base.file_name}", *dropped})
 
     def append(self, rows: DataFrame, loads: Iterable[str] = ()) -> None:
         """Add rows without touching the stored ones, and record the loads they came from."""
         self.commit(self.stage(rows), loads=loads)
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> None:
         """Make these rows the whole table."""
-        self.commit(self.stage(rows), self.version().folders, batch=batch)
+        self.commit(self.stage(rows), self.version().folders, batch=batch, notes=notes)
 
     def merge(
         self,
         rows: DataFrame,
         resolve: Callable[[DataFrame, DataFrame], DataFrame],
         load: str | None = None,
-        batch: str | None = None,
-        stale: Sequence[str] | None = None,
     ) -> None:
-        """Rewrite the ``stale`` folders as ``resolve(their rows, rows)``.
+        """Rewrite the partitions that the rows fall into as ``resolve(their rows, rows)``.
 
-        By default those are the partitions that the rows fall into, which takes a pass over the
-        rows to find. The table is created if absent. A named load is applied at most once.
+        The table is created if absent. A named load is applied at most once.
         """
-        if load in self.version().loads:
-            return
-        stale = self.folders_for(rows) if stale is None else stale
-        fresh = self.stage(resolve(self.read(stale), rows))
-        self.commit(fresh, stale, [load] if load else [], batch)
+        if load not in self.version().loads:
+            stale = self.folders_for(rows)
+            self.commit(self.stage(resolve(self.read(stale), rows)), stale, [load] if load else [])
 
-    def supersede(
-        self,
-        rows: DataFrame,
-        survivors: Callable[[DataFrame, DataFrame], DataFrame],
-        loads: Iterable[str] = (),
-    ) -> DataFrame:
-        """Add rows, and in their partitions keep only ``survivors(stored rows, rows)`` of the old.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add rows in place of the stored ones that have the same keys; null keys match.
 
-        The rows are computed once, as the batches of a stateful stream must be, and returned as
-        written.
+        The rows are computed once, as the batches of a stateful stream must be.
         """
         added = self.stage(rows)
-        written, touched = self.read(added), set(map(partition_of, added))
-        stale = [folder for folder in self.version().folders if partition_of(folder) in touched]
-        kept = self.stage(survivors(self.read(stale), written)) if stale else []
-        self.commit(kept + added, stale, loads)
-        return written
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], loads: Iterable[str] = ()) -> DataFrame:
-        """Supersede the stored rows that have the same keys; null keys match."""
+        stale = self.folders_of(map(partition_of, added))
+        stored, incoming = self.read(stale), self.read(added)
+        same_key = [stored[key].eqNullSafe(incoming[key]) for key in keys]
+        kept = self.stage(stored.join(incoming, same_key, "anti")) if stale else []
+        self.commit(kept + added, stale)
+
+    def purge(self, versions_kept: int = 0) -> None:
+        """Delete what this object wrote and has dropped since. Readers of it must have finished."""
+        while len(self._superseded) > versions_kept:
+            for name in self._superseded.popleft():
+                (self.location / name).remove()
 
-        def other_keys(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            same_key = [stored[key].eqNullSafe(incoming[key]) for key in keys]
-            return stored.join(incoming, same_key, "anti")
+    def unused_folders(self) -> list[str]:
+        """The paths that the newest version does not list, left by earlier runs or failed changes.
 
-        return self.supersede(rows, other_keys, loads)
+        A writer never deletes what another run wrote; that is for the storage's retention rule.
+        """
+        data, listed = self.location / "data", set(self.version().folders)
+        found = (f"data/{name}/{part}" for name in data.names() for part in (data / name).names())
+        return [(self.location / folder).path for folder in found if folder not in listed]
 
     def _retire(self, names: set[str]) -> None:
-        """Remove what this object itself wrote, once it has been out of use for some versions."""
         self._superseded.append(names & self._written)
         self._written -= names
-        if len(self._superseded) > VERSIONS_KEPT:
-            for name in self._superseded.popleft():
-                (self.location / name).remove()
+        self.purge(VERSIONS_KEPT)

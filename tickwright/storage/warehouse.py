@@ -29,6 +29,12 @@ class CatalogTable(BatchTable):
 
     name: str
 
+    @property
+    def generation(self) -> int:
+        """One more than the number of times that the table has been replaced."""
+        found = re.search(r"/generation-(\d+)/?$", self.location.path)
+        return int(found[1]) if found else 1
+
     def append(self, rows: DataFrame, label: str) -> None:
         super().append(rows, label)
         self.location.spark.catalog.refreshTable(self.name)

@@ -2,7 +2,8 @@
 
 With a ``lateness``, Spark keeps the open windows as state and drops trades behind the watermark.
 Without one no trade is ever dropped. State would then grow for good, so there is none: each batch
-is aggregated by itself and merged, exactly once, with what the table holds.
+is aggregated by itself. Either way a batch appends, exactly once, only the rows that it changes,
+and the table folds them together (see ``storage.folded_table``).
 """
 
 from collections.abc import Callable, Sequence
@@ -12,27 +13,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tickwright.functions.clock import (
-    DAY,
-    MINUTE,
-    SECOND,
-    interval_no,
-    interval_text,
-    shift,
-    utc_date,
-)
+from tickwright.functions.clock import MINUTE, SECOND, interval_text, utc_date
 from tickwright.functions.trade import notional
 from tickwright.operators.bursts import BURST, burst_pieces, join_bursts, session_bursts
 from tickwright.operators.candles import CANDLE_ENDS, candle, candle_ends, merged_candle
 from tickwright.operators.frames import parse_frames
-from tickwright.operators.joins import lookup
+from tickwright.operators.joins import lookup, time_spans
 from tickwright.operators.messages import explode_trades
 from tickwright.operators.selection import priced, sized
 from tickwright.operators.summary import RECENT_SPAN, merged_windowed_mean, windowed_mean
 from tickwright.schemas import DOUBLE, LONG, STRING, TIMESTAMP, layout
 from tickwright.session import cached
-from tickwright.storage.batch_table import BatchTable
+from tickwright.storage.batch_table import BatchTable, evaluate
+from tickwright.storage.folded_table import FoldedTable
 from tickwright.storage.location import Location
 from tickwright.storage.versioned_table import VersionedTable
 from tickwright.streaming.runner import (
@@ -54,18 +49,19 @@ VENUE_TURNOVER = layout(
 )
 # Columns are not pruned across the start of a batch, so a stream selects its own beforehand.
 _VALUED_TRADE = ("symbol", "trade_timestamp", "price", "volume")
+_REVISION = "revision"
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stream, and the table that its batches are written to.
+    """A stream, and the table that its batches are written to and whose ``rows`` it shows.
 
     Table and checkpoint lie under ``location``; a job given the same location continues there.
     The ``internal`` columns are stored only so that later batches can be merged in.
     """
 
     location: Location
-    table: BatchTable | VersionedTable
+    rows: Callable[[], DataFrame]
     stream: DataFrame
     write_batch: BatchWriter
     mode: str = "append"
@@ -83,7 +79,22 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self.table.read().drop(*self.internal)
+        return self.rows().drop(_REVISION, *self.internal)
+
+
+class _RevisedTable(FoldedTable):
+    """A table split by the date of ``time``, in which a row replaces the one with its keys."""
+
+    def __init__(self, location: Location, schema: StructType, keys: Sequence[str], time: str):
+        def newest(rows: DataFrame) -> DataFrame:
+            latest = F.max_by(F.struct(*rows.columns), _REVISION).alias("latest")
+            return rows.groupBy(*keys).agg(latest).select("latest.*")
+
+        super().__init__(location, layout(schema, revision=LONG), utc_date(time), newest, time)
+
+    def add(self, rows: DataFrame, batch: str | None = None, load: str | None = None) -> None:
+        revision = F.lit(self.version().number).cast("long")
+        super().add(rows.withColumn(_REVISION, revision), batch, load)
 
 
 def _punctual(trades: DataFrame, lateness: timedelta) -> DataFrame:
@@ -97,32 +108,33 @@ def _per_symbol_and_window(
     aggregate: Callable[[DataFrame], DataFrame],
     merged: Sequence[Column],
     start: str = "window_start",
-    on_change: Callable[[VersionedTable, DataFrame], None] = lambda table, changed: None,
+    on_change: Callable[[FoldedTable, DataFrame, str], None] | None = None,
 ) -> LiveTable:
     """Keep ``aggregate(trades)`` as a table, split by the date of its ``start`` column.
 
     ``merged`` combines rows of different batches. ``on_change`` is told which windows a batch
     touched, and is told again if the batch is retried.
     """
-    keys = ["symbol", start]
-    table = VersionedTable(location / "table", aggregate(trades).schema, utc_date(start))
+    keys, schema = ["symbol", start], aggregate(trades).schema
 
-    def replace_totals(changed: DataFrame, label: str) -> None:
-        on_change(table, table.upsert(changed, keys))
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*merged)
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*keys).agg(*merged) if table.exists() else new
-
-    def add_batch(batch: DataFrame, label: str) -> None:
-        with cached(aggregate(batch)) as changed:
-            if not table.has_batch(label):
-                table.merge(changed, combine, batch=label)
-            on_change(table, changed)
+    def add(changed: DataFrame, label: str) -> None:
+        if lateness is not None and table.has_batch(label):
+            evaluate(changed)
+        if on_change is None:
+            table.add(changed, label)
+            return
+        with cached(changed):
+            table.add(changed, label)
+            on_change(table, changed, label)
 
     if lateness is None:
-        return LiveTable(location, table, trades, add_batch)
-    totals = aggregate(_punctual(trades, lateness))
-    return LiveTable(location, table, totals, replace_totals, "update")
+        table = FoldedTable(location / "table", schema, utc_date(start), fold, start)
+        return LiveTable(location, table.current, trades, lambda rows, at: add(aggregate(rows), at))
+    table = _RevisedTable(location / "table", schema, keys, start)
+    return LiveTable(location, table.current, aggregate(_punctual(trades, lateness)), add, "update")
 
 
 def windowed_means(
@@ -171,9 +183,13 @@ def last_prices(trades: DataFrame, location: Location) -> LiveTable:
     latest = F.max(F.struct("trade_timestamp", "uuid", "price", "volume"))
     fields = [latest[name].alias(name) for name in ("uuid", "trade_timestamp", "price", "volume")]
     prices = priced(trades).groupBy("symbol").agg(*fields, F.count("*").alias("trade_count"))
-    table, keys = VersionedTable(location / "table", prices.schema), ["symbol"]
-    # The rows carry totals, so a retried batch changes nothing.
-    return LiveTable(location, table, prices, lambda rows, _: table.upsert(rows, keys), "update")
+    table = VersionedTable(location / "table", prices.schema)
+
+    def write_batch(totals: DataFrame, label: str) -> None:
+        # The rows carry totals, so a retried batch changes nothing.
+        table.upsert(totals, ["symbol"])
+
+    return LiveTable(location, table.read, prices, write_batch, "update")
 
 
 def bursts(
@@ -185,32 +201,22 @@ def bursts(
     """Each symbol's runs of trades with no pause longer than ``quiet``.
 
     With a ``lateness``, a burst is appended once it is over. Without, a late trade can still join
-    any two bursts, so each batch is merged with the stored bursts of the days that it comes near.
+    any two bursts, so each batch adds its own and the table joins those that touch.
     """
     trades = sized(trades).select(*_VALUED_TRADE)
     if lateness is not None:
         finished = BatchTable(location / "table", BURST)
         sessions = session_bursts(_punctual(trades, lateness), quiet)
-        return LiveTable(location, finished, sessions, finished.append)
+        return LiveTable(location, finished.read, sessions, finished.append)
 
-    table = VersionedTable(location / "table", BURST, utc_date("burst_start"))
-    ends = (F.col("burst_start"), shift("burst_end", quiet))
-    days = F.explode(F.sequence(*(interval_no(end, DAY) for end in ends))).alias("day")
+    def join(pieces: DataFrame) -> DataFrame:
+        return join_bursts(pieces, quiet)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        if table.has_batch(label):
-            return
-        pieces = burst_pieces(batch, quiet)
-        stored = table.read().select("burst_start", days)
-        near = lookup(stored, pieces.select(days).distinct(), ["day"], "semi")
-        table.merge(
-            pieces,
-            lambda old, new: join_bursts(old.unionByName(new), quiet),
-            batch=label,
-            stale=table.folders_for(near),
-        )
+        table.add(join(burst_pieces(batch, quiet)), label)
 
-    return LiveTable(location, table, trades, write_batch)
+    table = FoldedTable(location / "table", BURST, utc_date("burst_start"), join, "burst_start")
+    return LiveTable(location, table.current, trades, write_batch)
 
 
 def venue_turnovers(
@@ -222,7 +228,7 @@ def venue_turnovers(
     batch, the windows that it touched are added up again.
     """
     keys = ["window_start", "venue", "quote_asset"]
-    venues = VersionedTable(location / "venues", VENUE_TURNOVER, utc_date("window_start"))
+    venues = _RevisedTable(location / "venues", VENUE_TURNOVER, keys, "window_start")
     listings = instruments.select("symbol", "venue", "quote_asset")
 
     def by_venue(totals: DataFrame) -> DataFrame:
@@ -236,10 +242,11 @@ def venue_turnovers(
             )
         )
 
-    def refresh_venues(symbols: VersionedTable, changed: DataFrame) -> None:
+    def refresh_venues(symbols: FoldedTable, changed: DataFrame, label: str) -> None:
+        spans = time_spans(changed, "window_start")
+        nearby = symbols.current(symbols.folders_of(spans.dates)).where(spans.hold("window_start"))
         windows = changed.select("window_start").distinct()
-        same_days = symbols.read(symbols.folders_for(changed))
-        venues.upsert(by_venue(lookup(same_days, windows, ["window_start"], "semi")), keys)
+        venues.add(by_venue(lookup(nearby, windows, ["window_start"], "semi")), label)
 
     measures = [F.count("*").alias("trades"), F.sum(notional()).alias("value")]
     by_symbol = _per_symbol_and_window(
@@ -250,4 +257,4 @@ def venue_turnovers(
         merged=[F.sum(name).alias(name) for name in ("trades", "value")],
         on_change=refresh_venues,
     )
-    return replace(by_symbol, table=venues)
+    return replace(by_symbol, rows=venues.current)

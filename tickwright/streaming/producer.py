@@ -1,20 +1,49 @@
 """The producer: JSON frames of the feed in, binary records on the topic out."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.operators.frames import parse_frames
 from tickwright.operators.messages import encode_messages
-from tickwright.operators.subscriptions import keep_subscribed
+from tickwright.operators.subscriptions import (
+    keep_subscribed,
+    malformed_lists,
+    subscriptions_by_connection,
+    validate_tickers,
+)
 from tickwright.schemas import LONG, STRING, Envelope, layout
 from tickwright.session import cached
 from tickwright.sources.topic import Topic
-from tickwright.storage.batch_table import Sink
+from tickwright.storage.batch_table import Sink, measured, store, store_split
 from tickwright.storage.location import Location
 from tickwright.streaming.runner import BACK_TO_BACK, Trigger, start_stream
 
 REJECTED_FRAME = layout(message_id=LONG, connection_id=LONG, payload=STRING, rejection=STRING)
+HEADERS = ("message_id", "connection_id")
+
+
+@dataclass(frozen=True)
+class TickerCheck:
+    """The stored outcome of checking ticker lists at one start of the producer."""
+
+    malformed_lists: DataFrame
+    requests: DataFrame
+    refused: DataFrame
+
+    @classmethod
+    def run(cls, ticker_lists: DataFrame, lookups: DataFrame, reports: Location) -> "TickerCheck":
+        """Check each ticker against the symbol search, and write the outcome to a new folder."""
+        malformed = store(malformed_lists(ticker_lists), reports / "malformed_lists")
+        validated = validate_tickers(ticker_lists, lookups)
+        return cls(malformed, *store_split(validated, F.col("subscribed"), reports / "tickers"))
+
+    @property
+    def subscriptions(self) -> DataFrame:
+        """Each connection's subscribed tickers, as ``start_producer`` takes them."""
+        return measured(subscriptions_by_connection(self.requests))
 
 
 def start_producer(
@@ -27,12 +56,12 @@ def start_producer(
     envelope: Envelope | None = None,
     trigger: Trigger = BACK_TO_BACK,
 ) -> StreamingQuery:
-    """Send one record per accepted frame, with its ``message_id``, if it has one, as a header.
+    """Send one record per accepted frame, with those of ``HEADERS`` that frames have.
 
     Other frames go to ``rejected`` with a reason and stop nothing. With ``subscriptions``, only
     the trades that a frame's connection subscribed to are sent.
     """
-    headers = {"message_id": F.col("message_id")} if "message_id" in frames.columns else {}
+    headers = {name: F.col(name) for name in HEADERS if name in frames.columns}
 
     def write_batch(batch: DataFrame, label: str) -> None:
         with cached(parse_frames(batch, envelope)) as parsed:

@@ -37,8 +37,8 @@ class AnomalyScorer:
             self._memory.replace(last_trades(history))
 
     def scores(self, trades: DataFrame) -> LiveTable:
-        """Score each priced trade of a stream that continues where the history ended."""
-        return LiveTable(self._location, self._scores, trades, self._score_batch)
+        """Score each trade of a stream that continues where the history ended."""
+        return LiveTable(self._location, self._scores.read, trades, self._score_batch)
 
     def _score_batch(self, batch: DataFrame, label: str) -> None:
         if self._memory.has_batch(label):

@@ -9,19 +9,34 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tickwright.functions.clock import SECOND
+from tickwright.functions.clock import SECOND, micros, micros_between
 from tickwright.operators.messages import stamp
 from tickwright.operators.summary import summarize
-from tickwright.schemas import LONG, layout
+from tickwright.schemas import LONG, TIMESTAMP, TRADE, layout
 from tickwright.storage.batch_table import Sink
 from tickwright.storage.location import Location
 from tickwright.streaming.runner import Trigger, every, start_stream
 
 LATENESS = 15 * SECOND
+ALLOWED_LEAD = 15 * SECOND
 SUMMARY_INTERVAL = 10 * SECOND
 SUMMARY_TRIGGER = every(SUMMARY_INTERVAL)
 
 LATE_DROPS = layout(batch_no=LONG, late_groups=LONG, forgotten_groups=LONG, open_groups=LONG)
+ORIGIN = layout(partition_id=LONG, record_offset=LONG, appended_at=TIMESTAMP)
+FUTURE_TRADE = layout(TRADE, ORIGIN)
+
+
+def split_off_future(
+    trades: DataFrame, allowed_lead: timedelta = ALLOWED_LEAD
+) -> tuple[DataFrame, DataFrame]:
+    """The credible trades, and those dated more than ``allowed_lead`` after their ``appended_at``.
+
+    One of the latter would move the summary's watermark so far that all later trades are late.
+    """
+    lead = micros_between("appended_at", "trade_timestamp")
+    is_future = (lead > micros(allowed_lead)).eqNullSafe(True)
+    return trades.where(~is_future).drop(*ORIGIN.names), trades.where(is_future)
 
 
 def start_summary_stream(

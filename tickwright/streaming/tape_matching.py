@@ -2,7 +2,7 @@
 
 Either side may be days late. A join of two streams would have to hold every trade in its state for
 that long, and would show an unconfirmed report only afterwards. Here both sides are remembered in
-a table split by date, and each batch is joined with the dates that it touches.
+a table split by date and sorted by time, and a batch reads only the times that it comes near.
 """
 
 from collections.abc import Sequence
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import utc_date
 from tickwright.functions.trade import trade_date
-from tickwright.operators.tape import TERMS, first_reports, match_reports, tolerated_times
+from tickwright.operators.joins import time_spans
+from tickwright.operators.tape import CLOCK_TOLERANCE, TERMS, first_reports, match_reports
 from tickwright.schemas import LONG, STRING, TIMESTAMP, layout
+from tickwright.storage.folded_table import FoldedTable
 from tickwright.storage.location import Location
-from tickwright.storage.versioned_table import VersionedTable
 from tickwright.streaming.live_tables import LiveTable
 
 MATCH = layout(
@@ -31,17 +32,18 @@ MATCH = layout(
 def tape_matches(reports: DataFrame, trades: DataFrame, location: Location) -> LiveTable:
     """One row per first report and equal trade, and one with a null uuid for a report with none.
 
-    A report is stored as unconfirmed at once, until a match replaces it.
+    A report is stored as unconfirmed at once, and shown so until a match is added.
     """
+    time = "trade_timestamp"
     arrivals = first_reports(reports).unionByName(
-        trades.select("uuid", "trade_timestamp", *TERMS).dropna(), allowMissingColumns=True
+        trades.select("uuid", time, *TERMS).dropna(), allowMissingColumns=True
     )
-    memory = VersionedTable(location / "memory", arrivals.schema, trade_date())
-    table = VersionedTable(location / "table", MATCH, utc_date("executed_at"))
+    memory = FoldedTable(location / "memory", arrivals.schema, trade_date(), lambda r: r, time)
+    table = FoldedTable(location / "table", MATCH, utc_date("executed_at"), _valid, "executed_at")
 
     def remembered_near(rows: DataFrame, staged: Sequence[str] = ()) -> DataFrame:
-        reached = rows.select(tolerated_times().alias("trade_timestamp"))
-        return memory.read(memory.folders_for(reached, staged))
+        spans = time_spans(rows, time, CLOCK_TOLERANCE)
+        return memory.read(memory.folders_of(spans.dates, staged)).where(spans.hold(time))
 
     def write_batch(batch: DataFrame, label: str) -> None:
         if memory.has_batch(label):
@@ -52,10 +54,11 @@ def tape_matches(reports: DataFrame, trades: DataFrame, location: Location) -> L
         if memory.exists():
             confirmed = match_reports(_reports_in(remembered_near(new_trades)), new_trades)
             found = found.unionByName(_trades_in(confirmed))
-        table.supersede(found, _still_valid)
+        table.add(found, label)
         memory.commit(added=staged, batch=label)
+        memory.compact()
 
-    return LiveTable(location, table, arrivals, write_batch, internal=["executed_at"])
+    return LiveTable(location, table.current, arrivals, write_batch, internal=["executed_at"])
 
 
 def _trades_in(rows: DataFrame) -> DataFrame:
@@ -66,8 +69,8 @@ def _reports_in(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnull("uuid")).drop("uuid")
 
 
-def _still_valid(stored: DataFrame, found: DataFrame) -> DataFrame:
-    """The stored matches that were not found again, and the reports that stay unconfirmed."""
-    matches = stored.where(F.isnotnull("uuid")).join(found, ["report_id", "uuid"], "anti")
-    decided = found.select("report_id").distinct()
-    return matches.unionByName(stored.where(F.isnull("uuid")).join(decided, "report_id", "anti"))
+def _valid(rows: DataFrame) -> DataFrame:
+    """Each match once, and the reports that have none."""
+    matches = _trades_in(rows).distinct()
+    confirmed = matches.select("report_id").distinct()
+    return matches.unionByName(rows.where(F.isnull("uuid")).join(confirmed, "report_id", "anti"))

@@ -1,7 +1,7 @@
 """Streams that remember something about earlier trades: duplicates, price anchors and silences.
 
 They read trades in arrival order and use ``ingest_timestamp`` as their only clock, so results do
-not depend on how the stream is cut into batches.
+not depend on how the stream is cut into batches. A batch that goes back in time is refused.
 
 What they remember is a table rather than per-key state. That lets each batch be reduced by
 ordinary aggregations first, where per-key state would send all rows of a hot key to one task. The
@@ -9,6 +9,7 @@ memory is published after the output and records its batch, so a retry either fi
 or repeats it from the same memory.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -24,11 +25,37 @@ from tickwright.storage.batch_table import BatchTable
 from tickwright.storage.location import Location
 from tickwright.storage.versioned_table import VersionedTable
 from tickwright.streaming.live_tables import LiveTable
+from tickwright.streaming.runner import BatchWriter
 
 RECENT_TRADE = layout(TRADE, last_seen=TIMESTAMP)
 SIGN_OF_LIFE = layout(symbol=STRING, last_seen=TIMESTAMP, alerted=BOOLEAN)
 SILENCE = layout(symbol=STRING, last_seen=TIMESTAMP, alert_at=TIMESTAMP, resumed_at=TIMESTAMP)
 
+Remember = Callable[[DataFrame], None]
+
+
+class OutOfOrder(RuntimeError):
+    """A batch holds trades that were stored before those of an earlier batch."""
+
+
+def _once_and_in_order(
+    memory: VersionedTable, step: Callable[[DataFrame, str, Remember], None]
+) -> BatchWriter:
+    """Call ``step(batch, label, remember)`` for each new batch; it ends by remembering rows."""
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        if memory.has_batch(label):
+            return
+        time, reached = F.unix_micros("ingest_timestamp"), memory.version().notes.get("reached")
+        first, last = batch.select(F.min(time), F.max(time)).first()
+        if first is None:
+            return
+        if reached is not None and first < reached:
+            raise OutOfOrder(f"batch {label} starts {reached - first} microseconds too early")
+        step(batch, label, lambda rows: memory.replace(rows, label, reached=last))
+
+    return write_batch
+
 
 def deduplicated_trades(
     trades: DataFrame, location: Location, horizon: timedelta = 10 * MINUTE
@@ -37,9 +64,7 @@ def deduplicated_trades(
     kept = BatchTable(location / "table", DETAIL)
     memory = VersionedTable(location / "memory", RECENT_TRADE)
 
-    def write_batch(batch: DataFrame, label: str) -> None:
-        if memory.has_batch(label):
-            return
+    def step(batch: DataFrame, label: str, remember: Remember) -> None:
         with cached(sightings(batch, memory.read(), horizon)) as seen:
             kept.append(seen.where("is_fresh").select(*DETAIL.names), label)
             recent = (
@@ -47,9 +72,9 @@ def deduplicated_trades(
                 .groupBy(*TRADE.names)
                 .agg(F.max("last_seen").alias("last_seen"))
             )
-            memory.replace(recent, label)
+            remember(recent)
 
-    return LiveTable(location, kept, trades, write_batch)
+    return LiveTable(location, kept.read, trades, _once_and_in_order(memory, step))
 
 
 def price_jump_alerts(trades: DataFrame, location: Location, threshold: float = 0.01) -> LiveTable:
@@ -57,15 +82,14 @@ def price_jump_alerts(trades: DataFrame, location: Location, threshold: float =
     alerts = BatchTable(location / "table", JUMP)
     memory = VersionedTable(location / "memory", ANCHOR)
 
-    def write_batch(batch: DataFrame, label: str) -> None:
-        if memory.has_batch(label):
-            return
+    def step(batch: DataFrame, label: str, remember: Remember) -> None:
         anchors = memory.read()
         with cached(anchor_changes(batch, anchors, threshold)) as changes:
             alerts.append(changes.where(F.col("alert_no") > 0), label)
-            memory.replace(advance_anchors(anchors, batch, changes), label)
+            remember(advance_anchors(anchors, batch, changes))
 
-    return LiveTable(location, alerts, trades.drop("trade_conditions", "volume"), write_batch)
+    trades = trades.drop("trade_conditions", "volume")
+    return LiveTable(location, alerts.read, trades, _once_and_in_order(memory, step))
 
 
 def silence_alerts(
@@ -78,9 +102,7 @@ def silence_alerts(
     alerts = VersionedTable(location / "table", SILENCE, utc_date("last_seen"))
     memory = VersionedTable(location / "memory", SIGN_OF_LIFE)
 
-    def write_batch(batch: DataFrame, label: str) -> None:
-        if memory.has_batch(label):
-            return
+    def step(batch: DataFrame, label: str, remember: Remember) -> None:
         with cached(_active_spans(batch, memory.read(), patience)) as spans:
             silent_until = F.coalesce("resumed_at", greatest_of(spans, "last_seen"))
             judged = (
@@ -92,9 +114,10 @@ def silence_alerts(
             changed = judged.where(F.col("overdue") & is_news)
             alerts.upsert(changed.select(*SILENCE.names), ["symbol", "last_seen"])
             latest = judged.where(F.isnull("resumed_at")).withColumn("alerted", F.col("overdue"))
-            memory.replace(latest.select(*SIGN_OF_LIFE.names), label)
+            remember(latest.select(*SIGN_OF_LIFE.names))
 
-    return LiveTable(location, alerts, trades.select("symbol", "ingest_timestamp"), write_batch)
+    trades = trades.select("symbol", "ingest_timestamp")
+    return LiveTable(location, alerts.read, trades, _once_and_in_order(memory, step))
 
 
 def _active_spans(trades: DataFrame, remembered: DataFrame, patience: timedelta) -> DataFrame:
