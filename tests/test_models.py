@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.support import plain
 from tests.support.compare import DAY, HOUR, MINUTE, SECOND, assert_same_rows, rows_of
-from tests.support.datasets import Dataset, write_dataset
+from tests.support.datasets import Arrivals, Dataset, write_dataset
 from tickwright.functions import clock
 from tickwright.models import activity, behaviour, direction, garch
 from tickwright.operators.joins import time_range
 from tickwright.plans import statistics
+from tickwright.streaming.scoring import AnomalyScorer
 
 
 @pytest.fixture(scope="module")
@@ -216,7 +217,9 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark, typical, tm
     trades[1500]["volume"] = 1e6
     trades[1600]["trade_conditions"] = ["9"]
     trades[1999]["price"] = 150.0
+    trades[1400]["price"], trades[1401]["price"] = 0.0, math.nan
     planted = {1500: "size", 1600: "conditions", 1800: "pace", 1999: "price_step"}
+    planted |= {1400: "price_step", 1401: "price_step", 1402: "pace"}
     expected = {trades[at]["uuid"]: reason for at, reason in planted.items()}
     del trades[1700:1800]
     made = write_dataset(tmp_path, {"trades": trades, "instruments": LISTED}, like=typical)
@@ -225,9 +228,9 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark, typical, tm
     assert {r["uuid"]: r["main_reason"] for r in scores if r["anomaly_score"] > 5} == expected
 
 
-def test_every_priced_trade_of_the_last_day_gets_a_finite_score(spark, data):
+def test_every_trade_of_the_last_day_gets_a_finite_score(spark, data):
     since = max((row["ingest_timestamp"] for row in data.rows("trades")), default=0) - DAY
-    trades = sum(plain.series(data, "price", distinct=True).values(), [])
+    trades = {row["uuid"]: row for row in data.rows("trades")}.values()
     scores = rows_of(statistics.trade_anomaly_scores(spark, data.path))
     assert all(0 <= row["anomaly_score"] < math.inf for row in scores)
     assert sorted(row["uuid"] for row in scores) == sorted(
@@ -235,6 +238,49 @@ def test_every_priced_trade_of_the_last_day_gets_a_finite_score(spark, data):
     )
 
 
+def test_a_restarted_scorer_gives_the_same_scores(spark, hostile, folder, tmp_path):
+    trades, instruments = hostile.frame(spark, "trades"), hostile.frame(spark, "instruments")
+    arrivals = Arrivals(spark, hostile, "trades", tmp_path, ["uuid"])
+    turn = F.col("ingest_timestamp") < time_range(trades, "ingest_timestamp")[0] + 9 * clock.HOUR
+    for name in ("whole", "parts"):
+        AnomalyScorer(folder / name, instruments).fit(trades)
+    for part in (turn, ~turn):
+        trades.where(part).write.mode("append").parquet(str(arrivals.folder))
+        scores = AnomalyScorer(folder / "parts", instruments).scores(arrivals.stream()).catch_up()
+    whole = AnomalyScorer(folder / "whole", instruments).scores(arrivals.stream()).catch_up()
+    assert_same_rows(scores, whole)
+
+
+def test_model_errors_are_stored(spark, hostile, side_table):
+    tested = statistics.next_move_direction(spark, hostile.path)
+    assert_same_rows(side_table("direction-errors-*"), direction.brier_score(tested))
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1"])
+def test_turbulent_hours_are_few_and_clearly_more_volatile(spark, data_root, name):
+    labels = rows_of(statistics.market_regimes(spark, str(data_root / name)))
+    for hours in plain.grouped(labels, itemgetter("asset_class")).values():
+        calm, turbulent = (
+            [row["relative_volatility"] for row in hours if row["regime"] == regime]
+            for regime in ("calm", "turbulent")
+        )
+        assert 0 < len(turbulent) < len(calm) / 2
+        assert np.mean(turbulent) > 1.25 * np.mean(calm)
+
+
+def test_a_storm_without_extra_trades_is_found_and_a_daily_rush_is_none(spark, typical, tmp_path):
+    stormy, noise, trades = set(range(100, 112)), random.Random(0), []
+    for symbol in "AB":
+        price = 100.0
+        for minute in range(0, 240 * 60, 5):
+            wild = minute // 60 in stormy or minute // 60 % 24 in (20, 21)
+            price *= math.exp(noise.gauss(0, 3e-3 if wild else 1e-3))
+            trades.append(trade_at(minute * MINUTE, price, symbol))
+    made = write_dataset(tmp_path, {"trades": trades, "instruments": LISTED}, like=typical)
+    labels = rows_of(statistics.market_regimes(spark, made.path))
+    assert {row["hour_start"] // HOUR for row in labels if row["regime"] == "turbulent"} == stormy
+
+
 def test_planted_storms_are_labelled_turbulent(spark, typical, tmp_path):
     stormy, noise, trades = {*range(20, 30), *range(70, 78)}, random.Random(0), []
     for symbol, temperament in (("A", 1e-4), ("B", 1e-2)):
@@ -266,5 +312,5 @@ def test_every_hour_of_each_asset_class_gets_a_regime(spark, data):
     labels = rows_of(statistics.market_regimes(spark, data.path))
     shown = ("asset_class", "hour_start", "trade_count")
     assert_same_rows([plain.pick(row, *shown) for row in labels], expected)
-    assert all(0 <= row["turbulent_probability"] <= 1 for row in labels)
-    assert all(row["regime"] == "calm" for row in labels if not row["trade_count"])
+    assert all(0 <= row["turbulent_probability"] <= 1 for row in labels if row["trade_count"])
+    assert all((row["regime"] == "closed") == (not row["trade_count"]) for row in labels)

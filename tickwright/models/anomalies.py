@@ -11,14 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import micros_between
-from tickwright.functions.trade import ARRIVAL_ORDER
+from tickwright.functions.trade import ARRIVAL_ORDER, is_positive
 from tickwright.operators.joins import lookup
 from tickwright.operators.ordered import running_last
 from tickwright.operators.selection import identified, in_arrival_order, priced
-from tickwright.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, layout
+from tickwright.schemas import DOUBLE, LONG, STRING, TIMESTAMP, layout
 
-TRAITS = ("size", "price_step", "pace", "conditions")
-HABIT = layout(symbol=STRING, trait=STRING, bin=INT, seen=LONG)
+# The exponents of a double bound the bins of the first three traits, but not the sets of codes.
+MAGNITUDES = ("size", "price_step", "pace")
+TRAITS = (*MAGNITUDES, "conditions")
+HABIT = layout(symbol=STRING, trait=STRING, bin=STRING, seen=LONG)
 LAST_TRADE = layout(symbol=STRING, last_trade=layout(trade_timestamp=TIMESTAMP, price=DOUBLE))
 SCORE = layout(
     uuid=STRING,
@@ -32,10 +34,8 @@ SCORE = layout(
 # The asset class counts for as much as this many of the symbol's own trades.
 CLASS_WEIGHT = 50
 
-# Sets of condition codes are hashed to this many bins, so every trait has a bounded number.
-CONDITION_BINS = 4096
-# Bins for values without a magnitude, below the exponent of any double.
-MISSING, ZERO, IMPOSSIBLE = -2001, -2002, -2003
+# Bins for values without a magnitude.
+MISSING, ZERO, IMPOSSIBLE = "missing", "zero", "impossible"
 
 
 def last_trades(trades: DataFrame) -> DataFrame:
@@ -50,27 +50,29 @@ def _magnitude(value: Column, base: float) -> Column:
         F.when(value.isNull(), MISSING)
         .when(value == 0, ZERO)
         .when((value < 0) | (value >= math.inf), IMPOSSIBLE)
-        .otherwise(F.floor(F.log(base, value)).cast("int"))
+        .otherwise(F.floor(F.log(base, value)).cast("string"))
     )
 
 
 def observe(trades: DataFrame, before: DataFrame | None = None) -> DataFrame:
-    """One row per priced trade, with the bin of each trait.
+    """One row per uuid, however faulty the trade, with the bin of each trait.
 
-    ``before`` holds the ``last_trades`` of earlier batches.
+    A trade is compared with its symbol's last priced one; ``before`` holds the ``last_trades`` of
+    earlier batches. The bin of its conditions is the set of codes itself.
     """
     codes = F.sort_array(F.array_distinct(F.coalesce("trade_conditions", F.array())))
-    own_bins = (
-        _magnitude(F.col("volume"), 2.0).alias("size"),
-        F.pmod(F.hash(codes), F.lit(CONDITION_BINS)).alias("conditions"),
-    )
-    series = in_arrival_order(identified(priced(trades), "price", "ingest_timestamp", *own_bins))
-    rows = series.preceding(previous=running_last(F.struct("trade_timestamp", "price"))).rows
+    own_bins = _magnitude(F.col("volume"), 2.0).alias("size"), F.to_json(codes).alias("conditions")
+    trades = identified(trades, "price", "ingest_timestamp", *own_bins)
+    sound = is_positive("price") & F.isnotnull("trade_timestamp")
+    previous = running_last(F.when(sound, F.struct("trade_timestamp", "price")))
+    rows = in_arrival_order(trades.where(F.isnotnull("symbol"))).preceding(previous=previous).rows
+    rows = rows.unionByName(trades.where(F.isnull("symbol")).distinct(), allowMissingColumns=True)
     if before is not None:
         rows = lookup(rows, before, ["symbol"], "left")
         rows = rows.withColumn("previous", F.coalesce("previous", "last_trade"))
+    step = _magnitude(F.abs(F.log("price") - F.log("previous.price")), 2.0)
     relative_bins = {
-        "price_step": _magnitude(F.abs(F.log("price") - F.log("previous.price")), 2.0),
+        "price_step": F.when(~is_positive("price"), IMPOSSIBLE).otherwise(step),
         "pace": _magnitude(micros_between("previous.trade_timestamp", "trade_timestamp"), 4.0),
     }
     return identified(rows.withColumns(relative_bins), *TRAITS)
@@ -83,14 +85,14 @@ def fit_habits(observations: DataFrame) -> DataFrame:
 
 
 def _tallies(habits: DataFrame, key: str, name: str) -> DataFrame:
-    """Per key, a struct of its ``total`` trades and, for each trait, a map from bin to trades."""
+    """Per key, a struct of its ``total`` trades and, per magnitude, a map from bin to trades."""
 
     def bins_of(trait: str) -> Column:
         entry = F.when(F.col("trait") == trait, F.struct("bin", "seen"))
         return F.map_from_entries(F.collect_list(entry)).alias(trait)
 
     total = (F.sum("seen") / len(TRAITS)).alias("total")
-    return habits.groupBy(key).agg(F.struct(total, *map(bins_of, TRAITS)).alias(name))
+    return habits.groupBy(key).agg(F.struct(total, *map(bins_of, MAGNITUDES)).alias(name))
 
 
 def score(observations: DataFrame, habits: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -104,9 +106,15 @@ def score(observations: DataFrame, habits: DataFrame, instruments: DataFrame) ->
     rows = lookup(observations, classes, ["symbol"], "left")
     rows = lookup(rows, _tallies(habits, "symbol", "own"), ["symbol"], "left")
     rows = lookup(rows, _tallies(class_habits, "asset_class", "peers"), ["asset_class"], "left")
+    for who, key, counts in (("own", "symbol", habits), ("peers", "asset_class", class_habits)):
+        sets = counts.where(F.col("trait") == "conditions").select(key, "bin", "seen")
+        rows = lookup(rows, sets.toDF(key, "conditions", f"{who}_set"), [key, "conditions"], "left")
+
+    def seen(who: str, trait: str) -> Column:
+        return F.col(who)[trait][F.col(trait)] if trait in MAGNITUDES else F.col(f"{who}_set")
 
     def surprise(trait: str) -> Column:
-        own, peers = (F.zeroifnull(F.col(who)[trait][F.col(trait)]) for who in ("own", "peers"))
+        own, peers = (F.zeroifnull(seen(who, trait)) for who in ("own", "peers"))
         in_class = (peers + 0.5) / (F.zeroifnull("peers.total") + 1)
         return F.log2((F.zeroifnull("own.total") + CLASS_WEIGHT) / (own + CLASS_WEIGHT * in_class))
 

@@ -5,9 +5,13 @@ about the next change, most of all within a burst, in which bid and ask have har
 is the share of upward moves after each such pattern, which takes a single aggregation to fit.
 """
 
+from collections import Counter
 from datetime import timedelta
+from itertools import combinations
+from operator import attrgetter
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import DAY, SECOND, micros, shift
@@ -20,24 +24,58 @@ LOOKBACK = 8
 BURST_SPAN = 15 * SECOND
 # A pattern's share starts from this many imagined moves, half of them upward.
 PRIOR_MOVES = 20
+FEATURES = ("last_step", "last_change", "last_change_in_burst", "height_in_burst")
+
+Count = TypeVar("Count", float, Column)
 
 
 def backtest(trades: DataFrame, test_span: timedelta = DAY) -> DataFrame:
-    """Fit on the moves before the last ``test_span`` and give each later one its probability."""
-    test_after = shift(greatest_of(trades, "ingest_timestamp"), -test_span)
-    is_test = F.col("trade_timestamp") > test_after
-    moves = measured(
-        _moves(trades).select("uuid", "symbol", "went_up", "pattern", is_test.alias("is_test"))
-    )
-    share = (F.count_if("went_up") + PRIOR_MOVES / 2) / (F.count("*") + PRIOR_MOVES)
-    model = moves.where(~F.col("is_test")).groupBy("pattern").agg(share.alias("up_probability"))
+    """Fit on the moves before the last ``test_span`` and give each later one its probability.
+
+    Which ``FEATURES`` make up a pattern is decided on the span before the test.
+    """
+    time, end = F.col("trade_timestamp"), greatest_of(trades, "ingest_timestamp")
+    test_after, trial_after = shift(end, -test_span), shift(end, -2 * test_span)
+    spans = {"is_test": time > test_after, "is_trial": time > trial_after}
+    moves = _moves(trades).withColumns(spans)
+    moves = measured(moves.select("uuid", "symbol", "went_up", *FEATURES, *spans))
+    counts = moves.where(~F.col("is_test")).groupBy(*FEATURES, "is_trial")
+    counts = measured(counts.agg(F.count_if("went_up").alias("up"), F.count("*").alias("moves")))
+    features = _best_features(counts.collect())
+    share = _share(F.sum("up"), F.sum("moves")).alias("up_probability")
     return (
-        lookup(moves.where("is_test"), model, ["pattern"], "left")
+        lookup(moves.where("is_test"), counts.groupBy(*features).agg(share), features, "left")
         .fillna({"up_probability": 0.5})
-        .drop("pattern", "is_test")
+        .drop(*FEATURES, *spans)
     )
 
 
+def _share(up: Count, moves: Count) -> Count:
+    return (up + PRIOR_MOVES / 2) / (moves + PRIOR_MOVES)
+
+
+def _best_features(counts: list[Row]) -> tuple[str, ...]:
+    """The subset that predicts the trial span best from the moves before it.
+
+    The features have so few values that there are at most 270 rows of counts.
+    """
+
+    def trial_error(features: tuple[str, ...]) -> float:
+        pattern, up, moves, error = attrgetter(*features), Counter(), Counter(), 0.0
+        for row in sorted(counts, key=attrgetter("is_trial")):
+            if row.is_trial:
+                guess = _share(up[pattern(row)], moves[pattern(row)])
+                error += row.up * (1 - guess) ** 2 + (row.moves - row.up) * guess**2
+            else:
+                up[pattern(row)] += row.up
+                moves[pattern(row)] += row.moves
+        return round(error, 6)
+
+    sizes = range(len(FEATURES), 0, -1)
+    subsets = (subset for size in sizes for subset in combinations(FEATURES, size))
+    return min(subsets, key=trial_error)
+
+
 def brier_score(tested: DataFrame) -> DataFrame:
     """The number of test moves and the mean squared error; always saying 0.5 scores 0.25."""
     miss = F.col("up_probability") - F.col("went_up").cast("double")
@@ -74,10 +112,10 @@ def _with_pattern(moves: DataFrame) -> DataFrame:
         in_burst = F.col("micros_1") - F.col(f"micros_{back}") <= micros(BURST_SPAN)
         burst_sides.append(F.when(in_burst, F.col(f"side_{back}")))
     height = sum(map(F.zeroifnull, burst_sides))
-    pattern = F.struct(
-        F.col("side_2").alias("last_step"),
-        F.coalesce(*sides).alias("last_change"),
-        F.coalesce(*burst_sides).alias("last_change_in_burst"),
-        F.greatest(F.lit(-2), F.least(F.lit(2), height)).alias("height_in_burst"),
+    features = (
+        F.col("side_2"),
+        F.coalesce(*sides),
+        F.coalesce(*burst_sides),
+        F.greatest(F.lit(-2), F.least(F.lit(2), height)),
     )
-    return moves.withColumns(sides).withColumn("pattern", pattern)
+    return moves.withColumns(sides).withColumns(dict(zip(FEATURES, features)))

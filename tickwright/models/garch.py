@@ -29,7 +29,6 @@ FIT = layout(
 _CONSTANT_VARIANCE = np.array([[1.0, 0.0, 0.0]])
 _STARTS = np.array([[0.05, 0.05, 0.9], [0.2, 0.2, 0.6], [0.6, 0.3, 0.1], [0.01, 0.01, 0.98]])
 _DIRECTIONS = np.array(list(product((0, -1, 1), repeat=3)))
-_MAX_STEPS = 60
 _MIN_STRIDE = 0.02
 _MIN_GAIN = 1e-4
 _BOUND = 14.0
@@ -55,14 +54,12 @@ def fit_garch(returns: np.ndarray) -> dict[str, float]:
     squares = returns**2 / mean_square
 
     point, stride = _to_free(_STARTS[np.argmax(_log_likelihoods(squares, _STARTS))]), 1.0
-    for _ in range(_MAX_STEPS):
+    while stride >= _MIN_STRIDE:
         trials = np.clip(point + stride * _DIRECTIONS, -_BOUND, _BOUND)
         scores = _log_likelihoods(squares, _from_free(trials))
         point = trials[np.argmax(scores)]
         if scores.max() - scores[0] < _MIN_GAIN:
             stride /= 2
-        if stride < _MIN_STRIDE:
-            break
 
     finalists = np.vstack([_CONSTANT_VARIANCE, _from_free(point[None])])
     scores = _log_likelihoods(squares, finalists)

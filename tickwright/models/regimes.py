@@ -1,7 +1,14 @@
-"""Tells calm from turbulent hours of each asset class, by returns and activity."""
+"""Tells calm from turbulent hours of each asset class, by returns and activity.
 
-from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.functions import vector_to_array
+The usual pattern of the day is taken out first, so that an opening bell is no storm. What remains
+is explained by a hidden Markov model with two states, in which a state tends to last. A class is
+fitted in one task, since the calendar bounds its hours.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,25 +21,28 @@ from tickwright.functions.clock import (
     micros,
     micros_between,
 )
-from tickwright.models.scaling import with_standard_features
 from tickwright.functions.trade import has_plausible_time
 from tickwright.operators.candles import closes
-from tickwright.session import cached
+from tickwright.operators.scan import Batches, scan_groups, with_columns
+from tickwright.schemas import DOUBLE, layout
 from tickwright.storage.location import materialize
 
 BAR = 5 * MINUTE
-# A move counts for at most this many of its symbol's typical moves, so one bad tick is no storm.
-MAX_RELATIVE_MOVE = 10.0
 # An hour's volatility starts from this many imagined typical moves, so a thin hour is not extreme.
 PRIOR_MOVES = 5
+# The usual level of an hour of the day starts from this many imagined days at the overall level.
+PRIOR_DAYS = 1
+# Turbulence is by definition the exception, and is expected to last some hours.
+MAX_TURBULENT_SHARE, STORM_HOURS = 0.25, 6
+MAX_STEPS, TOLERANCE = 200, 1e-4
 
 
 def hourly_conditions(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per asset class and traded hour: its ``trade_count`` and ``relative_volatility``.
 
-    That is the mean size of its five-minute returns, each scaled for the time it spans and divided
-    by the median of its symbol, so that symbols of any temperament can be pooled. Trades with an
-    implausible time are left out.
+    Each five-minute return is scaled for the time it spans and divided by the median of its symbol,
+    so that symbols of any temperament can be pooled. They are averaged as log(1 + move), so that
+    one bad tick is no storm. Trades with an implausible time are left out.
     """
     symbol = Window.partitionBy("symbol")
     in_order = symbol.orderBy("start")
@@ -40,13 +50,12 @@ def hourly_conditions(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     log_close = F.log("close_price")
     move = F.abs(log_close - F.lag(log_close).over(in_order)) / F.sqrt(bars_apart)
     typical = F.percentile_approx(F.nullifzero("move"), 0.5).over(symbol)
-    relative = F.col("relative_move")
-    bounded = F.when(relative > MAX_RELATIVE_MOVE, MAX_RELATIVE_MOVE).otherwise(relative)
-    volatility = (F.zeroifnull(F.sum(bounded)) + PRIOR_MOVES) / (F.count(bounded) + PRIOR_MOVES)
+    total = F.zeroifnull(F.sum("size")) + PRIOR_MOVES * F.log1p(F.lit(1))
+    volatility = F.expm1(total / (F.count("size") + PRIOR_MOVES))
     return (
         closes(trades.where(has_plausible_time()), BAR, "start", rows=F.count("*"))
         .withColumn("move", move)
-        .withColumn("relative_move", F.col("move") / typical)
+        .withColumn("size", F.log1p(F.col("move") / typical))
         .join(instruments.select("symbol", "asset_class"), "symbol")
         .groupBy("asset_class", floor_time("start", HOUR).alias("hour_start"))
         .agg(F.sum("rows").alias("trade_count"), volatility.alias("relative_volatility"))
@@ -54,37 +63,86 @@ def hourly_conditions(trades: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def label_regimes(conditions: DataFrame) -> DataFrame:
-    """Add ``turbulent_probability`` and a ``regime`` from a mixture of two Gaussians.
+    """Add ``turbulent_probability`` and the ``regime``, 'calm' or 'turbulent'.
 
-    Features are standardized within each asset class, so one model serves all of them. The
-    component with the higher volatility is the turbulent one; without any variation all is calm.
-    So is an hour in which a class did not trade at all.
+    Hours in which a class did not trade are added as 'closed', without a probability.
     """
-    conditions = materialize(conditions)
-    logs = {"log_volatility": F.log("relative_volatility"), "log_trades": F.log("trade_count")}
-    standardized = with_standard_features(conditions.withColumns(logs), logs, ["asset_class"])
-    points = materialize(standardized)
-    probability = F.lit(0.0)
-    if not points.where(vector_to_array(F.col("features"))[0] != 0).isEmpty():
-        with cached(points):
-            model = GaussianMixture(k=2, seed=0).fit(points)
-        first, second = (component.mean[0] for component in model.gaussians)
-        points = model.transform(points)
-        probability = vector_to_array(F.col("probability"))[int(second > first)]
-    traded = points.select(*conditions.columns, probability.alias("turbulent_probability"))
-    is_turbulent = F.col("turbulent_probability") > 0.5
+
+    def walk(batches: Batches) -> Batches:
+        rows = pa.concat_batches(list(batches))
+        logs = np.log(np.column_stack([rows["relative_volatility"], rows["trade_count"]]))
+        probability = turbulence(rows["hour_no"].to_numpy(), logs)
+        yield with_columns(rows, turbulent_probability=probability)
+
+    conditions = materialize(conditions.withColumn("hour_no", interval_no("hour_start", HOUR)))
+    schema = layout(conditions.schema, turbulent_probability=DOUBLE)
+    traded = scan_groups(conditions, ["asset_class"], ["hour_no"], walk, schema).drop("hour_no")
+    probability = F.col("turbulent_probability")
+    regime = F.when(probability > 0.5, "turbulent").when(probability <= 0.5, "calm")
     return (
         _all_hours(conditions)
         .join(traded, ["asset_class", "hour_start"], "left")
-        .fillna(0, ["trade_count", "turbulent_probability"])
-        .withColumn("regime", F.when(is_turbulent, "turbulent").otherwise("calm"))
+        .fillna(0, ["trade_count"])
+        .withColumn("regime", regime.otherwise("closed"))
     )
 
 
+def turbulence(hours: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The probability that each hour is turbulent, from features with the volatility first.
+
+    The most volatile hours start as the turbulent ones, and expectation-maximization refines that.
+    Both states share their variances. A feature counts only if turbulence raises it.
+    """
+    features = _unusual_part(hours % 24, features)
+    volatility = features[:, 0]
+    turbulent = (volatility > np.quantile(volatility, 1 - MAX_TURBULENT_SHARE) + 1e-9).astype(float)
+    if not turbulent.any():
+        return turbulent
+    handicap = 0.0
+    for _ in range(MAX_STEPS):
+        weights = np.stack([1 - turbulent, turbulent])
+        means = weights @ features / weights.sum(axis=1, keepdims=True)
+        variance = np.einsum("sh,shf->f", weights, (features - means[:, None]) ** 2) / len(hours)
+        slope = np.maximum(means[1] - means[0], 0) / (variance + 1e-4)
+        evidence = (features - means.mean(axis=0)) @ slope - handicap
+        before, turbulent = turbulent, _smoothed(hours, evidence)
+        handicap = max(handicap + 2 * np.log(turbulent.mean() / MAX_TURBULENT_SHARE), 0.0)
+        if np.abs(turbulent - before).max() < TOLERANCE:
+            break
+    return turbulent
+
+
+def _unusual_part(hour_of_day: np.ndarray, features: np.ndarray) -> np.ndarray:
+    features = features - np.median(features, axis=0)
+    for hour in np.unique(hour_of_day):
+        alike = hour_of_day == hour
+        features[alike] -= np.median(features[alike], axis=0) / (1 + PRIOR_DAYS / alike.sum())
+    return features
+
+
+def _smoothed(hours: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """The forward-backward pass, given each hour's log odds for turbulence by its own features.
+
+    A chain of two states looks the same in both directions, so one filter serves for both.
+    """
+    share = MAX_TURBULENT_SHARE
+    prior = np.log(share / (1 - share))
+    memory = (1 - 1 / (STORM_HOURS * (1 - share))) ** np.diff(hours)
+
+    def predicted(evidence: np.ndarray, memory: np.ndarray) -> np.ndarray:
+        odds = [prior]
+        for seen, kept in zip(evidence.tolist(), memory.tolist()):
+            belief = share + kept * ((1 + math.tanh((odds[-1] + seen) / 2)) / 2 - share)
+            odds.append(math.log(belief / (1 - belief)))
+        return np.array(odds)
+
+    odds = predicted(evidence, memory) + predicted(evidence[::-1], memory[::-1])[::-1]
+    return (1 + np.tanh((odds + evidence - prior) / 2)) / 2
+
+
 def _all_hours(conditions: DataFrame) -> DataFrame:
     """Each asset class with every hour from the first to the last in which any class traded."""
-    hour = interval_no("hour_start", HOUR)
-    hours = conditions.select(F.sequence(F.min(hour), F.max(hour))).scalar()
+    hours = conditions.select(F.sequence(F.min("hour_no"), F.max("hour_no"))).scalar()
     return (
         conditions.select("asset_class")
         .distinct()
