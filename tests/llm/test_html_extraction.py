@@ -1,5 +1,6 @@
 import html
 import re
+import time
 from random import Random
 
 import numpy as np
@@ -55,12 +56,25 @@ def test_any_input_is_read(page):
         ('<div class="has-sidebar"><p>a</p><p hidden>h</p><div id="cookie-bar">c</div></div>', "a"),
         ("<ul><li><a href=/>Home</a><li><a href=/>Shop</a></ul><p>see <a href=/>it</a>", "see it"),
         ('<p>a <span class="ad">buy <span>it</span> now</span> b</p>', "a b"),
+        pytest.param(f"<![<>a&#{'0' * 5000}98;&#{'9' * 5000};", "ab\ufffd", id="damaged"),
+        ('<p>a<div class="cut', "a"),
+        ("<p>a<!-- cut <p>off", "a"),
+        ("<form><main><article><p>a</p><article>c</article></article></main><p>f</form>", "a"),
+        ('<p>the whole article</p><div class="post-date">May</div>', "the whole article May"),
+        ("<div>buy</div><div><p>the article</p>ends</div><div>bye</div>", "the article ends"),
     ],
 )
 def test_a_page_without_neighbours_is_judged_by_markup(page, text):
     assert alone(page) == text
 
 
+@pytest.mark.parametrize("unit", ["<a ", "<!--", "<div>", "<li><ul>", "<i></b>", "<a b='"])
+def test_a_long_run_of_unfinished_markup_is_read_quickly(unit):
+    started = time.process_time()
+    assert alone("<b><p>text" + unit * 50_000) == "text"
+    assert time.process_time() - started < 10
+
+
 def test_neighbours_reveal_an_unmarked_template(spark, as_if_large):
     random, rows, expected = Random(5), [], {}
 

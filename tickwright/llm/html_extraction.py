@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches, small_slices, strings
-from tickwright.llm.html_lines import ARTICLE_ELEMENT, UNDECLARED, Line, page_lines
+from tickwright.llm.html_lines import ARTICLE_ELEMENT, NAMED_ARTICLE, UNDECLARED, Line, page_lines
 from tickwright.llm.tables import identified, with_total_before
 from tickwright.llm.url_filter import url_host, url_path
 
@@ -60,7 +60,8 @@ def main_lines(lines: Sequence[Line], neighbours: Sequence[np.ndarray]) -> tuple
         if shared.any() and ((prose if prose.any() else wanted) & ~shared).any():
             template = shared & ~_running_text(lines, wanted, shared)
             break
-    return [lines[at] for at in np.flatnonzero(wanted & ~template)], int(template.sum())
+    kept = [lines[at] for at in np.flatnonzero(wanted & ~template)]
+    return _without_margins(kept), int(template.sum())
 
 
 def line_hashes(lines: Sequence[Line]) -> np.ndarray:
@@ -98,7 +99,21 @@ def _article_by_markup(lines: Sequence[Line]) -> np.ndarray:
         for line in lines
     ]
     marks = np.array([line.article if fit else -1 for line, fit in zip(lines, content)], int)
-    return marks == marks.max(initial=UNDECLARED)
+    best, sizes = marks.max(initial=UNDECLARED), np.array([len(line.text) for line in lines], int)
+    if best == NAMED_ARTICLE and sizes[marks == best].sum() < sizes[marks == UNDECLARED].sum() / 4:
+        # A class like "post-date" does not make the article.
+        best = UNDECLARED
+    return marks >= best
+
+
+def _without_margins(lines: list[Line]) -> list[Line]:
+    """Drop bare text before and after an undeclared article that is mostly paragraphs."""
+    prose = [at for at, line in enumerate(lines) if line.prose or line.article > UNDECLARED]
+    if 2 * sum(len(lines[at].text) for at in prose) <= sum(len(line.text) for line in lines):
+        return lines
+    blocks = {lines[at].container for at in prose}
+    inside = range(prose[0], prose[-1])
+    return [line for at, line in enumerate(lines) if at in inside or line.container in blocks]
 
 
 def _running_text(lines: Sequence[Line], wanted: np.ndarray, shared: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """A web page as lines of text, each with what the markup says about its place."""
 
 import re
-from collections import Counter
-from html.parser import HTMLParser
+from collections import defaultdict
+from html import unescape
 from typing import NamedTuple
 
 # Elements by their part in the HTML standard.
@@ -14,10 +14,8 @@ BLOCK_TAGS = PROSE_TAGS | frozenset(
     "hgroup html main menu nav ol section summary table tbody tfoot thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNREAD_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
+RAW_TEXT_TAGS = ("iframe", "noscript", "script", "style", "textarea", "title")
+UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
@@ -25,14 +23,26 @@ FURNITURE_ROLES = frozenset(
 # Words that sites commonly use in class names and ids.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related share sidebar social sponsor sponsored subscribe".split()
+    "cookie cookies copyright discussion footer gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe toolbar topbar".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 LAYOUT_WORDS = frozenset("category has no tag with without".split())
 
 UNDECLARED, NAMED_ARTICLE, MAIN_ELEMENT, ARTICLE_ELEMENT = range(4)
 
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?-->|.*)
+      | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
+# Python refuses to read a number of thousands of digits, and eight are out of range already.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 
 class Line(NamedTuple):
     text: str
@@ -52,28 +62,40 @@ class _Element(NamedTuple):
     link: bool = False
     unread: bool = False
     article_header: bool = False
+    in_article_tag: bool = False
 
 
 def page_lines(html: str) -> list[Line]:
-    """The visible blocks of a page in order, decoded and with single spaces. Any input is read."""
-    reader = _LineReader()
-    reader.feed(html)
-    reader.close()
+    """The visible blocks of a page in order, decoded and with single spaces.
+
+    Any input is read, in linear time. An unfinished tag or comment runs to the page's end.
+    """
+    reader, at = _LineReader(), 0
+    while markup := _MARKUP.search(html, at):
+        reader.add_text(html[at : markup.start()])
+        (closing, tag, attributes), at = markup.groups(""), markup.end()
+        if closing:
+            reader.end_tag(tag.lower())
+        elif raw_end := _RAW_TEXT_ENDS.get(tag := tag.lower()):
+            at = raw_end.search(html, at).start()
+        elif tag and not (tag == "svg" and attributes.endswith("/")):
+            reader.start_tag(tag, attributes)
+    reader.add_text(html[at:])
     reader.end_line()
     return reader.lines
 
 
-class _LineReader(HTMLParser):
+class _LineReader:
     def __init__(self) -> None:
-        super().__init__()
         self.lines: list[Line] = []
         self._open = [_Element()]
-        self._open_tags: Counter[str] = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._block_depths = [0]
         self._pieces: list[str] = []
         self._linked = self._seen = 0
         self._place = self._open[0]
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS or tag in ("br", "hr"):
             self.end_line()
         if tag in VOID_TAGS:
@@ -82,25 +104,28 @@ class _LineReader(HTMLParser):
             self._close("p")
         if tag in ("a", "li", "dt", "dd", "td", "th"):
             self._close(tag, through_blocks=False)
+        if tag in BLOCK_TAGS:
+            self._block_depths.append(len(self._open))
+        self._depths[tag].append(len(self._open))
         self._seen += 1
-        self._open.append(_child(self._open[-1], tag, dict(attrs), self._seen))
-        self._open_tags[tag] += 1
+        attrs = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        self._open.append(_child(self._open[-1], tag, attrs, self._seen))
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
+    def end_tag(self, tag: str) -> None:
+        if tag in BLOCK_TAGS or tag == "br":
             self.end_line()
         self._close(tag, through_blocks=tag in BLOCK_TAGS or tag in UNREAD_TAGS)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         element = self._open[-1]
-        if element.unread:
+        if element.unread or not text:
             return
-        if not data.isspace():
+        if not (text := unescape(_LONG_REFERENCE.sub(r"&#\1", text))).isspace():
             if element.furniture != self._place.furniture:
                 self.end_line()
             self._place = element
-            self._linked += len(data.strip()) * element.link
-        self._pieces.append(data)
+            self._linked += len(text.strip()) * element.link
+        self._pieces.append(text)
 
     def end_line(self) -> None:
         if not self._pieces:
@@ -113,19 +138,20 @@ class _LineReader(HTMLParser):
 
     def _close(self, tag: str, through_blocks: bool = True) -> None:
         """Close the innermost such element and all that were left open inside it."""
-        if not self._open_tags[tag]:
-            return
-        depth = len(self._open) - 1
-        while self._open[depth].tag != tag:
-            if not through_blocks and self._open[depth].tag in BLOCK_TAGS:
-                return
-            depth -= 1
-        while len(self._open) > depth:
-            self._open_tags[self._open.pop().tag] -= 1
+        depths = self._depths[tag]
+        if depths and (through_blocks or depths[-1] >= self._block_depths[-1]):
+            depth = depths[-1]
+            while len(self._open) > depth:
+                self._depths[self._open.pop().tag].pop()
+            while self._block_depths[-1] >= depth:
+                self._block_depths.pop()
 
 
 def _child(parent: _Element, tag: str, attrs: dict, number: int) -> _Element:
-    """An element with what it inherits and what its own tag and attributes add."""
+    """An element with what it inherits and what its own tag and attributes add.
+
+    An article inside another is a comment on it. No wrapper makes the main element furniture.
+    """
     words, role = _name_words(attrs), attrs.get("role")
     article = NAMED_ARTICLE if words & ARTICLE_WORDS and tag in ("div", "section") else UNDECLARED
     if "main" in (tag, role):
@@ -135,6 +161,8 @@ def _child(parent: _Element, tag: str, attrs: dict, number: int) -> _Element:
 
     marks = set() if tag in ("html", "body", "main") else words & FURNITURE_WORDS
     marks |= {tag} & FURNITURE_TAGS | {role} & FURNITURE_ROLES
+    if tag == "article" and parent.in_article_tag:
+        marks.add("comment")
     # Of an article's own header, the headline belongs to the article and the byline does not.
     own_header = marks == {"header"} and parent.article >= MAIN_ELEMENT
     hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
@@ -143,11 +171,12 @@ def _child(parent: _Element, tag: str, attrs: dict, number: int) -> _Element:
         tag,
         number if contains else parent.container,
         tag in PROSE_TAGS or (parent.prose and not contains),
-        parent.furniture or (bool(marks) and not own_header),
+        (parent.furniture and article != MAIN_ELEMENT) or (bool(marks) and not own_header),
         max(parent.article, article),
         parent.link or (tag == "a" and "href" in attrs),
         parent.unread or tag in UNREAD_TAGS or hidden,
         own_header or (parent.article_header and tag not in ("h1", "h2")),
+        parent.in_article_tag or tag == "article",
     )
 
 
