@@ -50,7 +50,8 @@ def test_matches_equal_a_search_for_every_window(spark, as_if_large, block_bytes
     benchmark = corpus.with_clashing_columns(spark.createDataFrame(items, ITEMS))
     found = by_id(benchmark_matches(documents(spark, texts), benchmark, 5, block_bytes))
     for doc_id, row in found.items():
-        expected = (16, 400_000) if row["n_words"] > 1000 else longest_match(texts[doc_id], items, 5)
+        is_long = row["n_words"] > 1000
+        expected = (16, 400_000) if is_long else longest_match(texts[doc_id], items, 5)
         assert (row.pop("longest_match"), row.pop("longest_match_at")) == expected
     assert found == corpus.benchmark_hits(texts, items, 5)
 

@@ -36,8 +36,8 @@ def test_raking_meets_every_margin(docs):
         reached = shares(cells, f"classes[{at}]", "tokens * probability")
         listed = [reached[str(place + 1)] for place in range(len(target))]
         assert listed == pytest.approx(list(target.values()), abs=1e-4)
-    kept, highest = cells.selectExpr("sum(tokens * probability) / sum(tokens)", "max(probability)").first()
-    assert kept == pytest.approx(0.3, abs=1e-4) and highest <= 1
+    (kept,) = cells.selectExpr("sum(tokens * probability) / sum(tokens)").first()
+    assert kept == pytest.approx(0.3, abs=1e-4) and cells.where("probability > 1").isEmpty()
 
 
 def test_the_sample_has_the_shares_and_is_repeatable(docs):

@@ -23,13 +23,15 @@ def passages(length):
     texts, common = [*corpus.ODD_TEXTS, "a" * length, "b" * (length + 1)], noise(3 * length)
     for size in (length - 1, length, length + 1):
         passage = noise(size, "klmnopqrst")
-        texts += [passage, f"<{passage}>", f"{noise(50)}[{passage[::-1]}]{noise(9)}({passage[::-1]}"]
+        twice = f"{noise(50)}[{passage[::-1]}]{noise(9)}({passage[::-1]}"
+        texts += [passage, f"<{passage}>", twice]
     texts += [noise(n % 7, "ab\0") + common[n % 3 :] + noise(n % 5, "ab\0") for n in range(120)]
     texts += [noise(length) + common[: random.randrange(len(common))] for _ in range(60)]
     blocks = [noise(random.randrange(1, length // 2 + 2)) for _ in range(4)]
     texts += ["".join(random.choices(blocks, k=12)) for _ in range(60)]
     split = noise(2 * length, "uvwxyz")
-    texts += [split[: length - 1], split[length - 1 : 2 * length - 2], split, noise(200_000) + common]
+    texts += [split[: length - 1], split[length - 1 : 2 * length - 2], split]
+    texts.append(noise(200_000) + common)
     return {3 * number - 50: text for number, text in enumerate(texts)}
 
 

@@ -47,8 +47,8 @@ class ChatTemplate:
         """The last level also protects text that already looks escaped, and always reverses."""
         if level == VERBATIM:
             return text
-        only_controls = f"(?={self._control})" if level == CONTROLS_ESCAPED else ""
-        return F.regexp_replace(text, f"{only_controls}({self._opener})", r"$1\\")
+        where = {CONTROLS_ESCAPED: f"(?={self._control})", OPENERS_ESCAPED: ""}[level]
+        return F.regexp_replace(text, f"{where}({self._opener})", r"$1\\")
 
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, rf"({self._opener})\\", "$1")
@@ -104,10 +104,11 @@ def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         return F.when(template.parse(rendered) == F.array(_turn(role, text)), result)
 
     failure = F.raise_error("the chat template's control strings overlap, so it cannot be parsed")
+    # As a generator, the attempts are made once and not for each field.
     weakest = F.inline(F.array(F.coalesce(*map(attempt, ESCAPE_LEVELS), failure)))
     source = turns.select("conv_id", "turn", *filled)
-    order = _turn(role, F.sha2(text, 256)).alias("source_hash")
-    return source.select("conv_id", "turn", order, weakest)
+    source_hash = _turn(role, F.sha2(text, 256)).alias("source_hash")
+    return source.select("conv_id", "turn", source_hash, weakest)
 
 
 def format_conversations(

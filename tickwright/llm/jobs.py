@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.functions.evaluation import evaluated_once
 from tickwright.llm.chat_format import ChatTemplate, format_conversations
 from tickwright.llm.decontamination import benchmark_matches
 from tickwright.llm.html_extraction import extract_main_text
@@ -53,7 +54,8 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_report(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Counts and digests of the turns and the loss mask, read back from each transcript."""
-    chats = format_conversations(turns, template).select(F.inline(F.array(F.struct("*"))))
+    chats = format_conversations(turns, template)
+    chats = chats.withColumn("formatted", evaluated_once(F.col("formatted")))
     read = chats.select(
         "conv_id",
         template.parse(F.col("formatted")).alias("turns"),
