@@ -20,5 +20,7 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB query that gives the same rows as a job, if there is one."""
-    file = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    if not (package := inspect.getmodule(job).__package__):
+        return None
+    file = resources.files(package) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
