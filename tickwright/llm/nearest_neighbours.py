@@ -26,6 +26,8 @@ from tickwright.session import settings, shuffle_width
 
 # Lets a join on shard and node use the partitioning by shard alone.
 JOIN_WITHIN_SHARDS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# Wide enough for a full shard of evenly spread vectors, which is the hardest case.
+BEAM = 256
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ class NeighbourIndex:
     nodes: DataFrame
     members: DataFrame
 
-    def search(self, queries: DataFrame, k: int = 10, beam: int = 192) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, beam: int = BEAM) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Queries have ``vec_id`` and ``embedding`` and are cleaned as by ``build_index``. The score
@@ -76,7 +78,7 @@ class NeighbourIndex:
         """Like ``search``, but exact: every query is compared with every vector."""
         return self._nearest(queries, k, lambda shard, _: np.arange(len(shard.ids)))
 
-    def recall(self, queries: DataFrame, k: int = 10, beam: int = 192) -> float:
+    def recall(self, queries: DataFrame, k: int = 10, beam: int = BEAM) -> float:
         """The share of the true nearest neighbours that ``search`` finds; 1 if there are none."""
         found = self.search(queries, k, beam).select("query_id", "vec_id", F.lit(1).alias("found"))
         compared = self.scan(queries, k).join(found, ["query_id", "vec_id"], "left")
