@@ -154,3 +154,17 @@ def token_file_report(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_shards(docs, folder, tokenizer, END_OF_DOCUMENT)
     return read_token_shards(folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+JOBS = (
+    document_languages,
+    page_texts,
+    chat_transcripts,
+    url_verdicts,
+    token_files,
+    embedding_neighbours,
+    similar_documents,
+    repeated_passages,
+    benchmark_contamination,
+    source_mixture,
+)
