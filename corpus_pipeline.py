@@ -17,12 +17,15 @@ from tickwright.llm.tables import write_table
 from tickwright.sources.tables import read_table
 from tickwright.storage.location import new_workspace
 
-# Unrelated hypervectors of 2,048 dimensions have a cosine of about 0.02, and rarely thrice that.
-MIN_LANGUAGE_SCORE = 0.07
+# A sentence in a learned language scores above this. A stray word or a foreign script does not.
+MIN_LANGUAGE_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or unlike every labelled language, and fill in a null ``lang``."""
+    """Drop texts without letters or unlike every language learned, and fill in a null ``lang``.
+
+    Languages are learned from the documents that have a ``lang``; if none has, none is kept.
+    """
     guess = learn_profiles(docs).classify(F.col("text"))
     judged = docs.select(F.struct("*").alias("row"), guess.alias("guess"))
     kept = judged.where(F.col("guess.score") >= MIN_LANGUAGE_SCORE)
