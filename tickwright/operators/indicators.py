@@ -1,6 +1,7 @@
 """Technical indicators over closing prices. Intervals without trades are skipped, not filled."""
 
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -90,8 +91,13 @@ def bollinger(trades: DataFrame, bars: int = 20, deviations: float = 2.0) -> Dat
 
 
 def _smoothed(values: np.ndarray, weight: float) -> np.ndarray:
-    """The exponential average that starts at the first value and gives each new one this weight."""
-    return pd.Series(values).ewm(alpha=weight, adjust=False).mean().to_numpy()
+    """The exponential average that starts at the first value and gives each new one this weight.
+
+    It is taken bar by bar. An array routine rounds differently, and that shows in the small
+    difference of two averages that cross.
+    """
+    steps = accumulate(values.tolist(), lambda mean, value: mean + weight * (value - mean))
+    return np.fromiter(steps, float)
 
 
 def macd(trades: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
@@ -112,7 +118,8 @@ def relative_strength(trades: DataFrame, period: int = 14) -> DataFrame:
     """Wilder's relative strength index of the minute closes, once ``period`` changes are known."""
 
     def average(moves: np.ndarray) -> np.ndarray:
-        return _smoothed(np.append(moves[:period].sum() / period, moves[period:]), 1 / period)
+        seeded = pd.Series(np.append(moves[:period].sum() / period, moves[period:]))
+        return seeded.ewm(alpha=1 / period, adjust=False).mean().to_numpy()
 
     def strengths(bars: pa.RecordBatch) -> pa.RecordBatch:
         changes, rated = np.diff(bars["close_price"].to_numpy()), bars.slice(period)
