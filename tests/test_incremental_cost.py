@@ -7,10 +7,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.support.datasets import Arrivals
 from tests.support.plans import plan_of, unscalable_steps
+from tickwright.functions.clock import DAY
 from tickwright.maintenance.candles import MinuteCandles
 from tickwright.plans import ingest, maintenance, quality
+from tickwright.schemas import DETAIL
 from tickwright.session import settings
+from tickwright.sources.tables import stream_table
+from tickwright.storage.versioned_table import VersionedTable, partition_of
 from tickwright.streaming import live_tables, tape_matching
 
 DAY_OF_TRADES = 43_200
@@ -44,6 +49,7 @@ def made_up_trades(spark, start, end):
         f"timestamp_seconds(id % {DAY_OF_TRADES} * 2) AS trade_timestamp",
         "double(id % 7 + 1) AS price",
         "1D AS volume",
+        "timestamp_seconds(id * 2) AS ingest_timestamp",
     )
 
 
@@ -86,6 +92,15 @@ def test_ten_trades_into_a_full_day(spark, folder, tmp_path, scans, build):
         assert build in (venues, matches) and bounded(rereads, "", "(window_start|trade_timestamp)")
 
 
+def test_tape_matching_forgets_the_dates_beyond_its_horizon(spark, hostile, folder, tmp_path):
+    trades = Arrivals(spark, hostile, "trades", tmp_path, ["trade_timestamp"], parts=2)
+    reports = stream_table(spark, hostile.path, "tape_reports")
+    while trades.deliver():
+        tape_matching.tape_matches(reports, trades.stream(), folder, horizon=4 * DAY).catch_up()
+    folders = VersionedTable(folder / "memory", DETAIL).version().folders
+    assert min(map(partition_of, folders)) == "2024-03-10"
+
+
 def test_a_candle_refresh_skips_the_applied_times(spark, typical, folder, scans):
     trades = typical.frame(spark, "trades")
     MinuteCandles(folder).catch_up(trades.where("ingest_timestamp < '2024-03-08'"))

@@ -63,7 +63,7 @@ class TimeSpans:
 def time_spans(rows: DataFrame, name: str, margin: timedelta = timedelta(0)) -> TimeSpans:
     """Where a column's times lie, give or take a margin below a day, to skip other stored rows.
 
-    The driver gets one row per hour that has any. A few late rows do not stretch the ranges: only
+    One row is collected per hour that has any. A few late rows do not stretch the ranges: only
     the ``MAX_TIME_SPANS`` - 1 widest gaps are kept open.
     """
     first, last = shift(F.min(name), -margin), shift(F.max(name), margin)

@@ -66,7 +66,7 @@ def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank arriving trades by how unlike their symbol's past they are.
 
     Habits are learned from all but the last day of loading, and that day is scored as a stream. One
-    row per trade, with its surprise in bits and the trait that contributes most.
+    row per trade, faulty ones too, with its surprise in bits and the trait that contributes most.
     """
     instruments = read_table(spark, data_dir, "instruments")
     scorer = AnomalyScorer(new_workspace(spark, "anomalies"), instruments)
@@ -74,14 +74,15 @@ def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     _, newest = time_range(trades, "ingest_timestamp")
     is_history = F.col("ingest_timestamp") <= newest - DAY
     scorer.fit(trades.where(is_history))
-    return scorer.scores(stream_table(spark, data_dir, "trades").where(~is_history)).catch_up()
+    arrivals = stream_table(spark, data_dir, "trades", at_once=True).where(~is_history)
+    return scorer.scores(arrivals).catch_up()
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell calm from turbulent markets, so that alerts and risk limits can adapt.
 
     One row per asset class and hour, with its activity, its volatility relative to normal, and the
-    probability that it is turbulent.
+    probability that it is turbulent for that time of day. An hour without trades is 'closed'.
     """
     conditions = regimes.hourly_conditions(
         read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "instruments")

@@ -144,7 +144,8 @@ def summary_closed_groups_stream(spark: SparkSession, data_dir: str) -> DataFram
     """
     workspace = new_workspace(spark, "closed-groups")
     closed = BatchTable(workspace / "closed_groups", SUMMARY_GROUP)
-    trades, checkpoint = stream_table(spark, data_dir, "trades"), workspace / "checkpoint"
+    trades = stream_table(spark, data_dir, "trades", at_once=True)
+    checkpoint = workspace / "checkpoint"
     drain(start_closed_groups_stream(trades, closed, checkpoint, trigger=UNTIL_DRAINED))
     return closed.read()
 

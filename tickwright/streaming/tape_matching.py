@@ -6,13 +6,14 @@ a table split by date and sorted by time, and a batch reads only the times that
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import utc_date
 from tickwright.functions.trade import trade_date
-from tickwright.operators.joins import time_spans
+from tickwright.operators.joins import time_range, time_spans
 from tickwright.operators.tape import CLOCK_TOLERANCE, TERMS, first_reports, match_reports
 from tickwright.schemas import LONG, STRING, TIMESTAMP, layout
 from tickwright.storage.folded_table import FoldedTable
@@ -29,14 +30,18 @@ MATCH = layout(
 )
 
 
-def tape_matches(reports: DataFrame, trades: DataFrame, location: Location) -> LiveTable:
+def tape_matches(
+    reports: DataFrame, trades: DataFrame, location: Location, horizon: timedelta | None = None
+) -> LiveTable:
     """One row per first report and equal trade, and one with a null uuid for a report with none.
 
-    A report is stored as unconfirmed at once, and shown so until a match is added.
+    A report is stored as unconfirmed at once, and shown so until a match is added. With a
+    ``horizon``, dates that ended that long before the newest load of trades are forgotten, and what
+    arrives for them later finds no match.
     """
     time = "trade_timestamp"
     arrivals = first_reports(reports).unionByName(
-        trades.select("uuid", time, *TERMS).dropna(), allowMissingColumns=True
+        trades.select("uuid", time, *TERMS, "ingest_timestamp").dropna(), allowMissingColumns=True
     )
     memory = FoldedTable(location / "memory", arrivals.schema, trade_date(), lambda r: r, time)
     table = FoldedTable(location / "table", MATCH, utc_date("executed_at"), _valid, "executed_at")
@@ -55,7 +60,11 @@ def tape_matches(reports: DataFrame, trades: DataFrame, location: Location) -> L
             confirmed = match_reports(_reports_in(remembered_near(new_trades)), new_trades)
             found = found.unionByName(_trades_in(confirmed))
         table.add(found, label)
-        memory.commit(added=staged, batch=label)
+        forgotten = []
+        if horizon is not None:
+            _, newest = time_range(new_trades, "ingest_timestamp")
+            forgotten = memory.folders_before((newest - horizon).date())
+        memory.commit(staged, forgotten, batch=label)
         memory.compact()
 
     return LiveTable(location, table.current, arrivals, write_batch, internal=["executed_at"])
