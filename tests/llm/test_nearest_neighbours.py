@@ -51,7 +51,7 @@ def test_descent_is_what_gives_the_recall(spark):
     assert_same_rows(index.scan(queries), true)
     reached = recall(index.search(queries, beam=32).collect(), true)
     assert reached >= 0.95 and reached == index.recall(queries, beam=32)
-    unrefined = build_index(vectors, degree=10, shard_rows=2000, max_rounds=0)
+    unrefined = build_index(vectors, degree=10, shard_rows=2000, max_passes=0)
     assert recall(unrefined.search(queries, beam=32).collect(), true) < 0.7
 
 

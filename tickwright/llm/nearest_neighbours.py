@@ -1,10 +1,10 @@
 """Approximate nearest neighbours by NN-descent and greedy graph search.
 
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
-Measures" (2011). Links start at random. Each round joins every node with its neighbours' neighbours
+Measures" (2011). Links start at random. Each pass joins every node with its neighbours' neighbours
 and keeps the nearest, until few links change.
 
-Distinct vectors are hashed into shards of bounded size, each with a graph of its own. A round's
+Distinct vectors are hashed into shards of bounded size, each with a graph of its own. A pass's
 joins then all share one partitioning, a search holds one shard in memory, and recall does not fall
 as the data grows. In return every query visits every shard.
 """
@@ -124,12 +124,12 @@ def build_index(
     vectors: DataFrame,
     degree: int = 16,
     shard_rows: int = 16_384,
-    max_rounds: int = 8,
+    max_passes: int = 8,
     settled: float = 0.1,
 ) -> NeighbourIndex:
     """Index the ``embedding`` of every ``vec_id``, in the shared folder.
 
-    A node keeps its ``degree`` nearest and as many links that point at it. Rounds end once they
+    A node keeps its ``degree`` nearest and as many links that point at it. Passes end once they
     change less than the share ``settled`` of all links. Copies of a vector are one node, however
     many there are. See ``usable_vectors`` for the rows that take part.
     """
@@ -137,11 +137,11 @@ def build_index(
     with scratch(spark, "descent") as store, settings(spark, JOIN_WITHIN_SHARDS):
         distinct = store(vectors.groupBy("embedding").agg(F.min("vec_id").alias("node_id")))
         graph = nodes = store(_random_graph(distinct, degree, shard_rows))
-        for number in range(max_rounds):
+        for number in range(max_passes):
             graph = store(_descend(nodes, _both_ways(graph, degree, number), degree))
             if (graph.select(F.avg("changed")).first()[0] or 0) < settled * degree:
                 break
-        links = _both_ways(graph, degree, max_rounds)
+        links = _both_ways(graph, degree, max_passes)
         indexed = _by_shard(nodes.drop("links")).join(links, ["shard", "node"])
         members = lookup(vectors, distinct, ["embedding"]).drop("embedding")
         return NeighbourIndex(stored(indexed, "graph"), stored(members, "graph-members"))
@@ -197,7 +197,7 @@ def _both_ways(graph: DataFrame, degree: int, seed: int) -> DataFrame:
 
 
 def _descend(nodes: DataFrame, around: DataFrame, degree: int) -> DataFrame:
-    """One round: each node's nearest among its neighbours and theirs, and how many are new."""
+    """One pass: each node's nearest among its neighbours and theirs, and how many are new."""
     steps = around.select("shard", "node", F.posexplode("links").alias("step", "neighbour"))
     onward = around.select("shard", F.col("node").alias("neighbour"), "links")
     reach = steps.join(onward.hint("shuffle_hash"), ["shard", "neighbour"])
