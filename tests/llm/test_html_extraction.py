@@ -56,6 +56,8 @@ def test_any_input_is_read(page):
         ('<div class="has-sidebar"><p>a</p><p hidden>h</p><div id="cookie-bar">c</div></div>', "a"),
         ("<ul><li><a href=/>Home</a><li><a href=/>Shop</a></ul><p>see <a href=/>it</a>", "see it"),
         ('<p>a <span class="ad">buy <span>it</span> now</span> b</p>', "a b"),
+        ("<div><p>the article</div><div><div><p>c1</div><div><p>c2</div></div>", "the article"),
+        ("<div><p>the first</div><div><p>two</div><div><p>three</div>", "the first two three"),
         pytest.param(f"<![<>a&#{'0' * 5000}98;&#{'9' * 5000};", "ab\ufffd", id="damaged"),
         ('<p>a<div class="cut', "a"),
         ("<p>a<!-- cut <p>off", "a"),

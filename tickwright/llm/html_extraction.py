@@ -7,7 +7,7 @@ over all tasks. Each page then meets the line hashes of at most two others.
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from os.path import commonprefix
 
 import numpy as np
@@ -61,7 +61,7 @@ def main_lines(lines: Sequence[Line], neighbours: Sequence[np.ndarray]) -> tuple
             template = shared & ~_running_text(lines, wanted, shared)
             break
     kept = [lines[at] for at in np.flatnonzero(wanted & ~template)]
-    return _without_margins(kept), int(template.sum())
+    return _without_margins(_without_trailing_records(kept)), int(template.sum())
 
 
 def line_hashes(lines: Sequence[Line]) -> np.ndarray:
@@ -106,6 +106,24 @@ def _article_by_markup(lines: Sequence[Line]) -> np.ndarray:
     return marks >= best
 
 
+def _without_trailing_records(lines: list[Line]) -> list[Line]:
+    """Drop unmarked comments and teasers: several blocks of one shape after the largest block."""
+    if not lines or lines[0].article == ARTICLE_ELEMENT:
+        return lines
+    body = _largest_block(lines)
+    shape = next(line.shape for line in lines if line.container == body)
+    end = max(at for at, line in enumerate(lines) if line.shape == shape) + 1
+    alike = Counter(shape for shape, _ in {(line.shape, line.container) for line in lines[end:]})
+    return [*lines[:end], *(line for line in lines[end:] if alike[line.shape] == 1)]
+
+
+def _largest_block(lines: Iterable[Line]) -> int:
+    sizes: Counter[int] = Counter()
+    for line in lines:
+        sizes[line.container] += len(line.text)
+    return max(sizes, key=sizes.get)
+
+
 def _without_margins(lines: list[Line]) -> list[Line]:
     """Drop bare text before and after an undeclared article that is mostly paragraphs."""
     prose = [at for at, line in enumerate(lines) if line.prose or line.article > UNDECLARED]
@@ -122,10 +140,7 @@ def _running_text(lines: Sequence[Line], wanted: np.ndarray, shared: np.ndarray)
     They lie in a declared article, or else in the block with the most unshared text. If that block
     holds the whole page, only those between its unshared lines count.
     """
-    own_text: Counter[int] = Counter()
-    for at in np.flatnonzero(wanted & ~shared):
-        own_text[lines[at].container] += len(lines[at].text)
-    body = max(own_text, key=own_text.get)
+    body = _largest_block(lines[at] for at in np.flatnonzero(wanted & ~shared))
     inside = wanted & np.array([line.container == body for line in lines])
     first, last = np.flatnonzero(inside & ~shared)[[0, -1]]
     if lines[first].article == UNDECLARED and not (wanted & ~inside).any():

@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 # Elements by their part in the HTML standard.
 PROSE_TAGS = frozenset(
@@ -47,6 +48,7 @@ _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 class Line(NamedTuple):
     text: str
     container: int  # The number of the nearest block around it that is not itself prose.
+    shape: int  # A hash of the tags and classes from the root down to that block.
     prose: bool  # In a paragraph, heading, list item or the like.
     furniture: bool  # Marked as a menu, advert, comment and so on.
     article: int  # How firmly it is marked as the article, from UNDECLARED up.
@@ -56,6 +58,7 @@ class Line(NamedTuple):
 class _Element(NamedTuple):
     tag: str = ""
     container: int = 0
+    shape: int = 0
     prose: bool = False
     furniture: bool = False
     article: int = UNDECLARED
@@ -133,7 +136,8 @@ class _LineReader:
         if text := " ".join("".join(self._pieces).split()):
             at, link = self._place, 2 * self._linked > len(text)
             furniture = at.furniture or at.article_header
-            self.lines.append(Line(text, at.container, at.prose, furniture, at.article, link))
+            line = Line(text, at.container, at.shape, at.prose, furniture, at.article, link)
+            self.lines.append(line)
         self._pieces, self._linked = [], 0
 
     def _close(self, tag: str, through_blocks: bool = True) -> None:
@@ -170,6 +174,7 @@ def _child(parent: _Element, tag: str, attrs: dict, number: int) -> _Element:
     return _Element(
         tag,
         number if contains else parent.container,
+        crc32(f"<{tag} {attrs.get('class')}".encode(), parent.shape) if contains else parent.shape,
         tag in PROSE_TAGS or (parent.prose and not contains),
         (parent.furniture and article != MAIN_ELEMENT) or (bool(marks) and not own_header),
         max(parent.article, article),
