@@ -49,18 +49,30 @@ BOUNDARY_WINDOW = np.dtype([("key", "S16"), ("doc_id", "<i8"), ("start", "<i4")]
 WINDOWS_AT_ONCE = 50_000
 
 
-def repeated_spans(
+def remove_repeats(
     docs: DataFrame, min_bytes: int = 400, bucket_suffixes: int = BUCKET_SUFFIXES
 ) -> DataFrame:
-    """The ``doc_id`` and ``spans`` of each document that holds a repeat.
+    """Per ``doc_id``: ``n_bytes``, the removed ``spans`` and the ``kept`` bytes between them.
+
+    A byte of the UTF-8 text goes if it lies in a string of ``min_bytes`` that also starts anywhere
+    else, in the same document or another. Overlaps count, every occurrence goes, and no match
+    crosses documents. Spans are the maximal runs, as ``start`` and ``end`` from 0. A cut may fall
+    inside a character, which is why ``kept`` is binary.
 
-    A byte of the UTF-8 text is repeated if it lies in a string of ``min_bytes`` that also starts
-    anywhere else, in the same document or another. Overlaps count, every occurrence is marked, and
-    no match crosses documents. Spans are the maximal runs, as ``start`` and ``end`` from 0.
+    A null text is empty. Rows without an id are left out, rows that share one count once, and other
+    columns are ignored.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    spark, texts, windows = docs.sparkSession, document_texts(docs), Windows(min_bytes)
+    texts = document_texts(docs)
+    runs = _repeated_runs(texts, Windows(min_bytes), bucket_suffixes)
+    marked = texts.join(_listed(runs, "runs"), "doc_id", "left")
+    return marked.mapInArrow(_cut, f"doc_id long, n_bytes long, {SPANS}, kept binary")
+
+
+def _repeated_runs(texts: DataFrame, windows: Windows, bucket_suffixes: int) -> DataFrame:
+    """The ``doc_id``, ``start`` and ``end`` of runs of repeated bytes, which may overlap."""
+    spark = texts.sparkSession
     with scratch(spark, "suffixes") as store:
         anchors = store(_matching_anchors(texts, windows))
         count = anchors.count()
@@ -74,39 +86,8 @@ def repeated_spans(
 
         within = judged.select("doc_id", "start", "end").dropna()
         across = repeated_records(judged.drop(*within.columns).dropna(), BOUNDARY_WINDOW)
-        found = within.union(across.select("doc_id", "start", F.col("start") + min_bytes))
-        runs = F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")
-        runs = found.repartition("doc_id").groupBy("doc_id").agg(runs)
-        return stored(runs.mapInArrow(_merge_spans, f"doc_id long, {SPANS}"), "spans")
-
-
-def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, bucket_suffixes: int = BUCKET_SUFFIXES
-) -> DataFrame:
-    """Per ``doc_id``: ``n_bytes``, the removed ``spans`` and the ``kept`` bytes between them.
-
-    See ``repeated_spans``. A cut may fall inside a character, which is why ``kept`` is binary. A
-    null text is empty. Rows without an id are left out, rows that share one count once, and other
-    columns are ignored.
-    """
-    spans = repeated_spans(docs, min_bytes, bucket_suffixes)
-    marked = document_texts(docs).join(spans, "doc_id", "left")
-    spans = F.coalesce("spans", F.array()).alias("spans")
-    marked = marked.select("doc_id", F.col("text").cast("binary"), spans)
-
-    def cut(batches: Batches) -> Batches:
-        for batch in small_batches(batches, SLICE_BYTES):
-            data, bounds = flat_bytes(batch["text"])
-            doc, start, end = _flat_spans(batch["spans"])
-            edges = np.column_stack([start, end]).ravel() + np.repeat(bounds[doc], 2)
-            lengths = np.diff(edges, prepend=0, append=len(data))
-            kept = data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
-            removed = bounds_of(np.bincount(doc, end - start, len(batch)).astype(np.int64))
-            kept = binary_column(kept, bounds - removed)
-            columns = [batch["doc_id"], np.diff(bounds), batch["spans"], kept]
-            yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])
-
-    return marked.mapInArrow(cut, f"doc_id long, n_bytes long, {SPANS}, kept binary")
+        across = across.select("doc_id", "start", F.col("start") + windows.length)
+        return stored(within.union(across), "repeated-runs")
 
 
 def _matching_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
@@ -119,9 +100,14 @@ def _matching_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
     return repeated_records(texts.sortWithinPartitions("doc_id").mapInArrow(anchor, PACKED), ANCHOR)
 
 
+def _listed(rows: DataFrame, name: str) -> DataFrame:
+    """One list of rows per document, which the document's length bounds."""
+    listed = F.collect_list(F.struct(*rows.drop("doc_id").columns)).alias(name)
+    return rows.repartition("doc_id").groupBy("doc_id").agg(listed)
+
+
 def _with_anchors(texts: DataFrame, anchors: DataFrame) -> DataFrame:
-    listed = F.collect_list(F.struct("key", "first", "windows", "back")).alias("anchors")
-    return texts.join(anchors.repartition("doc_id").groupBy("doc_id").agg(listed), "doc_id")
+    return texts.join(_listed(anchors, "anchors"), "doc_id")
 
 
 def _contexts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, int, int, bytes]]:
@@ -215,12 +201,6 @@ def _judge_buckets(
     return suffixes.groupBy("range", "lane").applyInArrow(judge, schema)
 
 
-def _flat_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and end of every span."""
-    start, end = (field.to_numpy() for field in spans.flatten().flatten())
-    return owners(spans.value_lengths().to_numpy()), start, end
-
-
 def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
     """Spans in order, with those of one document that overlap or touch made one."""
     docs, number = np.unique(doc, return_inverse=True)
@@ -231,9 +211,17 @@ def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
     return docs[start >> 32], start & 0xFFFFFFFF, end & 0xFFFFFFFF
 
 
-def _merge_spans(batches: Batches) -> Batches:
-    for batch in batches:
-        row, start, end = _merged(*_flat_spans(batch["spans"]))
+def _cut(batches: Batches) -> Batches:
+    for batch in small_batches(batches, SLICE_BYTES):
+        data, bounds = flat_bytes(batch["text"])
+        row = owners(batch["runs"].value_lengths().fill_null(0).to_numpy())
+        row, start, end = _merged(row, *map(np.asarray, batch["runs"].flatten().flatten()))
         spans = pa.StructArray.from_arrays([start, end], ["start", "end"])
-        bounds = bounds_of(np.bincount(row, minlength=len(batch)))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "spans": list_column(spans, bounds)})
+        spans = list_column(spans, np.searchsorted(row, np.arange(len(batch) + 1)))
+
+        edges = np.column_stack([start, end]).ravel() + np.repeat(bounds[row], 2)
+        lengths = np.diff(edges, prepend=0, append=len(data))
+        kept = data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
+        kept = binary_column(kept, bounds - bounds_of(end - start)[spans.offsets.to_numpy()])
+        columns = [batch["doc_id"], np.diff(bounds), spans, kept]
+        yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])
