@@ -36,15 +36,15 @@ from tickwright.llm.arrays import (
 )
 from tickwright.llm.repeats import PACKED, bin_count, pack, repeated_records
 from tickwright.llm.suffix_buckets import ANCHOR, Windows
-from tickwright.llm.tables import document_texts, filter_by_id, scratch, stored
+from tickwright.llm.tables import document_texts, filter_by_id, numbered_groups, scratch, stored
 from tickwright.session import shuffle_width
 
 SPANS = "spans array<struct<start: long, end: long>>"
 SUFFIXES = "range long, lane long, back long, context binary, places array<long>"
 SLICE_BYTES = 2 << 20
 BUCKET_SUFFIXES = 20_000
-# These bound what the driver collects and broadcasts, at 400 bytes a suffix to 100 and 13 MB.
-MAX_RANGES, SAMPLES_PER_RANGE = 32_768, 8
+# These bound what is collected and what is broadcast, at 400 bytes a suffix to 105 and 7 MB.
+MAX_RANGES, SAMPLES_PER_RANGE = 16_384, 16
 BOUNDARY_WINDOW = np.dtype([("key", "S16"), ("doc_id", "<i8"), ("start", "<i4")])
 WINDOWS_AT_ONCE = 50_000
 
@@ -198,7 +198,7 @@ def _judge_buckets(
         parts = [pa.table([*spans], ["doc_id", "start", "end"]), *map(pa.table, pack(pieces, bins))]
         return pa.concat_tables([nothing, *parts], promote_options="default")
 
-    return suffixes.groupBy("range", "lane").applyInArrow(judge, schema)
+    return numbered_groups(suffixes, "range", "lane").applyInArrow(judge, schema)
 
 
 def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.session import settings, shuffle_width
@@ -73,6 +73,13 @@ def filter_by_id(docs: DataFrame, listed: DataFrame, *, keep: bool) -> DataFrame
     return docs.join(ids, F.col("doc_id") == F.col(name), "left_semi" if keep else "left_anti")
 
 
+def numbered_groups(rows: DataFrame, *numbers: str) -> GroupedData:
+    """Group by consecutive numbers, dealt to the partitions in turn: hashing few is uneven."""
+    width = shuffle_width(rows.sparkSession)
+    dealt = rows.withColumn("_turn", F.pmod(sum(map(F.col, numbers)), F.lit(width)).cast("int"))
+    return dealt.repartitionById(width, "_turn").groupBy("_turn", *numbers)
+
+
 def with_total_before(
     rows: DataFrame, order: Sequence[str], amount: Column, name: str
 ) -> DataFrame:
