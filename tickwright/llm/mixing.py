@@ -21,7 +21,7 @@ from tickwright.operators.joins import lookup
 Targets = Mapping[str, Mapping[str, float]]
 
 MAX_CELLS = 500_000
-SWEEPS_PER_CHECK = 6
+SWEEPS_PER_CHECK = 4
 # Keeps finite the rate of a class that lacks the tokens for its target.
 MAX_RATE = 1e12
 
@@ -80,7 +80,7 @@ def rake(
 
     Values that a column's targets do not name, null included, are one class with the share that is
     left. No probability exceeds 1, so a class that is too small is kept whole and falls short.
-    Raking ends once further sweeps move less than ``tolerance`` of the kept tokens.
+    Raking ends once a sweep moves less than ``tolerance`` of the kept tokens.
     """
     _validate(targets, fraction)
     cells = totals.groupBy(_classes(targets).alias("classes"))
@@ -88,16 +88,15 @@ def rake(
     probability, tokens = F.least("rate", F.lit(1.0)), F.col("tokens")
     budget = fraction * (totals.select(F.sum("n_tokens")).first()[0] or 0)
     cells = cells.withColumn("rate", F.lit(float(fraction)))
+    sweep = [_scaled(at, shares, budget) for at, shares in enumerate(targets.values())]
 
     with scratch(totals.sparkSession, "raking") as store:
         for _ in range(math.ceil(max_sweeps / SWEEPS_PER_CHECK)):
-            cells = cells.repartition(1).withColumn("before", probability)
-            for at, shares in [*enumerate(targets.values())] * SWEEPS_PER_CHECK:
-                of_class = F.col("classes")[at]
-                share = F.lit([max(1.0 - sum(shares.values()), 0.0), *map(float, shares.values())])
-                kept = F.sum(probability * tokens).over(Window.partitionBy(of_class))
-                scale = F.coalesce(F.try_divide(F.get(share, of_class) * budget, kept), F.lit(1.0))
-                cells = cells.withColumn("rate", F.least(F.col("rate") * scale, F.lit(MAX_RATE)))
+            cells = cells.repartition(1)
+            for _ in range(SWEEPS_PER_CHECK):
+                cells = cells.withColumn("before", probability)
+                for rate in sweep:
+                    cells = cells.withColumn("rate", rate)
             cells = store(cells)
             moved = cells.select(F.sum(F.abs(probability - F.col("before")) * tokens)).first()[0]
             if (moved or 0) <= tolerance * budget:
@@ -138,6 +137,20 @@ def mix_evenly(
     return sample_mixture(docs, rake(totals, targets, fraction), targets, seed)
 
 
+def _scaled(margin: int, shares: Mapping[str, float], budget: float) -> Column:
+    """A cell's rate, scaled so that its class in one margin keeps its share of the budget.
+
+    Cells that are kept whole can give no more, so the others have to make up a shortfall alone.
+    """
+    of_class, rest = F.col("classes")[margin], max(1.0 - sum(shares.values()), 0.0)
+    wanted = F.get(F.lit([rest, *map(float, shares.values())]), of_class) * budget
+    rate, tokens, together = F.col("rate"), F.col("tokens"), Window.partitionBy(of_class)
+    whole = F.sum(F.when(rate >= 1, tokens).otherwise(0)).over(together)
+    partly = F.sum(F.when(rate < 1, rate * tokens).otherwise(0)).over(together)
+    scale = F.greatest(F.try_divide(wanted, whole + partly), F.try_divide(wanted - whole, partly))
+    return F.least(rate * F.coalesce(scale, F.lit(1.0)), F.lit(MAX_RATE))
+
+
 def _classes(targets: Targets) -> Column:
     """For each column, the place from 1 of a row's value among the targets, or 0."""
     places = [
