@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickwright.llm.arrays import Batches, mix
+from tickwright.llm.tables import numbered_groups
 from tickwright.session import shuffle_width
 
 PACKED = "bin long, settled boolean, records binary"
@@ -24,7 +25,8 @@ BIN_RECORDS = 500_000
 
 def bin_count(spark: SparkSession, records: float) -> int:
     """Enough bins that each fits into a task's memory and all partitions get a like share."""
-    return max(int(records / BIN_RECORDS) + 1, 4 * shuffle_width(spark))
+    width = shuffle_width(spark)
+    return width * (int(records / BIN_RECORDS / width) + 1)
 
 
 def pack(pieces: Iterable[np.ndarray], bins: int) -> Batches:
@@ -53,7 +55,7 @@ def repeated_records(packed: DataFrame, layout: np.dtype) -> DataFrame:
         return as_table(records[settled | repeats(records["key"])[0]])
 
     schema = from_arrow_schema(as_table(np.empty(0, layout)).schema)
-    return packed.groupBy("bin").applyInArrow(sift, schema)
+    return numbered_groups(packed, "bin").applyInArrow(sift, schema)
 
 
 def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
