@@ -76,9 +76,9 @@ def _repeated_runs(texts: DataFrame, windows: Windows, bucket_suffixes: int) ->
     with scratch(spark, "suffixes") as store:
         anchors = store(_matching_anchors(texts, windows))
         count = anchors.count()
-        buckets = max(math.ceil(count / bucket_suffixes), shuffle_width(spark))
-        sample = _splitters(texts, anchors, count, windows, min(buckets, MAX_RANGES))
-        splitters = spark.sparkContext.broadcast(sample)
+        buckets = 2 * max(math.ceil(count / bucket_suffixes), shuffle_width(spark))
+        drawn = store(_sample(anchors, count, min(buckets, MAX_RANGES) * SAMPLES_PER_RANGE))
+        splitters = spark.sparkContext.broadcast(_splitters(texts, drawn, windows))
         lanes = math.ceil(buckets / MAX_RANGES)
         suffixes = _bucketed(_with_anchors(texts, anchors), windows, splitters, lanes)
         bins = bin_count(spark, count * windows.reach / 8)
@@ -121,18 +121,27 @@ def _contexts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, in
     return zip(*(column.tolist() for column in columns), contexts)
 
 
-def _splitters(
-    texts: DataFrame, anchors: DataFrame, count: int, windows: Windows, wanted: int
-) -> list[bytes]:
-    """Suffixes, padded with zeros, that cut all suffixes into about so many equal ranges."""
+def _sample(anchors: DataFrame, count: int, size: int) -> DataFrame:
+    """About so many anchors: half drawn from all, and half from those with different leads.
+
+    A range then holds neither many places nor, once copies are one row, many rows.
+    """
+    (leads,) = anchors.select(F.approx_count_distinct("key")).first()
+
+    def drawn(among: int, *columns: str) -> DataFrame:
+        return anchors.where(F.pmod(F.xxhash64(*columns), F.lit(2 * among // size + 1)) == 0)
+
+    return drawn(count, "doc_id", "first").union(drawn(leads, "key").dropDuplicates(["key"]))
+
+
+def _splitters(texts: DataFrame, drawn: DataFrame, windows: Windows) -> list[bytes]:
+    """Evenly spaced suffixes, padded with zeros, from the sorted suffixes of some anchors."""
 
     def suffixes(batches: Batches) -> Batches:
         for batch in batches:
             found = [context[back:] for *_, back, context in _contexts(batch, windows.length)]
             yield pa.record_batch({"suffix": [text.ljust(windows.length, b"\0") for text in found]})
 
-    step = count // (wanted * SAMPLES_PER_RANGE) + 1
-    drawn = anchors.where(F.pmod(F.xxhash64("doc_id", "first"), F.lit(step)) == 0)
     sample = _with_anchors(filter_by_id(texts, drawn, keep=True), drawn)
     sample = sorted(sample.mapInArrow(suffixes, "suffix binary").toArrow()[0].to_pylist())
     return sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
