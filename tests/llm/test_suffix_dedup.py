@@ -2,6 +2,7 @@ from hashlib import sha256
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm import corpus
 from tests.llm.corpus import by_id, documents
 from tickwright.llm import jobs, suffix_dedup
-from tickwright.llm.suffix_buckets import multikey_quicksort
+from tickwright.llm.suffix_buckets import Windows, multikey_quicksort
 from tickwright.llm.suffix_dedup import remove_repeats
 
 
@@ -29,6 +30,9 @@ def passages(length):
     texts += [noise(length) + common[: random.randrange(len(common))] for _ in range(60)]
     blocks = [noise(random.randrange(1, length // 2 + 2)) for _ in range(4)]
     texts += ["".join(random.choices(blocks, k=12)) for _ in range(60)]
+    for period in (1, 2, 5, 11, length // 2):
+        unit = noise(period, "ABCDEFGH")
+        texts += [f"{noise(9)}{unit * (times * length // period)}{noise(9)}" for times in (9, 30)]
     split = noise(2 * length, "uvwxyz")
     texts += [split[: length - 1], split[length - 1 : 2 * length - 2], split]
     texts.append(noise(200_000) + common)
@@ -40,6 +44,12 @@ def test_multikey_quicksort_sorts(rows):
     assert [rows[at] for at in multikey_quicksort(np.array(rows, np.uint64))] == sorted(rows)
 
 
+@pytest.mark.parametrize("unit", ["a", "word "])
+def test_a_long_periodic_text_has_few_anchors(unit):
+    pieces = Windows(400).anchors(pa.array([1]), pa.array([unit * 1_000_000]))
+    assert sum(map(len, pieces)) < 10_000
+
+
 @pytest.mark.parametrize(("length", "bucket"), [(400, 20_000), (400, 40), (24, 40), (6, 500)])
 def test_removal_equals_counting_every_window(spark, as_if_large, length, bucket):
     texts = passages(length)

@@ -17,8 +17,10 @@ from tickwright.llm.arrays import GOLDEN, bounds_of, eight_bytes_from, flat_byte
 from tickwright.llm.repeats import repeats
 
 # The anchor lies ``back`` bytes after the ``first`` of its ``windows``. ``key`` hashes its lead.
+# If ``periodic`` is not 0, so many bytes from the first window on are known to be repeated.
 ANCHOR = np.dtype(
-    [("key", "<i8"), ("doc_id", "<i8"), ("first", "<i4"), ("windows", "<i4"), ("back", "<i4")]
+    [("key", "<i8"), ("doc_id", "<i8")]
+    + [(name, "<i4") for name in ("first", "windows", "back", "periodic")]
 )
 WINDOWS_AT_ONCE = 1 << 17
 MAX_REACH = 256
@@ -41,7 +43,7 @@ class Windows:
         return self.length - self.reach + 1
 
     def anchors(self, doc_ids: pa.Array, texts: pa.Array) -> Iterator[np.ndarray]:
-        """``ANCHOR`` records that together hold every window of every text once."""
+        """``ANCHOR`` records that hold each window once, but for the inside of periodic runs."""
         data, bounds = flat_bytes(texts)
         edges = np.concatenate([bounds, bounds - self.length + 1])
         for start in range(0, len(data) - self.length + 1, WINDOWS_AT_ONCE):
@@ -56,12 +58,12 @@ class Windows:
 
             text, lead = piece.tobytes(), self.lead
             keys = [xxhash.xxh3_64_intdigest(text[at : at + lead]) for at in chosen[first].tolist()]
-            records = np.empty(len(first), ANCHOR)
+            records = np.zeros(len(first), ANCHOR)
             records["key"] = np.array(keys, np.uint64).view(np.int64)
             records["doc_id"] = doc_ids.to_numpy()[doc]
             records["first"] = start + first - bounds[doc]
             records["windows"], records["back"] = np.diff(cuts)[inside], chosen[first] - first
-            yield records
+            yield self._thinned(records, first, text)
 
     def judge_bucket(
         self, contexts: Sequence[bytes], backs: Sequence[int], splitters: Sequence[bytes]
@@ -89,6 +91,22 @@ class Windows:
                 at_boundary[distance, rows[(ahead[rows] == splitter) & ~spare]] = True
         return repeated.T, at_boundary.T
 
+    def _thinned(self, records: np.ndarray, starts: np.ndarray, text: bytes) -> np.ndarray:
+        """Text like "ababab" has an anchor per period, all alike. Two stand for the rest."""
+        same = (np.diff(records["key"]) == 0) & (np.diff(starts) == records["windows"][1:])
+        same &= np.diff(records["doc_id"]) == 0
+        runs = np.flatnonzero(np.diff(same, prepend=False, append=False)).reshape(-1, 2)
+        kept = np.ones(len(records), bool)
+        for first, last in runs[starts[runs[:, 1]] - starts[runs[:, 0]] > 8 * self.length]:
+            period = int(records["windows"][last])
+            margin = self.length // period + 1
+            first, last = first + margin, last - margin
+            run = text[starts[first] : starts[last] + period + self.length - 1]
+            regular = (records["windows"][first : last + 1] == period).all()
+            if first < last and regular and run[period:] == run[:-period]:
+                records["periodic"][first], kept[first + 1 : last] = len(run), False
+        return records[kept]
+
     def _lowest_hash(self, data: np.ndarray) -> np.ndarray:
         """The anchor of each window, by a sliding minimum over spans that double."""
         count = len(data) - self.length + self.reach

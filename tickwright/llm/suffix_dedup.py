@@ -87,7 +87,8 @@ def _repeated_runs(texts: DataFrame, windows: Windows, bucket_suffixes: int) ->
         within = judged.select("doc_id", "start", "end").dropna()
         across = repeated_records(judged.drop(*within.columns).dropna(), BOUNDARY_WINDOW)
         across = across.select("doc_id", "start", F.col("start") + windows.length)
-        return stored(within.union(across), "repeated-runs")
+        periodic = anchors.where("periodic > 0").selectExpr("doc_id", "first", "first + periodic")
+        return stored(within.union(across).union(periodic), "repeated-runs")
 
 
 def _matching_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
@@ -107,7 +108,7 @@ def _listed(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _with_anchors(texts: DataFrame, anchors: DataFrame) -> DataFrame:
-    return texts.join(_listed(anchors, "anchors"), "doc_id")
+    return texts.join(_listed(anchors.drop("periodic"), "anchors"), "doc_id")
 
 
 def _contexts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, int, int, bytes]]:
