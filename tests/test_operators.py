@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 from itertools import pairwise
 from operator import itemgetter
 
@@ -85,3 +86,9 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     frame = frame_of(spark, [{"a": a, "b": b} for a, b in edges], layout(a=LONG, b=LONG))
     expected = [{"node": node, "component": min(part)} for part in (chain, star) for node in part]
     assert_same_rows(connected_components(frame, "a", "b"), expected)
+
+
+def test_the_counts_per_verdict_are_stored(spark, hostile, side_table):
+    verdicts = quality.detail_validation_quarantine(spark, hostile.path)
+    expected = Counter(row["verdict"] for row in rows_of(verdicts))
+    assert len(expected) > 1 and dict(side_table("*/verdict_counts").collect()) == expected
