@@ -9,7 +9,7 @@ import json
 from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
-from threading import Lock
+from threading import RLock
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -69,14 +69,15 @@ class VersionedTable:
         self._versions = location / "versions"
         self._written: set[str] = set()
         self._superseded: deque[set[str]] = deque()
-        self._committing = Lock()
+        # A stream and a compaction may use one table from different threads.
+        self._lock = RLock()
 
     def version(self) -> Version:
         """The newest published version; number 0 if the table does not exist yet."""
-        names = self._versions.names()
-        if not names:
-            return Version(0, [], [], None, {})
-        return Version(**{"notes": {}} | json.loads((self._versions / names[-1]).read_text()))
+        with self._lock:
+            if not (names := self._versions.names()):
+                return Version(0, [], [], None, {})
+            return Version(**{"notes": {}} | json.loads((self._versions / names[-1]).read_text()))
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -139,7 +140,7 @@ class VersionedTable:
 
         Whatever was committed since the folders were staged stays, so a stream may go on appending.
         """
-        with self._committing:
+        with self._lock:
             base, dropped = self.version(), set(dropped)
             version = Version(
                 base.number + 1,
@@ -188,9 +189,10 @@ class VersionedTable:
 
     def purge(self, versions_kept: int = 0) -> None:
         """Delete what this object wrote and has dropped since. Readers of it must have finished."""
-        while len(self._superseded) > versions_kept:
-            for name in self._superseded.popleft():
-                (self.location / name).remove()
+        with self._lock:
+            while len(self._superseded) > versions_kept:
+                for name in self._superseded.popleft():
+                    (self.location / name).remove()
 
     def unused_folders(self) -> list[str]:
         """The paths that the newest version does not list, left by earlier runs or failed changes.
