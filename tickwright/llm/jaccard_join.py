@@ -32,7 +32,7 @@ SLICE_BYTES = 512 << 10
 # A block of a meeting holds about so many shingles, each document counting a few more than it has.
 BLOCK_SHINGLES, DOCUMENT_OVERHEAD = 200_000, 200
 # Tying a large meeting to its centre copies only that one set, so its blocks can be smaller.
-CENTRE_SPLIT = 16
+SMALL_MEETING, CENTRE_SPLIT = 128, 16
 
 
 def near_duplicate_components(
@@ -97,8 +97,9 @@ class _Join:
         """Pairs of ids that connect exactly what all links connect."""
         typical = F.struct(F.col("n_signatures") / F.col("weight"), "doc_id")
         needed = self._blocks(F.col("weight"))
+        is_large = (needed > 1) | (F.count("*") > SMALL_MEETING)
         plans = self.guests.groupBy("meeting").agg(
-            F.when(needed > 1, needed * CENTRE_SPLIT).otherwise(needed).alias("blocks"),
+            F.when(is_large, needed * CENTRE_SPLIT).otherwise(needed).alias("blocks"),
             F.max_by("doc_id", typical).alias("centre"),
         )
         guests = lookup(self.guests, plans, ["meeting"])
