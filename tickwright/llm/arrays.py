@@ -79,7 +79,13 @@ def eight_bytes_from(data: np.ndarray) -> np.ndarray:
 
 
 def small_slices(texts: pa.Array, max_bytes: int, max_rows: int = 10_000) -> Iterator[slice]:
-    """Cut a column into runs of about so many bytes or rows. A longer text stays whole."""
+    """Cut a column into runs of about so many bytes or rows. A longer text stays whole.
+
+    What earlier batches freed goes back to the system first. A worker serves many operators in its
+    life, and would otherwise keep the high-water mark of each allocator.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     weights = flat_bytes(texts)[1][:-1] + np.arange(len(texts)) * max(max_bytes // max_rows, 1)
     starts = np.flatnonzero(np.diff(weights // max_bytes, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))

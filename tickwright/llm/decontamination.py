@@ -21,7 +21,7 @@ from tickwright.llm.arrays import Batches, bounds_of, list_column, owners, range
 from tickwright.llm.tables import document_texts, filter_by_id, identified, stored
 from tickwright.llm.words import NOT_ALPHANUMERIC, split_words
 
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 1500 << 10
 BLOCK_BYTES = 4 << 20
 MATCHES = (
     "doc_id long, n_words long, hits array<long>, items array<string>, longest long, location long"

@@ -28,7 +28,7 @@ from tickwright.operators.graph import connected_components
 from tickwright.operators.joins import lookup
 
 LINKS = "meeting long, doc_id long, other_id long, similarity double"
-SLICE_BYTES = 512 << 10
+SLICE_BYTES = 256 << 10
 # A block of a meeting holds about so many shingles, each document counting a few more than it has.
 BLOCK_SHINGLES, DOCUMENT_OVERHEAD = 200_000, 200
 # Tying a large meeting to its centre copies only that one set, so its blocks can be smaller.

@@ -23,7 +23,7 @@ from tickwright.llm.arrays import Batches, bounds_of, mix, small_slices, strings
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 # Texts are bundled in blocks, by one matrix product for every so many distinct trigrams.
-BLOCK_BYTES, BLOCK_TEXTS, BLOCK_TRIGRAMS = 1 << 20, 512, 512
+BLOCK_BYTES, BLOCK_TEXTS, BLOCK_TRIGRAMS = 512 << 10, 256, 512
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ from tickwright.storage.location import Location, unique_name
 
 SHARDS = "shard string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
-ENCODED_BYTES, READ_TOKENS = 4 << 20, 1 << 20
+ENCODED_BYTES, READ_TOKENS = 2200 << 10, 1 << 20
 MAX_SHARD_DOCUMENTS = 1 << 20
 MAX_SEARCHED_SHARDS = 4_000_000
 

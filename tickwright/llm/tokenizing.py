@@ -35,6 +35,10 @@ class TextEncoder:
         parts = json.loads(definition)
         self._cuttable = _cuts_at_words(parts)
         self._added = [token["content"].encode() for token in parts["added_tokens"]]
+        # By id, the length of each token; in a byte-level vocabulary that is its bytes.
+        vocabulary = Tokenizer.from_str(definition).get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -44,14 +48,6 @@ class TextEncoder:
         tokenizer.encode_special_tokens = self._plain_specials
         return tokenizer
 
-    @cached_property
-    def token_bytes(self) -> np.ndarray:
-        """By id, the length of each token; in a byte-level vocabulary that is its bytes."""
-        vocabulary = self.tokenizer.get_vocab()
-        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        return lengths
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each. A null text has none."""
         whole = strings(texts)
