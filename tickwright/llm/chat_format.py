@@ -37,11 +37,13 @@ class ChatTemplate:
 
     @property
     def _control(self) -> str:
-        return "|".join(map(re.escape, sorted(self._controls, key=len, reverse=True)))
+        """A pattern for any control string. Testing the opener first skips plain text quickly."""
+        longest_first = map(re.escape, sorted(self._controls, key=len, reverse=True))
+        return f"(?={self._opener})(?:{'|'.join(longest_first)})"
 
     @property
     def _opener(self) -> str:
-        return "|".join(sorted({re.escape(control[0]) for control in self._controls}))
+        return f"[{''.join(sorted({re.escape(control[0]) for control in self._controls}))}]"
 
     def escape(self, text: Column, level: int) -> Column:
         """The last level also protects text that already looks escaped, and always reverses."""
