@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm import corpus
 from tests.llm.corpus import by_id, documents, plain_words
-from tickwright.llm import jobs, tables
+from tickwright.llm import decontamination, jobs, tables
 from tickwright.llm.decontamination import benchmark_matches, drop_contaminated, suffix_array
 
 ITEMS = "item_id long, text string"
@@ -44,8 +44,11 @@ def test_suffixes_are_in_order_up_to_their_stop(tokens):
     assert suffixes == sorted(suffixes) and sorted(order) == list(range(len(tokens)))
 
 
-@pytest.mark.parametrize("block_bytes", [250, 1 << 20])
-def test_matches_equal_a_search_for_every_window(spark, as_if_large, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "at_once"), [(250, 1000), (1 << 20, 1000), (1 << 20, 7)])
+def test_matches_equal_a_search_for_every_window(
+    spark, as_if_large, monkeypatch, block_bytes, at_once
+):
+    monkeypatch.setattr(decontamination, "SUFFIXES_AT_ONCE", at_once)
     texts, items = leaks()
     benchmark = corpus.with_clashing_columns(spark.createDataFrame(items, ITEMS))
     found = by_id(benchmark_matches(documents(spark, texts), benchmark, 5, block_bytes))

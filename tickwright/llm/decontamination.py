@@ -4,11 +4,11 @@ A task cuts its documents into shards, sorts the word suffixes of each, and look
 the benchmark by binary search, a word at a time, until nothing matches any more. That gives each
 suffix's longest verbatim match and where it stands. No text is shuffled.
 
-The benchmark is broadcast in blocks of bounded size, and the corpus is read once for each.
+The benchmark is broadcast in blocks of bounded size, and the corpus is read once for each. A
+block's suffixes are sorted too, so that one search after the other touches the same memory.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -22,7 +22,8 @@ from tickwright.llm.tables import document_texts, filter_by_id, identified, stor
 from tickwright.llm.words import NOT_ALPHANUMERIC, split_words
 
 SHARD_BYTES = 1500 << 10
-BLOCK_BYTES = 4 << 20
+# A worker holds a block at twelve bytes a word, and searches so many of its suffixes at a time.
+BLOCK_BYTES, SUFFIXES_AT_ONCE = 32 << 20, 1 << 18
 MATCHES = (
     "doc_id long, n_words long, hits array<long>, items array<string>, longest long, location long"
 )
@@ -47,7 +48,7 @@ def benchmark_matches(
     if window < 1:
         raise ValueError("window must be positive")
     texts = document_texts(docs)
-    passes = [_search(texts, block, window) for block in _blocks(benchmark, block_bytes)]
+    passes = [_search(texts, block) for block in _blocks(benchmark, window, block_bytes)]
 
     def united(name: str) -> Column:
         return F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
@@ -85,14 +86,21 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-@dataclass(frozen=True)
 class _Block:
-    """Benchmark items as one array of tokens, which number the ``vocabulary`` from 1."""
+    """Benchmark items as one array of tokens, which number the ``vocabulary`` from 1.
 
-    item_ids: pa.Array
-    vocabulary: pa.Array
-    tokens: np.ndarray
-    lengths: np.ndarray
+    ``needed`` is the length of each item's windows, and ``suffixes`` holds sorted batches.
+    """
+
+    def __init__(self, items: pa.Table, window: int) -> None:
+        words, lengths = split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
+        coded = words.dictionary_encode()
+        tokens = _with_stops(coded.indices, lengths)
+        order = suffix_array(tokens).astype(np.int32)
+        self.item_ids, self.vocabulary = items["item_id"].combine_chunks(), coded.dictionary
+        self.tokens, self.item_of = tokens.astype(np.int32), owners(lengths + 1).astype(np.int32)
+        self.needed = np.minimum(lengths, window)
+        self.suffixes = np.array_split(order, len(order) // SUFFIXES_AT_ONCE + 1)
 
 
 class _Shard:
@@ -103,73 +111,85 @@ class _Shard:
         self.tokens = _with_stops(pc.index_in(words, block.vocabulary), self.lengths)
         self.order = suffix_array(self.tokens)
 
-    def matches(
-        self, tests: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length, the test suffixes that match so far, and their ranges in the order."""
-        suffixes, length = np.arange(len(tests)), 0
-        low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(self.order))
-        while (going := (low < high) & (tests[suffixes + length] != STOP)).any():
-            suffixes, low, high = suffixes[going], low[going], high[going]
-            low = self._first_at_least(tests[suffixes + length], length, low, high)
-            high = self._first_at_least(tests[suffixes + length] + 1, length, low, high)
-            length += 1
-            yield length, suffixes[low < high], low[low < high], high[low < high]
-
-    def _first_at_least(
-        self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
-    ) -> np.ndarray:
-        low, high = low.copy(), high.copy()
-        while len(at := np.flatnonzero(low < high)):
-            middle = (low[at] + high[at]) // 2
-            below = self.tokens[self.order[middle] + depth] < wanted[at]
-            low[at[below]], high[at[~below]] = middle[below] + 1, middle[~below]
-        return low
+    def matches(self, block: _Block) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """A length, test suffixes that match so far, and the start and size of each one's range."""
+        for suffixes in block.suffixes:
+            low, size = np.zeros(len(suffixes), np.int64), np.full(len(suffixes), len(self.order))
+            length = 0
+            while len(suffixes):
+                found, low, size = self._narrow(low, size, length, block.tokens[suffixes + length])
+                suffixes, length = suffixes[found], length + 1
+                yield length, suffixes, low, size
+
+    def _narrow(
+        self, low: np.ndarray, size: np.ndarray, depth: int, wanted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which ranges go on with their wanted token, and the part of each that does.
+
+        A range's start and a token make one key, so one sorted array serves all binary searches.
+        """
+        fresh = _changes(low)
+        lows, sizes = low[fresh], size[fresh]
+        places = ranges(lows, sizes)
+        keys = np.repeat(lows, sizes) << 32 | self.tokens[self.order[places] + depth]
+        starts = np.flatnonzero(_changes(keys))
+        keys, sought = keys[starts], low << 32 | wanted
+        at = np.searchsorted(keys, sought)
+        found = (keys.take(at, mode="clip") == sought) & (wanted != STOP)
+        at = at[found]
+        return found, places[starts][at], np.diff(starts, append=len(places))[at]
+
+
+def _changes(ascending: np.ndarray) -> np.ndarray:
+    """Whether each value is the first of its run."""
+    first = np.ones(len(ascending), bool)
+    first[1:] = ascending[1:] != ascending[:-1]
+    return first
 
 
 def _with_stops(codes: pa.Array, lengths: np.ndarray) -> np.ndarray:
     return np.insert(codes.fill_null(-1).to_numpy().astype(np.int64) + 1, np.cumsum(lengths), STOP)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Block]:
+def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Block]:
     filled = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("item_id", "text")]
     items = benchmark.select(*filled).distinct()
     size = items.select(F.sum(F.octet_length(F.concat(*items.columns)))).first()[0] or 0
     count = size // block_bytes + 1
     for number in range(count):
-        table = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == number).toArrow()
-        words, lengths = split_words(table["text"].combine_chunks(), NOT_ALPHANUMERIC)
-        coded = words.dictionary_encode()
-        tokens = _with_stops(coded.indices, lengths)
-        yield _Block(table["item_id"].combine_chunks(), coded.dictionary, tokens, lengths)
+        chosen = F.pmod(F.xxhash64(*items.columns), F.lit(count)) == number
+        yield _Block(items.where(chosen).toArrow(), window)
 
 
-def _search(texts: DataFrame, block: _Block, window: int) -> DataFrame:
+def _search(texts: DataFrame, block: _Block) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(block)
 
     def search(batches: Batches) -> Batches:
-        return (_search_shard(b, shared.value, window) for b in small_batches(batches, SHARD_BYTES))
+        return (_search_shard(docs, shared.value) for docs in small_batches(batches, SHARD_BYTES))
 
     found = stored(texts.mapInArrow(search, MATCHES), "benchmark-matches")
     shared.destroy()
     return found
 
 
-def _search_shard(docs: pa.RecordBatch, block: _Block, window: int) -> pa.RecordBatch:
+def _search_shard(docs: pa.RecordBatch, block: _Block) -> pa.RecordBatch:
     shard = _Shard(docs["text"], block)
-    doc_of, item_of = owners(shard.lengths + 1), owners(block.lengths + 1)
-    needed = np.minimum(block.lengths, window)[item_of]
+    doc_of = owners(shard.lengths + 1)
+    shortest = block.needed.min(where=block.needed > 0, initial=len(block.tokens))
     matched, pairs = np.zeros(len(shard.tokens), np.int64), [np.empty(0, np.int64)]
-    for length, suffixes, low, high in shard.matches(block.tokens):
+    for length, suffixes, low, size in shard.matches(block):
+        if length < shortest:
+            continue
+        items = block.item_of[suffixes]
+        enough = block.needed[items] <= length
+        items, low, size = items[enough], low[enough], size[enough]
         # At one length, the ranges of two test suffixes are the same or lie apart.
-        enough = needed[suffixes] <= length
-        lows, first, which = np.unique(low[enough], return_index=True, return_inverse=True)
-        sizes = high[enough][first] - lows
-        places = shard.order[ranges(lows, sizes)]
-        matched[places] = length
-        if (whole := needed[suffixes[enough]] == length).any():
-            items = item_of[suffixes[enough][whole]]
-            pairs.append(_paired(owners(sizes), doc_of[places], which[whole], items))
+        fresh = _changes(low)
+        places = shard.order[ranges(low[fresh], size[fresh])]
+        matched[places] = np.maximum(matched[places], length)
+        if (whole := block.needed[items] == length).any():
+            which = np.cumsum(fresh)[whole] - 1
+            pairs.append(_paired(owners(size[fresh]), doc_of[places], which, items[whole]))
 
     starts, positions = bounds_of(shard.lengths + 1), np.arange(len(matched))
     hits = np.flatnonzero(np.maximum.accumulate(positions + matched) > positions)
