@@ -3,6 +3,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
+from tests.support.plans import plan_of
 from tickwright.llm import repeats, tables
 from tickwright.llm.__main__ import main
 from tickwright.llm.arrays import mix
@@ -39,6 +40,12 @@ def test_of_rows_that_share_an_id_always_the_same_one_stays(spark):
     assert one == other and [row.id for row in one] == [1, 2]
 
 
+def test_a_shared_id_does_not_shuffle_the_other_rows(spark, as_if_large):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "string(id) AS text")
+    kept = tables.identified(rows, "key")
+    assert kept.count() == 2001 and "hashpartitioning" not in plan_of(kept)
+
+
 def test_scratch_tables_go_at_the_end_of_their_block(spark, tmp_path, side_table):
     with tables.scratch(spark, "trial") as store:
         kept = tables.stored(store(spark.range(3)), "kept")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.session import settings, shuffle_width
-from tickwright.storage.location import Location, new_workspace, unique_name
+from tickwright.storage.location import Location, materialize, new_workspace, unique_name
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -46,13 +46,17 @@ def identified(rows: DataFrame, key: str) -> DataFrame:
     """One row per id. Rows without one are left out, and of rows that share one, one is kept.
 
     Which one depends only on the rows' content. Sound ids cost one pass over that column alone.
+    Rows that share an id are settled apart and only once, however often the result is read.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+    shared = rows.groupBy(key).count().where(F.col("count") > 1)
+    if shared.isEmpty():
         return rows
-    whole = rows.select(F.struct("*").alias("row"))
+    shared = stored(shared, "shared-ids")
+    rivals = filter_by_id(rows, shared, key, keep=True).select(F.struct("*").alias("row"))
     chosen = F.max_by("row", F.sha2(F.to_json("row"), 256)).alias("row")
-    return whole.groupBy(F.col("row")[key]).agg(chosen).select("row.*")
+    settled = rivals.groupBy(F.col("row")[key]).agg(chosen).select("row.*")
+    return filter_by_id(rows, shared, key, keep=False).union(materialize(settled))
 
 
 def document_texts(docs: DataFrame) -> DataFrame:
@@ -61,16 +65,18 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return identified(docs.select(F.col("doc_id").cast("long"), text), "doc_id")
 
 
-def filter_by_id(docs: DataFrame, listed: DataFrame, *, keep: bool) -> DataFrame:
-    """Keep or drop the documents whose ``doc_id`` is in a stored table.
+def filter_by_id(
+    rows: DataFrame, listed: DataFrame, key: str = "doc_id", *, keep: bool
+) -> DataFrame:
+    """Keep or drop the rows whose id is in a stored table.
 
     Up to ``MAX_BROADCAST_IDS`` ids are broadcast, which saves shuffling the texts.
     """
-    ids = listed.select("doc_id")
+    ids = listed.select(key)
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
-    ids = ids.withColumnRenamed("doc_id", name := f"id_{unique_name()}")
-    return docs.join(ids, F.col("doc_id") == F.col(name), "left_semi" if keep else "left_anti")
+    ids = ids.withColumnRenamed(key, name := f"id_{unique_name()}")
+    return rows.join(ids, F.col(key) == F.col(name), "left_semi" if keep else "left_anti")
 
 
 def numbered_groups(rows: DataFrame, *numbers: str) -> GroupedData:
