@@ -58,6 +58,15 @@ def test_a_class_that_is_too_small_is_kept_whole_and_one_without_a_share_goes(do
     assert counts.keys() == {"code", "web"} and counts["code"] == 4000
 
 
+def test_missed_targets_do_not_go_unnoticed(spark, docs):
+    totals = spark.createDataFrame([("a", 900), ("b", 100)], "source string, n_tokens long")
+    targets = {"source": {"a": 0.6, "b": 0.3, "absent": 0.1}}
+    reached = mixing.reached_shares(mixing.rake(totals, targets, 0.5), targets)
+    assert reached["source"] == pytest.approx({"a": 0.75, "b": 0.25, "absent": 0})
+    with pytest.warns(UserWarning, match="not settled"):
+        mixing.rake(mixing.token_totals(docs, list(TARGETS)), TARGETS, 0.3, 1e-15, max_sweeps=4)
+
+
 def test_tempered_targets_ask_for_no_more_than_there_is(spark):
     rows = [("a", 6400), ("b", 1600), ("c", 100), (None, 1900)]
     totals = spark.createDataFrame(rows, "source string, n_tokens long")

@@ -9,6 +9,7 @@ read twice and never shuffled, whatever share one source has.
 """
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,7 +81,8 @@ def rake(
 
     Values that a column's targets do not name, null included, are one class with the share that is
     left. No probability exceeds 1, so a class that is too small is kept whole and falls short.
-    Raking ends once a sweep moves less than ``tolerance`` of the kept tokens.
+    Raking ends once a sweep moves less than ``tolerance`` of the kept tokens, or with a warning
+    after ``max_sweeps``. ``reached_shares`` shows how close it came.
     """
     _validate(targets, fraction)
     cells = totals.groupBy(_classes(targets).alias("classes"))
@@ -101,10 +103,24 @@ def rake(
             moved = cells.select(F.sum(F.abs(probability - F.col("before")) * tokens)).first()[0]
             if (moved or 0) <= tolerance * budget:
                 break
+        else:
+            warnings.warn(f"raking has not settled in {max_sweeps} sweeps", stacklevel=2)
         cells = cells.select("classes", "tokens", probability.alias("probability"))
         return stored(cells, "mixture")
 
 
+def reached_shares(cells: DataFrame, targets: Targets) -> Targets:
+    """The share of the kept tokens that raked cells give each value of the targets; 0 if none."""
+    kept = F.sum(F.col("tokens") * F.col("probability"))
+    margins = cells.select("*", F.posexplode("classes")).groupBy("pos", "col").agg(kept).collect()
+    everything = sum(tokens for margin, _, tokens in margins if margin == 0) or 1
+    reached = {(margin, place): tokens / everything for margin, place, tokens in margins}
+    return {
+        name: {value: reached.get((margin, place), 0.0) for place, value in enumerate(shares, 1)}
+        for margin, (name, shares) in enumerate(targets.items())
+    }
+
+
 def sample_mixture(docs: DataFrame, cells: DataFrame, targets: Targets, seed: int = 0) -> DataFrame:
     """The documents drawn, with all their columns and the ``probability`` of their raked cell.
 
