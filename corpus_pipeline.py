@@ -6,6 +6,9 @@ table passes through empty. Null and empty texts go in the first stage. The seco
 without a ``doc_id`` and keeps one of the rows that share one.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,10 @@ from tickwright.llm.decontamination import drop_contaminated
 from tickwright.llm.jaccard_join import drop_near_duplicates
 from tickwright.llm.jobs import balanced_sample, token_file_report
 from tickwright.llm.language_id import learn_profiles
-from tickwright.llm.tables import write_table
+from tickwright.llm.tables import published
+from tickwright.session import build_session
 from tickwright.sources.tables import read_table
-from tickwright.storage.location import new_workspace
+from tickwright.storage.location import Location, new_workspace
 
 # A sentence in a learned language scores above this. A stray word or a foreign script does not.
 MIN_LANGUAGE_SCORE = 0.2
@@ -48,9 +52,11 @@ def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return balanced_sample(docs).select("document.*")
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Write token shards, and return each document's place, length and checksum in them."""
-    return token_file_report(docs)
+    return token_file_report(docs, folder=folder)
 
 
 STAGES = [
@@ -62,9 +68,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_workspace(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the result of the last.
+
+    The folder ``output``, by default a new one in the shared folder, gets a Parquet table named
+    after each stage, and the token files in ``shards``. Another run into it skips the stages that
+    are finished, so the input must not change in between. Another data folder is refused.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    folder = Location(spark, output) if output else new_workspace(spark, "corpus")
+    _claim(folder, sf_dir.rstrip("/"))
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder / name)
+        if stage is write_tokens:
+            stage = partial(stage, folder=folder / "shards")
+        if (folder / name).exists():
+            docs = spark.read.parquet((folder / name).path)
+        else:
+            docs = published(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+def _claim(folder: Location, data_dir: str) -> None:
+    if not (folder / "_input").exists():
+        folder.create_file("_input", data_dir)
+    if (earlier := (folder / "_input").read_text()) != data_dir:
+        raise ValueError(f"{folder.path} holds a run over {earlier}")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of Parquet tables")
+    parser.add_argument("output", help="a new folder, or that of a run to continue")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.output).show()

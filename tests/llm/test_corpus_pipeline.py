@@ -1,11 +1,14 @@
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.corpus import by_id
-from tickwright.llm.tables import stored
+from tickwright.llm.tables import published, stored
+from tickwright.llm.token_shards import read_token_shards
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -60,3 +63,25 @@ def test_the_whole_run_numbers_its_tokens_without_gaps(spark, data_root):
     rows = corpus_pipeline.run(spark, str(data_root / "sf0.001")).orderBy("doc_id").collect()
     assert rows and rows[0].start == 0
     assert all(one.start + one.n_tokens == other.start for one, other in zip(rows, rows[1:]))
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, data_root, folder, monkeypatch):
+    data_dir, begun, stops = str(data_root / "sf0.001"), [], ["decontamination", "token_output"]
+
+    def failing_once(rows, folder, name):
+        if name in stops and name not in begun:
+            rows = rows.withColumn("failure", F.raise_error("stopped").cast("int"))
+        begun.append(name)
+        return published(rows, folder, name)
+
+    monkeypatch.setattr(corpus_pipeline, "published", failing_once)
+    for _ in stops:
+        with pytest.raises(SparkRuntimeException, match="stopped"):
+            corpus_pipeline.run(spark, data_dir, folder.path)
+    report = by_id(corpus_pipeline.run(spark, data_dir, folder.path))
+    assert sorted(begun) == sorted([*dict(corpus_pipeline.STAGES), *stops])
+    drawn = by_id(spark.read.parquet((folder / "mixing").path))
+    assert report and report.keys() == drawn.keys()
+    assert by_id(read_token_shards(folder / "shards")).keys() == drawn.keys()
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run(spark, str(data_root / "sf0.01"), folder.path)

@@ -15,10 +15,10 @@ from tickwright.llm.language_id import identify_language, learn_profiles
 from tickwright.llm.mixing import mix_evenly, vocabulary_topic, word_count
 from tickwright.llm.nearest_neighbours import build_index
 from tickwright.llm.suffix_dedup import remove_repeats
-from tickwright.llm.token_shards import read_token_shards, write_token_shards
+from tickwright.llm.token_shards import has_token_shards, read_token_shards, write_token_shards
 from tickwright.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls
 from tickwright.sources.tables import read_table
-from tickwright.storage.location import new_workspace
+from tickwright.storage.location import Location, new_workspace
 
 URL_RULES = [
     ("org", "/", ALLOW),
@@ -145,14 +145,18 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_file_report(read_table(spark, data_dir, "documents"))
 
 
-def token_file_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write shards to a new place in the shared folder, and read each document's ids back.
+def token_file_report(
+    docs: DataFrame, tokenizer_dir: str | None = None, folder: Location | None = None
+) -> DataFrame:
+    """Write shards, unless the folder has them already, and read each document's ids back.
 
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    The folder defaults to a new place in the shared folder, and the tokenizer's to the environment
+    variable ``TOKENIZER_DIR``.
     """
-    folder = new_workspace(docs.sparkSession, "tokens")
-    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_shards(docs, folder, tokenizer, END_OF_DOCUMENT)
+    folder = folder or new_workspace(docs.sparkSession, "tokens")
+    if not has_token_shards(folder):
+        tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+        write_token_shards(docs, folder, tokenizer, END_OF_DOCUMENT)
     return read_token_shards(folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

@@ -27,6 +27,13 @@ def write_table(rows: DataFrame, location: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location.path)
 
 
+def published(rows: DataFrame, folder: Location, name: str) -> DataFrame:
+    """Like ``write_table``, but the table has its name in the folder only once it is complete."""
+    write_table(rows, draft := folder / "_drafts" / unique_name())
+    draft.move_to(folder / name)
+    return rows.sparkSession.read.schema(rows.schema).parquet((folder / name).path)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Rows kept in the shared folder, where they outlive any executor."""
     return write_table(rows, new_workspace(rows.sparkSession, purpose))

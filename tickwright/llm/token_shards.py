@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches, binary_column, small_batches
-from tickwright.llm.tables import document_texts, scratch, with_total_before, write_table
+from tickwright.llm.tables import document_texts, published, scratch, with_total_before
 from tickwright.llm.token_frames import ShardReader, ShardWriter
 from tickwright.llm.tokenizing import TextEncoder
 from tickwright.session import shuffle_width
@@ -47,7 +47,7 @@ def write_token_shards(
     file system that Arrow reaches (a shared mount, HDFS, S3 or GCS), and hold no manifest yet.
     """
     spark, root = docs.sparkSession, folder.uri()
-    if (folder / "manifest").exists():
+    if has_token_shards(folder):
         raise FileExistsError(f"{folder.path} already holds token shards")
     folder.make_folder()
     # A vocabulary is of fixed size. Each worker keeps its copy, and what that has learned.
@@ -83,7 +83,12 @@ def write_token_shards(
     with scratch(spark, "token-shards") as store:
         shards = store(placed.sortWithinPartitions("doc_id").mapInArrow(write, SHARDS))
         manifest = with_total_before(shards, ["first_doc_id"], F.col("n_tokens"), "start")
-        return write_table(manifest, folder / "manifest")
+        return published(manifest, folder, "manifest")
+
+
+def has_token_shards(folder: Location) -> bool:
+    """Whether a write to the folder has been completed."""
+    return (folder / "manifest").exists()
 
 
 def read_token_shards(folder: Location, wanted: DataFrame | None = None) -> DataFrame:
