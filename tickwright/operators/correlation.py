@@ -58,15 +58,16 @@ def correlations(
     """Pearson's correlation of each pair of symbols over the hours in which both have a return.
 
     The matrix is computed in square tiles, each by a few matrix products in one task. Returns are
-    never joined pair by pair, and with ``at_least`` weaker pairs do not leave their tile.
+    never joined pair by pair, and with ``at_least`` weaker pairs do not leave their tile. Symbols
+    are banded by their first hour, and a tile is sent only the returns that its other band spans.
     """
     series = materialize(return_series(returns).where(F.array_size("returns") >= min_hours))
     symbols, hours = series.select(F.count("*"), F.max(F.array_size("returns"))).first()
     bands = math.ceil(max(1, symbols / symbols_per_tile, symbols * (hours or 0) / MAX_BAND_VALUES))
     tile = {"row": F.least("band", "other_band"), "column": F.greatest("band", "other_band")}
     pairs = (
-        series.withColumn("band", F.pmod(F.hash("symbol"), F.lit(bands)))
-        .withColumn("other_band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        _sent_to_bands(series, bands)
+        .where(F.array_size("returns") >= min_hours)
         .withColumns(tile)
         .repartition(shuffle_width(returns.sparkSession), *tile)
         .groupBy(*tile)
@@ -80,6 +81,20 @@ def correlations(
     )
 
 
+def _sent_to_bands(series: DataFrame, bands: int) -> DataFrame:
+    """Each series in its ``band``, once for every ``other_band`` and cut to that one's span."""
+    first, last = F.array_min("returns.hour_no"), F.array_max("returns.hour_no")
+    ranged = series.repartitionByRange(bands, first, "symbol")
+    # Stored, so that a retry cannot cut the ranges differently.
+    banded = materialize(ranged.withColumn("band", F.spark_partition_id()))
+    spans = banded.groupBy(F.col("band").alias("other_band"))
+    spans = spans.agg(F.min(first).alias("first"), F.max(last).alias("last"))
+    sent = banded.withColumn("spans", spans.select(F.collect_list(F.struct("*"))).scalar())
+    within = F.filter("returns", lambda point: point.hour_no.between(F.col("first"), F.col("last")))
+    sent = sent.select("symbol", "band", "returns", F.inline("spans"))
+    return sent.select("symbol", "band", "other_band", within.alias("returns"))
+
+
 def _correlate_tile(tile: pa.Table, min_hours: int, at_least: float | None) -> pa.Table:
     series = tile["returns"].combine_chunks()
     values = return_matrix(series, np.unique(series.flatten().field("hour_no")), missing=np.nan)
