@@ -70,6 +70,8 @@ def test_each_rejection_has_its_reason(spark):
         SOUND.replace("20}", "2" * 1100 + "}"): "beyond_parser_limits",
         SOUND.replace('"c"', f'"{"c" * 60_000}"'): "beyond_parser_limits",
         SOUND.replace('"c"', f'"x":{"[" * 1100}{"]" * 1100},"c"'): "beyond_parser_limits",
+        SOUND.replace('"c"', f'"x":{"[[]," * 1100}0{"]" * 1100},"c"'): "beyond_parser_limits",
+        SOUND.replace(",A:1", "[" * 1100)[:-1]: "not_json",
     }
     parsed = parse_frames(frames(spark, reasons))
     assert dict(parsed.select("payload", "rejection").collect()) == reasons

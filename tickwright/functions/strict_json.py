@@ -18,6 +18,8 @@ from tickwright.functions.evaluation import evaluated_once
 _PLAIN_INTEGER = r"-?(?:0|[1-9]\d{0,17}+)"
 _PLAIN_NUMBER = rf"{_PLAIN_INTEGER}(?:\.\d{{1,30}}+)?+(?:[eE][+-]?\d{{1,2}}+)?+"
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+# The parser takes 1,000 levels, and ``with_document`` needs one of them.
+_REFUSED_DEPTH = 1000
 
 
 def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -37,7 +39,14 @@ def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
 
 def beyond_parser_limits(text: Column) -> Column:
     """Whether a text has a number, a key or a nesting that Spark's parser refuses, valid or not."""
-    return text.rlike(r'[0-9.]{1000}|"[^"]{50000,}+"\s*+:|(?:[\[{][^\[\]{}]*+){999}+')
+
+    def descend(depth: Column, bracket: Column) -> Column:
+        step = F.when(depth >= _REFUSED_DEPTH, 0).when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return depth + step
+
+    brackets = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++', "")
+    too_deep = F.aggregate(F.split(brackets, ""), F.lit(0), descend) >= _REFUSED_DEPTH
+    return text.rlike(r'[0-9.]{1000}|"[^"]{50000,}+"\s*+:') | too_deep
 
 
 def is_object(value: Column) -> Column:
