@@ -47,6 +47,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.ui.retainedExecutions", "5")
+        # Some tests take away a stage's input many times in a row.
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
