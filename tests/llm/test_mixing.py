@@ -75,6 +75,41 @@ def test_tempered_targets_ask_for_no_more_than_there_is(spark):
     assert tight == pytest.approx({"a": 0.79 * 2 / 3, "b": 0.79 / 3, "c": 0.02})
 
 
+def test_every_one_of_hundreds_of_sources_gets_its_tempered_share(spark):
+    docs = spark.range(12_000).selectExpr(
+        "id AS doc_id", "IF(id < 4000, 'hot', string(id % 400)) AS source", "10 AS n_tokens"
+    )
+    drawn = mixing.mix_evenly(docs, ["source"], 0.5)
+    hot = 200**0.5 / (200**0.5 + 400)
+    wanted = {"hot": hot * 1.5} | {str(source): (1 - hot) * 0.75 for source in range(400)}
+    assert dict(drawn.select("source", "probability").collect()) == pytest.approx(wanted)
+
+
+def test_a_long_tail_is_raked_and_drawn_without_a_broadcast(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", 0)
+    sizes = {str(source): source**3 for source in range(1, 121)}
+    left, wanted = sum(sizes.values()) / 2, {}
+    for source, size in sizes.items():
+        claims = sum(other**0.5 for other in sizes.values() if other >= size)
+        kept = min(left * size**0.5 / claims, size)
+        wanted[source], left = kept / size, left - kept
+    sources = spark.createDataFrame([*sizes.items(), (None, 9000)], "source string, n_tokens long")
+    docs = sources.selectExpr("*", "explode(sequence(1, 60)) AS copy").selectExpr(
+        "*", "xxhash64(source, copy) AS doc_id", "IF(copy % 3 = 0, 'en', NULL) AS lang"
+    )
+    drawn = mixing.mix_evenly(docs, ["source", "lang"], 0.5)
+    assert "Broadcast" not in plan_of(drawn)
+    found = dict(drawn.select("source", "probability").collect())
+    assert found == pytest.approx(wanted | {None: 0.5})
+
+
+def test_targets_may_allow_a_million_combinations(spark):
+    totals = spark.range(100).selectExpr("id AS a", "id AS b", "id AS c", "100 + id AS n_tokens")
+    targets = dict.fromkeys("abc", {str(value): 0.01 for value in range(100)})
+    reached = mixing.reached_shares(mixing.rake(totals, targets, 0.5), targets)
+    assert reached == {name: pytest.approx(target) for name, target in targets.items()}
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""], [*corpus.ODD_TEXTS, "lengthy " * 300_000]])
 def test_odd_documents_are_drawn_or_not_without_failing(spark, texts):
     rows = [(number or None, text, None, None) for number, text in enumerate(texts * 9)]

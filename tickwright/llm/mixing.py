@@ -4,15 +4,15 @@ Documents are totalled into cells, one for each combination of classes such as s
 topic. Iterative proportional fitting then scales the cells' weights to meet each margin in turn,
 until all are met. A cell's weight over its tokens is the probability of keeping its documents.
 
-The targets bound the number of cells, so they are raked in one task and broadcast. Documents are
-read twice and never shuffled, whatever share one source has.
+Shares and cells are tables, raked by sums and joins, so there may be any number of classes.
+Documents are read twice, and are shuffled only if the cells are too large to broadcast.
 """
 
 import math
 import warnings
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm.tables import scratch, stored
@@ -21,7 +21,9 @@ from tickwright.operators.joins import lookup
 # For each column, the share of tokens that each of its values should have.
 Targets = Mapping[str, Mapping[str, float]]
 
-MAX_CELLS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
+TOLERANCE = 1e-4
+MAX_SWEEPS = 60
 SWEEPS_PER_CHECK = 4
 # Keeps finite the rate of a class that lacks the tokens for its target.
 MAX_RATE = 1e12
@@ -47,35 +49,41 @@ def token_totals(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stored(docs.groupBy(*columns).agg(tokens), "token-totals")
 
 
-def tempered_targets(
-    totals: DataFrame, fraction: float, exponent: float = 0.5, max_classes: int = 50
-) -> Targets:
-    """Shares in proportion to a power of each value's tokens, which evens out a lopsided corpus.
+def tempered_shares(
+    totals: DataFrame, fraction: float, exponent: float = 0.5
+) -> dict[str, DataFrame]:
+    """For each column, a table of every value as ``label``, with its ``share`` of the kept tokens.
 
-    No share asks for more than the value has, given that ``fraction`` of all tokens are kept. The
-    largest ``max_classes`` values of a column get a share. The others, and null, keep their own.
+    Shares are in proportion to a power of each value's tokens, which evens out a lopsided corpus.
+    No share asks for more than the value has, given that ``fraction`` of all tokens are kept. Null
+    keeps its own share.
     """
-    everything, targets = totals.select(F.sum("n_tokens")).first()[0], {}
-    for column in totals.drop("n_tokens").columns:
-        values = totals.groupBy(F.col(column).cast("string"))
-        values = values.agg(F.sum("n_tokens").alias("n_tokens"))
-        values = values.dropna().where(F.col("n_tokens") > 0).orderBy(F.desc("n_tokens"), column)
-        sizes = {value: size / everything for value, size in values.limit(max_classes).collect()}
-        left, claims = sum(sizes.values()), {value: size**exponent for value, size in sizes.items()}
-        targets[column] = {}
-        for value in reversed(sizes):
-            share = min(left * claims[value] / sum(claims.values()), sizes[value] / fraction)
-            targets[column][value], left = share, left - share
-            del claims[value]
-    return targets
+    columns = totals.drop("n_tokens").columns
+    _validate(dict.fromkeys(columns, {}), fraction)
+    everything, shares = totals.select(F.sum("n_tokens")).first()[0] or 1, {}
+    size = F.col("size")
+    claim, most, tempered = size**exponent, size / fraction, F.isnotnull("label") & (size > 0)
+    for column in columns:
+        sizes = totals.groupBy(F.col(column).cast("string").alias("label"))
+        sizes = sizes.agg((F.sum("n_tokens") / everything).alias("size"))
+        share = F.least(claim * _level(sizes.where(tempered), claim, most), most)
+        share = F.when(tempered, share).otherwise(size)
+        shares[column] = sizes.select("label", share.alias("share"))
+    return shares
+
+
+def tempered_targets(totals: DataFrame, fraction: float, exponent: float = 0.5) -> Targets:
+    """``tempered_shares`` collected, to look at or to adjust for ``mix_to_targets``."""
+    shares = tempered_shares(totals, fraction, exponent)
+    return {name: dict(rows.dropna().where("share > 0").collect()) for name, rows in shares.items()}
 
 
 def rake(
     totals: DataFrame,
     targets: Targets,
     fraction: float,
-    tolerance: float = 1e-4,
-    max_sweeps: int = 60,
+    tolerance: float = TOLERANCE,
+    max_sweeps: int = MAX_SWEEPS,
 ) -> DataFrame:
     """The ``classes``, ``tokens`` and ``probability`` of each cell, to keep ``fraction`` of tokens.
 
@@ -85,28 +93,8 @@ def rake(
     after ``max_sweeps``. ``reached_shares`` shows how close it came.
     """
     _validate(targets, fraction)
-    cells = totals.groupBy(_classes(targets).alias("classes"))
-    cells = cells.agg(F.sum("n_tokens").alias("tokens"))
-    probability, tokens = F.least("rate", F.lit(1.0)), F.col("tokens")
-    budget = fraction * (totals.select(F.sum("n_tokens")).first()[0] or 0)
-    cells = cells.withColumn("rate", F.lit(float(fraction)))
-    sweep = [_scaled(at, shares, budget) for at, shares in enumerate(targets.values())]
-
-    with scratch(totals.sparkSession, "raking") as store:
-        for _ in range(math.ceil(max_sweeps / SWEEPS_PER_CHECK)):
-            cells = cells.repartition(1)
-            for _ in range(SWEEPS_PER_CHECK):
-                cells = cells.withColumn("before", probability)
-                for rate in sweep:
-                    cells = cells.withColumn("rate", rate)
-            cells = store(cells)
-            moved = cells.select(F.sum(F.abs(probability - F.col("before")) * tokens)).first()[0]
-            if (moved or 0) <= tolerance * budget:
-                break
-        else:
-            warnings.warn(f"raking has not settled in {max_sweeps} sweeps", stacklevel=2)
-        cells = cells.select("classes", "tokens", probability.alias("probability"))
-        return stored(cells, "mixture")
+    shares = [_listed_shares(totals.sparkSession, listed) for listed in targets.values()]
+    return _raked(totals, _classes(targets), shares, fraction, tolerance, max_sweeps)
 
 
 def reached_shares(cells: DataFrame, targets: Targets) -> Targets:
@@ -127,12 +115,7 @@ def sample_mixture(docs: DataFrame, cells: DataFrame, targets: Targets, seed: in
     The draw depends only on ``doc_id`` and the seed, so it is repeatable, and rows with one id,
     null included, share it. A column named ``probability`` is replaced.
     """
-    lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
-    docs = docs.drop("probability")
-    classes = _classes(targets).alias("classes")
-    rows = docs.select(F.struct("*").alias("row"), classes, lot.alias("lot"))
-    weighed = lookup(rows, F.broadcast(cells), ["classes"])
-    return weighed.where(F.col("lot") < F.col("probability")).select("row.*", "probability")
+    return _drawn(docs, cells, _classes(targets), seed)
 
 
 def mix_to_targets(docs: DataFrame, targets: Targets, fraction: float, seed: int = 0) -> DataFrame:
@@ -147,24 +130,99 @@ def mix_to_targets(docs: DataFrame, targets: Targets, fraction: float, seed: int
 def mix_evenly(
     docs: DataFrame, columns: Sequence[str], fraction: float, exponent: float = 0.5, seed: int = 0
 ) -> DataFrame:
-    """Like ``mix_to_targets``, with ``tempered_targets`` taken from the documents themselves."""
+    """Like ``mix_to_targets``, with ``tempered_shares`` taken from the documents themselves."""
     totals = token_totals(docs, columns)
-    targets = tempered_targets(totals, fraction, exponent)
-    return sample_mixture(docs, rake(totals, targets, fraction), targets, seed)
+    shares = tempered_shares(totals, fraction, exponent)
+    classes = F.array(*(F.col(name).cast("string") for name in shares))
+    return _drawn(docs, _raked(totals, classes, [*shares.values()], fraction), classes, seed)
+
+
+def _level(sizes: DataFrame, claim: Column, most: Column) -> float:
+    """The share per unit of claim at which the shares, none above its most, add up to the sizes.
 
+    What full classes cannot take raises the level for the others, until that fills no further one.
+    """
+    level, filled = 0.0, -1
+    while True:
+        full = most <= claim * level
+        left = F.sum("size") - F.sum(F.when(full, most).otherwise(0))
+        claims = F.sum(F.when(~full, claim))
+        raised, count = sizes.select(F.try_divide(left, claims), F.count_if(full)).first()
+        if raised is None or count <= filled:
+            return level
+        level, filled = max(level, raised), count
+
+
+def _listed_shares(spark: SparkSession, shares: Mapping[str, float]) -> DataFrame:
+    """One column's targets as a table, labelled as by ``_classes``."""
+    rest = max(1.0 - sum(shares.values()), 0.0)
+    listed = F.lit([rest, *map(float, shares.values())])
+    return spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("label", "share"))
 
-def _scaled(margin: int, shares: Mapping[str, float], budget: float) -> Column:
-    """A cell's rate, scaled so that its class in one margin keeps its share of the budget.
+
+def _raked(
+    totals: DataFrame,
+    classes: Column,
+    shares: Sequence[DataFrame],
+    fraction: float,
+    tolerance: float = TOLERANCE,
+    max_sweeps: int = MAX_SWEEPS,
+) -> DataFrame:
+    """``rake``, given a table of every ``label`` and its ``share`` for each of the classes."""
+    cells = totals.groupBy(classes.alias("classes")).agg(F.sum("n_tokens").alias("tokens"))
+    probability, tokens = F.least("rate", F.lit(1.0)), F.col("tokens")
+    budget = fraction * (totals.select(F.sum("n_tokens")).first()[0] or 0)
+    for margin, table in enumerate(shares):
+        wanted = (F.col("share") * budget).alias(f"wanted_{margin}")
+        cells = _with_class(cells, margin, table.select("label", wanted))
+
+    with scratch(totals.sparkSession, "raking") as store:
+        cells = store(cells.withColumn("rate", F.lit(float(fraction))))
+        for _ in range(math.ceil(max_sweeps / SWEEPS_PER_CHECK)):
+            for _ in range(SWEEPS_PER_CHECK):
+                cells = cells.withColumn("before", probability)
+                for margin in range(len(shares)):
+                    # A step reads its cells twice, so unstored steps would double the plan.
+                    cells = store(_scaled(cells, margin))
+            moved = cells.select(F.sum(F.abs(probability - F.col("before")) * tokens)).first()[0]
+            if (moved or 0) <= tolerance * budget:
+                break
+        else:
+            warnings.warn(f"raking has not settled in {max_sweeps} sweeps", stacklevel=3)
+        cells = cells.select("classes", "tokens", probability.alias("probability"))
+        return stored(cells, "mixture")
+
+
+def _scaled(cells: DataFrame, margin: int) -> DataFrame:
+    """The cells, with rates scaled so that each class in one margin keeps its share of the budget.
 
     Cells that are kept whole can give no more, so the others have to make up a shortfall alone.
     """
-    of_class, rest = F.col("classes")[margin], max(1.0 - sum(shares.values()), 0.0)
-    wanted = F.get(F.lit([rest, *map(float, shares.values())]), of_class) * budget
-    rate, tokens, together = F.col("rate"), F.col("tokens"), Window.partitionBy(of_class)
-    whole = F.sum(F.when(rate >= 1, tokens).otherwise(0)).over(together)
-    partly = F.sum(F.when(rate < 1, rate * tokens).otherwise(0)).over(together)
+    rate, tokens, wanted = F.col("rate"), F.col("tokens"), F.max(f"wanted_{margin}")
+    whole = F.sum(F.when(rate >= 1, tokens).otherwise(0))
+    partly = F.sum(F.when(rate < 1, rate * tokens).otherwise(0))
     scale = F.greatest(F.try_divide(wanted, whole + partly), F.try_divide(wanted - whole, partly))
-    return F.least(rate * F.coalesce(scale, F.lit(1.0)), F.lit(MAX_RATE))
+    scales = cells.groupBy(F.col("classes")[margin].alias("label"))
+    scales = scales.agg(F.coalesce(scale, F.lit(1.0)).alias("scale"))
+    scaled = F.least(rate * F.col("scale"), F.lit(MAX_RATE))
+    return _with_class(cells, margin, scales).withColumn("rate", scaled).drop("scale")
+
+
+def _with_class(cells: DataFrame, margin: int, by_label: DataFrame) -> DataFrame:
+    """The cells, with the columns that a table has for their class in one margin."""
+    labelled = cells.withColumn("label", F.col("classes")[margin])
+    return lookup(labelled, by_label, ["label"]).drop("label")
+
+
+def _drawn(docs: DataFrame, cells: DataFrame, classes: Column, seed: int) -> DataFrame:
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
+    docs = docs.drop("probability")
+    rows = docs.select(F.struct("*").alias("row"), classes.alias("classes"), lot.alias("lot"))
+    cell_bytes = F.octet_length(F.to_json("classes")) + 16 * F.size("classes") + 48
+    if (cells.select(F.sum(cell_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        cells = F.broadcast(cells)
+    weighed = lookup(rows, cells, ["classes"])
+    return weighed.where(F.col("lot") < F.col("probability")).select("row.*", "probability")
 
 
 def _classes(targets: Targets) -> Column:
@@ -179,8 +237,6 @@ def _classes(targets: Targets) -> Column:
 def _validate(targets: Targets, fraction: float) -> None:
     if not targets or not 0 < fraction <= 1:
         raise ValueError("give at least one column, and a fraction above 0 and at most 1")
-    if math.prod(len(shares) + 1 for shares in targets.values()) > MAX_CELLS:
-        raise ValueError(f"the targets allow more than {MAX_CELLS} combinations of classes")
     for name, shares in targets.items():
         if min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9:
             raise ValueError(f"the shares of {name} must not be negative or add up to more than 1")
