@@ -70,6 +70,30 @@ def test_a_page_without_neighbours_is_judged_by_markup(page, text):
     assert alone(page) == text
 
 
+@pytest.mark.parametrize("opening", ["<main>", '<div role="main">', '<div class="post">', "<div>"])
+@pytest.mark.parametrize(
+    "ending",
+    [
+        "<section><p>two</p></section><section><p>three</p></section>",
+        "<section><div><p>two</div></section><section><div><p>three</div></section>",
+        "<table><tr><td>two</td></tr><tr><td>three</td></tr></table>",
+    ],
+)
+def test_an_article_keeps_its_trailing_sections_and_tables(opening, ending):
+    assert alone(f"{opening}<p>a long intro</p>{ending}") == "a long intro two three"
+
+
+@pytest.mark.parametrize("opening", ["<main>", '<div class="post">'])
+def test_a_declared_article_keeps_trailing_blocks_of_one_shape(opening):
+    page = f"{opening}<p>a long intro</p><div><p>two</div><div><p>three</div>"
+    assert alone(page) == "a long intro two three"
+
+
+def test_teasers_named_like_an_article_still_go():
+    teasers = '<div class="post-teaser"><p>t1</div><div class="post-teaser"><p>t2</div>'
+    assert alone(f"<div><p>all of the long article</div>{teasers}") == "all of the long article"
+
+
 @pytest.mark.parametrize("unit", ["<a ", "<!--", "<div>", "<li><ul>", "<i></b>", "<a b='"])
 def test_a_long_run_of_unfinished_markup_is_read_quickly(unit):
     started = time.process_time()

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches, small_slices, strings
-from tickwright.llm.html_lines import ARTICLE_ELEMENT, NAMED_ARTICLE, UNDECLARED, Line, page_lines
+from tickwright.llm.html_lines import (
+    ARTICLE_ELEMENT,
+    MAIN_ELEMENT,
+    NAMED_ARTICLE,
+    UNDECLARED,
+    Line,
+    page_lines,
+)
 from tickwright.llm.tables import identified, with_total_before
 from tickwright.llm.url_filter import url_host, url_path
 
@@ -107,14 +114,22 @@ def _article_by_markup(lines: Sequence[Line]) -> np.ndarray:
 
 
 def _without_trailing_records(lines: list[Line]) -> list[Line]:
-    """Drop unmarked comments and teasers: several blocks of one shape after the largest block."""
-    if not lines or lines[0].article == ARTICLE_ELEMENT:
+    """Drop unmarked comments and teasers: several blocks of one shape after the largest block.
+
+    Sections, tables and the blocks of a declared article repeat a shape by nature, and stay.
+    """
+    if not lines or lines[0].article >= MAIN_ELEMENT:
         return lines
-    body = _largest_block(lines)
-    shape = next(line.shape for line in lines if line.container == body)
-    end = max(at for at, line in enumerate(lines) if line.shape == shape) + 1
+    largest = _largest_block(lines)
+    body = next(line for line in lines if line.container == largest)
+    end = max(at for at, line in enumerate(lines) if line.shape == body.shape) + 1
     alike = Counter(shape for shape, _ in {(line.shape, line.container) for line in lines[end:]})
-    return [*lines[:end], *(line for line in lines[end:] if alike[line.shape] == 1)]
+
+    def stays(line: Line) -> bool:
+        declared = min(line.article, body.article) > UNDECLARED
+        return declared or line.structured or alike[line.shape] == 1
+
+    return [*lines[:end], *filter(stays, lines[end:])]
 
 
 def _largest_block(lines: Iterable[Line]) -> int:

@@ -53,6 +53,7 @@ class Line(NamedTuple):
     furniture: bool  # Marked as a menu, advert, comment and so on.
     article: int  # How firmly it is marked as the article, from UNDECLARED up.
     link: bool  # Mostly the text of links.
+    structured: bool  # Inside a section or a table, however deep.
 
 
 class _Element(NamedTuple):
@@ -66,6 +67,7 @@ class _Element(NamedTuple):
     unread: bool = False
     article_header: bool = False
     in_article_tag: bool = False
+    structured: bool = False
 
 
 def page_lines(html: str) -> list[Line]:
@@ -136,8 +138,8 @@ class _LineReader:
         if text := " ".join("".join(self._pieces).split()):
             at, link = self._place, 2 * self._linked > len(text)
             furniture = at.furniture or at.article_header
-            line = Line(text, at.container, at.shape, at.prose, furniture, at.article, link)
-            self.lines.append(line)
+            marks = at.prose, furniture, at.article, link, at.structured
+            self.lines.append(Line(text, at.container, at.shape, *marks))
         self._pieces, self._linked = [], 0
 
     def _close(self, tag: str, through_blocks: bool = True) -> None:
@@ -182,6 +184,7 @@ def _child(parent: _Element, tag: str, attrs: dict, number: int) -> _Element:
         parent.unread or tag in UNREAD_TAGS or hidden,
         own_header or (parent.article_header and tag not in ("h1", "h2")),
         parent.in_article_tag or tag == "article",
+        parent.structured or tag in ("section", "table"),
     )
 
 
