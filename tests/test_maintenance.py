@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,12 +19,14 @@ from tickwright.maintenance.summaries import (
 )
 from tickwright.maintenance.symbol_history import SymbolHistory
 from tickwright.maintenance.tape import TapeTrades
+from tickwright.operators import duplicates
 from tickwright.operators.joins import time_range
 from tickwright.operators.messages import stamp
 from tickwright.operators.summary import newest_rows, summarize
 from tickwright.plans import maintenance, summaries
 from tickwright.plans.registry import equivalent_sql
 from tickwright.schemas import SUMMARY, SUMMARY_GROUP
+from tickwright.session import settings
 from tickwright.storage.batch_table import BatchTable
 
 
@@ -67,6 +70,71 @@ def test_a_compaction_that_loses_rows_is_not_published(detail, trades, monkeypat
     assert detail.table.read().count() == trades.count()
 
 
+def trades_of_one_date(spark, start, end):
+    """Trades made up for the tests, whose content follows from their number."""
+    return spark.range(start, end, numPartitions=1).selectExpr(
+        "md5(string(id)) AS uuid",
+        "array('1') AS trade_conditions",
+        "double(id) AS price",
+        "'A' AS symbol",
+        "timestamp_seconds(id) AS trade_timestamp",
+        "1D AS volume",
+        "timestamp_seconds(id) AS ingest_timestamp",
+    )
+
+
+@pytest.fixture(params=["few copies", "many copies"])
+def either_way(request, monkeypatch):
+    if request.param == "many copies":
+        monkeypatch.setattr(duplicates, "MAX_BROADCAST_HASHES", 0)
+
+
+def test_late_rows_are_compacted_without_rewriting_their_date(spark, folder, either_way):
+    detail = DatedDetail(folder)
+    detail.compact(trades_of_one_date(spark, 0, 5000))
+    (main,) = detail.table.version().folders
+    for start, end in ((4990, 5000), (4990, 5010), (4990, 5020)):
+        for _ in range(2):
+            detail.append(trades_of_one_date(spark, start, end))
+        detail.compact()
+        first, *others = detail.table.version().folders
+        assert first == main and len(others) <= 1 and not detail.table.uncompacted()
+        assert_same_rows(detail.read().drop("trade_ref"), trades_of_one_date(spark, 0, end))
+
+    detail.append(trades_of_one_date(spark, 4000, 15_000))
+    detail.compact()
+    assert len(detail.table.version().folders) == 1
+    assert_same_rows(detail.read().drop("trade_ref"), trades_of_one_date(spark, 0, 15_000))
+
+
+def test_a_compaction_that_loses_a_late_row_is_not_published(spark, folder, monkeypatch):
+    detail = DatedDetail(folder)
+    detail.compact(trades_of_one_date(spark, 0, 5000))
+    detail.append(trades_of_one_date(spark, 4990, 5010))
+    before = detail.table.version()
+    monkeypatch.setattr(detail.table, "clustered", lambda rows: rows.where("price <> 5005"))
+    with pytest.raises(RowsLost, match="^1 uuids"):
+        detail.compact()
+    assert detail.table.version() == before
+
+
+def test_uuids_with_equal_hashes_all_stay(spark, folder, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda name: F.crc32(name) % 4000)
+    detail = DatedDetail(folder)
+    for start, end in ((0, 5000), (4900, 5100)):
+        detail.append(trades_of_one_date(spark, start, end))
+        detail.compact()
+    assert_same_rows(detail.read().drop("trade_ref"), trades_of_one_date(spark, 0, 5100))
+
+
+@pytest.mark.parametrize("codec", [None, "snappy"])
+def test_files_are_zstd_unless_the_session_names_a_codec(spark, folder, tmp_path, codec):
+    with settings(spark, {"spark.sql.parquet.compression.codec": codec} if codec else {}):
+        DatedDetail(folder).append(trades_of_one_date(spark, 0, 10))
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == (codec or "zstd").upper()
+
+
 def test_a_second_backfill_adds_nothing_and_stored_rows_stay(spark, detail, hostile):
     for _ in range(2):
         detail.backfill(hostile.frame(spark, "tape_reports"))

@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import DAY, HOUR, floor_time, utc_date
 from tickwright.functions.trade import is_positive, notional, sum_where, trade_date
+from tickwright.operators.duplicates import possible_copies
 from tickwright.operators.joins import TimeSpans, lookup, time_range
 from tickwright.operators.messages import stamp
 from tickwright.operators.tape import missing_from_detail
 from tickwright.schemas import DETAIL, DOUBLE, LONG, STRING, TIMESTAMP, layout
 from tickwright.storage.location import Location
-from tickwright.storage.versioned_table import COMPACTED, VersionedTable, partition_of
+from tickwright.storage.versioned_table import COMPACTED, VersionedTable, partition_of, tier_of
 
 # ``trade_ref`` is set only on rows that were backfilled from the tape.
 DATED_DETAIL = layout(DETAIL, trade_ref=LONG)
@@ -65,10 +67,11 @@ class DatedDetail:
         self.table.purge()
 
     def compact(self, trades: DataFrame | None = None) -> None:
-        """Rewrite the dates that have got new rows, once per uuid and in few files.
+        """Leave the dates that have got new rows with one row per uuid, in few files.
 
-        Given ``trades``, make those the whole table instead. Readers keep the old version unless
-        every uuid is found in the new files.
+        A compacted folder that holds most of its date stays, and the late rows are merged into one
+        folder beside it. Given ``trades``, make those the whole table instead. Readers keep the old
+        version unless every uuid is found in the files of the new one.
         """
         expired = [partition_of(folder) for folder in self._drop_totalled()]
         if trades is not None:
@@ -76,7 +79,9 @@ class DatedDetail:
                 trades = trades.where(~trade_date().cast("string").isin(expired).eqNullSafe(True))
             self._rewrite(trades, self.table.version().folders)
         elif grown := self.table.uncompacted():
-            self._rewrite(self.table.read(grown), grown)
+            kept = self._main_folders(grown)
+            replaced = sorted(set(grown).difference(kept))
+            self._rewrite(self.table.read(replaced), replaced, kept)
 
     def compaction_report(self, before: DataFrame) -> DataFrame:
         """Per trade date, the rows before a compaction and what the table holds now."""
@@ -150,11 +155,28 @@ class DatedDetail:
             self.table.commit(dropped=pending)
         return pending
 
-    def _rewrite(self, trades: DataFrame, replaced: Sequence[str]) -> None:
-        distinct = _with_trade_ref(trades).dropDuplicates(["uuid"])
-        folders = self.table.stage(self.table.clustered(distinct), COMPACTED)
-        uuids = trades.select("uuid").distinct()
-        lost = uuids.join(self.table.read(folders), "uuid", "anti").count()
+    def _main_folders(self, folders: Sequence[str]) -> list[str]:
+        """The compacted folders that hold more than half of their date's bytes."""
+        main = []
+        for _, names in groupby(sorted(folders, key=partition_of), partition_of):
+            sizes = {name: (self.table.location / name).size() for name in names}
+            largest = max(sizes, key=sizes.get)
+            if tier_of(largest) == COMPACTED and 2 * sizes[largest] > sum(sizes.values()):
+                main.append(largest)
+        return main
+
+    def _rewrite(
+        self, trades: DataFrame, replaced: Sequence[str], kept: Sequence[str] = ()
+    ) -> None:
+        uuids, kept_uuids = trades.select("uuid"), self.table.read(kept).select("uuid")
+        with possible_copies(uuids.union(kept_uuids)) as split:
+            single, doubtful = split(_with_trade_ref(trades))
+            _, known = split(kept_uuids)
+            fresh = doubtful.dropDuplicates(["uuid"]).join(known, "uuid", "anti")
+            folders = self.table.stage(self.table.clustered(single.unionByName(fresh)), COMPACTED)
+            found = self.table.read(folders).select("uuid").union(known)
+            # Judged by their files' size, all uuids of a date might be sent to every executor.
+            lost = uuids.distinct().join(found.hint("merge"), "uuid", "anti").count()
         if lost:
             raise RowsLost(f"{lost} uuids are missing from the compacted table")
         self.table.commit(added=folders, dropped=replaced)

@@ -1,5 +1,7 @@
 """Trades stored more than once: by resends, by retried batches, or as plain copies."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -8,9 +10,31 @@ from pyspark.sql import functions as F
 from tickwright.functions.clock import interval_no, micros, micros_between
 from tickwright.functions.trade import fingerprint
 from tickwright.schemas import TRADE
+from tickwright.session import cached, shuffle_width
+
+Split = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 # A trade's columns with the time first, which is the quickest order to sort them in.
 _CONTENT = ("trade_timestamp", "symbol", "price", "volume", "trade_conditions")
+MAX_BROADCAST_HASHES = 1_000_000
+
+
+@contextmanager
+def possible_copies(uuids: DataFrame) -> Iterator[Split]:
+    """A function that parts rows into those whose uuid is surely single in ``uuids``, and the rest.
+
+    Only hashes are shuffled for this. A collision puts a row among the rest, for the caller to
+    compare by uuid. If too many hashes repeat to be broadcast, all rows go there.
+    """
+    hashed = F.xxhash64("uuid")
+    counts = uuids.groupBy(hashed.alias("uuid_hash")).count()
+    repeated = counts.where("count > 1").select("uuid_hash")
+    with cached(repeated.coalesce(shuffle_width(uuids.sparkSession))) as hashes:
+        if hashes.count() > MAX_BROADCAST_HASHES:
+            yield lambda rows: (rows.where(F.lit(False)), rows)
+        else:
+            listed, same = F.broadcast(hashes), hashed == F.col("uuid_hash")
+            yield lambda rows: (rows.join(listed, same, "anti"), rows.join(listed, same, "semi"))
 
 
 def one_per_content(trades: DataFrame) -> DataFrame:
