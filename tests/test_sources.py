@@ -3,6 +3,7 @@
 import re
 from datetime import UTC, datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,21 @@ def test_offsets_keep_rising_after_old_batches_expire(spark, folder):
         (folder / f"batch-{label}").remove()
 
 
+@pytest.mark.parametrize("per_message", [100, 1000])
+def test_fuller_messages_are_encoded_in_batches_no_larger(spark, folder, per_message):
+    @F.arrow_udf("binary")
+    def batch_size(messages: pa.Array) -> pa.Array:
+        return pa.repeat(str(messages.nbytes).encode(), len(messages))
+
+    trade = "struct(1D AS p, repeat('S', 20) AS s, id AS t, 1D AS v)"
+    payload = batch_size(F.expr(f"struct(array_repeat({trade}, {per_message}) AS data)"))
+    rows = spark.range(2000, numPartitions=1)
+    topic = FolderTopic(folder)
+    topic.send(rows.select(payload.alias("payload"), F.expr("map('id', '7') AS headers")), "all")
+    sizes = [int(row.payload) for row in topic.read().collect()]
+    assert len(sizes) == 2000 and max(sizes) < 3 << 20
+
+
 def test_kafka_options_carry_the_start_and_the_callers_own(spark):
     options = KafkaTopic(spark, "host:1", "t", options={"maxOffsetsPerTrigger": "9"})
     assert options.reader_options() == {
