@@ -69,6 +69,26 @@ def test_a_corpus_without_windows(spark, texts):
     assert by_id(remove_repeats(documents(spark, texts))) == corpus.without_repeats(texts, 400)
 
 
+def test_a_shared_passage_goes_by_its_bytes_and_not_its_words(spark, tmp_path):
+    """The words are made up for the test. The brackets end each match at the passage's edge."""
+    random = Random(0)
+
+    def words(count, letters):
+        return " ".join("".join(random.choices("abcdefghij", k=letters)) for _ in range(count))
+
+    texts, removed = {}, {}
+    for count, letters in ((51, 4), (60, 5), (80, 4), (51, 7), (60, 6), (200, 5)):
+        passage = words(count, letters)
+        lost = len(passage) if len(passage) >= 400 else 0
+        for middle, size in ((f"<{passage}>", lost), (f"[{passage}]", lost), (words(count, 5), 0)):
+            removed[len(texts)] = size
+            texts[len(texts)] = f"{words(90, 5)} {middle} {words(90, 5)}"
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(jobs.repeated_passages(spark, str(tmp_path)))
+    assert {doc_id: row["n_removed"] for doc_id, row in found.items()} == removed
+    assert all(row["n_bytes"] == len(texts[doc_id]) for doc_id, row in found.items())
+
+
 def test_the_sample_corpus(spark, sample_dir, sample_texts):
     expected = {
         doc_id: {
