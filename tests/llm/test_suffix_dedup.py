@@ -3,15 +3,17 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm import corpus
 from tests.llm.corpus import by_id, documents
-from tickwright.llm import jobs, suffix_dedup
+from tickwright.llm import jobs, suffix_dedup, tables
 from tickwright.llm.suffix_buckets import Windows, multikey_quicksort
 from tickwright.llm.suffix_dedup import remove_repeats
+from tickwright.session import SHUFFLE_PARTITIONS, settings
 
 
 def passages(length):
@@ -89,6 +91,41 @@ def test_a_shared_passage_goes_by_its_bytes_and_not_its_words(spark, tmp_path):
     assert all(row["n_bytes"] == len(texts[doc_id]) for doc_id, row in found.items())
 
 
+def test_a_row_group_of_texts_is_not_held_outside_the_heap(spark, tmp_path):
+    """The texts are random digits, made up for the test."""
+    random, path = Random(0), tmp_path / "documents.parquet"
+    texts = [random.randbytes(2000).hex() for _ in range(12_000)]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), path, compression="none")
+    lang = spark._jvm.java.lang
+    kind = lang.Class.forName("java.lang.management.BufferPoolMXBean")
+    pools = lang.management.ManagementFactory.getPlatformMXBeans(kind)
+    (used,) = (method for method in kind.getMethods() if method.getName() == "getMemoryUsed")
+
+    def outside_the_heap():
+        return sum(used.invoke(pool, None) for pool in pools)
+
+    before = outside_the_heap()
+    found = jobs.repeated_passages(spark, str(tmp_path)).collect()
+    assert outside_the_heap() - before < path.stat().st_size / 2
+    assert [(row.n_bytes, row.n_removed) for row in found] == [(4000, 0)] * len(texts)
+
+
+def test_few_anchors_and_runs_do_not_take_a_file_per_shuffle_partition(spark, monkeypatch):
+    write_table, files = tables.write_table, {}
+
+    def counted(rows, location):
+        written = write_table(rows, location)
+        files.setdefault(tuple(rows.columns), len(written.inputFiles()))
+        return written
+
+    monkeypatch.setattr(tables, "write_table", counted)
+    texts, cores = passages(24), spark.sparkContext.defaultParallelism
+    with settings(spark, {SHUFFLE_PARTITIONS: str(4 * cores)}):
+        found = by_id(remove_repeats(documents(spark, texts), 24))
+    assert found == corpus.without_repeats(texts, 24)
+    assert max(files[suffix_dedup.ANCHOR.names], files["doc_id", "start", "end"]) <= cores
+
+
 def test_the_sample_corpus(spark, sample_dir, sample_texts):
     expected = {
         doc_id: {
